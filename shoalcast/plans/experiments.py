@@ -1,0 +1,168 @@
+"""Reports on past training runs: their trials, their test scores and the versions they published."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoalcast.functions import json_objects
+from shoalcast.functions.curves import PATIENCE, early_stopping
+from shoalcast.functions.metrics import TEST_METRICS, regression_metrics
+from shoalcast.functions.values import present, settled
+from shoalcast.ml.families import FAMILIES
+from shoalcast.ml.registry import newest_versions
+from shoalcast.operators.series import Series
+from shoalcast.operators.series_functions import Lag, Mean, RunningSum
+from shoalcast.operators.splits import TemporalSplit, labelled_rows
+from shoalcast.plans.gold import cell_series
+from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, PREDICTION
+
+CANDIDATE = ["run_id", "family"]
+
+
+def early_stopping_points(trials: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """Each trial with the point at which early stopping ends its loss curve, in place of the curve."""
+    walked = trials.withColumn("stop", early_stopping("loss_curve", patience))
+    return walked.select(*[name for name in trials.columns if name != "loss_curve"], "stop.*")
+
+
+def _trial_summary(trials: DataFrame) -> DataFrame:
+    """Per run and family, the number of trials and the best one; that is null if none is usable."""
+    settings = F.coalesce("params_json", F.lit("{}")).alias("params_json")
+    trial = F.struct("trial_id", "trial", "best_iteration", "best_rmse", settings)
+    rank = F.when(F.col("best_rmse").isNotNull(), F.struct("best_rmse", "trial", "trial_id"))
+    return (
+        early_stopping_points(trials)
+        .groupBy(CANDIDATE)
+        .agg(F.min_by(trial, rank).alias("best"), F.count("*").alias("trials"))
+        .select(*CANDIDATE, "best.*", "trials")
+    )
+
+
+def best_trials(trials: DataFrame) -> DataFrame:
+    """Per run and family, the trial with the lowest validation error, the earliest on a tie."""
+    return _trial_summary(trials).where(F.col("best_rmse").isNotNull())
+
+
+def trial_parameters(trials: DataFrame) -> DataFrame:
+    """One row per trial and setting. Trials whose settings are not a JSON object give none."""
+    value = F.col("value")
+    text = F.coalesce(json_objects.as_string(value), json_objects.as_boolean(value).cast("string"))
+    members = F.inline(json_objects.object_members("params_json"))
+    return trials.select("trial_id", *CANDIDATE, members).select(
+        "trial_id",
+        *CANDIDATE,
+        F.col("name").alias("param"),
+        json_objects.as_number(value).alias("number_value"),
+        text.alias("text_value"),
+    )
+
+
+def candidate_metrics(scores: DataFrame) -> DataFrame:
+    """Per run and family, the test metrics of its `n_test` rows with a label and a prediction."""
+    metrics = regression_metrics(LABEL, PREDICTION)
+    return (
+        scores.dropna(subset=[LABEL, PREDICTION])
+        .groupBy(CANDIDATE)
+        .agg(F.count("*").alias("n_test"), *[metrics[name] for name in TEST_METRICS])
+    )
+
+
+def candidate_report(scores: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each tested candidate's metrics, with the size and the outcome of its search."""
+    searches = _trial_summary(trials).select(
+        *CANDIDATE,
+        "trials",
+        F.col("best_rmse").alias("best_validation_rmse"),
+        F.col("params_json").alias("best_params_json"),
+    )
+    return candidate_metrics(scores).join(searches, CANDIDATE, "left").fillna(0, ["trials"])
+
+
+def candidate_ranking(scores: DataFrame) -> DataFrame:
+    """Rank each run's families by test error; ties keep the known families' order, then names."""
+    known_position = F.nullif(F.array_position(F.lit(list(FAMILIES)), F.col("family")), F.lit(0))
+    by_error = Window.partitionBy("run_id").orderBy(
+        settled("test_rmse"), known_position.asc_nulls_last(), "family"
+    )
+    return (
+        candidate_metrics(scores)
+        .select(*CANDIDATE, F.col("rmse").alias("test_rmse"))
+        .withColumn("family_rank", F.row_number().over(by_error).cast("long"))
+        .withColumn("is_winner", F.col("family_rank") == 1)
+    )
+
+
+def naive_baselines(panel: DataFrame) -> DataFrame:
+    """The test errors of three forecasts without a model: overall mean, cell mean and last value.
+
+    The means come from the training and validation dates. Where a cell has no such rows or no
+    earlier label, the overall mean stands in; `n_fallback` counts those rows.
+    """
+    rows = labelled_rows(panel.select(*KEY, LABEL), DATE, LABEL)
+    is_history = F.col(DATE) <= TemporalSplit.of(rows, DATE).valid_end
+    overall = rows.where(is_history).agg(F.avg(LABEL)).scalar()
+    own = {"cell_mean": Mean(F.when(is_history, F.col(LABEL))), "last_value": Lag(F.col(LABEL))}
+    forecasts = (
+        cell_series(rows)
+        .with_columns(own)
+        .rows()
+        .where(~is_history)
+        .withColumns({"global_mean": overall, "fallback": overall})
+        .unpivot([LABEL, "fallback"], ["global_mean", *own], "baseline", "forecast")
+    )
+    metrics = regression_metrics(LABEL, F.coalesce("forecast", "fallback"))
+    return forecasts.groupBy("baseline").agg(
+        F.count("*").alias("n_test"),
+        F.count_if(F.isnull("forecast")).alias("n_fallback"),
+        *[metrics[name] for name in ("rmse", "mae_log", "mae_real_ton_km2")],
+    )
+
+
+def latest_versions(versions: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each name's newest version, and for how many features it has a usable mean and deviation."""
+    counts = versions.groupBy("name").agg(F.count("*").alias("n_versions"))
+    is_usable = present("mean").isNotNull() & present("std").isNotNull()
+    described = (
+        stats.where(F.col("feature").isin(FEATURES) & is_usable)
+        .groupBy("version_id")
+        .agg(F.count_distinct("feature").alias("n_features"))
+    )
+    return (
+        newest_versions(versions)
+        .join(counts, "name")
+        .join(described, "version_id", "left")
+        .select("name", "version_id", "create_time", "uri", "n_versions", "n_features")
+        .fillna(0, ["n_features"])
+    )
+
+
+def metadata_history(versions: DataFrame) -> DataFrame:
+    """What each version's metadata says, and how its test error differs from the version before."""
+
+    def field(name: str):
+        return json_objects.member(F.col("members"), name)
+
+    described = versions.withColumn("members", json_objects.object_members("metadata_json")).select(
+        "version_id",
+        "name",
+        "create_time",
+        json_objects.as_string(field("winner")).alias("winner"),
+        json_objects.as_number(field("test_rmse")).alias("test_rmse"),
+        json_objects.as_list_length(field("candidates")).alias("n_candidates"),
+        json_objects.as_list_length(field("features")).alias("n_features"),
+    )
+    error = F.col("test_rmse")
+    numbered = Series.of(described, ["name"], ["create_time", "version_id"]).with_columns(
+        {"version_no": RunningSum(F.lit(1)), "previous_rmse": Lag(error)}
+    )
+    return numbered.rows().select(
+        "version_id",
+        "name",
+        "version_no",
+        "winner",
+        "test_rmse",
+        "n_candidates",
+        "n_features",
+        (error - F.col("previous_rmse")).alias("rmse_change"),
+    )

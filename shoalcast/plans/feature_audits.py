@@ -1,0 +1,80 @@
+"""Reports on what the feature rules quietly do to the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoalcast.functions.values import present
+from shoalcast.operators.filling import backfill
+from shoalcast.operators.series_functions import Lag
+from shoalcast.plans.features import SERIES_FEATURES, unfilled_features, with_series_features
+from shoalcast.plans.gold import cell_series
+from shoalcast.schemas import CELL, CHLOROPHYLL, DATE, FEATURES, KEY, LABEL, OXYGEN, SST
+
+
+def series_gaps(panel: DataFrame) -> DataFrame:
+    """The steps between a cell's dates that are longer than the table's most frequent step."""
+    steps = (
+        cell_series(panel.select(KEY))
+        .with_columns({"previous_fecha": Lag(F.col(DATE))})
+        .rows()
+        .withColumn("gap_days", F.datediff(DATE, "previous_fecha").cast("long"))
+        .where(F.col("gap_days").isNotNull())
+    )
+    most_frequent = F.min_by("gap_days", F.struct(-F.col("count"), "gap_days"))
+    usual = steps.groupBy("gap_days").count().agg(most_frequent).scalar()
+    return steps.withColumn("usual_days", usual).where(F.col("gap_days") > F.col("usual_days"))
+
+
+def backfill_audit(panel: DataFrame) -> DataFrame:
+    """Per feature and for the label, where the gap filling takes the missing values from.
+
+    Each present value is swapped for its cell's name and the gaps are then filled as usual, which
+    leaves in every gap the name of the cell that fills it.
+    """
+    audited = [*FEATURES, LABEL]
+    donors = {f"_donor_{name}": F.when(~F.isnull(name), F.col(CELL)) for name in audited}
+    series = unfilled_features(panel).transform(lambda rows: rows.withColumns(donors))
+    outcomes = [
+        F.when(~F.isnull(name), "present")
+        .when(F.isnull(donor), "zero")
+        .when(F.col(donor) == F.col(CELL), "same_cell")
+        .otherwise("other_cell")
+        .alias(name)
+        for name, donor in zip(audited, donors)
+    ]
+    outcome = F.col("outcome")
+    return (
+        backfill(series, list(donors))
+        .rows()
+        .unpivot([], outcomes, "column_name", "outcome")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(outcome != "present").alias("n_missing"),
+            *[F.count_if(outcome == o).alias(f"n_{o}") for o in ("same_cell", "other_cell", "zero")],
+        )
+    )
+
+
+def train_serve_skew(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Each batch row's series features from the batch alone, beside those with its cell's history.
+
+    Where the history has a row for the same cell and date, the batch's row counts.
+    """
+    inputs = [*KEY, SST, CHLOROPHYLL, OXYGEN]
+    earlier = history.select(inputs).join(batch, KEY, "left_anti")
+    rows = batch.select(*inputs, F.lit(True).alias("in_batch")).unionByName(
+        earlier.withColumn("in_batch", F.lit(False))
+    )
+    renamed = {name: f"{name}_history" for name in SERIES_FEATURES}
+    with_history = with_series_features(cell_series(rows)).transform(
+        lambda frame: frame.where("in_batch").withColumnsRenamed(renamed)
+    )
+    pairs = [
+        (present(name).alias(f"{name}_batch"), present(long_name).alias(long_name))
+        for name, long_name in renamed.items()
+    ]
+    both = with_series_features(with_history).rows()
+    return both.select(*KEY, *(column for pair in pairs for column in pair))

@@ -1,0 +1,299 @@
+"""Reports on the raw feeds: what is wrong with them, and what cleaning makes of it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoalcast.functions.dates import month_start, utc_date
+from shoalcast.functions.values import is_finite, is_outside
+from shoalcast.operators.dedup import dedup_any, newest_first_key, smallest_first_key
+from shoalcast.operators.distributions import VALUE, cumulative_counts, percent_rank, value_at
+from shoalcast.operators.series import Series
+from shoalcast.operators.series_functions import Lag, NextPresent, RunningSum
+from shoalcast.plans.feeds import latest_per_date, latest_per_spelling, read_column, typed
+from shoalcast.plans.silver import (
+    MEDIANS,
+    SST_RANGE,
+    SST_SENTINEL_BELOW,
+    ocean_readings,
+    with_cell_medians,
+)
+from shoalcast.schemas import (
+    BIOMASS,
+    CELL,
+    CHLOROPHYLL,
+    DATE,
+    DENSITY,
+    INGESTED_AT,
+    KEY,
+    LABEL,
+    OCEAN,
+    SST,
+    Feed,
+)
+from shoalcast.session import run_concurrently
+from shoalcast.sources.scratch import freeze
+from shoalcast.sources.tables import Tables
+
+type RawFeeds = Mapping[Feed, DataFrame]
+
+FEED = "feed"
+LABEL_TOLERANCE = 0.01
+LATE_AFTER_DAYS = 14
+
+# A distinct-count sketch has 2^14 registers, for a standard error below one percent.
+SKETCH_PRECISION = 14
+
+
+def read_feeds(source: Tables, feeds: Iterable[Feed]) -> RawFeeds:
+    return {feed: source.read(feed.raw_table) for feed in feeds}
+
+
+def _stack(raws: RawFeeds, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    """One report per feed, below each other, with the feed's table name in front."""
+    parts = [
+        report(raw, feed).select(F.lit(feed.raw_table).alias(FEED), "*")
+        for feed, raw in raws.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _dated_rows(raws: RawFeeds) -> DataFrame:
+    """Feed, cell, parsed date and load time of every row with a readable date."""
+    rows = _stack(raws, lambda raw, _: raw.select(*KEY, INGESTED_AT))
+    return rows.withColumn(DATE, read_column(DATE)).where(F.col(DATE).isNotNull())
+
+
+def quality_report(raws: RawFeeds) -> DataFrame:
+    """Per raw date or measurement column, how many values are null, unreadable, NaN and valid."""
+
+    def count_classes(raw: DataFrame, feed: Feed) -> DataFrame:
+        names = [DATE, *feed.measurements]
+        rows = raw.withColumns({f"_read_{name}": read_column(name) for name in names})
+        n_rows, reports = F.count("*"), []
+        for name in names:
+            n_texts, n_read = F.count(name), F.count(f"_read_{name}")
+            n_nan = F.count_if(F.lit(False) if name == DATE else F.isnan(f"_read_{name}"))
+            reports.append(
+                F.struct(
+                    F.lit(name).alias("column_name"),
+                    n_rows.alias("n_rows"),
+                    (n_rows - n_texts).alias("n_null"),
+                    (n_texts - n_read).alias("n_unreadable"),
+                    n_nan.alias("n_nan"),
+                    (n_read - n_nan).alias("n_valid"),
+                )
+            )
+        return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+    return _stack(raws, count_classes)
+
+
+def with_bad_columns(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Add `bad_columns`: a null cell, a date that is null or unreadable, unreadable measurements."""
+    is_bad = {CELL: F.isnull(CELL), DATE: read_column(DATE).isNull()}
+    for name in feed.measurements:
+        is_bad[name] = F.col(name).isNotNull() & read_column(name).isNull()
+    names = F.concat_ws(",", *[F.when(bad, name) for name, bad in is_bad.items()])
+    return raw.withColumn("bad_columns", F.array_remove(F.split(names, ","), ""))
+
+
+def quarantine_feed(raw: DataFrame, feed: Feed, target: Tables) -> DataFrame:
+    """Divide a feed between its `_accepted` and `_quarantine` tables, and return the latter.
+
+    Rows are stored whole and unaltered; the quarantine adds their `bad_columns`.
+    """
+    checked = with_bad_columns(raw, feed)
+    is_clean = F.size("bad_columns") == 0
+    accepted, rejected = checked.where(is_clean).drop("bad_columns"), checked.where(~is_clean)
+    _, quarantine = run_concurrently(
+        target.spark,
+        [
+            partial(target.replace, f"{feed.raw_table}_accepted", accepted),
+            partial(target.replace, f"{feed.raw_table}_quarantine", rejected),
+        ],
+    )
+    return quarantine
+
+
+def quarantine_feeds(raws: RawFeeds, target: Tables) -> DataFrame:
+    """Quarantine every feed, and list the rejected rows with the texts that senders must correct."""
+
+    def reasons(rejected: DataFrame, feed: Feed) -> DataFrame:
+        texts = F.map_from_arrays(F.lit(feed.columns), F.array(*feed.columns))
+        values = F.transform("bad_columns", lambda name: F.coalesce(texts[name], F.lit("")))
+        return rejected.select(*KEY, INGESTED_AT, "bad_columns", values.alias("bad_values"))
+
+    jobs = [partial(quarantine_feed, raw, feed, target) for feed, raw in raws.items()]
+    return _stack(dict(zip(raws, run_concurrently(target.spark, jobs))), reasons)
+
+
+def ocean_repair_audit(raw: DataFrame) -> DataFrame:
+    """Per cell, the medians that ocean cleaning uses and how many values each repair changes."""
+    faults = {
+        "is_sentinel": F.col(SST) < SST_SENTINEL_BELOW,
+        "is_negative": F.col(CHLOROPHYLL) < 0,
+    }
+    repairs = {
+        "n_sentinel": F.col("is_sentinel"),
+        "n_sign_fixed": F.col("is_negative"),
+        "n_sst_imputed": F.isnull(SST) & ~F.isnull("sst_median"),
+        "n_chl_imputed": F.isnull(CHLOROPHYLL) & ~F.isnull("chl_median"),
+        "n_clamped": is_outside(F.coalesce(SST, "sst_median"), *SST_RANGE),
+    }
+    is_kept = F.col(DATE).isNotNull()
+    per_cell = (
+        with_cell_medians(ocean_readings(raw).withColumns(faults))
+        .groupBy(CELL)
+        .agg(
+            F.count(DATE).alias("n_kept"),
+            *[F.max(name).alias(name) for name in MEDIANS],
+            *[F.count_if(is_kept & applies).alias(name) for name, applies in repairs.items()],
+        )
+    )
+    return raw.groupBy(CELL).agg(F.count("*").alias("n_raw")).join(per_cell, CELL)
+
+
+def ocean_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each ocean reading, unrepaired, with the period in which it was current.
+
+    A row that repeats the values before it starts no version; a return to earlier values does.
+    """
+    loads = typed(raw, OCEAN).select(*OCEAN.columns, INGESTED_AT).dropna(subset=[*KEY, INGESTED_AT])
+    values = F.struct(*OCEAN.measurements)
+    versions = (
+        Series.of(freeze(dedup_any(loads, [*KEY, INGESTED_AT])), KEY, [INGESTED_AT])
+        .with_columns({"previous": Lag(values)})
+        .transform(lambda rows: rows.where(~values.eqNullSafe(F.col("previous"))))
+        .with_columns(
+            {
+                "version_no": RunningSum(F.lit(1)),
+                "valid_to": NextPresent(F.col(INGESTED_AT), inclusive=False),
+            }
+        )
+    )
+    return versions.rows().select(
+        *KEY,
+        "version_no",
+        *OCEAN.measurements,
+        F.col(INGESTED_AT).alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+    )
+
+
+def ocean_feed_health(raw: DataFrame) -> DataFrame:
+    """Per UTC load date, the ocean rows with each kind of fault, of a table or a stream."""
+    ingest_date = utc_date(INGESTED_AT)
+    faults = {
+        "n_bad_key": F.isnull(CELL) | F.isnull(DATE),
+        "n_sentinel": F.col(SST) < SST_SENTINEL_BELOW,
+        "n_negative_chl": F.col(CHLOROPHYLL) < 0,
+        "n_late": F.datediff(ingest_date, DATE) > LATE_AFTER_DAYS,
+    }
+    return (
+        typed(raw, OCEAN)
+        .groupBy(ingest_date.alias("ingest_date"))
+        .agg(F.count("*").alias("n_rows"), *[F.count_if(f).alias(n) for n, f in faults.items()])
+    )
+
+
+def join_losses(raws: RawFeeds) -> DataFrame:
+    """The cells and dates that some feeds have and others lack, which the panel therefore loses."""
+    flags = {f"in_{feed.name}": F.bool_or(F.col(FEED) == feed.raw_table) for feed in raws}
+    return (
+        _dated_rows(raws)
+        .where(F.col(CELL).isNotNull())
+        .groupBy(KEY)
+        .agg(*[flag.alias(name) for name, flag in flags.items()])
+        .where(~reduce(Column.__and__, map(F.col, flags)))
+    )
+
+
+def spelling_conflicts(raws: RawFeeds) -> DataFrame:
+    """The readings that survive cleaning under several date spellings.
+
+    The panel takes the survivor with the smallest values; `newest_lost` says whether those differ
+    from the newest survivor's.
+    """
+
+    def conflicts(raw: DataFrame, feed: Feed) -> DataFrame:
+        values = smallest_first_key(feed.measurements)
+        age = newest_first_key(INGESTED_AT, feed.measurements)
+        variants = (
+            latest_per_spelling(raw, feed)
+            .dropna(subset=KEY)
+            .groupBy(*KEY, values.alias("values"))
+            .agg(F.count("*").alias("spellings"), F.min(age).alias("age"))
+        )
+        return variants.groupBy(KEY).agg(
+            F.sum("spellings").alias("n_spellings"),
+            F.count("*").alias("n_variants"),
+            (F.min("values") != F.min_by("values", "age")).alias("newest_lost"),
+        )
+
+    return _stack(raws, conflicts).where(F.col("n_spellings") > 1)
+
+
+def ingestion_delays(raws: RawFeeds) -> DataFrame:
+    """Per feed and month, exact quantiles of the days between a row's date and its load."""
+    delays = _dated_rows(raws).where(F.col(INGESTED_AT).isNotNull()).select(
+        FEED,
+        month_start(DATE).alias("month_start"),
+        F.datediff(utc_date(INGESTED_AT), DATE).cast("long").alias(VALUE),
+    )
+    percents = {"median_days": 50, "p95_days": 95, "p99_days": 99, "max_days": 100}
+    group = [FEED, "month_start"]
+    return (
+        cumulative_counts({"n": delays}, group)
+        .groupBy(group)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.col(VALUE) < 0, F.col("n")).otherwise(0)).alias("n_early"),
+            *[value_at("n", percent_rank("n", p)).alias(name) for name, p in percents.items()],
+        )
+    )
+
+
+def approx_coverage(raws: RawFeeds) -> DataFrame:
+    """Per feed, the estimated distinct cells and cell-dates of each month and of all together.
+
+    The overall row, with a null month, merges the monthly sketches instead of reading rows again.
+    """
+    counted = {"n_cells": [CELL], "n_keys": KEY}
+    # Sketches ignore empty text, which is a valid cell name, so they are fed hashes.
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_PRECISION).alias(name)
+        for name, columns in counted.items()
+    ]
+    monthly = (
+        _dated_rows(raws)
+        .where(F.col(CELL).isNotNull())
+        .groupBy(FEED, month_start(DATE).alias("month_start"))
+        .agg(F.count("*").alias("n_rows"), *sketches)
+    )
+    return monthly.groupingSets([[FEED, "month_start"], [FEED]], FEED, "month_start").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+    )
+
+
+def label_problems(raw_biomass: DataFrame) -> DataFrame:
+    """The current labels that are not ln(1 + density), each with its first `problem`."""
+    density = F.col(DENSITY)
+    expected = F.when(is_finite(density) & (density >= 0), F.log1p(density))
+    problem = (
+        F.when(~is_finite(LABEL), "missing_label")
+        .when(~is_finite(density), "missing_density")
+        .when(density < 0, "negative_density")
+        .when(F.abs(F.col(LABEL) - expected) > LABEL_TOLERANCE, "mismatch")
+    )
+    return (
+        latest_per_date(raw_biomass, BIOMASS)
+        .select(*BIOMASS.columns, expected.alias("expected_log"), problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )

@@ -1,0 +1,66 @@
+"""Reports on the append-only history of predictions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoalcast.functions.metrics import regression_metrics
+from shoalcast.operators.dedup import top_rows
+from shoalcast.plans.feeds import latest_per_date
+from shoalcast.plans.gold import zone_month_summary
+from shoalcast.schemas import BIOMASS, CELL, DATE, KEY, LABEL, LOCATION, PREDICTION, RUN_TIME, ZONE
+
+
+def latest_predictions(history: DataFrame) -> DataFrame:
+    """Per cell and date, the latest run's prediction, also in tons, and the one before it."""
+    runs = history.distinct()
+    latest = runs.groupBy(KEY).agg(
+        F.max(RUN_TIME).alias(RUN_TIME),
+        F.max_by(PREDICTION, RUN_TIME).alias(PREDICTION),
+        F.count("*").alias("n_runs"),
+    )
+    previous = (
+        top_rows(runs, KEY, [F.desc(RUN_TIME)], 2, "age")
+        .where(F.col("age") == 2)
+        .select(*KEY, F.col(PREDICTION).alias("previous_log_densidad"))
+    )
+    return latest.join(previous, KEY, "left").select(
+        *KEY,
+        RUN_TIME,
+        PREDICTION,
+        F.expm1(PREDICTION).alias("predicted_ton_km2"),
+        "previous_log_densidad",
+        "n_runs",
+    )
+
+
+def backtest(history: DataFrame, raw_biomass: DataFrame) -> DataFrame:
+    """The errors of each past run against the labels that are current now."""
+    labels = latest_per_date(raw_biomass, BIOMASS).select(*KEY, LABEL)
+    return (
+        history.distinct()
+        .join(labels, KEY, "left")
+        .groupBy(RUN_TIME)
+        .agg(F.count("*").alias("n_predictions"), *regression_metrics(LABEL, PREDICTION).values())
+    )
+
+
+def zoned_predictions(history: DataFrame, raw_location: DataFrame) -> DataFrame:
+    """Per cell and date, the latest prediction that is not NaN, with the current zone or null."""
+    usable = history.where(~F.isnan(PREDICTION))
+    current = usable.groupBy(KEY).agg(F.max_by(PREDICTION, RUN_TIME).alias(PREDICTION))
+    return current.join(latest_per_date(raw_location, LOCATION).select(*KEY, ZONE), KEY, "left")
+
+
+def predicted_zone_month(zoned: DataFrame) -> DataFrame:
+    """The mean predicted density per month and zone; the logarithm is undone before averaging."""
+    in_tons = zoned.withColumn("tons", F.expm1(PREDICTION))
+    return zone_month_summary(in_tons, {"predicted_densidad_prom": "tons"})
+
+
+def hotspots(zoned: DataFrame, count: int = 10) -> DataFrame:
+    """The cells with the highest predictions in each known zone on each date."""
+    known = zoned.where(F.col(ZONE).isNotNull())
+    ranked = top_rows(known, [ZONE, DATE], [F.desc(PREDICTION), F.asc(CELL)], count, "hotspot_rank")
+    return ranked.select(ZONE, DATE, F.col("hotspot_rank").cast("long"), CELL, PREDICTION)
