@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Options under which to_json and from_json keep a timestamp's microseconds.
-EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+from shoalcast.functions.expressions import quoted
 
 
 def present(value: Column | str) -> Column:
@@ -38,11 +35,10 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(present(value) > high, high).otherwise(value)
 
 
-def settled(value: Column | str) -> Column:
+def settled(column: str) -> Column:
     """The value at nine decimals, so that summation order cannot decide a comparison."""
-    return F.round(value, 9)
-
-
-def constant_array(json_items: Iterable[str], item_type: T.DataType) -> Column:
-    """An array literal, sent to the JVM as one JSON text instead of item by item."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), T.ArrayType(item_type), EXACT_JSON)
+    # Spark's own function builds a decimal per value. From 2^53 / 1e9 on, doubles are coarser anyway.
+    value = quoted(column)
+    return F.expr(
+        f"if(abs({value}) < 9e6, sign({value}) * floor(abs({value}) * 1e9 + 0.5) / 1e9, {value})"
+    )

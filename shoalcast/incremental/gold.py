@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.ml.boosting import Model
+from shoalcast.operators.dedup import top_rows
 from shoalcast.operators.joins import STATUS, changed_rows
 from shoalcast.operators.series_functions import RollingMean
 from shoalcast.plans.features import SERIES_FEATURES, model_features
@@ -15,6 +16,7 @@ from shoalcast.plans.gold import ROLLING_ROWS, cell_series, gold_functions
 from shoalcast.schemas import (
     BATCH_COLUMNS,
     CELL,
+    DATE,
     FEATURES_TABLE,
     GOLD_COLUMNS,
     KEY,
@@ -45,16 +47,29 @@ class FeatureStore:
         """
         with scratch_scope(self.tables.spark):
             delivery = freeze(panel_rows.select(PANEL_COLUMNS))
-            stored = self.table.read(KeySet(delivery.select(CELL))).join(delivery, KEY, "left_anti")
-            rows = delivery.withColumn("delivered", F.lit(1)).unionByName(
-                stored.select(*PANEL_COLUMNS, F.lit(0).alias("delivered"))
-            )
-            share = {"delivered_share": RollingMean(F.col("delivered"), ROLLING_ROWS)}
+            rows = delivery.withColumn("delivered", F.lit(1))
+            if self.table.exists():
+                neighbours = freeze(self._neighbours(delivery))
+                rows = rows.unionByName(neighbours.withColumn("delivered", F.lit(0)))
+            share = {"delivered_share": RollingMean("delivered", ROLLING_ROWS)}
             features = cell_series(rows).with_columns(gold_functions() | share).rows()
             status = F.when(F.col("delivered") == 1, "inserted").otherwise("recomputed")
             affected = features.where(F.col("delivered_share") > 0)
             return self.table.upsert(affected.select(*GOLD_COLUMNS, status.alias(STATUS)))
 
+    def _neighbours(self, delivery: DataFrame) -> DataFrame:
+        """The stored rows that can share a window with a delivered row.
+
+        These lie between a cell's delivered dates, or are the nearest few on either side.
+        """
+        spans = delivery.groupBy(CELL).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
+        stored = self.table.read(KeySet(delivery.select(CELL))).join(spans, CELL)
+        distance = F.datediff(DATE, "anchor")
+        anchored = stored.withColumn("anchor", F.greatest("first", F.least("last", DATE)))
+        anchored = anchored.withColumn("side", F.sign(distance))
+        near = top_rows(anchored, [CELL, "anchor", "side"], [F.abs(distance)], ROLLING_ROWS - 1, "rank")
+        return near.select(PANEL_COLUMNS).join(delivery, KEY, "left_anti")
+
 
 @dataclass(frozen=True)
 class PredictionStore:
@@ -78,6 +93,6 @@ class PredictionStore:
         outputs = [*SERIES_FEATURES, PREDICTION]
         with scratch_scope(self.tables.spark):
             cells = KeySet(inputs.upsert(batch.select(BATCH_COLUMNS)).select(CELL))
-            features = model_features(inputs.read(cells), scope="entity")
+            features = model_features(freeze(inputs.read(cells)), scope="entity")
             scored = self.model.predict(features, PREDICTION).select(*KEY, *outputs)
             return self.table.upsert(changed_rows(scored, self.table.read(cells), KEY, outputs))

@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import quoted
 from shoalcast.functions.values import present
 from shoalcast.operators.series import Series
-from shoalcast.operators.series_functions import RunningSum, Total
+from shoalcast.operators.series_functions import RunningSum, SeriesFunction, Total
 from shoalcast.sources.scratch import freeze
 from shoalcast.sources.tables import small_table
 
@@ -36,68 +37,62 @@ def long_values(
 
 
 def for_every_feature(df: DataFrame, features: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give a per-feature report a row for each feature, with zero `counts` where it had none."""
+    """Complete a report of at most one row per feature, with zero `counts` where it had none."""
     names = small_table(df.sparkSession, [{FEATURE: name} for name in features], "feature string")
-    return names.join(df, FEATURE, "left").fillna(0, list(counts))
+    return names.join(F.broadcast(df), FEATURE, "left").fillna(0, list(counts))
 
 
-def cumulative_counts(samples: Mapping[str, DataFrame], group: Sequence[str]) -> DataFrame:
+def cumulative_counts(
+    samples: Mapping[str, DataFrame], group: Sequence[str], **others: SeriesFunction
+) -> DataFrame:
     """Line up samples of `value` on their distinct values, per group.
 
     A sample's rows count once each, or as often as a `weight` column says. For a sample named s the
     result has `s` (how often it holds the value), `s_through` (how many of its values are at most
-    that) and `s_total`. Null values count nowhere, but they keep their group in the result.
+    that) and `s_total`. Null has a row like any value, but is left out of the last two. Further
+    functions of these rows are computed in the same pass.
     """
-    weighted = []
-    for name, sample in samples.items():
-        weight = F.col(WEIGHT) if WEIGHT in sample.columns else F.lit(1)
-        weighted.append(sample.select(*group, VALUE, F.when(~F.isnull(VALUE), weight).alias(name)))
+    weighted = [
+        sample.selectExpr(*map(quoted, group), VALUE, f"{_weight_of(sample)} AS {name}")
+        for name, sample in samples.items()
+    ]
     pooled = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), weighted)
     counts = pooled.groupBy(*group, VALUE).agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in samples]
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in samples]
     )
     totals = {}
     for name in samples:
-        totals[f"{name}_through"] = RunningSum(F.col(name))
-        totals[f"{name}_total"] = Total(F.col(name))
-    return Series.of(freeze(counts), group, [VALUE]).with_columns(totals).rows()
+        counted = F.expr(f"if({VALUE} IS NULL, 0, {name})")
+        totals |= {f"{name}_through": RunningSum(counted), f"{name}_total": Total(counted)}
+    return Series.of(freeze(counts), group, [VALUE]).with_columns(totals | others).rows()
 
 
-def holds_rank(sample: str, rank: Column) -> Column:
-    """Whether a row of `cumulative_counts` is the sample's value at an ascending rank, from 1."""
-    through = F.col(f"{sample}_through")
-    return (through - F.col(sample) < rank) & (rank <= through)
+def _weight_of(sample: DataFrame) -> str:
+    return WEIGHT if WEIGHT in sample.columns else "1"
 
 
-def value_at(sample: str, rank: Column) -> Column:
-    """An aggregate over `cumulative_counts`: the sample's value at an ascending rank, from 1."""
-    return F.max(F.when(holds_rank(sample, rank), F.col(VALUE)))
+def holds_rank(sample: str, rank: str) -> str:
+    """SQL for whether a row of `cumulative_counts` is the sample's value at a rank, from 1."""
+    return f"({rank} BETWEEN {sample}_through - {sample} + 1 AND {sample}_through)"
 
 
-def percent_rank(sample: str, percent: int) -> Column:
-    """The rank ceil(percent * n / 100) among a sample's n values, in whole-number arithmetic."""
-    return F.expr(f"({percent} * {sample}_total + 99) div 100")
+def percent_rank(sample: str, percent: int) -> str:
+    """SQL for the rank ceil(percent * n / 100) among a sample's n values, in whole numbers."""
+    return f"({percent} * {sample}_total + 99) div 100"
 
 
-def discrete_quantiles(
-    values: DataFrame, group: Sequence[str], percents: Mapping[str, int]
-) -> DataFrame:
-    """Per group, the values at `percent_rank`: always values that occur, never between two."""
-    ranked = cumulative_counts({"n": values}, group)
-    return ranked.groupBy(*group).agg(
-        *[value_at("n", percent_rank("n", p)).alias(name) for name, p in percents.items()]
-    )
+def discrete_quantile(sample: str, percent: int) -> Column:
+    """An aggregate over `cumulative_counts`: the value at `percent_rank`, never one in between."""
+    return F.expr(_value_at(sample, percent_rank(sample, percent)))
 
 
-def interpolated_quantiles(
-    values: DataFrame, group: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """Per group, the values at zero-based position level * (n - 1), interpolated linearly."""
-    quantiles = []
-    for name, level in levels.items():
-        position = (F.col("n_total") - 1) * level
-        low, high = value_at("n", F.floor(position) + 1), value_at("n", F.ceil(position) + 1)
-        share = F.max(position - F.floor(position))
-        between = low * (1 - share) + high * share
-        quantiles.append(F.when(low == high, low).otherwise(between).alias(name))
-    return cumulative_counts({"n": values}, group).groupBy(*group).agg(*quantiles)
+def interpolated_quantile(sample: str, level: float) -> Column:
+    """An aggregate over `cumulative_counts`: the value at zero-based position level * (n - 1)."""
+    position = f"({sample}_total - 1) * {level!r}D"
+    low, high = (_value_at(sample, f"{side}({position}) + 1") for side in ("floor", "ceil"))
+    share = f"max({position} - floor({position}))"
+    return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})")
+
+
+def _value_at(sample: str, rank: str) -> str:
+    return f"max(if({holds_rank(sample, rank)}, {VALUE}, NULL))"

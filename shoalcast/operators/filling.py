@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoalcast.functions.values import present
+from shoalcast.functions.expressions import quoted, with_expressions
 from shoalcast.operators.series import Series
-from shoalcast.operators.series_functions import NextPresent
+from shoalcast.operators.series_functions import Backfill
 
 type Scope = Literal["global", "entity"]
 
@@ -18,9 +17,8 @@ type Scope = Literal["global", "entity"]
 def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Spell every missing value as null, in the given columns or in all."""
     floating = [name for name, dtype in df.dtypes if dtype in ("float", "double")]
-    return df.withColumns(
-        {name: present(name) for name in floating if columns is None or name in columns}
-    )
+    chosen = [name for name in floating if columns is None or name in columns]
+    return with_expressions(df, {name: f"nanvl({quoted(name)}, NULL)" for name in chosen})
 
 
 def backfill(series: Series, columns: Sequence[str], scope: Scope = "global") -> Series:
@@ -33,4 +31,4 @@ def backfill(series: Series, columns: Sequence[str], scope: Scope = "global") ->
         raise ValueError(f"unknown scope {scope!r}")
     if scope == "global":
         series = series.ungrouped()
-    return series.with_columns({name: NextPresent(F.col(name)) for name in columns})
+    return series.with_columns({name: Backfill(name) for name in columns})

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalcast.functions.values import present
-from shoalcast.operators.distributions import FEATURE, discrete_quantiles, long_values
+from shoalcast.operators.distributions import (
+    FEATURE,
+    cumulative_counts,
+    discrete_quantile,
+    long_values,
+)
 from shoalcast.operators.joins import join_null_safe
 from shoalcast.operators.series import Series
 
@@ -20,7 +25,7 @@ def with_group_medians(series: Series, medians: Mapping[str, str]) -> DataFrame:
     `medians` maps each new column to the column that it describes. Groups that lie in one slice
     need no further shuffle. Those that are split are ranked across tasks instead.
     """
-    whole = Window.partitionBy(*series.frames().partition)
+    whole = Window.partitionBy(*series.part)
     local = {
         name: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)").over(whole)
         for name, column in medians.items()
@@ -31,10 +36,10 @@ def with_group_medians(series: Series, medians: Mapping[str, str]) -> DataFrame:
     group = list(series.group)
     values = long_values(series.split_rows(), list(medians.values()), group, nan_is_missing=False)
     of_split_groups = (
-        discrete_quantiles(values, [*group, FEATURE], {"median": 50})
+        cumulative_counts({"n": values}, [*group, FEATURE])
         .groupBy(group)
         .pivot(FEATURE, list(medians.values()))
-        .max("median")
+        .agg(discrete_quantile("n", 50))
         .toDF(*group, *medians)
     )
 

@@ -5,14 +5,34 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import quoted, with_expressions
 from shoalcast.operators.joins import join_null_safe
-from shoalcast.operators.series_functions import Frames, SeriesFunction
+from shoalcast.operators.series_functions import SeriesFunction, window_frames
 from shoalcast.operators.slicing import SLICE, Slices
 
 
+@dataclass(frozen=True)
+class _Output:
+    """A function under the name of its result, which also names its helper columns."""
+
+    name: str
+    function: SeriesFunction
+
+    def helper(self, role: str) -> str:
+        return f"_{role}_{self.name}"
+
+    def sql(self, template: str, frames: Mapping[str, str]) -> str:
+        """One of the function's templates, filled in."""
+        fields = {**vars(self.function), **frames}
+        fields |= {role: quoted(self.helper(role)) for role in ("value", "summary", "carried")}
+        if isinstance(self.function.value, str):
+            fields["value"] = quoted(self.function.value)
+        return template.format(partial=quoted(self.name), **fields)
+
+
 @dataclass(frozen=True)
 class Series:
     """A frame seen as one series of rows per `group`, each ordered by `order`.
@@ -47,38 +67,37 @@ class Series:
 
     def with_columns(self, functions: Mapping[str, SeriesFunction]) -> Series:
         """Add or replace columns; every function sees the columns as they were before."""
-        frame, frames = self.placed().frame, self.frames()
-        if self.is_split:
-            carried = {name: f"_carried_{name}" for name in functions}
-            carry = self._carry({carried[name]: f for name, f in functions.items()})
-            # A slice holds parts of at most two split series, and slices are limited in number.
-            frame = join_null_safe(frame, F.broadcast(carry), [SLICE, *self.group], "left")
-            results = {name: f.resume(frames, F.col(carried[name])) for name, f in functions.items()}
-            frame = frame.withColumns(results).drop(*carried.values())
-        else:
-            frame = frame.withColumns({name: f.local(frames) for name, f in functions.items()})
-        return replace(self, frame=frame, is_placed=True)
+        outputs = [_Output(name, function) for name, function in functions.items()]
+        inputs = {
+            o.helper("value"): o.function.value
+            for o in outputs
+            if isinstance(o.function.value, Column)
+        }
+        series = self.transform(lambda rows: rows.withColumns(inputs)) if inputs else self
+        result = series._across_parts(outputs) if self.is_split else series._locally(outputs)
+        return replace(self, frame=result.drop(*inputs), is_placed=True)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE)
 
     def sorted_rows(self) -> DataFrame:
         """The rows in their total order: ascending across partitions and within each."""
-        return self.placed().frame.sortWithinPartitions(SLICE, *self.group, *self.order).drop(SLICE)
+        return self.placed().frame.sortWithinPartitions(*self.part, *self.order).drop(SLICE)
+
+    @property
+    def part(self) -> list[str]:
+        """The columns that identify the part of a series that lies in one slice."""
+        return [SLICE, *self.group]
 
     @property
     def is_split(self) -> bool:
         """Whether any series lies in more than one slice."""
-        return self.slices.splits_groups if self.group else self.slices.count > 1
+        return bool(self.slices.split_groups) if self.group else self.slices.count > 1
 
     def split_rows(self) -> DataFrame:
         """The rows of the series that lie in more than one slice."""
         return self.frame.where(self.slices.in_split_group()) if self.group else self.frame
 
-    def frames(self) -> Frames:
-        """The windows over the part of a series that lies in one slice."""
-        return Frames([SLICE, *self.group], self.order)
-
     def placed(self) -> Series:
         """The series with each slice in a partition of its own."""
         if self.is_placed:
@@ -86,18 +105,30 @@ class Series:
         frame = self.frame.repartitionById(self.slices.count, SLICE)
         return replace(self, frame=frame, is_placed=True)
 
-    def _carry(self, functions: Mapping[str, SeriesFunction]) -> DataFrame:
+    def _locally(self, outputs: Sequence[_Output]) -> DataFrame:
+        rows = window_frames(self.part, self.order)
+        results = {o.name: o.sql(o.function.local, rows) for o in outputs}
+        return with_expressions(self.placed().frame, results)
+
+    def _across_parts(self, outputs: Sequence[_Output]) -> DataFrame:
+        rows = window_frames(self.part, self.order)
+        partials = {o.name: o.sql(o.function.partial, rows) for o in outputs}
+        results = {o.name: o.sql(o.function.combine, rows) for o in outputs}
+        # A slice holds parts of at most two split series, and slices are limited in number.
+        carry = F.broadcast(self._carry(outputs))
+        told = join_null_safe(with_expressions(self.placed().frame, partials), carry, self.part, "left")
+        return with_expressions(told, results).drop(*[o.helper("carried") for o in outputs])
+
+    def _carry(self, outputs: Sequence[_Output]) -> DataFrame:
         """One row per part of a split series, with what each function needs from other parts."""
-        frames, part = self.frames(), [SLICE, *self.group]
-        length = F.count("*").over(frames.whole)
-        numbered = self.split_rows().withColumns(
-            {"_from_start": frames.position, "_from_end": length + 1 - frames.position}
-        )
-        ends = F.col("_from_start"), F.col("_from_end")
-        summaries = numbered.groupBy(part).agg(
-            *[f.summarise(*ends).alias(name) for name, f in functions.items()]
-        )
-        parts = Frames(self.group, [SLICE])
-        return summaries.withColumns(
-            {name: f.carry(F.col(name), parts) for name, f in functions.items()}
+        rows, parts = window_frames(self.part, self.order), window_frames(self.group, [SLICE])
+        position = f"row_number() OVER ({rows['ascending']})"
+        numbered = self.split_rows().selectExpr(
+            "*",
+            f"{position} AS _from_start",
+            f"count(*) OVER ({rows['whole']}) + 1 - {position} AS _from_end",
         )
+        summaries = [F.expr(o.sql(o.function.summary + " AS {summary}", rows)) for o in outputs]
+        carried = [o.sql(o.function.carry + " AS {carried}", parts) for o in outputs]
+        summed_up = numbered.groupBy(self.part).agg(*summaries)
+        return summed_up.selectExpr(*map(quoted, self.part), *carried)

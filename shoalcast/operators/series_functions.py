@@ -1,249 +1,163 @@
 """Window functions that give the same answer when their series is split over several tasks.
 
-Each function says three things: how to compute it from the rows at hand, how to sum up one part of
-a split series in a single value, and what a part needs to be told about the other parts.
+Each is a set of Spark SQL templates, which `Series` fills in:
+
+- `local`: the result in a series of one part, over `{value}` and the frames of `window_frames`.
+- `partial`: what the rows of one part can tell; by default the same as `local`.
+- `summary`: an aggregate of bounded size over one part, whose rows are numbered from 1 at both ends
+  in `_from_start` and `_from_end`.
+- `carry`: what a part needs from the `{summary}` of the others, as a window over the parts.
+- `combine`: the result from `{partial}` and `{carried}`; the latter is null in an unsplit series.
+
+Text rather than `Column` calls keeps a plan over dozens of columns quick to build.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
+from shoalcast.functions.expressions import quoted
 
-@dataclass(frozen=True)
-class Frames:
-    """The window frames over one partitioning and order.
+
+def window_frames(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+    """The window definitions that templates may name.
 
     Frames that look ahead run in descending order. Spark extends such a frame by one row at a
-    time, whereas it recomputes a frame that ends at `unboundedFollowing` for every row.
+    time, whereas it recomputes a frame that ends at UNBOUNDED FOLLOWING for every row.
     """
-
-    partition: Sequence[str]
-    order: Sequence[str]
-
-    @cached_property
-    def ascending(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(*self.order)
-
-    @cached_property
-    def descending(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
-
-    @cached_property
-    def whole(self) -> WindowSpec:
-        return self.ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    @cached_property
-    def up_to_here(self) -> WindowSpec:
-        return self.ascending.rowsBetween(Window.unboundedPreceding, 0)
-
-    @cached_property
-    def earlier(self) -> WindowSpec:
-        return self.ascending.rowsBetween(Window.unboundedPreceding, -1)
-
-    @cached_property
-    def from_here(self) -> WindowSpec:
-        return self.descending.rowsBetween(Window.unboundedPreceding, 0)
-
-    @cached_property
-    def later(self) -> WindowSpec:
-        return self.descending.rowsBetween(Window.unboundedPreceding, -1)
-
-    @cached_property
-    def position(self) -> Column:
-        """The row's number, from 1."""
-        return F.row_number().over(self.ascending)
+    within = f"PARTITION BY {', '.join(map(quoted, partition))}" if partition else ""
+    ascending = f"{within} ORDER BY {', '.join(map(quoted, order))}"
+    descending = f"{within} ORDER BY {', '.join(f'{quoted(name)} DESC' for name in order)}"
+    return {
+        "ascending": ascending,
+        "whole": f"{ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+        "up_to_here": f"{ascending} ROWS UNBOUNDED PRECEDING",
+        "earlier": f"{ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+        "from_here": f"{descending} ROWS UNBOUNDED PRECEDING",
+        "later": f"{descending} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    }
 
 
 @dataclass(frozen=True)
-class SeriesFunction(ABC):
-    """A function of `value` along a series."""
-
-    value: Column
+class SeriesFunction:
+    """A function of `value`, a column's name or an expression, along a series."""
 
-    @abstractmethod
-    def local(self, rows: Frames) -> Column:
-        """The result if the series has no other parts."""
+    value: Column | str
 
-    @abstractmethod
-    def summarise(self, from_start: Column, from_end: Column) -> Column:
-        """An aggregate of bounded size over one part, whose rows are numbered from both ends."""
+    local: ClassVar[str]
+    summary: ClassVar[str]
+    carry: ClassVar[str]
+    combine: ClassVar[str] = "coalesce({partial}, {carried})"
 
-    @abstractmethod
-    def carry(self, summary: Column, parts: Frames) -> Column:
-        """What a part needs from the summaries of the series' parts."""
-
-    def resume(self, rows: Frames, carried: Column) -> Column:
-        """The result, given what was carried; that is null in a series of one part."""
-        return F.coalesce(self.local(rows), carried)
+    @property
+    def partial(self) -> str:
+        return self.local
 
 
-@dataclass(frozen=True)
 class RunningSum(SeriesFunction):
     """The sum of the non-null values up to and including this row; 0 if there are none."""
 
-    def local(self, rows):
-        return F.coalesce(F.sum(self.value).over(rows.up_to_here), F.lit(0))
-
-    def summarise(self, from_start, from_end):
-        return F.sum(self.value)
+    local = "coalesce(sum({value}) OVER ({up_to_here}), 0)"
+    summary = "sum({value})"
+    carry = "sum({summary}) OVER ({earlier})"
+    combine = "{partial} + coalesce({carried}, 0)"
 
-    def carry(self, summary, parts):
-        return F.sum(summary).over(parts.earlier)
 
-    def resume(self, rows, carried):
-        return self.local(rows) + F.coalesce(carried, F.lit(0))
-
-
-@dataclass(frozen=True)
 class Total(SeriesFunction):
     """The sum of the series' non-null values; 0 if there are none."""
 
-    def local(self, rows):
-        return F.coalesce(F.sum(self.value).over(rows.whole), F.lit(0))
-
-    def summarise(self, from_start, from_end):
-        return F.sum(self.value)
-
-    def carry(self, summary, parts):
-        return F.sum(summary).over(parts.whole)
-
-    def resume(self, rows, carried):
-        return F.coalesce(carried, self.local(rows))
-
-
-@dataclass(frozen=True)
-class _SumAndCount(SeriesFunction):
-    def summarise(self, from_start, from_end):
-        return F.struct(F.sum(self.value).alias("sum"), F.count(self.value).alias("count"))
-
-    @staticmethod
-    def _add_up(summary: Column, frame: WindowSpec) -> Column:
-        return F.struct(*[F.sum(summary[f]).over(frame).alias(f) for f in ("sum", "count")])
+    local = "coalesce(sum({value}) OVER ({whole}), 0)"
+    summary = "sum({value})"
+    carry = "sum({summary}) OVER ({whole})"
+    combine = "coalesce({carried}, {partial})"
 
 
-@dataclass(frozen=True)
-class Mean(_SumAndCount):
+class Mean(SeriesFunction):
     """The mean of the series' non-null values."""
 
-    def local(self, rows):
-        return F.avg(self.value).over(rows.whole)
-
-    def carry(self, summary, parts):
-        return self._add_up(summary, parts.whole)
-
-    def resume(self, rows, carried):
-        return F.coalesce(F.try_divide(carried["sum"], carried["count"]), self.local(rows))
+    local = "avg({value}) OVER ({whole})"
+    summary = "struct(sum({value}) AS total, count({value}) AS n)"
+    carry = "try_divide(sum({summary}.total) OVER ({whole}), sum({summary}.n) OVER ({whole}))"
+    combine = "coalesce({carried}, {partial})"
 
 
-@dataclass(frozen=True)
-class RunningMean(_SumAndCount):
+class RunningMean(SeriesFunction):
     """The mean of the non-null values up to and including this row."""
 
-    def local(self, rows):
-        return F.avg(self.value).over(rows.up_to_here)
-
-    def carry(self, summary, parts):
-        return self._add_up(summary, parts.earlier)
-
-    def resume(self, rows, carried):
-        return _pooled_mean(self.value, rows.up_to_here, carried["sum"], carried["count"])
+    local = "avg({value}) OVER ({up_to_here})"
+    partial = """struct(
+        sum({value}) OVER ({up_to_here}) AS total, count({value}) OVER ({up_to_here}) AS n
+    )"""
+    summary = Mean.summary
+    carry = """struct(
+        sum({summary}.total) OVER ({earlier}) AS total, sum({summary}.n) OVER ({earlier}) AS n
+    )"""
+    combine = """try_divide(
+        coalesce({carried}.total, 0) + coalesce({partial}.total, 0),
+        coalesce({carried}.n, 0) + {partial}.n
+    )"""
 
 
-@dataclass(frozen=True)
 class PreviousPresent(SeriesFunction):
     """The latest non-null value of any earlier row."""
 
-    def local(self, rows):
-        return F.last(self.value, ignorenulls=True).over(rows.earlier)
-
-    def summarise(self, from_start, from_end):
-        return F.max_by(self.value, F.when(self.value.isNotNull(), from_start))
+    local = "last({value}) IGNORE NULLS OVER ({earlier})"
+    summary = "max_by({value}, _from_start) FILTER (WHERE {value} IS NOT NULL)"
+    carry = "last({summary}) IGNORE NULLS OVER ({earlier})"
 
-    def carry(self, summary, parts):
-        return F.last(summary, ignorenulls=True).over(parts.earlier)
 
-
-@dataclass(frozen=True)
 class NextPresent(SeriesFunction):
-    """The earliest non-null value from this row on, or after it if `inclusive` is false."""
+    """The earliest non-null value of any later row."""
 
-    inclusive: bool = True
+    local = "last({value}) IGNORE NULLS OVER ({later})"
+    summary = "min_by({value}, _from_start) FILTER (WHERE {value} IS NOT NULL)"
+    carry = "last({summary}) IGNORE NULLS OVER ({later})"
 
-    def local(self, rows):
-        frame = rows.from_here if self.inclusive else rows.later
-        return F.last(self.value, ignorenulls=True).over(frame)
 
-    def summarise(self, from_start, from_end):
-        return F.min_by(self.value, F.when(self.value.isNotNull(), from_start))
+class Backfill(NextPresent):
+    """This row's value, or if that is null, the earliest non-null value of any later row."""
 
-    def carry(self, summary, parts):
-        return F.last(summary, ignorenulls=True).over(parts.later)
+    local = "last({value}) IGNORE NULLS OVER ({from_here})"
 
 
 @dataclass(frozen=True)
 class _Trailing(SeriesFunction):
-    """A function that looks a fixed number of rows back. It carries their values, latest first."""
+    """A function that looks at most `rows` rows back. It carries their values, latest first."""
 
-    @property
-    @abstractmethod
-    def reach(self) -> int: ...
-
-    def summarise(self, from_start, from_end):
-        tail = F.when(from_end <= self.reach, F.struct(from_end, self.value.alias("value")))
-        return F.sort_array(F.collect_list(tail))["value"]
+    rows: int = 1
 
-    def carry(self, summary, parts):
-        tails = F.collect_list(summary).over(parts.ascending.rowsBetween(-self.reach, -1))
-        return F.slice(F.flatten(F.reverse(tails)), 1, self.reach)
+    summary = """sort_array(
+        collect_list(struct(_from_end, {value} AS item)) FILTER (WHERE _from_end <= {rows})
+    ).item"""
+    carry = """slice(flatten(reverse(
+        collect_list({summary}) OVER ({ascending} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)
+    )), 1, {rows})"""
 
 
-@dataclass(frozen=True)
 class Lag(_Trailing):
-    """The value `offset` rows earlier, even if it is null; null if there is no such row."""
+    """The value `rows` rows earlier, even if it is null; null if there is no such row."""
 
-    offset: int = 1
-
-    @property
-    def reach(self):
-        return self.offset
-
-    def local(self, rows):
-        return F.lag(self.value, self.offset).over(rows.ascending)
-
-    def resume(self, rows, carried):
-        return F.coalesce(self.local(rows), F.get(carried, self.offset - rows.position))
+    local = "lag({value}, {rows}) OVER ({ascending})"
+    partial = f"struct({local} AS item, row_number() OVER ({{ascending}}) AS position)"
+    combine = "coalesce({partial}.item, get({carried}, {rows} - {partial}.position))"
 
 
-@dataclass(frozen=True)
 class RollingMean(_Trailing):
-    """The mean of the non-null values of this row and up to `length - 1` rows before it."""
-
-    length: int = 4
-
-    @property
-    def reach(self):
-        return max(self.length - 1, 1)
-
-    def local(self, rows):
-        return F.avg(self.value).over(self._frame(rows))
-
-    def resume(self, rows, carried):
-        lacking = F.greatest(self.length - rows.position, F.lit(0))
-        before = F.array_compact(F.slice(carried, 1, lacking))
-        total = F.aggregate(before, F.lit(0.0), lambda so_far, value: so_far + value)
-        return _pooled_mean(self.value, self._frame(rows), total, F.array_size(before))
-
-    def _frame(self, rows: Frames) -> WindowSpec:
-        return rows.ascending.rowsBetween(1 - self.length, 0)
-
-
-def _pooled_mean(value: Column, frame: WindowSpec, other_sum: Column, other_count: Column) -> Column:
-    zero = F.lit(0)
-    total = F.coalesce(other_sum, zero) + F.coalesce(F.sum(value).over(frame), zero)
-    return F.try_divide(total, F.coalesce(other_count, zero) + F.count(value).over(frame))
+    """The mean of the non-null values of this row and up to `rows - 1` rows before it."""
+
+    local = "avg({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING)"
+    partial = """struct(
+        coalesce(sum({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING), 0D) AS total,
+        count({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING) AS n,
+        greatest({rows} - row_number() OVER ({ascending}), 0) AS lacking
+    )"""
+    combine = """aggregate(
+        array_compact(slice(coalesce({carried}, array()), 1, {partial}.lacking)),
+        struct({partial}.total, {partial}.n),
+        (so_far, item) -> struct(so_far.total + item AS total, so_far.n + 1 AS n),
+        pooled -> try_divide(pooled.total, pooled.n)
+    )"""

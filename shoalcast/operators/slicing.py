@@ -16,11 +16,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoalcast.functions.values import EXACT_JSON, constant_array
+from shoalcast.functions.expressions import EXACT_JSON, constant_array, quoted
 
 SLICE = "_slice"
 
@@ -40,74 +40,80 @@ def halving_steps(size: int) -> list[int]:
 class Slices:
     """The cuts between the slices of a table that is ordered by `group`, then `order`.
 
-    Each cut is a key in JSON. One without an `order` part lies in front of its group; one with it
-    splits the group, which `split_groups` then names at the same position.
+    Each cut is a key in JSON. One without an order part lies in front of its group; one with it
+    splits the group, whose hash is then among `split_groups`.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     key_type: T.StructType
     cuts: Sequence[str]
-    split_groups: Sequence[str | None]
+    split_groups: Sequence[int]
 
     @classmethod
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts for a frame with unique keys. This counts it and scans its key columns."""
-        keys = df.select(_key(group, order).alias("key"), F.xxhash64(*group, *order).alias("hash"))
         rows = df.count()
-        count = _slice_count(df, rows)
-        cuts = _estimate_cuts(keys, count, rows) if count > 1 else []
-        key_type = keys.schema["key"].dataType
-        return cls(group, order, key_type, [cut for cut, _ in cuts], [split for _, split in cuts])
+        count = _slice_count(df.sparkSession, rows)
+        found = _estimate_cuts(df, group, order, count, rows) if count > 1 else []
+        key_type = df.selectExpr(_key(group, order)).schema[0].dataType.toNullable()
+        cuts = list(dict.fromkeys(row.cut for row in found))
+        split_groups = sorted({row.split_group for row in found} - {None})
+        return cls(group, order, key_type, cuts, split_groups)
 
     @property
     def count(self) -> int:
         return len(self.cuts) + 1
 
-    @property
-    def splits_groups(self) -> bool:
-        return any(self.split_groups)
-
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by a binary search that stays in generated code."""
-        key, position = _key(self.group, self.order), F.col(SLICE)
-        df = df.withColumn(SLICE, F.lit(0))
+        """Add each row's slice number, found by a binary search that stays in generated code.
+
+        Do not filter on that number: the optimizer would inline every step into the next, at a size
+        that is exponential in their count.
+        """
+        key, position = F.col("_key"), F.col(SLICE)
+        left, right = F.expr(f"{SLICE} * 2"), F.expr(f"{SLICE} * 2 + 1")
+        own_key = F.expr(_key(self.group, self.order)).cast(self.key_type)
+        df = df.withColumns({"_key": own_key, SLICE: F.lit(0)})
         for step in halving_steps(len(self.cuts)):
             level = constant_array(self.cuts[step - 1 :: 2 * step], self.key_type)
-            goes_right = F.when(key >= F.get(level, position), 1).otherwise(0)
-            df = df.withColumn(SLICE, position * 2 + goes_right)
-        return df
+            df = df.withColumn(SLICE, F.when(key >= F.get(level, position), right).otherwise(left))
+        return df.drop("_key")
 
     def in_split_group(self) -> Column:
-        """Whether an assigned row belongs to a group that one of its slice's two cuts splits."""
-        groups = (split or "null" for split in self.split_groups)
-        at_cut = constant_array(groups, self.key_type["group"].dataType)
-        own, position = F.struct(*self.group), F.col(SLICE)
-        return own.eqNullSafe(F.get(at_cut, position - 1)) | own.eqNullSafe(F.get(at_cut, position))
+        """True for the rows of split groups, and harmlessly for a group with the same hash."""
+        hashes = ", ".join(f"{group_hash}L" for group_hash in self.split_groups)
+        return F.expr(f"xxhash64({_listed(self.group)}) IN ({hashes})")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))
 
 
-def _key(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
+def _key(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"named_struct('group', struct({_listed(group)}), 'order', struct({_listed(order)}))"
 
 
-def _slice_count(df: DataFrame, rows: int) -> int:
-    spark = df.sparkSession
+def _slice_count(spark: SparkSession, rows: int) -> int:
     needed = math.ceil(rows / int(spark.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS_PER_SLICE))))
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_SLICE))
     return min(max(needed, useful), MAX_SLICES)
 
 
-def _estimate_cuts(keys: DataFrame, count: int, rows: int) -> list[tuple[str, str | None]]:
-    """At most `count - 1` ascending cuts, each with the group that it splits, if any."""
+def _estimate_cuts(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], count: int, rows: int
+) -> list[Row]:
+    """At most `count - 1` ascending rows of `cut` and the hash of its `split_group`, if any."""
     share = min(1.0, count * SAMPLED_KEYS_PER_SLICE / rows)
-    sample = keys.where(F.abs(F.col("hash") / 2.0**63) <= share).repartition(1)
-    half_a_slice = share * rows / count / 2
-    is_long = F.count("*").over(Window.partitionBy("key.group")) > half_a_slice
-    tiles = sample.select(
-        F.ntile(count).over(Window.orderBy("key")).alias("tile"),
-        F.struct("key.group", F.when(is_long, F.col("key.order")).alias("order")).alias("cut"),
+    is_sampled = f"abs(xxhash64({_listed([*group, *order])}) / pow(2, 63)) <= {share!r}D"
+    is_long = f"count(*) OVER (PARTITION BY key.group) > {share * rows / count / 2!r}D"
+    # The sample has about SAMPLED_KEYS_PER_SLICE * MAX_SLICES keys at most, which fit one task.
+    sample = df.where(is_sampled).selectExpr(f"{_key(group, order)} AS key").repartition(1)
+    tiles = sample.selectExpr(
+        f"ntile({count}) OVER (ORDER BY key) AS tile",
+        f"named_struct('group', key.group, 'order', if({is_long}, key.order, NULL)) AS cut",
     )
-    cuts = tiles.where("tile > 1").groupBy("tile").agg(F.min("cut").alias("cut"))
-    split_group = F.when(F.col("cut.order").isNotNull(), F.to_json("cut.group", EXACT_JSON))
-    ordered = cuts.sortWithinPartitions("tile").select(F.to_json("cut", EXACT_JSON), split_group)
-    return list(dict.fromkeys(map(tuple, ordered.collect())))
+    cuts = tiles.where("tile > 1").groupBy("tile").agg(F.expr("min(cut) AS cut"))
+    split_group = F.expr("if(cut.order IS NULL, NULL, xxhash64(cut.group)) AS split_group")
+    as_text = F.to_json("cut", EXACT_JSON).alias("cut")
+    return sorted(cuts.select("tile", as_text, split_group).collect())

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import constant
 from shoalcast.functions.values import present
 
 SPLIT = "split"
@@ -27,8 +28,8 @@ def date_range(
 ) -> DataFrame:
     """The rows with after < time <= through; an absent bound does not limit."""
     if after is not None:
-        df = df.where(F.col(time) > after)
-    return df if through is None else df.where(F.col(time) <= through)
+        df = df.where(F.col(time) > constant(after))
+    return df if through is None else df.where(F.col(time) <= constant(through))
 
 
 def distinct_dates(df: DataFrame, time: str) -> DataFrame:
@@ -76,9 +77,9 @@ class TemporalSplit:
         """The name of the period that a row's date lies in."""
         day = F.col(time)
         return (
-            F.when(day <= self.train_end, TRAIN)
-            .when(day <= self.valid_end, VALID)
-            .when(day > self.valid_end, TEST)
+            F.when(day <= constant(self.train_end), TRAIN)
+            .when(day <= constant(self.valid_end), VALID)
+            .when(day.isNotNull(), TEST)
         )
 
 

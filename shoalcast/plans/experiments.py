@@ -13,7 +13,7 @@ from shoalcast.ml.families import FAMILIES
 from shoalcast.ml.registry import newest_versions
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag, Mean, RunningSum
-from shoalcast.operators.splits import TemporalSplit, labelled_rows
+from shoalcast.operators.splits import TEST, TemporalSplit, labelled_rows
 from shoalcast.plans.gold import cell_series
 from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, PREDICTION
 
@@ -100,9 +100,9 @@ def naive_baselines(panel: DataFrame) -> DataFrame:
     earlier label, the overall mean stands in; `n_fallback` counts those rows.
     """
     rows = labelled_rows(panel.select(*KEY, LABEL), DATE, LABEL)
-    is_history = F.col(DATE) <= TemporalSplit.of(rows, DATE).valid_end
+    is_history = TemporalSplit.of(rows, DATE).label(DATE) != TEST
     overall = rows.where(is_history).agg(F.avg(LABEL)).scalar()
-    own = {"cell_mean": Mean(F.when(is_history, F.col(LABEL))), "last_value": Lag(F.col(LABEL))}
+    own = {"cell_mean": Mean(F.when(is_history, F.col(LABEL))), "last_value": Lag(LABEL)}
     forecasts = (
         cell_series(rows)
         .with_columns(own)

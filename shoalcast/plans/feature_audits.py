@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoalcast.functions.values import present
 from shoalcast.operators.filling import backfill
+from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag
 from shoalcast.plans.features import SERIES_FEATURES, unfilled_features, with_series_features
 from shoalcast.plans.gold import cell_series
@@ -17,7 +18,7 @@ def series_gaps(panel: DataFrame) -> DataFrame:
     """The steps between a cell's dates that are longer than the table's most frequent step."""
     steps = (
         cell_series(panel.select(KEY))
-        .with_columns({"previous_fecha": Lag(F.col(DATE))})
+        .with_columns({"previous_fecha": Lag(DATE)})
         .rows()
         .withColumn("gap_days", F.datediff(DATE, "previous_fecha").cast("long"))
         .where(F.col("gap_days").isNotNull())
@@ -64,13 +65,17 @@ def train_serve_skew(batch: DataFrame, history: DataFrame) -> DataFrame:
     Where the history has a row for the same cell and date, the batch's row counts.
     """
     inputs = [*KEY, SST, CHLOROPHYLL, OXYGEN]
-    earlier = history.select(inputs).join(batch, KEY, "left_anti")
-    rows = batch.select(*inputs, F.lit(True).alias("in_batch")).unionByName(
-        earlier.withColumn("in_batch", F.lit(False))
+    rows = batch.select(*inputs, F.lit(False).alias("is_history")).unionByName(
+        history.select(*inputs, F.lit(True).alias("is_history"))
+    )
+    together = (
+        Series.of(rows, [CELL], [DATE, "is_history"])
+        .with_columns({"previous": Lag(DATE)})
+        .transform(lambda frame: frame.where(~F.col("previous").eqNullSafe(F.col(DATE))))
     )
     renamed = {name: f"{name}_history" for name in SERIES_FEATURES}
-    with_history = with_series_features(cell_series(rows)).transform(
-        lambda frame: frame.where("in_batch").withColumnsRenamed(renamed)
+    with_history = with_series_features(together).transform(
+        lambda frame: frame.where(~F.col("is_history")).withColumnsRenamed(renamed)
     )
     pairs = [
         (present(name).alias(f"{name}_batch"), present(long_name).alias(long_name))

@@ -9,7 +9,7 @@ from shoalcast.functions.dates import cyclic_encode
 from shoalcast.functions.values import present
 from shoalcast.operators.distributions import FEATURE
 from shoalcast.operators.filling import Scope, backfill, nan_to_null
-from shoalcast.operators.profiling import approx_quantiles, profile_moments, profile_quantiles
+from shoalcast.operators.profiling import approx_quantiles, exact_profile, profile_moments
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import (
     Lag,
@@ -81,11 +81,15 @@ def model_features(rows: DataFrame, scope: Scope = "global") -> DataFrame:
 
 
 def feature_statistics(features: DataFrame, exact: bool = True) -> DataFrame:
-    """The twelve statistics per feature that are stored with a model. It reads the frame twice."""
-    quantiles = profile_quantiles if exact else approx_quantiles
+    """The twelve statistics per feature that are stored with a model.
+
+    Unless they are `exact`, the quantiles come from sketches, which shuffle no values at all.
+    """
+    if exact:
+        return exact_profile(features, FEATURES, STORED_QUANTILES)
     return (
         profile_moments(features, FEATURES)
-        .join(quantiles(features, FEATURES, STORED_QUANTILES), FEATURE)
+        .join(approx_quantiles(features, FEATURES, STORED_QUANTILES), FEATURE)
         .select(FEATURE, *STORED_STATISTICS)
     )
 

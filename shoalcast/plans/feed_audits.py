@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoalcast.functions.dates import month_start, utc_date
 from shoalcast.functions.values import is_finite, is_outside
 from shoalcast.operators.dedup import dedup_any, newest_first_key, smallest_first_key
-from shoalcast.operators.distributions import VALUE, cumulative_counts, percent_rank, value_at
+from shoalcast.operators.distributions import VALUE, cumulative_counts, discrete_quantile
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag, NextPresent, RunningSum
 from shoalcast.plans.feeds import latest_per_date, latest_per_spelling, read_column, typed
@@ -172,7 +172,7 @@ def ocean_versions(raw: DataFrame) -> DataFrame:
         .with_columns(
             {
                 "version_no": RunningSum(F.lit(1)),
-                "valid_to": NextPresent(F.col(INGESTED_AT), inclusive=False),
+                "valid_to": NextPresent(INGESTED_AT),
             }
         )
     )
@@ -254,7 +254,7 @@ def ingestion_delays(raws: RawFeeds) -> DataFrame:
         .agg(
             F.sum("n").alias("n_rows"),
             F.sum(F.when(F.col(VALUE) < 0, F.col("n")).otherwise(0)).alias("n_early"),
-            *[value_at("n", percent_rank("n", p)).alias(name) for name, p in percents.items()],
+            *[discrete_quantile("n", p).alias(name) for name, p in percents.items()],
         )
     )
 

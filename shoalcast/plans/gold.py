@@ -36,8 +36,8 @@ def cell_series(rows: DataFrame) -> Series:
 def gold_functions() -> dict[str, SeriesFunction]:
     """Recent mean temperature and previous chlorophyll. Here NaN is a value, not a gap."""
     return {
-        "sst_roll4": RollingMean(F.col(SST), ROLLING_ROWS),
-        "chl_lag1": Lag(F.col(CHLOROPHYLL)),
+        "sst_roll4": RollingMean(SST, ROLLING_ROWS),
+        "chl_lag1": Lag(CHLOROPHYLL),
     }
 
 

@@ -45,8 +45,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the twelve statistics of each feature's training distribution."""
     with scratch_scope(spark):
-        frame = freeze(model_features(spark, data_dir).select(FEATURES))
-        stats = features.feature_statistics(frame)
+        stats = features.feature_statistics(model_features(spark, data_dir))
         return Tables.fresh(spark, "profile").replace("feature_stats", stats)
 
 

@@ -170,7 +170,7 @@ def cyclic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's mean temperature and chlorophyll over its last four rows, gaps unfilled."""
     means = {
-        "sst_roll4": RollingMean(F.col(SST), ROLLING_ROWS),
+        "sst_roll4": RollingMean(SST, ROLLING_ROWS),
         "chl_roll4": RollingMean(values.present(CHLOROPHYLL), ROLLING_ROWS),
     }
     return cell_series(_panel(spark, data_dir, SST, CHLOROPHYLL)).with_columns(means).rows()
@@ -178,7 +178,7 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chlorophyll and oxygen of each cell's previous row, gaps unfilled."""
-    lags = {"chl_lag1": Lag(F.col(CHLOROPHYLL)), "ox_lag1": Lag(F.col(OXYGEN))}
+    lags = {"chl_lag1": Lag(CHLOROPHYLL), "ox_lag1": Lag(OXYGEN)}
     return cell_series(_panel(spark, data_dir, CHLOROPHYLL, OXYGEN)).with_columns(lags).rows()
 
 
@@ -235,7 +235,8 @@ def profile_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quantiles of each archived reading, before gap filling."""
-    return profiling.profile_quantiles(_panel(spark, data_dir), READINGS, STORED_QUANTILES)
+    profile = profiling.exact_profile(_panel(spark, data_dir), READINGS, STORED_QUANTILES)
+    return profile.select("feature", *STORED_QUANTILES)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoalcast.schemas import TABLE_SCHEMAS
+
 TOLERANCE = 1e-9
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for every table in the folder."""
+@cache
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a copy of every table in the folder.
+
+    Views would not do: DuckDB decides `isnan` from Parquet statistics, which leave NaN out.
+    """
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        pattern = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(pattern)).create_view(table.stem)
+        if table.stem in TABLE_SCHEMAS:
+            connection.read_parquet(str(table)).create(table.stem)
     return connection
 
 
@@ -38,13 +46,25 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the column names, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def columns_of(sql: str, data_dir: str) -> dict[str, np.ndarray]:
+    """The columns that DuckDB computes, with NaN for null."""
+    return {name: column.to_numpy() for name, column in connect(data_dir).sql(sql).df().items()}
+
+
+def ks_distance(a, b) -> float:
+    """The two-sample Kolmogorov-Smirnov distance, by trying every value."""
+    points = np.concatenate([a, b])
+    share_a, share_b = (np.searchsorted(np.sort(s), points, "right") / len(s) for s in (a, b))
+    return float(np.abs(share_a - share_b).max())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(dtype: pa.DataType) -> str:
         if pa.types.is_list(dtype):
