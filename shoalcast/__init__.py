@@ -1,3 +1,3 @@
-"""Fish-density forecasting on Spark: feed cleaning, features, boosted trees and drift monitoring."""
+"""Fish-density forecasting on Spark: feed cleaning, features, boosted trees and drift tests."""
 
 __version__ = "0.1.0"

@@ -3,148 +3,180 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+import logging
+from argparse import Namespace
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalcast.incremental.gold import FeatureStore
+from shoalcast.functions.curves import PATIENCE
+from shoalcast.incremental.gold import FeatureStore, LayerStore
 from shoalcast.incremental.silver import OceanStore, PanelStore
 from shoalcast.ml.boosting import TREE_CAP
-from shoalcast.ml.registry import Registry
+from shoalcast.ml.registry import Registry, newest_statistics
 from shoalcast.ml.search import Search
-from shoalcast.plans import gold, inference, silver, training
-from shoalcast.queries import drift, experiments, features, feeds, layers, models, predictions, steps
-from shoalcast.queries import streams as stream_queries
+from shoalcast.plans import gold, inference, monitoring, quarantine, silver, training
+from shoalcast.plans.feeds import RawFeeds
+from shoalcast.queries.catalog import named_queries
 from shoalcast.schemas import (
+    ARCHIVE_TABLE,
     BATCH_COLUMNS,
+    BATCH_TABLE,
+    CELL,
     CELL_FEEDS,
     CLIMATE,
+    DATE,
     FEEDS,
+    GOLD_COLUMNS,
     MODEL_NAME,
     OCEAN,
     PANEL_COLUMNS,
-    typed_schema,
 )
 from shoalcast.session import build_session
 from shoalcast.sources.csv_feeds import load_csv
+from shoalcast.sources.inputs import read_cell_rows, read_raw_feed
 from shoalcast.sources.scratch import scratch_scope
-from shoalcast.sources.tables import Tables, read_table, replace_table, table_exists
+from shoalcast.sources.snapshots import write_snapshot
+from shoalcast.sources.tables import Tables, replace_table, table_exists
 from shoalcast.streaming import streams
 from shoalcast.streaming.runner import TableStream, read_stream
 
-QUERY_MODULES = [
-    layers,
-    feeds,
-    features,
-    models,
-    experiments,
-    predictions,
-    drift,
-    stream_queries,
-    steps,
-]
-
-# Each stream, and the table that it reads by default.
+log = logging.getLogger(__name__)
+
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
+# Each stream and the table of the source that it reads; None stands for the four cell feeds.
 STREAM_INPUTS = {
     "latest-ocean": OCEAN.raw_table,
     "feed-health": OCEAN.raw_table,
     "panel": None,
-    "gold-features": "panel_archive",
-    "zone-month": "panel_archive",
-    "scoring": "scoring_batch",
-    "drift-alerts": "scoring_batch",
+    "layers": None,
+    "gold-features": ARCHIVE_TABLE,
+    "zone-month": ARCHIVE_TABLE,
+    "scoring": BATCH_TABLE,
+    "drift-alerts": BATCH_TABLE,
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made query by its name."""
-    return {
-        name: function
-        for module in QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and inspect.getmodule(function) is module
-        if not name.startswith("_")
-    }
-
-
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Append a feed's newly delivered CSV files to its raw table."""
-    feed = next(feed for feed in FEEDS if feed.name == args.feed)
+    feed = FEEDS_BY_NAME[args.feed]
     load_csv(spark, feed, args.inbox, Tables(spark, args.target).locate(feed.raw_table))
 
 
-def refresh_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+def quarantine_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Divide each cell feed into accepted rows and rows for its sender to correct."""
+    quarantine.quarantine_feeds(_cell_feeds(spark, args.source), Tables(spark, args.target))
+
+
+def refresh_silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the five clean tables and the panel from the raw feeds."""
-    silver.refresh_silver(Tables(spark, args.source), Tables(spark, args.target, args.run_id))
+    target = Tables(spark, args.target, args.run_id)
+    silver.refresh_silver(Tables(spark, args.source), target, args.as_of)
 
 
-def refresh_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+def refresh_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the feature table and the monthly summary from a panel."""
-    panel = read_table(spark, args.table, typed_schema(PANEL_COLUMNS))
+    panel = read_cell_rows(spark, args.table, PANEL_COLUMNS)
     gold.refresh_gold(panel, Tables(spark, args.target, args.run_id))
 
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all silver and gold tables from the raw feeds."""
-    gold.refresh_all(Tables(spark, args.source), Tables(spark, args.target, args.run_id))
+    target = Tables(spark, args.target, args.run_id)
+    gold.refresh_all(Tables(spark, args.source), target, args.as_of)
+
+
+def refresh_batch(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the scoring batch from the silver tables: the rows that have no label yet."""
+    gold.refresh_batch(Tables(spark, args.source), Tables(spark, args.target))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export a panel in cell-then-date order, numbered and with dates as text."""
+    write_snapshot(read_cell_rows(spark, args.table, PANEL_COLUMNS), CELL, DATE, args.snapshot)
 
 
-def train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Tune and test the three model families on a gold table, and publish the best."""
-    rows, registry = read_table(spark, args.table), Registry(spark, args.registry)
-    search = Search(args.trials, args.tree_cap)
-    run = training.train_and_publish(rows, registry, args.name, search, args.run_id, args.exact_stats)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Tune and test the three model families on a panel or gold table, and publish the best."""
+    run = training.train_and_publish(
+        read_cell_rows(spark, args.table, GOLD_COLUMNS),
+        Registry(spark, args.registry),
+        args.name,
+        _search(args),
+        args.run_id,
+        args.fill_scope,
+        args.exact_stats,
+    )
     run.report.show(truncate=False, vertical=True)
     print(f"published version {run.version_id} of {args.name}")
 
 
-def score(spark: SparkSession, args: argparse.Namespace) -> None:
+def refit(spark: SparkSession, args: Namespace) -> None:
+    """Fit the newest version's settings on a panel or gold table, and publish that."""
+    rows, registry = read_cell_rows(spark, args.table, GOLD_COLUMNS), Registry(spark, args.registry)
+    version_id = training.refit_newest(rows, registry, args.name, args.exact_stats)
+    print(f"published version {version_id} of {args.name}")
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
     """Score a batch with the newest model, and append predictions and drift to their tables."""
-    batch = read_table(spark, args.batch, typed_schema(BATCH_COLUMNS))
-    registry, run_time = Registry(spark, args.registry), args.run_time or datetime.now(UTC)
+    run_time = args.run_time or datetime.now(UTC)
     print(f"scoring with run time {run_time.isoformat()}")
-    inference.score_and_monitor(batch, registry, args.predictions, args.drift, args.name, run_time)
+    inference.score_and_monitor(
+        read_cell_rows(spark, args.batch, BATCH_COLUMNS),
+        Registry(spark, args.registry),
+        args.predictions,
+        args.drift,
+        args.name,
+        run_time,
+        args.version,
+    )
+    verdicts = monitoring.drift_history(spark, args.drift).read_run(run_time)
+    if drifted := sorted(row.feature for row in verdicts.where("drift_detected").collect()):
+        log.warning("drift in %s", ", ".join(drifted))
 
 
-def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+def cycle(spark: SparkSession, args: Namespace) -> None:
     """Refresh all tables, train and publish a model, and score a batch with it."""
     inference.full_cycle(
         Tables(spark, args.source),
         Tables(spark, args.target, args.run_id),
-        read_table(spark, args.batch, typed_schema(BATCH_COLUMNS)),
+        read_cell_rows(spark, args.batch, BATCH_COLUMNS),
         Registry(spark, args.registry),
         args.name,
-        Search(args.trials, args.tree_cap),
+        _search(args),
     )
 
 
-def merge_ocean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a table of raw ocean rows into the stored clean ocean table."""
-    OceanStore(Tables(spark, args.target)).merge(read_table(spark, args.table, OCEAN.raw_schema))
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery (the climate feed and any cell feeds) into the panel and the gold tables."""
+    LayerStore(_panel_store(spark, args)).merge(_cell_feeds(spark, args.source))
 
 
-def merge_panel(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a delivery, a folder with the climate feed and any cell feeds, into the stored panel."""
-    source, target = Tables(spark, args.source), Tables(spark, args.target)
-    delivered = [f for f in CELL_FEEDS if table_exists(spark, source.locate(f.raw_table))]
-    store = PanelStore(target, silver.refresh_feed(source, target, CLIMATE))
-    store.merge({feed: source.read(feed.raw_table) for feed in delivered})
+def merge_panel(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery (the climate feed and any cell feeds) into the panel alone."""
+    _panel_store(spark, args).merge(_cell_feeds(spark, args.source))
+
 
+def merge_ocean(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table of raw ocean rows into the stored clean ocean table."""
+    OceanStore(Tables(spark, args.target)).merge(read_raw_feed(spark, args.table, OCEAN))
 
-def merge_features(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def merge_features(spark: SparkSession, args: Namespace) -> None:
     """Merge a table of panel rows into the stored feature table."""
-    rows = read_table(spark, args.table, typed_schema(PANEL_COLUMNS))
+    rows = read_cell_rows(spark, args.table, PANEL_COLUMNS)
     FeatureStore(Tables(spark, args.target)).merge(rows)
 
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving files."""
     _build_stream(spark, args).start(args.interval).awaitTermination()
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its result or store it."""
     with scratch_scope(spark):
         result = named_queries()[args.query](spark, args.source)
@@ -154,26 +186,62 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
             result.show()
 
 
-def _build_stream(spark: SparkSession, args: argparse.Namespace) -> TableStream:
+def _search(args: Namespace) -> Search:
+    return Search(args.trials, args.tree_cap, args.patience)
+
+
+def _cell_feeds(spark: SparkSession, source: str) -> RawFeeds:
+    """The raw tables of those cell feeds that the source has."""
+    locations = {feed: Tables(spark, source).locate(feed.raw_table) for feed in CELL_FEEDS}
+    found = {
+        feed: read_raw_feed(spark, location, feed)
+        for feed, location in locations.items()
+        if table_exists(spark, location)
+    }
+    if not found:
+        raise FileNotFoundError(f"{source} holds none of the cell feeds")
+    return found
+
+
+def _panel_store(spark: SparkSession, args: Namespace) -> PanelStore:
+    source, target = Tables(spark, args.source), Tables(spark, args.target)
+    return PanelStore(target, silver.refresh_feed(source, target, CLIMATE))
+
+
+def _build_stream(spark: SparkSession, args: Namespace) -> TableStream:
     source, target = Tables(spark, args.source), Tables(spark, args.target)
-    if args.stream == "panel":
-        raws = {feed: read_stream(source, feed.raw_table) for feed in CELL_FEEDS}
-        return streams.panel(raws, silver.refresh_feed(source, target, CLIMATE), target)
-    rows = read_stream(source, STREAM_INPUTS[args.stream])
     registry = Registry(spark, args.registry or args.source)
-    builders = {
-        "latest-ocean": lambda: streams.latest_ocean(rows, target),
-        "feed-health": lambda: streams.feed_health(rows, target),
-        "gold-features": lambda: streams.gold_features(rows, target),
-        "zone-month": lambda: streams.zone_month(rows, target),
-        "scoring": lambda: streams.scoring(rows, registry, target, args.name),
-        "drift-alerts": lambda: streams.drift_alerts(rows, registry.load(args.name).stats, target),
-    }
-    return builders[args.stream]()
+
+    def arriving(table: str) -> DataFrame:
+        return read_stream(source, table, args.files_per_batch)
+
+    if STREAM_INPUTS[args.stream] is None:
+        raws = {feed: arriving(feed.raw_table) for feed in CELL_FEEDS}
+        build = streams.panel if args.stream == "panel" else streams.layers
+        return build(raws, silver.refresh_feed(source, target, CLIMATE), target)
+
+    rows = arriving(STREAM_INPUTS[args.stream])
+    if args.stream == "scoring":
+        return streams.scoring(rows, registry, target, args.name)
+    if args.stream == "drift-alerts":
+        _, stats = newest_statistics(registry.tables, args.name)
+        return streams.drift_alerts(rows, stats, target)
+    return {
+        "latest-ocean": streams.latest_ocean,
+        "feed-health": streams.feed_health,
+        "gold-features": streams.gold_features,
+        "zone-month": streams.zone_month,
+    }[args.stream](rows, target)
+
+
+def instant(text: str) -> datetime:
+    """An ISO date and time, taken as UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 ARGUMENTS = {
-    "feed": {"choices": [feed.name for feed in FEEDS]},
+    "feed": {"choices": list(FEEDS_BY_NAME)},
     "stream": {"choices": list(STREAM_INPUTS)},
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "inbox": {"help": "folder of delivered CSV files"},
@@ -181,37 +249,71 @@ ARGUMENTS = {
     "target": {"help": "folder or catalog:database to write tables to"},
     "table": {"help": "input table: a Parquet path or catalog:database.table"},
     "batch": {"help": "table of the rows to score"},
+    "snapshot": {"help": "folder to replace with the export"},
     "registry": {"help": "folder of the model registry"},
     "predictions": {"help": "table to append predictions to"},
     "drift": {"help": "table to append drift verdicts to"},
     "--registry": {"help": "folder of the model registry (default: the source)"},
     "--name": {"default": MODEL_NAME, "help": "model name (default: %(default)s)"},
+    "--version": {"type": int, "help": "score with this version instead of the newest"},
     "--trials": {"type": int, "default": 3, "help": "trials per family (default: %(default)s)"},
     "--tree-cap": {"type": int, "default": TREE_CAP, "help": "most trees (default: %(default)s)"},
-    "--exact-stats": {"action": argparse.BooleanOptionalAction, "default": True},
+    "--patience": {
+        "type": int,
+        "default": PATIENCE,
+        "help": "stop after this many trees without improvement (default: %(default)s)",
+    },
+    "--fill-scope": {
+        "choices": ["global", "entity"],
+        "default": "global",
+        "help": "fill gaps across cells, or only within each (default: %(default)s)",
+    },
+    "--exact-stats": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "store exact quantiles with the model instead of estimates",
+    },
+    "--as-of": {"type": instant, "help": "leave out the raw rows loaded after this time"},
     "--run-id": {"help": "names this run; repeat it after a stop to skip finished work"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "repeat it to complete a stopped run"},
+    "--run-time": {"type": instant, "help": "repeat it to complete a stopped run"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--output": {"help": "table to replace with the result"},
 }
 
+_SEARCH = ["--name", "--trials", "--tree-cap", "--patience", "--run-id"]
+
 COMMANDS = {
     load: ["feed", "inbox", "target"],
-    refresh_silver: ["source", "target", "--run-id"],
+    quarantine_feeds: ["source", "target"],
+    refresh: ["source", "target", "--as-of", "--run-id"],
+    refresh_silver: ["source", "target", "--as-of", "--run-id"],
     refresh_gold: ["table", "target", "--run-id"],
-    refresh: ["source", "target", "--run-id"],
-    train: ["table", "registry", "--name", "--trials", "--tree-cap", "--exact-stats", "--run-id"],
-    score: ["batch", "registry", "predictions", "drift", "--name", "--run-time"],
-    cycle: ["source", "target", "batch", "registry", "--name", "--trials", "--tree-cap", "--run-id"],
-    merge_ocean: ["table", "target"],
+    refresh_batch: ["source", "target"],
+    export: ["table", "snapshot"],
+    train: ["table", "registry", *_SEARCH, "--fill-scope", "--exact-stats"],
+    refit: ["table", "registry", "--name", "--exact-stats"],
+    score: ["batch", "registry", "predictions", "drift", "--name", "--version", "--run-time"],
+    cycle: ["source", "target", "batch", "registry", *_SEARCH],
+    merge: ["source", "target"],
     merge_panel: ["source", "target"],
+    merge_ocean: ["table", "target"],
     merge_features: ["table", "target"],
-    stream: ["stream", "source", "target", "--registry", "--name", "--interval"],
+    stream: [
+        "stream",
+        "source",
+        "target",
+        "--registry",
+        "--name",
+        "--interval",
+        "--files-per-batch",
+    ],
     query: ["query", "source", "--output"],
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def build_parser() -> argparse.ArgumentParser:
+    """The parser, with each job's docstring as its help."""
     parser = argparse.ArgumentParser("shoalcast", description="Fish-density forecasting on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="job")
     for job, arguments in COMMANDS.items():
@@ -220,5 +322,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         subparser.set_defaults(job=job)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
-    args = parser.parse_args(argv)
-    args.job(spark or build_session(), args)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job, in the given session or in one with the library's defaults."""
+    args = build_parser().parse_args(argv)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("shoalcast").setLevel(logging.INFO)
+        spark = build_session(f"shoalcast-{args.job.__name__}")
+    args.job(spark, args)

@@ -11,37 +11,58 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoalcast.functions.expressions import quoted
+
 _YEAR = "(?!0000)[0-9]{4}"
 _YEAR_MONTH_DAY = _YEAR + "-[0-9]{1,2}-[0-9]{1,2}"
-_DAY_MONTH_YEAR = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ")"
+_DAY_MONTH_YEAR = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR
 
 # Possessive quantifiers keep matching linear on long runs of digits.
+_WHOLE_NUMBER = "[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_NUMBER_FORMS = {
-    T.DoubleType(): _DECIMAL + "|(?i:nan|[+-]?inf(?:inity)?)",
-    T.LongType(): "[+-]?+[0-9]++",
-}
-
+_NUMBER = _DECIMAL + "|(?i:nan|[+-]?inf(?:inity)?)"
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"^ *+(?:{form}) *+\z")
 
-
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """Read year-month-day or day/month/year text; null unless it names a real day."""
-    year_first = F.when(_has_form(text, _YEAR_MONTH_DAY), text).when(
-        _has_form(text, _DAY_MONTH_YEAR), F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
-    )
-    return year_first.try_cast("date")
+    text = quoted(column)
+    year_first = f"""CASE
+        WHEN {_has_form(text, _YEAR_MONTH_DAY)} THEN {text}
+        WHEN {_has_form(text, _DAY_MONTH_YEAR)}
+            THEN concat_ws('-', reverse(split(trim({text}), '/')))
+    END"""
+    return F.expr(f"try_cast({year_first} AS DATE)")
 
 
-def safe_cast(text: Column, dtype: T.DoubleType | T.LongType) -> Column:
+def safe_cast(column: str, dtype: T.DoubleType | T.LongType) -> Column:
     """Read text as a double or a 64-bit whole number; null if it is not one."""
-    return F.when(_has_form(text, _NUMBER_FORMS[dtype]), text.try_cast(dtype.simpleString()))
+    text = quoted(column)
+    if isinstance(dtype, T.LongType):
+        may_cast = _has_form(text, _WHOLE_NUMBER)
+    else:
+        may_cast = f"{_is_plain(text)} OR {_has_form(text, _NUMBER)}"
+    return F.expr(f"try_cast(if({may_cast}, {text}, NULL) AS {dtype.simpleString()})")
 
 
-def strict_date(text: Column) -> Column:
+def strict_date(column: str) -> Column:
     """Read back a date that was exported as year-month-day; other text fails the job."""
-    date = F.when(_has_form(text, _YEAR_MONTH_DAY), text.try_cast("date"))
+    text = F.col(quoted(column))
+    date = F.when(F.expr(_has_form(quoted(column), _YEAR_MONTH_DAY)), text.try_cast("date"))
     failure = F.raise_error(F.concat(F.lit("not a date: "), text))
     return F.coalesce(date, F.when(text.isNotNull(), failure))
+
+
+def _has_form(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'^ *+(?:{form}) *+\z'"
+
+
+def _is_plain(text: str) -> str:
+    """SQL that spares nearly all readings the pattern, which costs more than the cast itself.
+
+    Text that starts like a number, ends in a digit and is not hexadecimal has none of the extra
+    forms that the cast accepts. Decimal commas are kept out because a failing cast is slow.
+    """
+    starts_like_a_number = f"{text} >= '-' AND {text} < ':'"
+    ends_in_a_digit = f"substr({text}, -1) BETWEEN '0' AND '9'"
+    has_other_marks = " OR ".join(f"contains({text}, '{mark}')" for mark in "xX,")
+    return f"({starts_like_a_number} AND {ends_in_a_digit} AND NOT ({has_other_marks}))"

@@ -37,7 +37,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def settled(column: str) -> Column:
     """The value at nine decimals, so that summation order cannot decide a comparison."""
-    # Spark's own function builds a decimal per value. From 2^53 / 1e9 on, doubles are coarser anyway.
+    # Spark's own function builds a decimal per value. From 9e6 on, doubles are coarser anyway.
     value = quoted(column)
     return F.expr(
         f"if(abs({value}) < 9e6, sign({value}) * floor(abs({value}) * 1e9 + 0.5) / 1e9, {value})"

@@ -1,4 +1,4 @@
-"""Merging panel rows into the feature table, and scoring rows into a table of predictions."""
+"""Merging panel rows into the feature table, and keeping both gold tables in step with a panel."""
 
 from __future__ import annotations
 
@@ -7,23 +7,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalcast.ml.boosting import Model
+from shoalcast.functions.dates import month_start
+from shoalcast.functions.expressions import constant
+from shoalcast.incremental.silver import PanelStore
 from shoalcast.operators.dedup import top_rows
-from shoalcast.operators.joins import STATUS, changed_rows
+from shoalcast.operators.joins import STATUS, join_salted
 from shoalcast.operators.series_functions import RollingMean
-from shoalcast.plans.features import SERIES_FEATURES, model_features
-from shoalcast.plans.gold import ROLLING_ROWS, cell_series, gold_functions
+from shoalcast.plans.feeds import RawFeeds
+from shoalcast.plans.gold import ROLLING_ROWS, cell_series, gold_functions, zone_month_summary
 from shoalcast.schemas import (
-    BATCH_COLUMNS,
     CELL,
     DATE,
     FEATURES_TABLE,
     GOLD_COLUMNS,
     KEY,
+    MONTH,
     PANEL_COLUMNS,
-    PREDICTION,
-    typed_schema,
+    SUMMARY_KEY,
+    SUMMARY_TABLE,
+    YEAR,
 )
+from shoalcast.session import run_concurrently, step
+from shoalcast.sources import files
 from shoalcast.sources.keyed import KeyedTable, KeySet
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables
@@ -44,12 +49,14 @@ class FeatureStore:
 
         These are the delivered rows, with `status` inserted, and the stored rows whose rolling
         window one of them enters, with `status` recomputed. A delivered row replaces a stored one.
+        The delivery is read several times, so freeze it first if it is costly to compute.
         """
-        with scratch_scope(self.tables.spark):
-            delivery = freeze(panel_rows.select(PANEL_COLUMNS))
+        spark, delivery = self.tables.spark, panel_rows.select(PANEL_COLUMNS)
+        with step(spark, f"merge into {self.table.path}"), scratch_scope(spark):
             rows = delivery.withColumn("delivered", F.lit(1))
             if self.table.exists():
-                neighbours = freeze(self._neighbours(delivery))
+                keys = KeySet(freeze(self._neighbour_keys(delivery)))
+                neighbours = freeze(self.table.read(keys).select(PANEL_COLUMNS))
                 rows = rows.unionByName(neighbours.withColumn("delivered", F.lit(0)))
             share = {"delivered_share": RollingMean("delivered", ROLLING_ROWS)}
             features = cell_series(rows).with_columns(gold_functions() | share).rows()
@@ -57,42 +64,71 @@ class FeatureStore:
             affected = features.where(F.col("delivered_share") > 0)
             return self.table.upsert(affected.select(*GOLD_COLUMNS, status.alias(STATUS)))
 
-    def _neighbours(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows that can share a window with a delivered row.
+    def _neighbour_keys(self, delivery: DataFrame) -> DataFrame:
+        """The keys of the stored rows that can share a window with a delivered row.
 
-        These lie between a cell's delivered dates, or are the nearest few on either side.
+        These lie between a cell's delivered dates, or are the nearest few on either side. Each date
+        is measured from the nearest day of the delivered span, so one within it is its own anchor.
+        Only the key columns of the table are read for this.
         """
         spans = delivery.groupBy(CELL).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
-        stored = self.table.read(KeySet(delivery.select(CELL))).join(spans, CELL)
         distance = F.datediff(DATE, "anchor")
-        anchored = stored.withColumn("anchor", F.greatest("first", F.least("last", DATE)))
-        anchored = anchored.withColumn("side", F.sign(distance))
-        near = top_rows(anchored, [CELL, "anchor", "side"], [F.abs(distance)], ROLLING_ROWS - 1, "rank")
-        return near.select(PANEL_COLUMNS).join(delivery, KEY, "left_anti")
+        anchored = (
+            join_salted(self.table.read().select(KEY), spans, [CELL], spread_by=[DATE])
+            .withColumn("anchor", F.greatest("first", F.least("last", DATE)))
+            .withColumn("side", F.sign(distance))
+        )
+        sides = [CELL, "anchor", "side"]
+        near = top_rows(anchored, sides, [F.abs(distance)], ROLLING_ROWS - 1, "rank")
+        return near.select(KEY).join(delivery, KEY, "left_anti")
 
 
 @dataclass(frozen=True)
-class PredictionStore:
-    """One model's current prediction for every scoring row that was merged so far."""
+class LayerStore:
+    """The panel and both gold tables in one folder: the incremental form of a full refresh."""
 
-    tables: Tables
-    model: Model
+    panel: PanelStore
 
     @property
-    def table(self) -> KeyedTable:
-        schema = typed_schema([*KEY, *SERIES_FEATURES, PREDICTION])
-        return KeyedTable.named(self.tables, "current_predictions", KEY, schema)
+    def features(self) -> FeatureStore:
+        return FeatureStore(self.panel.tables)
+
+    @property
+    def summary(self) -> KeyedTable:
+        return KeyedTable.named(self.panel.tables, SUMMARY_TABLE, SUMMARY_KEY)
+
+    def merge(self, delivery: RawFeeds) -> None:
+        """Merge raw rows of any of the cell feeds into the panel, and from there into gold."""
+        self.panel.merge(delivery)
+        self.follow_panel()
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge scoring rows, one per cell and date, and return the new and revised predictions.
+    def follow_panel(self) -> None:
+        """Bring the gold tables up to date with all panel changes that they have not seen.
 
-        A row moves its cell's mean temperature and may fill earlier gaps, so the whole cell is
-        scored again. Gaps are filled within the cell, which leaves all other cells as they are.
+        The panel revision is noted only once both have taken it in. Changes that a stopped run left
+        behind are therefore picked up by the next one, whatever that one delivers.
         """
-        inputs = KeyedTable.named(self.tables, "scoring_rows", KEY, typed_schema(BATCH_COLUMNS))
-        outputs = [*SERIES_FEATURES, PREDICTION]
-        with scratch_scope(self.tables.spark):
-            cells = KeySet(inputs.upsert(batch.select(BATCH_COLUMNS)).select(CELL))
-            features = model_features(freeze(inputs.read(cells)), scope="entity")
-            scored = self.model.predict(features, PREDICTION).select(*KEY, *outputs)
-            return self.table.upsert(changed_rows(scored, self.table.read(cells), KEY, outputs))
+        tables = self.panel.tables
+        spark, notes = tables.spark, f"{tables.location}/gold_followed"
+        followed = [int(path.rpartition("/")[2]) for path in files.find(spark, notes, "[0-9]*")]
+        latest = self.panel.table.last_revision()
+        if latest == max(followed, default=0):
+            return
+        changed = self.panel.changes(after=max(followed, default=0)).select(KEY)
+        with scratch_scope(spark):
+            rows = self.panel.table.read(KeySet(changed) if followed else None)
+            run_concurrently(
+                spark,
+                [lambda: self.features.merge(freeze(rows)), lambda: self._resummarise(changed)],
+            )
+        files.write_text(spark, f"{notes}/{latest}", "")
+
+    def _resummarise(self, changed: DataFrame) -> None:
+        """Summarise the changed months anew; a corrected zone may leave its old group empty."""
+        first, last = changed.agg(month_start(F.min(DATE)), F.last_day(F.max(DATE))).first()
+        if first is None:
+            return
+        period = constant(first), constant(last)
+        kept = self.summary.read().where(~F.make_date(YEAR, MONTH, F.lit(1)).between(*period))
+        anew = zone_month_summary(self.panel.table.read().where(F.col(DATE).between(*period)))
+        self.summary.replace(kept.unionByName(anew))

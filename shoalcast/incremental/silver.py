@@ -8,7 +8,6 @@ repeated, or run again after a stop at any point.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoalcast.operators.dedup import newest_first
-from shoalcast.operators.joins import STATUS, changed_rows
-from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, latest_per_spelling
+from shoalcast.operators.joins import CHANGED_COLUMNS, STATUS, changed_rows
+from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling
 from shoalcast.plans.silver import (
     build_panel,
     clean_ocean,
@@ -27,7 +26,6 @@ from shoalcast.plans.silver import (
     with_cell_medians,
 )
 from shoalcast.schemas import (
-    CELL,
     CELL_FEEDS,
     CHLOROPHYLL,
     CLIMATE,
@@ -40,7 +38,7 @@ from shoalcast.schemas import (
     Feed,
     typed_schema,
 )
-from shoalcast.session import run_concurrently
+from shoalcast.session import run_concurrently, step
 from shoalcast.sources.keyed import REVISION, KeyedTable, KeySet
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables, replace_table
@@ -79,8 +77,10 @@ class OceanStore:
         The delivered cells are cleaned again as a whole, because a reading can move its cell's
         median and with it every value that was filled from it.
         """
-        with scratch_scope(self.tables.spark):
-            cells = KeySet(_take_in(self.tables, OCEAN, raw).select(CELL))
+        spark = self.tables.spark
+        with step(spark, f"merge into {self.table.path}"), scratch_scope(spark):
+            delivered = _take_in(self.tables, OCEAN, raw)
+            cells = KeySet.cells_of(delivered) if self.table.exists() else None
             cleaned = clean_ocean(current_rows(self.tables, OCEAN).read(cells))
             changes = changed_rows(cleaned, self.table.read(cells), KEY, OCEAN.measurements)
             return self.table.upsert(changes)
@@ -93,7 +93,11 @@ class OceanStore:
 
 @dataclass(frozen=True)
 class PanelStore:
-    """The panel in a folder, kept current by merges. `climate` is the clean climate table."""
+    """The panel in a folder, kept current by merges.
+
+    `climate` is the clean climate table. A row takes its index from there when it is written, so a
+    corrected index reaches older rows only through a full refresh.
+    """
 
     tables: Tables
     climate: DataFrame
@@ -102,34 +106,45 @@ class PanelStore:
     def table(self) -> KeyedTable:
         return KeyedTable.named(self.tables, PANEL_TABLE, KEY)
 
-    def merge(self, delivery: Mapping[Feed, DataFrame]) -> DataFrame:
+    def merge(self, delivery: RawFeeds) -> DataFrame:
         """Merge raw rows of any of the cell feeds and return the panel rows that this changes.
 
-        A cell and date enters the panel once all four feeds have delivered it. The changed rows are
-        also stored in `panel_changes`, under the number of the panel revision that they make up.
+        A cell and date enters the panel once all four feeds have delivered it. The changes are
+        listed in `panel_changes` before they take effect, so no change is ever missing there.
         """
+        if not delivery:
+            raise ValueError("a delivery holds at least one cell feed")
         spark = self.tables.spark
-        with scratch_scope(spark):
+        with step(spark, f"merge into {self.table.path}"), scratch_scope(spark):
             jobs = [partial(_take_in, self.tables, feed, raw) for feed, raw in delivery.items()]
             delivered = reduce(DataFrame.unionByName, run_concurrently(spark, jobs))
-            ocean = freeze(self._affected_ocean_rows(delivered))
-            keys = KeySet(ocean.select(KEY))
+            if self.table.exists():
+                ocean = freeze(self._affected_ocean_rows(delivered))
+                keys = KeySet(ocean.select(KEY))
+            else:
+                ocean, keys = clean_ocean(current_rows(self.tables, OCEAN).read()), None
             cleaned = {
                 feed: current_rows(self.tables, feed).read(keys).select(feed.columns)
                 for feed in SPELLED_FEEDS
             }
             panel = build_panel({**cleaned, OCEAN: ocean, CLIMATE: self.climate})
             compared = [name for feed in CELL_FEEDS for name in feed.measurements]
-            changes = replace_table(
-                changed_rows(panel, self.table.read(keys), KEY, compared),
-                f"{self.tables.locate(CHANGES_TABLE)}/{REVISION}={self.table.next_revision()}",
-            )
-            self.table.upsert(changes.select(panel.columns))
-            return changes
+            changes = changed_rows(panel, self.table.read(keys), KEY, compared)
+            return self.table.upsert(changes, before_commit=self._list_changes)
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """The keys changed since a revision, with `status`, `changed_columns` and `revision`."""
+        committed = F.col(REVISION).between(after + 1, self.table.last_revision())
+        return self.tables.read(CHANGES_TABLE).where(committed)
+
+    def _list_changes(self, changes: DataFrame) -> None:
+        folder = f"{self.tables.locate(CHANGES_TABLE)}/{REVISION}={self.table.last_revision() + 1}"
+        replace_table(changes.select(*KEY, STATUS, CHANGED_COLUMNS), folder)
 
     def _affected_ocean_rows(self, delivered: DataFrame) -> DataFrame:
         """The clean ocean rows at delivered keys, and those of the same cells that use a median."""
-        readings = current_rows(self.tables, OCEAN).read(KeySet(delivered.select(CELL)))
+        readings = current_rows(self.tables, OCEAN).read(KeySet.cells_of(delivered))
         marks = delivered.distinct().withColumn("is_delivered", F.lit(True))
         rows = with_cell_medians(readings.join(marks, KEY, "left"))
-        return finish_ocean(rows.where(F.col("is_delivered") | F.isnull(SST) | F.isnull(CHLOROPHYLL)))
+        uses_median = F.isnull(SST) | F.isnull(CHLOROPHYLL)
+        return finish_ocean(rows.where(F.col("is_delivered") | uses_median))

@@ -133,7 +133,7 @@ class StoppedCurve:
 def fit_with_early_stopping(
     recipe: Recipe, train: Examples, valid: Examples, patience: int = PATIENCE
 ) -> tuple[Model, StoppedCurve]:
-    """Grow up to `recipe.trees` trees, until `patience` of them leave the validation error as it is.
+    """Grow up to `recipe.trees` trees, until `patience` of them bring no lower validation error.
 
     MLlib can neither wait out a plateau nor continue a fit. So the fit is repeated with twice as
     many trees until the rule has fired, which costs a small multiple of the trees that are needed

@@ -19,7 +19,7 @@ VECTOR = "_vector"
 
 # Every level of every tree shuffles one histogram per partition, so partitions should be few:
 # as many as keep the cores busy, within these sizes.
-MIN_ROWS_PER_PARTITION = 20_000
+MIN_ROWS_PER_PARTITION = 40_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
 # MLlib refuses infinities. Trees only compare, so a huge number splits the same way.

@@ -1,11 +1,11 @@
-"""Published models: one bundle per version, and a table that lists the complete ones."""
+"""Published models, and the records of the training runs behind them."""
 
 from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
@@ -13,18 +13,34 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoalcast.ml.boosting import Model
+from shoalcast.ml.search import Trial
 from shoalcast.operators.dedup import keep_first
-from shoalcast.schemas import STORED_STATISTICS, TABLE_SCHEMAS, VERSIONS_TABLE, typed_schema
-from shoalcast.session import run_concurrently
+from shoalcast.operators.filling import Scope
+from shoalcast.schemas import (
+    SCORES_TABLE,
+    STORED_STATISTICS,
+    TABLE_SCHEMAS,
+    TRIALS_TABLE,
+    VERSION_STATS_TABLE,
+    VERSIONS_TABLE,
+    typed_schema,
+)
+from shoalcast.session import run_concurrently, step
 from shoalcast.sources.tables import Tables, append_table, read_table, small_table, table_exists
 
 STATS_TABLE = "feature_stats"
+STATS_SCHEMA = typed_schema(["feature", *STORED_STATISTICS])
 
 
 class UnknownModelError(LookupError):
     """No version is published under the name."""
 
 
+def new_id() -> int:
+    """An id that needs no coordination, and that tools which read JSON numbers keep exact."""
+    return secrets.randbits(53)
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The newest version of each name; of those created at one time, that with the greatest id."""
     return keep_first(versions, ["name"], [F.desc("create_time"), F.desc("version_id")])
@@ -32,19 +48,17 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def newest_version(versions: DataFrame, name: str) -> Row:
     """The registry row of the newest version with exactly this name."""
-    found = newest_versions(versions.where(F.col("name") == name)).first()
+    named = versions.where(F.col("name") == name)
+    found = named.orderBy(F.desc("create_time"), F.desc("version_id")).first()
     if found is None:
         raise UnknownModelError(f"no version of model {name!r} is published")
     return found
 
 
 def newest_statistics(tables: Tables, name: str) -> tuple[int, DataFrame]:
-    """The id and the feature statistics of a name's newest version, from a registry's export.
-
-    Such an export has the statistics of all versions in one table, `model_feature_stats`.
-    """
+    """The id and the feature statistics of a name's newest version, without loading its bundle."""
     version_id = newest_version(tables.read(VERSIONS_TABLE), name).version_id
-    return version_id, tables.read("model_feature_stats").where(F.col("version_id") == version_id)
+    return version_id, tables.read(VERSION_STATS_TABLE).where(F.col("version_id") == version_id)
 
 
 @dataclass(frozen=True)
@@ -56,47 +70,57 @@ class Bundle:
     stats: DataFrame
     metadata: Mapping[str, Any]
 
+    @property
+    def fill_scope(self) -> Scope:
+        """How gaps were filled in the rows that the model was fitted on."""
+        return self.metadata.get("fill_scope", "global")
+
 
 @dataclass(frozen=True)
 class Registry:
     """A folder with the table `model_versions` and a bundle under `bundles/` for each of its rows.
 
-    It takes one publisher at a time and any number of readers.
+    Beside them, `model_feature_stats`, `tuning_trials` and `holdout_scores` collect what the
+    reports on past runs read. The folder takes one writer at a time and any number of readers.
     """
 
     spark: SparkSession
     root: str
 
+    @property
+    def tables(self) -> Tables:
+        return Tables(self.spark, self.root)
+
     def versions(self) -> DataFrame:
-        schema = TABLE_SCHEMAS[VERSIONS_TABLE]
-        if not table_exists(self.spark, self._versions_table):
-            return small_table(self.spark, [], schema)
-        return read_table(self.spark, self._versions_table, schema)
+        """One row per published version; none in a new registry."""
+        if not table_exists(self.spark, self.tables.locate(VERSIONS_TABLE)):
+            return small_table(self.spark, [], TABLE_SCHEMAS[VERSIONS_TABLE])
+        return self.tables.read(VERSIONS_TABLE)
 
     def publish(self, name: str, model: Model, stats: DataFrame, notes: Mapping[str, Any]) -> int:
         """Store a bundle of model, feature statistics and metadata, and return its version id.
 
         The version is listed last, so a publication that stops midway is never loaded.
         """
-        version_id = secrets.randbits(53)
+        version_id = new_id()
         uri = f"bundles/{version_id}"
         bundle = Tables(self.spark, f"{self.root}/{uri}")
-        metadata, _ = run_concurrently(
-            self.spark,
-            [
-                lambda: model.save(self.spark, bundle.location, notes),
-                lambda: bundle.replace(STATS_TABLE, stats),
-            ],
-        )
-        version = {
-            "version_id": version_id,
-            "name": name,
-            "create_time": datetime.now(UTC),
-            "uri": uri,
-            "metadata_json": json.dumps(metadata),
-        }
-        row = small_table(self.spark, [version], TABLE_SCHEMAS[VERSIONS_TABLE])
-        append_table(row, self._versions_table)
+
+        def store_statistics() -> None:
+            stored = bundle.replace(STATS_TABLE, stats)
+            self._append(VERSION_STATS_TABLE, stored.withColumn("version_id", F.lit(version_id)))
+
+        with step(self.spark, f"publish version {version_id} of {name}"):
+            jobs = [lambda: model.save(self.spark, bundle.location, notes), store_statistics]
+            metadata, _ = run_concurrently(self.spark, jobs)
+            version = {
+                "version_id": version_id,
+                "name": name,
+                "create_time": datetime.now(UTC),
+                "uri": uri,
+                "metadata_json": json.dumps(metadata),
+            }
+            self._append_rows(VERSIONS_TABLE, [version])
         return version_id
 
     def load(self, name: str, version_id: int | None = None) -> Bundle:
@@ -107,10 +131,19 @@ class Registry:
         version = newest_version(versions, name)
         bundle = Tables(self.spark, f"{self.root}/{version.uri}")
         model, metadata = Model.load(self.spark, bundle.location)
-        schema = typed_schema(["feature", *STORED_STATISTICS])
-        stats = read_table(self.spark, bundle.locate(STATS_TABLE), schema)
+        stats = read_table(self.spark, bundle.locate(STATS_TABLE), STATS_SCHEMA)
         return Bundle(version.version_id, model, stats, metadata)
 
-    @property
-    def _versions_table(self) -> str:
-        return Tables(self.spark, self.root).locate(VERSIONS_TABLE)
+    def record_run(self, trials: Sequence[Trial], holdout_scores: DataFrame) -> int:
+        """Log a training run's trials and test predictions under a new id, and return that id."""
+        run_id = new_id()
+        rows = [{**asdict(trial), "trial_id": new_id(), "run_id": run_id} for trial in trials]
+        self._append_rows(TRIALS_TABLE, rows)
+        self._append(SCORES_TABLE, holdout_scores.withColumn("run_id", F.lit(run_id)))
+        return run_id
+
+    def _append_rows(self, table: str, rows: Sequence[Mapping[str, Any]]) -> None:
+        self._append(table, small_table(self.spark, rows, TABLE_SCHEMAS[table]).coalesce(1))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        append_table(rows.to(TABLE_SCHEMAS[table]), self.tables.locate(table))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 STATUS = "status"
 CHANGED_COLUMNS = "changed_columns"
 
+# A cell has at most one row per calendar day, so a sixteenth of the longest is a small task.
+SALTS = 16
+
 
 def join_feeds(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Inner-join frames on shared keys: a key that is null, or that any frame lacks, is lost."""
@@ -20,9 +24,27 @@ def join_feeds(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def join_date_dimension(df: DataFrame, dimension: DataFrame, date: str) -> DataFrame:
     """Add the columns of a table with one row per date; they are null on dates that it lacks.
 
-    Spark checks the dimension's size and broadcasts it, so the many rows of a date stay spread out.
+    The calendar bounds such a table, at 366 rows a year. Broadcasting it leaves the many rows of
+    one date spread over their tasks.
+    """
+    return df.join(F.broadcast(dimension), date, "left")
+
+
+def join_salted(
+    rows: DataFrame,
+    per_group: DataFrame,
+    group: Sequence[str],
+    spread_by: Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+) -> DataFrame:
+    """Join rows to a table with one row per group, without gathering a long group in one task.
+
+    The rows of a group are dealt out by their `spread_by` columns, and each share meets its own
+    copy of the group's row. Spark still broadcasts the copies if it finds them small enough.
     """
-    return df.join(dimension, date, "left")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    copies = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, [*group, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

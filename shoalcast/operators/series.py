@@ -86,8 +86,11 @@ class Series:
 
     @property
     def part(self) -> list[str]:
-        """The columns that identify the part of a series that lies in one slice."""
-        return [SLICE, *self.group]
+        """The columns that identify the part of a series that lies in one slice.
+
+        The slice comes last, because Spark sorts fastest when the first column tells rows apart.
+        """
+        return [*self.group, SLICE]
 
     @property
     def is_split(self) -> bool:
@@ -116,8 +119,9 @@ class Series:
         results = {o.name: o.sql(o.function.combine, rows) for o in outputs}
         # A slice holds parts of at most two split series, and slices are limited in number.
         carry = F.broadcast(self._carry(outputs))
-        told = join_null_safe(with_expressions(self.placed().frame, partials), carry, self.part, "left")
-        return with_expressions(told, results).drop(*[o.helper("carried") for o in outputs])
+        within_parts = with_expressions(self.placed().frame, partials)
+        joined = join_null_safe(within_parts, carry, self.part, "left")
+        return with_expressions(joined, results).drop(*[o.helper("carried") for o in outputs])
 
     def _carry(self, outputs: Sequence[_Output]) -> DataFrame:
         """One row per part of a split series, with what each function needs from other parts."""

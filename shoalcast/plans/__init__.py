@@ -1 +1 @@
-"""The ocean jobs and reports, put together from the operators."""
+"""The batch jobs: from raw feeds to silver and gold tables, a model and its predictions."""

@@ -76,6 +76,8 @@ def model_features(rows: DataFrame, scope: Scope = "global") -> DataFrame:
     series = unfilled_features(rows)
     derived = [*SEASON_FEATURES, *SERIES_FEATURES]
     columns = [name for name in series.rows().columns if name not in derived] + derived
+    # Columns without gaps are filled too. The slices' summaries then need the same columns as the
+    # rows do, which lets Spark serve both from one shuffle.
     values = [name for name in columns if name not in KEY]
     return backfill(series, values, scope).rows().fillna(0, values).select(columns)
 
@@ -95,7 +97,7 @@ def feature_statistics(features: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def fill_readings_within_cell(panel: DataFrame) -> DataFrame:
-    """Fill the readings from later rows of the same cell, else with 0, and leave the label alone."""
+    """Fill the readings from later rows of the same cell, else with 0; leave the label alone."""
     rows = nan_to_null(panel.select(*KEY, *READINGS, LABEL), READINGS)
     counted = rows.withColumn("n_filled", sum(F.isnull(name).cast("long") for name in READINGS))
     return backfill(cell_series(counted), READINGS, "entity").rows().fillna(0, READINGS)

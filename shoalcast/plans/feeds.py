@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.functions.parsing import parse_date, safe_cast
 from shoalcast.operators.dedup import dedup_latest
 from shoalcast.schemas import CELL, DATE, INGESTED_AT, KEY, Feed, column_type
+from shoalcast.sources.tables import Tables
+
+type RawFeeds = Mapping[Feed, DataFrame]
 
+FEED = "feed"
 DATE_TEXT = "fecha_text"
 SPELLED_KEY = [CELL, DATE_TEXT]
 
 
+def read_feeds(source: Tables, feeds: Iterable[Feed]) -> RawFeeds:
+    """The raw tables of several feeds."""
+    return {feed: source.read(feed.raw_table) for feed in feeds}
+
+
+def stack_feeds(raws: RawFeeds, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    """One report per feed, below each other, with the feed's table name in front as `feed`."""
+    parts = [
+        report(raw, feed).select(F.lit(feed.raw_table).alias(FEED), "*")
+        for feed, raw in raws.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def loaded_by(raw: DataFrame, feed: Feed, as_of: datetime | None) -> DataFrame:
+    """The rows that the feed held at a past time. Rows without a load time were always there."""
+    if as_of is None or not feed.per_cell:
+        return raw
+    return raw.where(F.isnull(INGESTED_AT) | (F.col(INGESTED_AT) <= as_of))
+
+
 def read_column(name: str) -> Column:
     """The value of a raw date or measurement column; null where its text is unreadable."""
-    text = F.col(name)
-    return parse_date(text) if name == DATE else safe_cast(text, column_type(name))
+    return parse_date(name) if name == DATE else safe_cast(name, column_type(name))
 
 
 def typed(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -1,27 +1,37 @@
-"""The gold layer: the feature table for training and the monthly summary for reporting."""
+"""The gold layer: features for training, the rows to score, and the monthly summary."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import calendar_parts
+from shoalcast.functions.values import present
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag, RollingMean, SeriesFunction
-from shoalcast.plans.silver import refresh_silver
+from shoalcast.plans.silver import build_panel, refresh_silver
 from shoalcast.schemas import (
+    BATCH_COLUMNS,
+    BATCH_TABLE,
     CELL,
     CHLOROPHYLL,
     DATE,
     FEATURES_TABLE,
+    FEEDS,
+    LABEL,
     MONTH,
     SST,
     SUMMARY_MEANS,
     SUMMARY_TABLE,
     YEAR,
     ZONE,
+    Feed,
 )
 from shoalcast.session import run_concurrently
+from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables
 
 # Rolling means span this many rows. They count rows, not days, and so reach across holes.
@@ -46,7 +56,17 @@ def gold_features(panel: DataFrame) -> DataFrame:
     return cell_series(panel).with_columns(gold_functions()).rows()
 
 
-def zone_month_summary(panel: DataFrame, means: dict[str, str] = SUMMARY_MEANS) -> DataFrame:
+def unlabelled_rows(cleaned: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The cells and dates that have been observed but not labelled, in the form that scoring takes.
+
+    Labels arrive after the other feeds, so these are the rows worth predicting. Their rolling and
+    lagged values reach back into the cell's labelled rows, as those of the training rows do.
+    """
+    observed = freeze(build_panel(cleaned, require_biomass=False))
+    return gold_features(observed).where(present(LABEL).isNull()).select(BATCH_COLUMNS)
+
+
+def zone_month_summary(panel: DataFrame, means: Mapping[str, str] = SUMMARY_MEANS) -> DataFrame:
     """Means per calendar month and zone, of a table or a stream. `n_celdas` counts rows."""
     year, month, _ = calendar_parts(DATE)
     return panel.groupBy(year.alias(YEAR), month.alias(MONTH), ZONE).agg(
@@ -72,9 +92,18 @@ def refresh_gold(panel: DataFrame, target: Tables) -> tuple[DataFrame, DataFrame
     return features, summary
 
 
-def refresh_all(source: Tables, target: Tables) -> tuple[DataFrame, DataFrame]:
+def refresh_batch(silver: Tables, target: Tables) -> DataFrame:
+    """Replace the table of rows to score from the five silver tables, and return it."""
+    cleaned = {feed: silver.read(feed.silver_table) for feed in FEEDS}
+    with scratch_scope(target.spark):
+        return target.rebuild(BATCH_TABLE, lambda: unlabelled_rows(cleaned))
+
+
+def refresh_all(
+    source: Tables, target: Tables, as_of: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Replace the six silver and two gold tables from the raw feeds, and return the gold ones.
 
     After a stop, run it again: with the target's `run_id` it skips the tables that are finished.
     """
-    return refresh_gold(refresh_silver(source, target), target)
+    return refresh_gold(refresh_silver(source, target, as_of), target)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ from shoalcast.operators.dedup import dedup_any
 from shoalcast.operators.joins import join_date_dimension, join_feeds
 from shoalcast.operators.medians import approx_median, with_group_medians
 from shoalcast.operators.series import Series
-from shoalcast.plans.feeds import latest_per_date, latest_per_spelling, typed
+from shoalcast.plans.feeds import latest_per_date, latest_per_spelling, loaded_by, typed
 from shoalcast.schemas import (
+    BIOMASS,
     CELL,
     CHLOROPHYLL,
     CLIMATE,
@@ -35,6 +37,7 @@ from shoalcast.schemas import (
     Feed,
 )
 from shoalcast.session import run_concurrently
+from shoalcast.sources.inputs import read_raw_feed
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables
 
@@ -113,28 +116,48 @@ def one_per_date(cleaned: DataFrame) -> DataFrame:
     return dedup_any(cleaned.where(F.col(CELL).isNotNull() & F.col(DATE).isNotNull()), KEY)
 
 
-def build_panel(cleaned: Mapping[Feed, DataFrame]) -> DataFrame:
+def build_panel(cleaned: Mapping[Feed, DataFrame], require_biomass: bool = True) -> DataFrame:
     """Join the silver tables: one row per cell and date that all four cell feeds have.
 
+    Without `require_biomass` the other three are enough, and the label is null until it arrives.
     Spellings are merged before the join. The join then cannot multiply rows, and it reuses the
     partitioning of the merge.
     """
-    per_key = [*(one_per_date(cleaned[feed]) for feed in SPELLED_FEEDS), cleaned[OCEAN]]
-    panel = join_date_dimension(join_feeds(per_key, KEY), cleaned[CLIMATE], DATE)
+    per_key = {feed: one_per_date(cleaned[feed]) for feed in SPELLED_FEEDS}
+    labels = per_key.pop(BIOMASS)
+    observed = join_feeds([*per_key.values(), cleaned[OCEAN]], KEY)
+    labelled = observed.join(labels, KEY, "inner" if require_biomass else "left")
+    panel = join_date_dimension(labelled, cleaned[CLIMATE], DATE)
     calendar = dict(zip((YEAR, MONTH, WEEK), calendar_parts(DATE)))
     return panel.withColumns(calendar).select(PANEL_COLUMNS)
 
 
-def refresh_feed(source: Tables, target: Tables, feed: Feed) -> DataFrame:
-    """Replace one feed's silver table and return it."""
+def refresh_feed(
+    source: Tables, target: Tables, feed: Feed, as_of: datetime | None = None
+) -> DataFrame:
+    """Replace one feed's silver table and return it. `as_of` leaves out the rows loaded later."""
+
+    def clean() -> DataFrame:
+        raw = read_raw_feed(source.spark, source.locate(feed.raw_table), feed)
+        return clean_feed(loaded_by(raw, feed, as_of), feed)
+
     with scratch_scope(target.spark):
-        return target.rebuild(
-            feed.silver_table, lambda: clean_feed(source.read(feed.raw_table), feed)
-        )
+        return target.rebuild(feed.silver_table, clean)
+
 
+def refresh_feeds(
+    source: Tables, target: Tables, as_of: datetime | None = None
+) -> dict[Feed, DataFrame]:
+    """Replace the silver tables of all five feeds, side by side, and return them."""
+    jobs = [partial(refresh_feed, source, target, feed, as_of) for feed in FEEDS]
+    return dict(zip(FEEDS, run_concurrently(target.spark, jobs)))
 
-def refresh_silver(source: Tables, target: Tables) -> DataFrame:
-    """Replace the five silver tables and the panel from the raw feeds, and return the panel."""
-    jobs = [partial(refresh_feed, source, target, feed) for feed in FEEDS]
-    cleaned = dict(zip(FEEDS, run_concurrently(target.spark, jobs)))
+
+def refresh_silver(source: Tables, target: Tables, as_of: datetime | None = None) -> DataFrame:
+    """Replace the five silver tables and the panel from the raw feeds, and return the panel.
+
+    With `as_of` they are rebuilt as they would have been at that time, before later corrections.
+    The climate feed has no load times and is always taken whole.
+    """
+    cleaned = refresh_feeds(source, target, as_of)
     return target.rebuild(PANEL_TABLE, lambda: build_panel(cleaned))

@@ -6,7 +6,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,12 @@ from shoalcast.functions.metrics import regression_metrics
 from shoalcast.ml.boosting import Model, Recipe
 from shoalcast.ml.examples import Examples, Periods, feature_array
 from shoalcast.ml.registry import Bundle, Registry
-from shoalcast.ml.search import Search, Trial, TrialLog, best_trial
+from shoalcast.ml.search import Search, Trial, TrialLog, best_trials
 from shoalcast.operators.filling import Scope
 from shoalcast.operators.splits import TEST, TemporalSplit
 from shoalcast.plans.features import feature_statistics, model_features
-from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, MODEL_NAME
-from shoalcast.session import run_concurrently
+from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, MODEL_NAME, PREDICTION
+from shoalcast.session import run_concurrently, step
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import small_table
 
@@ -34,10 +34,11 @@ REPORT_SCHEMA = (
 )
 
 
-def training_examples(rows: DataFrame, scope: Scope = "global") -> Examples:
+def training_examples(rows: DataFrame, fill_scope: Scope = "global") -> Examples:
     """The frozen features and labels of a panel or gold table."""
-    features = model_features(rows, scope).select(*KEY, *FEATURES, LABEL)
-    return Examples.frozen(features, FEATURES, LABEL, DATE)
+    with step(rows.sparkSession, "freeze the training features"):
+        features = model_features(rows, fill_scope).select(*KEY, *FEATURES, LABEL)
+        return Examples.frozen(features, FEATURES, LABEL, DATE)
 
 
 def feature_matrix(rows: DataFrame) -> DataFrame:
@@ -53,10 +54,11 @@ def feature_matrix(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Candidate:
-    """A model fitted on the training and validation dates, with its metrics on the test dates."""
+    """A model fitted on the training and validation dates, and how it does on the test dates."""
 
     model: Model
     metrics: Mapping[str, float]
+    test_predictions: DataFrame
 
     @property
     def family(self) -> str:
@@ -65,34 +67,55 @@ class Candidate:
 
 def refit_and_test(recipe: Recipe, periods: Periods, folder: str) -> Candidate:
     """Fit a recipe on all but the test dates, test it, and store it with settings and metrics."""
-    model = recipe.fit(periods.refit)
-    metrics = model.test(periods.test)
-    model.save(periods.test.rows.sparkSession, folder, {"metrics": metrics})
-    return Candidate(model, metrics)
+    spark = periods.test.rows.sparkSession
+    with step(spark, f"refit and test {recipe.family.name}"):
+        model = recipe.fit(periods.refit)
+        metrics = model.test(periods.test)
+        model.save(spark, folder, {"metrics": metrics})
+    predictions = model.predict(periods.test.rows, PREDICTION).select(*KEY, LABEL, PREDICTION)
+    return Candidate(model, metrics, predictions)
 
 
 def fit_with_statistics(
     recipe: Recipe, examples: Examples, exact_statistics: bool = True
 ) -> tuple[Model, DataFrame]:
     """What a bundle needs: a fitted model and the statistics of the rows that it was fitted on."""
-    model, stats = run_concurrently(
-        examples.rows.sparkSession,
-        [
-            lambda: recipe.fit(examples),
-            lambda: freeze(feature_statistics(examples.rows, exact_statistics)),
-        ],
-    )
+    spark = examples.rows.sparkSession
+    with step(spark, f"fit {recipe.family.name} for publication"):
+        model, stats = run_concurrently(
+            spark,
+            [
+                lambda: recipe.fit(examples),
+                lambda: freeze(feature_statistics(examples.rows, exact_statistics)),
+            ],
+        )
     return model, stats
 
 
 def publish_recipe(
-    rows: DataFrame, recipe: Recipe, registry: Registry, name: str = MODEL_NAME
+    rows: DataFrame,
+    recipe: Recipe,
+    registry: Registry,
+    name: str = MODEL_NAME,
+    fill_scope: Scope = "global",
+    exact_statistics: bool = True,
 ) -> int:
     """Fit known settings on a whole panel or gold table and publish them; return the version id."""
     with scratch_scope(registry.spark):
-        examples = training_examples(rows)
-        model, stats = fit_with_statistics(recipe, examples)
-        return registry.publish(name, model, stats, {"n_rows": examples.labels.n})
+        examples = training_examples(rows, fill_scope)
+        model, stats = fit_with_statistics(recipe, examples, exact_statistics)
+        notes = {"n_rows": examples.labels.n, "fill_scope": fill_scope}
+        return registry.publish(name, model, stats, notes)
+
+
+def refit_newest(
+    rows: DataFrame, registry: Registry, name: str = MODEL_NAME, exact_statistics: bool = True
+) -> int:
+    """Publish the newest version's settings fitted on newer rows: one fit instead of a search."""
+    newest = registry.load(name)
+    return publish_recipe(
+        rows, newest.model.recipe, registry, name, newest.fill_scope, exact_statistics
+    )
 
 
 def verify_bundle(bundle: Bundle, original: Model, examples: Examples) -> dict[str, Any]:
@@ -120,33 +143,35 @@ def train_and_publish(
     name: str = MODEL_NAME,
     search: Search = Search(),
     run_id: str | None = None,
+    fill_scope: Scope = "global",
     exact_statistics: bool = True,
 ) -> TrainingRun:
     """Tune and test every family on a panel or gold table, and publish the winner.
 
     The winner has the lowest test error and is refitted on all rows before it is published. Trials
     and tested models are kept under `runs/<run_id>` in the registry; a job that is started again
-    with the same `run_id` does not repeat the finished trials.
+    with the same `run_id` does not repeat the finished trials. `fill_scope` is published with the
+    model, so that scoring fills gaps as training did.
     """
     spark = registry.spark
     run_folder = f"{registry.root}/runs/{run_id or uuid.uuid4().hex}"
-    candidate_folder = f"{run_folder}/candidates-{uuid.uuid4().hex}"
     with scratch_scope(spark):
-        examples = training_examples(rows)
+        examples = training_examples(rows, fill_scope)
         periods = Periods.of(examples)
-        trials = search.run(periods, TrialLog(spark, f"{run_folder}/trials"))
-        bests = [best_trial([t for t in trials if t.family == f.name]) for f in search.families]
-        candidates = run_concurrently(
+        trials = search.run(periods, TrialLog(spark, f"{run_folder}/trials-{fill_scope}"))
+        bests = best_trials(trials)
+        candidates = _test_candidates([search.recipe(best) for best in bests], periods, run_folder)
+        ranking = sorted(candidates, key=lambda candidate: candidate.metrics["rmse"])
+        winner = ranking[0]
+        (model, stats), recorded_as = run_concurrently(
             spark,
             [
-                partial(refit_and_test, search.recipe(t), periods, f"{candidate_folder}/{t.family}")
-                for t in bests
+                lambda: fit_with_statistics(winner.model.recipe, examples, exact_statistics),
+                lambda: registry.record_run(trials, _holdout_scores(candidates)),
             ],
         )
-        ranking = sorted(candidates, key=lambda candidate: candidate.metrics["rmse"])
-        winner = ranking[0]
-        model, stats = fit_with_statistics(winner.model.recipe, examples, exact_statistics)
-        version_id = registry.publish(name, model, stats, _notes(ranking, examples, periods))
+        notes = {"run_id": recorded_as, "n_rows": examples.labels.n, "fill_scope": fill_scope}
+        version_id = registry.publish(name, model, stats, _outcome(ranking, periods) | notes)
         report = [
             _report_row(candidate, best, periods)
             | {"trials": search.n_trials, "is_winner": candidate is winner}
@@ -155,6 +180,18 @@ def train_and_publish(
     return TrainingRun(version_id, small_table(spark, report, REPORT_SCHEMA))
 
 
+def _test_candidates(recipes: Sequence[Recipe], periods: Periods, folder: str) -> list[Candidate]:
+    # Every attempt of a run has a folder of its own, so none meets a half-written model.
+    attempt = f"{folder}/candidates-{uuid.uuid4().hex}"
+    jobs = [partial(refit_and_test, r, periods, f"{attempt}/{r.family.name}") for r in recipes]
+    return run_concurrently(periods.test.rows.sparkSession, jobs)
+
+
+def _holdout_scores(candidates: Sequence[Candidate]) -> DataFrame:
+    scores = [c.test_predictions.withColumn("family", F.lit(c.family)) for c in candidates]
+    return reduce(DataFrame.unionByName, scores)
+
+
 def _report_row(candidate: Candidate, best: Trial, periods: Periods) -> dict[str, Any]:
     return {
         "family": candidate.family,
@@ -168,11 +205,10 @@ def _report_row(candidate: Candidate, best: Trial, periods: Periods) -> dict[str
     }
 
 
-def _notes(ranking: Sequence[Candidate], examples: Examples, periods: Periods) -> dict[str, Any]:
+def _outcome(ranking: Sequence[Candidate], periods: Periods) -> dict[str, Any]:
     return {
         "winner": ranking[0].family,
         "test_rmse": ranking[0].metrics["rmse"],
         "baseline_rmse": periods.test.baseline_rmse(periods.refit),
         "candidates": [{"name": c.family, "test_rmse": c.metrics["rmse"]} for c in ranking],
-        "n_rows": examples.labels.n,
     }

@@ -11,13 +11,13 @@ from shoalcast.ml.registry import newest_statistics
 from shoalcast.operators.distributions import FEATURE
 from shoalcast.plans import monitoring
 from shoalcast.queries.features import model_features, scoring_features
-from shoalcast.schemas import DRIFT_TABLE, MODEL_NAME
+from shoalcast.schemas import ARCHIVE_TABLE, BATCH_TABLE, DRIFT_TABLE, MODEL_NAME
 from shoalcast.sources.tables import Tables
 
 
 def _panel_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    return tables.read("panel_archive"), tables.read("scoring_batch")
+    return tables.read(ARCHIVE_TABLE), tables.read(BATCH_TABLE)
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

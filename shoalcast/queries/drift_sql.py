@@ -71,7 +71,8 @@ WITH pooled AS (
         UNION ALL FROM {long_values("scoring_batch", READINGS, "false AS in_train,")}
     )
 ), sizes AS (
-    SELECT feature, count(v) FILTER (in_train) AS n_train, count(v) FILTER (NOT in_train) AS n_batch,
+    SELECT feature, count(v) FILTER (in_train) AS n_train,
+        count(v) FILTER (NOT in_train) AS n_batch,
         list(v ORDER BY v NULLS LAST) FILTER (in_train) AS ranked
     FROM pooled GROUP BY feature
 ), cut AS (

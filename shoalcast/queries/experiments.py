@@ -4,47 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalcast.plans import experiments
-from shoalcast.schemas import VERSIONS_TABLE
+from shoalcast.reports import experiments
+from shoalcast.schemas import (
+    ARCHIVE_TABLE,
+    SCORES_TABLE,
+    TRIALS_TABLE,
+    VERSION_STATS_TABLE,
+    VERSIONS_TABLE,
+)
 from shoalcast.sources.tables import Tables
 
 
 def early_stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged trial's best tree count under early stopping."""
-    trials = Tables(spark, data_dir).read("tuning_trials")
+    trials = Tables(spark, data_dir).read(TRIALS_TABLE)
     return experiments.early_stopping_points(trials.drop("params_json"))
 
 
 def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best trial per family, with the settings and tree count to refit."""
-    return experiments.best_trials(Tables(spark, data_dir).read("tuning_trials"))
+    return experiments.best_trials(Tables(spark, data_dir).read(TRIALS_TABLE))
 
 
 def trial_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings of all logged trials, one row each."""
-    return experiments.trial_parameters(Tables(spark, data_dir).read("tuning_trials"))
+    return experiments.trial_parameters(Tables(spark, data_dir).read(TRIALS_TABLE))
 
 
 def candidate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's candidates with their test metrics and the outcome of their search."""
     tables = Tables(spark, data_dir)
-    return experiments.candidate_report(tables.read("holdout_scores"), tables.read("tuning_trials"))
+    return experiments.candidate_report(tables.read(SCORES_TABLE), tables.read(TRIALS_TABLE))
 
 
 def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's families ranked by test error, and its winner."""
-    return experiments.candidate_ranking(Tables(spark, data_dir).read("holdout_scores"))
+    return experiments.candidate_ranking(Tables(spark, data_dir).read(SCORES_TABLE))
 
 
 def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of three simple forecasts, which a trained model has to beat."""
-    return experiments.naive_baselines(Tables(spark, data_dir).read("panel_archive"))
+    return experiments.naive_baselines(Tables(spark, data_dir).read(ARCHIVE_TABLE))
 
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model name's newest version, and how complete its statistics are."""
     tables = Tables(spark, data_dir)
-    versions, stats = tables.read(VERSIONS_TABLE), tables.read("model_feature_stats")
+    versions, stats = tables.read(VERSIONS_TABLE), tables.read(VERSION_STATS_TABLE)
     return experiments.latest_versions(versions, stats)
 
 

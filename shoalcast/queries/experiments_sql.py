@@ -28,10 +28,13 @@ WITH losses AS (
         PARTITION BY trial_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), true)
 ), waits AS (
-    SELECT *, i - 1 - lag(i, 1, 0) OVER (PARTITION BY trial_id ORDER BY i) AS waited FROM improvements
+    SELECT *, i - 1 - lag(i, 1, 0) OVER (PARTITION BY trial_id ORDER BY i) AS waited
+    FROM improvements
 ), reached AS (
     SELECT * FROM waits QUALIFY max(waited) OVER (PARTITION BY trial_id ORDER BY i) < 150
-), best AS (SELECT trial_id, max(i) AS best_iteration, min(loss) AS best_rmse FROM reached GROUP BY 1)
+), best AS (
+    SELECT trial_id, max(i) AS best_iteration, min(loss) AS best_rmse FROM reached GROUP BY 1
+)
 SELECT trial_id, run_id, family, trial, best_iteration, best_rmse,
     least(coalesce(len(loss_curve), 0), coalesce(best_iteration, 0) + 150) AS trees_used,
     coalesce(len(loss_curve), 0) >= coalesce(best_iteration, 0) + 150 AS stopped_early

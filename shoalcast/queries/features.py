@@ -7,18 +7,29 @@ from pyspark.sql import functions as F
 
 from shoalcast.operators import profiling
 from shoalcast.operators.splits import SPLIT, TemporalSplit, labelled_rows
-from shoalcast.plans import feature_audits, features, training
-from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, READINGS, STORED_QUANTILES, ZONE
+from shoalcast.plans import features, training
+from shoalcast.reports import feature_audits
+from shoalcast.schemas import (
+    ARCHIVE_TABLE,
+    BATCH_TABLE,
+    DATE,
+    FEATURES,
+    KEY,
+    LABEL,
+    READINGS,
+    STORED_QUANTILES,
+    ZONE,
+)
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("panel_archive")
+    return Tables(spark, data_dir).read(ARCHIVE_TABLE)
 
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("scoring_batch")
+    return Tables(spark, data_dir).read(BATCH_TABLE)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +77,7 @@ def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     panel, batch = (
         tables.read(name).select(F.lit(name).alias("dataset"), ZONE, *READINGS)
-        for name in ("panel_archive", "scoring_batch")
+        for name in (ARCHIVE_TABLE, BATCH_TABLE)
     )
     return profiling.missing_counts(panel.unionByName(batch), READINGS, ["dataset", ZONE])
 

@@ -40,7 +40,8 @@ def long_values(rows: str, columns: list[str], by: str = "") -> str:
 def split_dates(rows: str) -> str:
     """Each distinct date of the rows with its period."""
     return f"""(
-        SELECT fecha, CASE WHEN p <= i THEN 'train' WHEN p <= j THEN 'valid' ELSE 'test' END AS split
+        SELECT fecha,
+            CASE WHEN p <= i THEN 'train' WHEN p <= j THEN 'valid' ELSE 'test' END AS split
         FROM (
             SELECT *, greatest(0, least(n - 3, floor(0.70::DOUBLE * n) - 1)) AS i,
                 greatest(i + 1, least(n - 2, floor(0.85::DOUBLE * n) - 1)) AS j
@@ -85,7 +86,9 @@ FROM ({MODEL_FEATURES}) JOIN {split_dates("panel_archive")} USING (fecha)
 """
 
 TEMPORAL_SPLIT = f"""
-WITH labelled AS (SELECT cell_id, fecha, log_densidad FROM panel_archive WHERE NOT isnan(log_densidad))
+WITH labelled AS (
+    SELECT cell_id, fecha, log_densidad FROM panel_archive WHERE NOT isnan(log_densidad)
+)
 SELECT * FROM labelled JOIN {split_dates("labelled")} USING (fecha)
 """
 
@@ -115,7 +118,9 @@ MISSING_RATES = " UNION ALL ".join(
 SERIES_GAPS = f"""
 WITH steps AS (
     SELECT *, fecha - previous_fecha AS gap_days
-    FROM (SELECT cell_id, fecha, lag(fecha) OVER series AS previous_fecha FROM panel_archive {SERIES})
+    FROM (
+        SELECT cell_id, fecha, lag(fecha) OVER series AS previous_fecha FROM panel_archive {SERIES}
+    )
     WHERE previous_fecha IS NOT NULL
 ), usual AS (SELECT gap_days FROM steps GROUP BY 1 ORDER BY count(*) DESC, gap_days LIMIT 1)
 SELECT *, (FROM usual) AS usual_days FROM steps WHERE gap_days > (FROM usual)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalcast.plans import feed_audits, silver
-from shoalcast.plans.feed_audits import read_feeds
+from shoalcast.plans import quarantine, silver
+from shoalcast.plans.feeds import read_feeds
+from shoalcast.reports import feed_audits
 from shoalcast.schemas import BIOMASS, CELL_FEEDS, FEEDS, OCEAN, SPELLED_FEEDS
 from shoalcast.sources.scratch import scratch_scope
 from shoalcast.sources.tables import Tables
@@ -19,7 +20,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw rows with unusable keys or unreadable measurements, and list why."""
     raws = read_feeds(Tables(spark, data_dir), CELL_FEEDS)
-    return feed_audits.quarantine_feeds(raws, Tables.fresh(spark, "quarantine"))
+    return quarantine.quarantine_feeds(raws, Tables.fresh(spark, "quarantine"))
 
 
 def ocean_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

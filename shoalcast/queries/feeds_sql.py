@@ -81,7 +81,8 @@ WINDOW history AS (PARTITION BY cell_id, fecha ORDER BY _ingested_at)
 
 JOIN_LOSSES = f"""
 SELECT cell_id, fecha,
-    bool_or(feed = 'raw_ubicacion') AS in_location, bool_or(feed = 'raw_oceanograficas') AS in_ocean,
+    bool_or(feed = 'raw_ubicacion') AS in_location,
+    bool_or(feed = 'raw_oceanograficas') AS in_ocean,
     bool_or(feed = 'raw_corrientes') AS in_currents, bool_or(feed = 'raw_biomasa') AS in_biomass
 FROM ({DATED_ROWS}) WHERE cell_id IS NOT NULL
 GROUP BY cell_id, fecha HAVING count(DISTINCT feed) < 4

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoalcast.plans import gold, silver
-from shoalcast.schemas import BIOMASS, CELL, CLIMATE, CURRENTS, DATE, LOCATION, OCEAN, Feed
+from shoalcast.schemas import (
+    ARCHIVE_TABLE,
+    BIOMASS,
+    CELL,
+    CLIMATE,
+    CURRENTS,
+    DATE,
+    HISTORY_TABLE,
+    LOCATION,
+    OCEAN,
+    RUN_TIME,
+    Feed,
+)
 from shoalcast.sources.snapshots import read_snapshot, write_snapshot
 from shoalcast.sources.tables import Tables
 
@@ -46,14 +61,14 @@ def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the gold layer from the archived panel, and return the feature table."""
-    panel = Tables(spark, data_dir).read("panel_archive")
+    panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     features, _ = gold.refresh_gold(panel, Tables.fresh(spark, "gold"))
     return features
 
 
 def zone_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature, chlorophyll and density of the archived panel per month and zone."""
-    panel = Tables(spark, data_dir).read("panel_archive")
+    panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     return gold.refresh_summary(panel, Tables.fresh(spark, "gold"))
 
 
@@ -63,8 +78,23 @@ def raw_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The panel as it stood at an earlier load time, by default that of the latest scoring run."""
+    source = Tables(spark, data_dir)
+    if as_of is None:
+        (as_of,) = source.read(HISTORY_TABLE).agg(F.max(RUN_TIME)).toArrow()[0].to_pylist()
+    return silver.refresh_silver(source, Tables.fresh(spark, "silver"), as_of)
+
+
+def rows_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a scoring batch from the raw feeds: the observed cells and dates without a label."""
+    target = Tables.fresh(spark, "silver")
+    silver.refresh_feeds(Tables(spark, data_dir), target)
+    return gold.refresh_batch(target, target)
+
+
 def sorted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archived panel in cell-then-date order, and read it back typed and numbered."""
     location = Tables.fresh(spark, "export").locate("panel_snapshot")
-    write_snapshot(Tables(spark, data_dir).read("panel_archive"), CELL, DATE, location)
+    write_snapshot(Tables(spark, data_dir).read(ARCHIVE_TABLE), CELL, DATE, location)
     return read_snapshot(spark, location, DATE)

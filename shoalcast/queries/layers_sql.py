@@ -19,7 +19,7 @@ def read(column: str) -> str:
                 THEN try_strptime({text}, '%d/%m/%Y')::DATE
         END"""
     form, dtype = ("[+-]?[0-9]+", "BIGINT") if column == ZONE else (_NUMBER, "DOUBLE")
-    return f"CASE WHEN regexp_full_match({text}, '{form}', 'i') THEN try_cast({text} AS {dtype}) END"
+    return f"if(regexp_full_match({text}, '{form}', 'i'), try_cast({text} AS {dtype}), NULL)"
 
 
 def measurements(feed: Feed) -> str:
@@ -37,7 +37,9 @@ def newest_first(feed: Feed) -> str:
 def typed(feed: Feed, where: str = "true") -> str:
     """A feed's rows, parsed, with the date's text as fecha_text."""
     values = ", ".join(f"{read(name)} AS {name}" for name in (DATE, *feed.measurements))
-    return f"(SELECT * REPLACE ({values}), r.fecha AS fecha_text FROM {feed.raw_table} r WHERE {where})"
+    return f"""(
+        SELECT * REPLACE ({values}), r.fecha AS fecha_text FROM {feed.raw_table} r WHERE {where}
+    )"""
 
 
 def newest(feed: Feed, date: str = DATE, where: str = "true") -> str:
@@ -88,7 +90,7 @@ def clean_ocean(where: str = "true") -> str:
     """
 
 
-def panel(where: str = "true") -> str:
+def panel(where: str = "true", join_biomass: str = "JOIN") -> str:
     """The panel of the cell feeds' rows that meet a condition."""
     return f"""
         SELECT cell_id, fecha, year(fecha) AS anio, month(fecha) AS mes,
@@ -97,11 +99,21 @@ def panel(where: str = "true") -> str:
         FROM ({one_per_date(LOCATION, where)})
         JOIN ({clean_ocean(where)}) USING (cell_id, fecha)
         JOIN ({one_per_date(CURRENTS, where)}) USING (cell_id, fecha)
-        JOIN ({one_per_date(BIOMASS, where)}) USING (cell_id, fecha)
+        {join_biomass} ({one_per_date(BIOMASS, where)}) USING (cell_id, fecha)
         LEFT JOIN ({SILVER_CLIMATE}) USING (fecha)
     """
 
 
+def _with_gold_features(panel_rows: str) -> str:
+    return f"""
+        SELECT *,
+            avg(sst_c) OVER (series ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS sst_roll4,
+            lag(clorofila_mg_m3) OVER series AS chl_lag1
+        FROM {panel_rows}
+        WINDOW series AS (PARTITION BY cell_id ORDER BY fecha)
+    """
+
+
 def _summary(panel_rows: str) -> str:
     return f"""
         SELECT year(fecha) AS anio, month(fecha) AS mes, zona_pesca, avg(sst_c) AS sst_prom,
@@ -123,12 +135,19 @@ FROM {typed(CLIMATE)} WHERE fecha IS NOT NULL GROUP BY fecha
 
 RAW_TO_SILVER = panel()
 
-SILVER_TO_GOLD = """
-SELECT *,
-    avg(sst_c) OVER (series ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS sst_roll4,
-    lag(clorofila_mg_m3) OVER series AS chl_lag1
-FROM panel_archive
-WINDOW series AS (PARTITION BY cell_id ORDER BY fecha)
+PANEL_AS_OF = panel(
+    "coalesce(_ingested_at <= (SELECT max(inference_time) FROM prediction_history), true)"
+)
+
+SILVER_TO_GOLD = _with_gold_features("panel_archive")
+RAW_TO_GOLD_FEATURES = _with_gold_features(f"({RAW_TO_SILVER})")
+
+_OBSERVED_ROWS = panel(join_biomass="LEFT JOIN")
+
+ROWS_TO_SCORE = f"""
+SELECT * EXCLUDE (anio, log_densidad, densidad_ton_km2)
+FROM ({_with_gold_features(f"({_OBSERVED_ROWS})")})
+WHERE log_densidad IS NULL OR isnan(log_densidad)
 """
 
 ZONE_MONTH_SUMMARY = _summary("panel_archive")

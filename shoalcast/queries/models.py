@@ -22,11 +22,11 @@ from shoalcast.ml.registry import Registry, newest_version
 from shoalcast.ml.search import Search, TrialLog, trial_report
 from shoalcast.plans import inference, training
 from shoalcast.schemas import (
+    ARCHIVE_TABLE,
+    BATCH_TABLE,
     DRIFT_TABLE,
-    KEY,
-    LABEL,
+    HISTORY_TABLE,
     MODEL_NAME,
-    PREDICTION,
     PREDICTIONS_TABLE,
     SST,
 )
@@ -43,7 +43,7 @@ FULL_SEARCH_TRIALS = 30
 @contextmanager
 def _archive_examples(spark: SparkSession, data_dir: str) -> Iterator[Examples]:
     with scratch_scope(spark):
-        yield training.training_examples(Tables(spark, data_dir).read("panel_archive"))
+        yield training.training_examples(Tables(spark, data_dir).read(ARCHIVE_TABLE))
 
 
 def _new_registry(spark: SparkSession) -> Registry:
@@ -60,10 +60,8 @@ def _fit_family(
     recipe = Recipe(family, family.settings(**settings), trees)
     target = Tables.fresh(spark, family.name)
     with _archive_examples(spark, data_dir) as examples:
-        periods = Periods.of(examples)
-        model = training.refit_and_test(recipe, periods, target.location).model
-        scored = model.predict(periods.test.rows, PREDICTION)
-        return target.replace("test_predictions", scored.select(*KEY, LABEL, PREDICTION))
+        candidate = training.refit_and_test(recipe, Periods.of(examples), target.location)
+        return target.replace("test_predictions", candidate.test_predictions)
 
 
 def fit_binned(
@@ -137,7 +135,7 @@ def train_and_publish(
     spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
 ) -> DataFrame:
     """Run the training job on the archived panel, and report on each family."""
-    panel = Tables(spark, data_dir).read("panel_archive")
+    panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     return training.train_and_publish(panel, _new_registry(spark), search=search).report
 
 
@@ -187,12 +185,12 @@ def score_and_monitor(
     run_concurrently(
         spark,
         [
-            lambda: training.publish_recipe(source.read("panel_archive"), recipe, registry),
-            lambda: history.append(source.read("prediction_history")),
+            lambda: training.publish_recipe(source.read(ARCHIVE_TABLE), recipe, registry),
+            lambda: history.append(source.read(HISTORY_TABLE)),
         ],
     )
-    batch = source.read("scoring_batch")
-    appended, _ = inference.score_and_monitor(batch, registry, predictions, target.locate(DRIFT_TABLE))
+    batch, drift = source.read(BATCH_TABLE), target.locate(DRIFT_TABLE)
+    appended, _ = inference.score_and_monitor(batch, registry, predictions, drift)
     return appended
 
 
@@ -201,5 +199,5 @@ def raw_to_predictions(
 ) -> DataFrame:
     """The full cycle: refresh the layers, train and publish a model, and score the batch."""
     source, target = Tables(spark, data_dir), Tables.fresh(spark, "cycle")
-    batch = source.read("scoring_batch")
+    batch = source.read(BATCH_TABLE)
     return inference.full_cycle(source, target, batch, _new_registry(spark), search=search)

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalcast.plans import predictions
-from shoalcast.schemas import BIOMASS, LOCATION
+from shoalcast.reports import predictions
+from shoalcast.schemas import BIOMASS, HISTORY_TABLE, LOCATION
 from shoalcast.sources.tables import Tables
 
 
 def _zoned(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    history, locations = tables.read("prediction_history"), tables.read(LOCATION.raw_table)
+    history, locations = tables.read(HISTORY_TABLE), tables.read(LOCATION.raw_table)
     return predictions.zoned_predictions(history, locations)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prediction per cell and date, in tons, with its last revision."""
-    return predictions.latest_predictions(Tables(spark, data_dir).read("prediction_history"))
+    return predictions.latest_predictions(Tables(spark, data_dir).read(HISTORY_TABLE))
 
 
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every past scoring run against the labels that have arrived since."""
     tables = Tables(spark, data_dir)
-    return predictions.backtest(tables.read("prediction_history"), tables.read(BIOMASS.raw_table))
+    return predictions.backtest(tables.read(HISTORY_TABLE), tables.read(BIOMASS.raw_table))
+
+
+def errors_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the current predictions per month and zone."""
+    labels = Tables(spark, data_dir).read(BIOMASS.raw_table)
+    return predictions.errors_by_zone(_zoned(spark, data_dir), labels)
 
 
 def predicted_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,21 @@ WINDOW latest_first AS (PARTITION BY cell_id, fecha ORDER BY inference_time DESC
 QUALIFY row_number() OVER latest_first = 1
 """
 
-PREDICTION_BACKTEST = f"""
-WITH pairs AS (
-    SELECT inference_time, NOT isnan(log_densidad) AND NOT isnan(predicted_log_densidad) AS scored,
-        if(scored, log_densidad, NULL) AS y, if(scored, predicted_log_densidad, NULL) AS p
-    FROM (SELECT DISTINCT * FROM prediction_history) LEFT JOIN {newest(BIOMASS)} USING (cell_id, fecha)
-)
-SELECT inference_time, count(*) AS n_predictions, count(y) AS n_scored, avg(p - y) AS bias,
-    {RMSE_AND_MAE}, {R2}, {MAE_IN_TONS}
-FROM pairs GROUP BY inference_time
-"""
+
+def _errors(predictions: str, by: str) -> str:
+    return f"""
+        WITH pairs AS (
+            SELECT {by}, NOT isnan(log_densidad) AND NOT isnan(predicted_log_densidad) AS scored,
+                if(scored, log_densidad, NULL) AS y, if(scored, predicted_log_densidad, NULL) AS p
+            FROM ({predictions}) LEFT JOIN {newest(BIOMASS)} USING (cell_id, fecha)
+        )
+        SELECT {by}, count(*) AS n_predictions, count(y) AS n_scored, avg(p - y) AS bias,
+            {RMSE_AND_MAE}, {R2}, {MAE_IN_TONS}
+        FROM pairs GROUP BY {by}
+    """
+
+
+PREDICTION_BACKTEST = _errors("SELECT DISTINCT * FROM prediction_history", "inference_time")
 
 _ZONED = f"""(
     SELECT cell_id, fecha, zona_pesca, predicted_log_densidad
@@ -34,6 +39,10 @@ _ZONED = f"""(
     QUALIFY row_number() OVER (PARTITION BY cell_id, fecha ORDER BY inference_time DESC) = 1
 )"""
 
+ERRORS_BY_ZONE = _errors(
+    f"SELECT *, year(fecha) AS anio, month(fecha) AS mes FROM {_ZONED}", "anio, mes, zona_pesca"
+)
+
 PREDICTED_ZONE_MONTH = f"""
 SELECT year(fecha) AS anio, month(fecha) AS mes, zona_pesca,
     avg(exp(predicted_log_densidad) - 1) AS predicted_densidad_prom, count(*) AS n_celdas

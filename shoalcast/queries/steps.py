@@ -12,6 +12,8 @@ from shoalcast.operators.series_functions import Lag, Mean, RollingMean
 from shoalcast.plans import feeds, silver
 from shoalcast.plans.gold import ROLLING_ROWS, cell_series
 from shoalcast.schemas import (
+    ARCHIVE_TABLE,
+    BATCH_TABLE,
     BIOMASS,
     CELL,
     CELL_FEEDS,
@@ -30,6 +32,7 @@ from shoalcast.schemas import (
     PANEL_TABLE,
     PREDICTION,
     READINGS,
+    SCORES_TABLE,
     SST,
     STORED_QUANTILES,
     VERSIONS_TABLE,
@@ -43,7 +46,7 @@ from shoalcast.sources.tables import Tables, append_table
 
 def _panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The archived panel: its keys with the given columns, or all of it."""
-    panel = Tables(spark, data_dir).read("panel_archive")
+    panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     return panel.select(*KEY, *columns) if columns else panel
 
 
@@ -68,21 +71,21 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the readings of the archive and then those of the scoring batch in one table."""
     source, target = Tables(spark, data_dir), Tables.fresh(spark, "readings")
-    for name in ("panel_archive", "scoring_batch"):
+    for name in (ARCHIVE_TABLE, BATCH_TABLE):
         append_table(source.read(name).select(*KEY, *READINGS), target.locate("readings"))
     return target.read("readings")
 
 
 def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring batch, frozen so that later changes to its table do not show."""
-    return freeze(Tables(spark, data_dir).read("scoring_batch"))
+    return freeze(Tables(spark, data_dir).read(BATCH_TABLE))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text of the ocean feed with the date that it reads as and its row count."""
     spellings = _raw(spark, data_dir, OCEAN).groupBy(F.col(DATE).alias(feeds.DATE_TEXT))
     counted = spellings.agg(F.count("*").alias("n_rows"))
-    return counted.withColumn(DATE, parsing.parse_date(F.col(feeds.DATE_TEXT)))
+    return counted.withColumn(DATE, parsing.parse_date(feeds.DATE_TEXT))
 
 
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +244,7 @@ def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's errors, on the log scale and in tons, over the test rows of all runs."""
-    scores = Tables(spark, data_dir).read("holdout_scores")
+    scores = Tables(spark, data_dir).read(SCORES_TABLE)
     return scores.groupBy("family").agg(*metrics.regression_metrics(LABEL, PREDICTION).values())
 
 

@@ -29,7 +29,9 @@ _PERIODS = f"panel_archive JOIN {split_dates('panel_archive')} USING (fecha)"
 
 
 def _latest_loads(feed: Feed) -> str:
-    return f"(SELECT cell_id, fecha, max(_ingested_at) {feed.name}_at FROM {typed(feed)} GROUP BY ALL)"
+    return f"""(
+        SELECT cell_id, fecha, max(_ingested_at) AS {feed.name}_at FROM {typed(feed)} GROUP BY ALL
+    )"""
 
 
 TABLE_SCAN = "SELECT * FROM raw_oceanograficas"
@@ -122,7 +124,9 @@ SELECT cell_id, fecha, {each(READINGS, "first_value({} IGNORE NULLS) OVER onward
 FROM {_READINGS} WINDOW onwards AS ({ONWARDS})
 """
 
-FILL_CONSTANT = f"SELECT cell_id, fecha, {each(READINGS, 'coalesce({}, 0)'.format)} FROM {_READINGS}"
+FILL_CONSTANT = f"""
+SELECT cell_id, fecha, {each(READINGS, "coalesce({}, 0)".format)} FROM {_READINGS}
+"""
 SORT_PANEL = "SELECT * FROM panel_archive ORDER BY cell_id, fecha"
 LABELLED_ROWS = "SELECT * FROM panel_archive WHERE fecha IS NOT NULL AND NOT isnan(log_densidad)"
 

@@ -6,6 +6,7 @@ from shoalcast.queries.drift_sql import MONTHLY_BATCH, NEWEST_STATS
 from shoalcast.queries.features_sql import long_values
 from shoalcast.queries.feeds_sql import LOAD_DATE
 from shoalcast.queries.layers_sql import (
+    RAW_TO_GOLD_REFRESH,
     RAW_TO_SILVER,
     SILVER_TO_GOLD,
     ZONE_MONTH_SUMMARY,
@@ -15,6 +16,7 @@ from shoalcast.queries.layers_sql import (
 from shoalcast.schemas import OCEAN, READINGS, STORED_QUANTILES
 
 STREAM_PANEL = RAW_TO_SILVER
+STREAM_LAYERS = RAW_TO_GOLD_REFRESH
 STREAM_ZONE_MONTH = ZONE_MONTH_SUMMARY
 
 STREAM_GOLD_FEATURES = f"""

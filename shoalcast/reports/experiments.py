@@ -1,4 +1,4 @@
-"""Reports on past training runs: their trials, their test scores and the versions they published."""
+"""Reports on past training runs: their trials, test scores and published versions."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CANDIDATE = ["run_id", "family"]
 
 
 def early_stopping_points(trials: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Each trial with the point at which early stopping ends its loss curve, in place of the curve."""
+    """Each trial, with its loss curve replaced by the point at which early stopping ends it."""
     walked = trials.withColumn("stop", early_stopping("loss_curve", patience))
     return walked.select(*[name for name in trials.columns if name != "loss_curve"], "stop.*")
 

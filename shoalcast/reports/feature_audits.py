@@ -54,7 +54,9 @@ def backfill_audit(panel: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(outcome != "present").alias("n_missing"),
-            *[F.count_if(outcome == o).alias(f"n_{o}") for o in ("same_cell", "other_cell", "zero")],
+            F.count_if(outcome == "same_cell").alias("n_same_cell"),
+            F.count_if(outcome == "other_cell").alias("n_other_cell"),
+            F.count_if(outcome == "zero").alias("n_zero"),
         )
     )
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import month_start, utc_date
 from shoalcast.functions.values import is_finite, is_outside
 from shoalcast.operators.dedup import dedup_any, newest_first_key, smallest_first_key
-from shoalcast.operators.distributions import VALUE, cumulative_counts, discrete_quantile
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag, NextPresent, RunningSum
-from shoalcast.plans.feeds import latest_per_date, latest_per_spelling, read_column, typed
+from shoalcast.plans.feeds import (
+    FEED,
+    RawFeeds,
+    latest_per_date,
+    latest_per_spelling,
+    read_column,
+    stack_feeds,
+    typed,
+)
 from shoalcast.plans.silver import (
     MEDIANS,
     SST_RANGE,
@@ -35,13 +42,9 @@ from shoalcast.schemas import (
     SST,
     Feed,
 )
-from shoalcast.session import run_concurrently
 from shoalcast.sources.scratch import freeze
-from shoalcast.sources.tables import Tables
-
-type RawFeeds = Mapping[Feed, DataFrame]
 
-FEED = "feed"
+# A label may differ this much from ln(1 + density), and a row may come this late, without remark.
 LABEL_TOLERANCE = 0.01
 LATE_AFTER_DAYS = 14
 
@@ -49,22 +52,9 @@ LATE_AFTER_DAYS = 14
 SKETCH_PRECISION = 14
 
 
-def read_feeds(source: Tables, feeds: Iterable[Feed]) -> RawFeeds:
-    return {feed: source.read(feed.raw_table) for feed in feeds}
-
-
-def _stack(raws: RawFeeds, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    """One report per feed, below each other, with the feed's table name in front."""
-    parts = [
-        report(raw, feed).select(F.lit(feed.raw_table).alias(FEED), "*")
-        for feed, raw in raws.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _dated_rows(raws: RawFeeds) -> DataFrame:
     """Feed, cell, parsed date and load time of every row with a readable date."""
-    rows = _stack(raws, lambda raw, _: raw.select(*KEY, INGESTED_AT))
+    rows = stack_feeds(raws, lambda raw, _: raw.select(*KEY, INGESTED_AT))
     return rows.withColumn(DATE, read_column(DATE)).where(F.col(DATE).isNotNull())
 
 
@@ -90,46 +80,7 @@ def quality_report(raws: RawFeeds) -> DataFrame:
             )
         return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
-    return _stack(raws, count_classes)
-
-
-def with_bad_columns(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Add `bad_columns`: a null cell, a date that is null or unreadable, unreadable measurements."""
-    is_bad = {CELL: F.isnull(CELL), DATE: read_column(DATE).isNull()}
-    for name in feed.measurements:
-        is_bad[name] = F.col(name).isNotNull() & read_column(name).isNull()
-    names = F.concat_ws(",", *[F.when(bad, name) for name, bad in is_bad.items()])
-    return raw.withColumn("bad_columns", F.array_remove(F.split(names, ","), ""))
-
-
-def quarantine_feed(raw: DataFrame, feed: Feed, target: Tables) -> DataFrame:
-    """Divide a feed between its `_accepted` and `_quarantine` tables, and return the latter.
-
-    Rows are stored whole and unaltered; the quarantine adds their `bad_columns`.
-    """
-    checked = with_bad_columns(raw, feed)
-    is_clean = F.size("bad_columns") == 0
-    accepted, rejected = checked.where(is_clean).drop("bad_columns"), checked.where(~is_clean)
-    _, quarantine = run_concurrently(
-        target.spark,
-        [
-            partial(target.replace, f"{feed.raw_table}_accepted", accepted),
-            partial(target.replace, f"{feed.raw_table}_quarantine", rejected),
-        ],
-    )
-    return quarantine
-
-
-def quarantine_feeds(raws: RawFeeds, target: Tables) -> DataFrame:
-    """Quarantine every feed, and list the rejected rows with the texts that senders must correct."""
-
-    def reasons(rejected: DataFrame, feed: Feed) -> DataFrame:
-        texts = F.map_from_arrays(F.lit(feed.columns), F.array(*feed.columns))
-        values = F.transform("bad_columns", lambda name: F.coalesce(texts[name], F.lit("")))
-        return rejected.select(*KEY, INGESTED_AT, "bad_columns", values.alias("bad_values"))
-
-    jobs = [partial(quarantine_feed, raw, feed, target) for feed, raw in raws.items()]
-    return _stack(dict(zip(raws, run_concurrently(target.spark, jobs))), reasons)
+    return stack_feeds(raws, count_classes)
 
 
 def ocean_repair_audit(raw: DataFrame) -> DataFrame:
@@ -210,7 +161,7 @@ def join_losses(raws: RawFeeds) -> DataFrame:
         .where(F.col(CELL).isNotNull())
         .groupBy(KEY)
         .agg(*[flag.alias(name) for name, flag in flags.items()])
-        .where(~reduce(Column.__and__, map(F.col, flags)))
+        .where(~reduce(and_, map(F.col, flags)))
     )
 
 
@@ -236,26 +187,32 @@ def spelling_conflicts(raws: RawFeeds) -> DataFrame:
             (F.min("values") != F.min_by("values", "age")).alias("newest_lost"),
         )
 
-    return _stack(raws, conflicts).where(F.col("n_spellings") > 1)
+    return stack_feeds(raws, conflicts).where(F.col("n_spellings") > 1)
 
 
 def ingestion_delays(raws: RawFeeds) -> DataFrame:
-    """Per feed and month, exact quantiles of the days between a row's date and its load."""
-    delays = _dated_rows(raws).where(F.col(INGESTED_AT).isNotNull()).select(
-        FEED,
-        month_start(DATE).alias("month_start"),
-        F.datediff(utc_date(INGESTED_AT), DATE).cast("long").alias(VALUE),
+    """Per feed and month, exact quantiles of the days between a row's date and its load.
+
+    Rows are counted per delay first, so a window holds one row per number of days.
+    """
+    delay = F.datediff(utc_date(INGESTED_AT), DATE).cast("long")
+    of_month = Window.partitionBy(FEED, "month_start")
+    counts = (
+        _dated_rows(raws)
+        .where(F.col(INGESTED_AT).isNotNull())
+        .groupBy(FEED, month_start(DATE).alias("month_start"), delay.alias("days"))
+        .count()
+        .withColumn("through", F.sum("count").over(of_month.orderBy("days")))
+        .withColumn("total", F.sum("count").over(of_month))
     )
     percents = {"median_days": 50, "p95_days": 95, "p99_days": 99, "max_days": 100}
-    group = [FEED, "month_start"]
-    return (
-        cumulative_counts({"n": delays}, group)
-        .groupBy(group)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(F.col(VALUE) < 0, F.col("n")).otherwise(0)).alias("n_early"),
-            *[discrete_quantile("n", p).alias(name) for name, p in percents.items()],
-        )
+    return counts.groupBy(FEED, "month_start").agg(
+        F.sum("count").alias("n_rows"),
+        F.expr("sum(if(days < 0, count, 0)) AS n_early"),
+        *[
+            F.expr(f"min(days) FILTER (WHERE 100 * through >= {percent} * total) AS {name}")
+            for name, percent in percents.items()
+        ],
     )
 
 

@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalcast.functions.dates import calendar_parts
 from shoalcast.functions.metrics import regression_metrics
 from shoalcast.operators.dedup import top_rows
 from shoalcast.plans.feeds import latest_per_date
 from shoalcast.plans.gold import zone_month_summary
-from shoalcast.schemas import BIOMASS, CELL, DATE, KEY, LABEL, LOCATION, PREDICTION, RUN_TIME, ZONE
+from shoalcast.schemas import (
+    BIOMASS,
+    CELL,
+    DATE,
+    KEY,
+    LABEL,
+    LOCATION,
+    MONTH,
+    PREDICTION,
+    RUN_TIME,
+    SUMMARY_KEY,
+    YEAR,
+    ZONE,
+)
 
 
 def latest_predictions(history: DataFrame) -> DataFrame:
@@ -37,11 +51,20 @@ def latest_predictions(history: DataFrame) -> DataFrame:
 
 def backtest(history: DataFrame, raw_biomass: DataFrame) -> DataFrame:
     """The errors of each past run against the labels that are current now."""
+    return _errors(history.distinct(), raw_biomass, by=[RUN_TIME])
+
+
+def errors_by_zone(zoned: DataFrame, raw_biomass: DataFrame) -> DataFrame:
+    """The errors of `zoned_predictions` against the current labels, per month and zone."""
+    year, month, _ = calendar_parts(DATE)
+    return _errors(zoned.withColumns({YEAR: year, MONTH: month}), raw_biomass, by=SUMMARY_KEY)
+
+
+def _errors(predictions: DataFrame, raw_biomass: DataFrame, by: list[str]) -> DataFrame:
     labels = latest_per_date(raw_biomass, BIOMASS).select(*KEY, LABEL)
     return (
-        history.distinct()
-        .join(labels, KEY, "left")
-        .groupBy(RUN_TIME)
+        predictions.join(labels, KEY, "left")
+        .groupBy(by)
         .agg(F.count("*").alias("n_predictions"), *regression_metrics(LABEL, PREDICTION).values())
     )
 

@@ -125,7 +125,8 @@ GOLD_COLUMNS = [*PANEL_COLUMNS, *GOLD_FEATURES]
 BATCH_COLUMNS = [name for name in GOLD_COLUMNS if name not in (YEAR, LABEL, DENSITY)]
 PREDICTION_COLUMNS = [*KEY, PREDICTION, RUN_TIME]
 
-# The monthly summary's columns and the panel column that each one averages.
+# The monthly summary's key, and its means with the panel column that each one averages.
+SUMMARY_KEY = [YEAR, MONTH, ZONE]
 SUMMARY_MEANS = {"sst_prom": SST, "chl_prom": CHLOROPHYLL, "densidad_prom": DENSITY}
 
 # The model's inputs, in the order of its feature vector.
@@ -165,26 +166,35 @@ STORED_QUANTILES = {
 }
 STORED_STATISTICS = ["mean", "std", "min", "max", *STORED_QUANTILES, "missing_rate"]
 
+# Tables that the jobs write.
 PANEL_TABLE = "silver_panel"
 FEATURES_TABLE = "gold_features"
 SUMMARY_TABLE = "gold_agg_zona_mes"
+BATCH_TABLE = "scoring_batch"
 PREDICTIONS_TABLE = "predictions"
 DRIFT_TABLE = "drift_metrics"
 VERSIONS_TABLE = "model_versions"
 
+# Records of earlier years and runs, which the reports read.
+ARCHIVE_TABLE = "panel_archive"
+HISTORY_TABLE = "prediction_history"
+TRIALS_TABLE = "tuning_trials"
+SCORES_TABLE = "holdout_scores"
+VERSION_STATS_TABLE = "model_feature_stats"
+
 TABLE_SCHEMAS = {
     **{feed.raw_table: feed.raw_schema for feed in FEEDS},
     **{feed.silver_table: typed_schema(feed.columns) for feed in FEEDS},
     PANEL_TABLE: typed_schema(PANEL_COLUMNS),
     FEATURES_TABLE: typed_schema(GOLD_COLUMNS),
-    SUMMARY_TABLE: typed_schema([YEAR, MONTH, ZONE, *SUMMARY_MEANS, "n_celdas"]),
+    SUMMARY_TABLE: typed_schema([*SUMMARY_KEY, *SUMMARY_MEANS, "n_celdas"]),
+    BATCH_TABLE: typed_schema(BATCH_COLUMNS),
     VERSIONS_TABLE: typed_schema(["version_id", "name", "create_time", "uri", "metadata_json"]),
-    "model_feature_stats": typed_schema(["version_id", "feature", *STORED_STATISTICS]),
-    "panel_archive": typed_schema(PANEL_COLUMNS),
-    "scoring_batch": typed_schema(BATCH_COLUMNS),
-    "prediction_history": typed_schema(PREDICTION_COLUMNS),
-    "tuning_trials": typed_schema(
+    ARCHIVE_TABLE: typed_schema(PANEL_COLUMNS),
+    HISTORY_TABLE: typed_schema(PREDICTION_COLUMNS),
+    TRIALS_TABLE: typed_schema(
         ["trial_id", "run_id", "family", "trial", "params_json", "loss_curve"]
     ),
-    "holdout_scores": typed_schema(["run_id", "family", *KEY, LABEL, PREDICTION]),
+    SCORES_TABLE: typed_schema(["run_id", "family", *KEY, LABEL, PREDICTION]),
+    VERSION_STATS_TABLE: typed_schema(["version_id", "feature", *STORED_STATISTICS]),
 }

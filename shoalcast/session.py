@@ -1,14 +1,19 @@
-"""Creating a Spark session and keeping it busy."""
+"""Creating a Spark session, and running a job's steps in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import logging
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 MAX_CONCURRENT_JOBS = 16
 
 SESSION_DEFAULTS = {
@@ -18,15 +23,37 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the INT96 default, this encoding has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One merge generates more classes than the default 100, so a stream would compile all of them
+    # again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(app_name: str = "shoalcast", settings: dict[str, str] | None = None):
+def build_session(
+    app_name: str = "shoalcast", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the library's defaults. No result depends on them."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def step(spark: SparkSession, description: str) -> Iterator[None]:
+    """Log how a step of a job ends, and name its Spark jobs after it in the event log."""
+    context = spark.sparkContext
+    enclosing = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    started = time.monotonic()
+    try:
+        yield
+    except Exception:
+        log.error("%s: failed after %.1f s", description, time.monotonic() - started)
+        raise
+    finally:
+        context.setJobDescription(enclosing)
+    log.info("%s: done in %.1f s", description, time.monotonic() - started)
+
+
 def run_concurrently[R](spark: SparkSession, jobs: Iterable[Callable[[], R]]) -> list[R]:
     """Submit independent Spark jobs side by side and return their results in order.
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalcast.schemas import Feed
+from shoalcast.sources import files
 from shoalcast.sources.tables import read_table
 
 # The delivery format: UTF-8 with a header, and quotes doubled inside quoted fields. An empty field
@@ -36,10 +37,8 @@ def load_csv(spark: SparkSession, feed: Feed, inbox: str, table: str) -> DataFra
     """
     rows = (
         spark.readStream.schema(feed.raw_schema)
-        .options(**CSV_FORMAT)
-        .options(multiLine="true", enforceSchema="false", mode="FAILFAST", ignoreMissingFiles="true")
-        # By default the stream skips files that are a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
+        .options(**CSV_FORMAT, **files.OF_ANY_AGE)
+        .options(multiLine=True, enforceSchema=False, mode="FAILFAST", ignoreMissingFiles=True)
         # The reader turns any text equal to this marker into null, so no delivery may contain it.
         .option("nullValue", uuid.uuid4().hex)
         .csv(inbox)

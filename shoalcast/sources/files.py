@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Without this option, a stream skips files that are a week older than the newest one it has seen.
+OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _GLOB_CHARACTERS = frozenset("\\*?[]{},")
 
 
@@ -21,15 +26,11 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder is absent."""
     file_system, glob = resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -37,7 +38,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file under a hidden name and rename it, so that readers see all of it or nothing."""
+    """Create a file under a hidden name and rename it, so that readers never see part of it."""
     file_system, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
@@ -50,9 +51,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
     file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def pinned[T](spark: SparkSession, path: str, choose: Callable[[], T]) -> T:
+    """A small JSON value that is chosen on the first call and stays the same across restarts."""
+    if not exists(spark, path):
+        write_text(spark, path, json.dumps(choose()))
+    return json.loads(read_text(spark, path))

@@ -26,4 +26,4 @@ def write_snapshot(df: DataFrame, entity: str, date: str, location: str) -> None
 
 def read_snapshot(spark: SparkSession, location: str, date: str) -> DataFrame:
     """Read a snapshot with its dates typed again; text that is not a date fails the read."""
-    return read_table(spark, location).withColumn(date, strict_date(F.col(date)))
+    return read_table(spark, location).withColumn(date, strict_date(date))

@@ -6,6 +6,7 @@ A location is a Parquet path, or `catalog:` followed by the name of a table or d
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -16,21 +17,30 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoalcast.schemas import TABLE_SCHEMAS
+from shoalcast.session import step
 from shoalcast.sources import files
 from shoalcast.sources.scratch import new_folder, shared_folder
 
+log = logging.getLogger(__name__)
+
 CATALOG = "catalog:"
 
 
+def in_catalog(location: str) -> bool:
+    """Whether a location names a catalog table or database instead of a path."""
+    return location.startswith(CATALOG)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
-    if location.startswith(CATALOG):
+    """Whether anything is stored at a location."""
+    if in_catalog(location):
         return spark.catalog.tableExists(location.removeprefix(CATALOG))
     return files.exists(spark, location)
 
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a whole table. A declared schema fixes its columns and saves reading file footers."""
-    if location.startswith(CATALOG):
+    if in_catalog(location):
         table = spark.table(location.removeprefix(CATALOG))
         return table if schema is None else table.to(schema)
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(location)
@@ -51,7 +61,7 @@ def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ())
 def _save(writer: DataFrameWriter, location: str, partition_by: Sequence[str]) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if location.startswith(CATALOG):
+    if in_catalog(location):
         writer.saveAsTable(location.removeprefix(CATALOG))
     else:
         writer.parquet(location)
@@ -84,7 +94,8 @@ class Tables:
         return cls(spark, new_folder(spark, label))
 
     def locate(self, name: str) -> str:
-        if self.location.startswith(CATALOG):
+        """The location of one of the tables."""
+        if in_catalog(self.location):
             return f"{self.location}.{name}"
         return f"{self.location.rstrip('/')}/{name}.parquet"
 
@@ -98,11 +109,17 @@ class Tables:
 
     def rebuild(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table with what `build` returns, unless this run has already done so."""
-        if self.run_id is None:
-            return self.replace(name, build())
-        step = hashlib.sha256(f"{self.run_id}\n{self.locate(name)}".encode()).hexdigest()
-        marker = f"{shared_folder(self.spark)}/shoalcast/finished/{name}-{step}"
-        if not files.exists(self.spark, marker):
-            self.replace(name, build())
-            files.write_text(self.spark, marker, self.run_id)
-        return self.read(name)
+        if self.run_id and files.exists(self.spark, self._finished_marker(name)):
+            log.info("%s: already finished in run %s", self.locate(name), self.run_id)
+            return self.read(name)
+        with step(self.spark, f"rebuild {self.locate(name)}"):
+            table = self.replace(name, build())
+        if self.run_id:
+            files.write_text(self.spark, self._finished_marker(name), self.run_id)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows", self.locate(name), table.count())
+        return table
+
+    def _finished_marker(self, name: str) -> str:
+        digest = hashlib.sha256(f"{self.run_id}\n{self.locate(name)}".encode()).hexdigest()
+        return f"{shared_folder(self.spark)}/shoalcast/finished/{name}-{digest}"

@@ -25,7 +25,7 @@ STATE_DEFAULTS = {
 
 def read_stream(source: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files, those present and those still to come, read with its declared schema."""
-    reader = source.spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = source.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**files.OF_ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder, whereas a pattern may also match a single file.
@@ -55,11 +55,14 @@ class TableStream:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes"; without one, catch up and end."""
-        writer = self.rows.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda batch, _: self.merge(batch))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.rows.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self.merge(batch))
+            .trigger(**trigger)
+        )
         with _defaults(self.rows.sparkSession, STATE_DEFAULTS):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.table.path}.checkpoint")
+            return writer.start(checkpointLocation=f"{self.table.path}.checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived so far and return the table."""

@@ -19,7 +19,7 @@ from shoalcast.schemas import CELL, DATE, FEEDS, INGESTED_AT, LABEL, PREDICTION,
 HOT_CELL = "C500-1"
 ODD_CELLS = ["", " ", "c500-1", "C500-1 ", "C500–1", "Ñ", "Ñ", "￮", "😀", 'C"\\1']
 ODD_DATES = ["0001-1-1", "0000-01-01", "31/02/2021", "29/2/2020", "2021-01-01\n", "1/1/21", None]
-ODD_NUMBERS = ["1.5d", "0x1p3", "\t1", "1.", ".5", "-0.0", "nan", "-NaN", "1_0", "١", "", "+7", None]
+ODD_NUMBERS = ["1.5d", "0x1p3", "\t1", "1.", ".5", "-0.0", "nan", "-NaN", "1_0", "١", "", "+7"]
 TIED_LOAD = datetime(2021, 7, 1, tzinfo=UTC)
 
 
@@ -47,7 +47,7 @@ def _spoil_feed(rows: list[dict], generator: random.Random, feed: Feed) -> list[
     for row in rows:
         for name in feed.measurements:
             if generator.random() < 0.05:
-                row[name] = generator.choice(ODD_NUMBERS)
+                row[name] = generator.choice([*ODD_NUMBERS, None])
         lot = generator.random()
         if lot < 0.03:
             row[DATE] = generator.choice(ODD_DATES)

@@ -27,7 +27,8 @@ def week(number: int) -> date:
 
 
 def loaded(order: int | None) -> datetime | None:
-    return None if order is None else datetime(2021, 6, 1, tzinfo=UTC) + timedelta(microseconds=order)
+    first_load = datetime(2021, 6, 1, tzinfo=UTC)
+    return None if order is None else first_load + timedelta(microseconds=order)
 
 
 def raw_feed(spark: SparkSession, feed: Feed, rows) -> DataFrame:

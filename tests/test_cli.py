@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from shoalcast.cli import main
-from shoalcast.incremental.gold import FeatureStore
 from shoalcast.queries import layers_sql
+from shoalcast.schemas import (
+    BATCH_TABLE,
+    FEATURES_TABLE,
+    KEY,
+    OCEAN,
+    PANEL_TABLE,
+    SUMMARY_KEY,
+    SUMMARY_TABLE,
+)
 from shoalcast.sources.keyed import KeyedTable
 from tests.compare import assert_matches_sql
 
@@ -31,12 +41,40 @@ def test_refresh_train_score_and_watch(run, awkward, target, tmp_path, capsys):
     assert target.read("drift_alerts").where("distance IS NOT NULL").count() > 0
 
 
-def test_merges(run, awkward, target):
+def test_merges(run, awkward, target, tmp_path):
     run("merge-panel", awkward.location, target.location)
+    run("merge-ocean", awkward.locate(OCEAN.raw_table), target.location)
     run("merge-features", awkward.locate("panel_archive"), target.location)
-    panel = KeyedTable.named(target, "silver_panel", ["cell_id", "fecha"])
-    assert_matches_sql(panel.read(), layers_sql.RAW_TO_SILVER, awkward.location)
-    assert_matches_sql(FeatureStore(target).table.read(), layers_sql.SILVER_TO_GOLD, awkward.location)
+    for table, sql in [
+        (PANEL_TABLE, layers_sql.RAW_TO_SILVER),
+        (OCEAN.silver_table, layers_sql.SILVER_OCEAN),
+        (FEATURES_TABLE, layers_sql.SILVER_TO_GOLD),
+    ]:
+        assert_matches_sql(KeyedTable.named(target, table, KEY).read(), sql, awkward.location)
+
+    rebuilt = replace(target, location=str(tmp_path / "gold"))
+    run("refresh-gold", target.locate(PANEL_TABLE), rebuilt.location)
+    summary = rebuilt.read(SUMMARY_TABLE)
+    assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
+
+
+def test_a_delivery_is_merged_into_all_layers(run, awkward, target):
+    run("merge", awkward.location, target.location)
+    summary = KeyedTable.named(target, SUMMARY_TABLE, SUMMARY_KEY).read()
+    assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
+
+
+def test_silver_tables_give_a_batch_and_an_export(run, awkward, target):
+    run("refresh-silver", awkward.location, target.location, "--as-of", "2100-01-01T00:00")
+    run("refresh-batch", target.location, target.location)
+    run("export", target.locate(PANEL_TABLE), target.locate("export"))
+    assert_matches_sql(target.read(BATCH_TABLE), layers_sql.ROWS_TO_SCORE, awkward.location)
+    assert target.read("export").count() == target.read(PANEL_TABLE).count()
+
+
+def test_a_source_without_feeds_is_refused(run, target):
+    with pytest.raises(FileNotFoundError, match="none of the cell feeds"):
+        run("quarantine-feeds", target.location, target.location)
 
 
 def test_load_and_query(run, target, tmp_path):

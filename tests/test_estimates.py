@@ -42,7 +42,8 @@ def test_cell_medians(spark, data_dir):
         for n, median, values in zip(row[1:3], row[3:], exact[row.cell_id]):
             assert n == len(values or []) and (median is None) == (n == 0)
             if n:
-                ranks = 1 + np.flatnonzero(np.isclose(np.sort(values), median, 0, 0, equal_nan=True))
+                is_median = np.isclose(np.sort(values), median, 0, 0, equal_nan=True)
+                ranks = 1 + np.flatnonzero(is_median)
                 assert np.abs(ranks - (n + 1) / 2).min() <= 0.01 * n + 0.5
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -35,7 +37,7 @@ def test_dates_are_read_in_both_spellings_and_no_other(spark):
     unreadable += ["", None, "2021-03-07\n", "\t2021-03-07", "0000-01-01", "1/1/0000", "+2021-3-7"]
     cases = [(text, date(2021, 3, 7)) for text in spellings] + [(t, None) for t in unreadable]
     cases += [("1/1/0001", date(1, 1, 1)), ("1582-10-10", date(1582, 10, 10)), ("29/2/1900", None)]
-    assert_maps(spark, "string", parse_date(F.col(X)), cases)
+    assert_maps(spark, "string", parse_date(X), cases)
 
 
 def test_numbers_are_read_as_plain_decimals_only(spark):
@@ -43,20 +45,27 @@ def test_numbers_are_read_as_plain_decimals_only(spark):
     cases += [("nAn", NAN), (" inf ", INF), ("-Infinity", -INF), ("+INF", INF)]
     unreadable = ["1,5", "", " ", ".", "1.5d", "1f", "0x1p3", "1_000", "-NaN", "1\n", "\t1", "1e"]
     cases += [(text, None) for text in [*unreadable, "١", "9" * 50_000 + "x", None]]
-    assert_maps(spark, "string", safe_cast(F.col(X), T.DoubleType()), cases)
+    assert_maps(spark, "string", safe_cast(X, T.DoubleType()), cases)
+
+
+def test_every_short_text_is_read_as_the_grammar_says(spark):
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *")
+    texts = ["".join(marks) for size in range(6) for marks in product("0-.exp d\t", repeat=size)]
+    cases = [(text, float(text) if grammar.fullmatch(text) else None) for text in texts]
+    assert_maps(spark, "string", safe_cast(X, T.DoubleType()), cases)
 
 
 def test_whole_numbers_have_no_point_and_fit_64_bits(spark):
     cases = [("3", 3), (" +3 ", 3), ("-03", -3), (str(2**63 - 1), 2**63 - 1)]
     cases += [(text, None) for text in ["3.0", "1e2", "Z3", "3L", "3\n", str(2**63), ""]]
-    assert_maps(spark, "string", safe_cast(F.col(X), T.LongType()), cases)
+    assert_maps(spark, "string", safe_cast(X, T.LongType()), cases)
 
 
 @pytest.mark.parametrize("text", ["07/03/2021", "2021-02-31", "2021", ""])
 def test_a_strict_date_fails_on_other_text(spark, setting, text):
     setting("spark.sql.ansi.enabled", False)
     with pytest.raises(SparkRuntimeException, match="not a date"):
-        frame(spark, "x string", [(text,)]).select(strict_date(F.col(X))).collect()
+        frame(spark, "x string", [(text,)]).select(strict_date(X)).collect()
 
 
 def test_only_values_strictly_below_the_threshold_are_sentinels(spark):
@@ -82,7 +91,7 @@ def test_the_year_is_the_calendar_year_but_the_week_is_iso(spark):
 
 def test_the_utc_date_ignores_the_session_time_zone(spark, setting):
     setting("spark.sql.session.timeZone", "Pacific/Auckland")
-    instants = [datetime(2021, 3, 7, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
+    instants = [datetime(2021, 3, 7, 23, 59, 0, 0, UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
     assert_maps(spark, "timestamp", utc_date(X), [(at, at.date()) for at in instants])
 
 

@@ -5,11 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoalcast.incremental.gold import FeatureStore
+from shoalcast.incremental.gold import FeatureStore, LayerStore
 from shoalcast.incremental.silver import CHANGES_TABLE, OceanStore, PanelStore
 from shoalcast.plans.silver import clean_climate
 from shoalcast.queries import layers_sql
-from shoalcast.schemas import BIOMASS, CELL_FEEDS, CLIMATE, DATE, KEY, LOCATION, OCEAN, SST
+from shoalcast.schemas import (
+    BIOMASS,
+    CELL_FEEDS,
+    CLIMATE,
+    DATE,
+    KEY,
+    LOCATION,
+    MONTH,
+    OCEAN,
+    SST,
+    ZONE,
+)
 from shoalcast.sources.keyed import KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import deal, frame, panel, raw_feed, week
@@ -18,19 +29,30 @@ from tests.frames import deal, frame, panel, raw_feed, week
 def stop_at_upsert_of(patch: pytest.MonkeyPatch, table: KeyedTable) -> None:
     upsert = KeyedTable.upsert
 
-    def interrupted(self, rows):
-        if self.path == table.path:
+    def interrupted(self, rows, before_commit=None):
+        def stop(stored):
+            if before_commit is not None:
+                before_commit(stored)
             raise InterruptedError
-        return upsert(self, rows)
+
+        return upsert(self, rows, stop if self.path == table.path else before_commit)
 
     patch.setattr(KeyedTable, "upsert", interrupted)
 
 
 def test_a_filled_value_follows_its_cells_median(spark, target):
     store = OceanStore(target)
-    base = [("A", "2021-01-04", 5, "20"), ("A", "2021-01-11", 5, "-999"), ("A", "2021-01-18", 5, "22")]
+    base = [
+        ("A", "2021-01-04", 5, "20"),
+        ("A", "2021-01-11", 5, "-999"),
+        ("A", "2021-01-18", 5, "22"),
+    ]
     store.merge(raw_feed(spark, OCEAN, base))
-    delivery = [("A", "4/1/2021", 6, "24"), ("A", "2021-01-18", 4, "11"), ("A", "25/1/2021", 6, "25")]
+    delivery = [
+        ("A", "4/1/2021", 6, "24"),
+        ("A", "2021-01-18", 4, "11"),
+        ("A", "25/1/2021", 6, "25"),
+    ]
     changes = store.merge(raw_feed(spark, OCEAN, delivery))
     assert_same_rows(
         store.read_with_status(changes).select(DATE, SST, "status"),
@@ -74,6 +96,7 @@ def test_panel_merges_survive_a_stop_and_a_repeat(awkward, target, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_upsert_of(patch, store.table)
         store.merge(second)
+    assert store.changes(after=1).count() == 0
     store.merge(second)
     assert store.merge(second).count() == 0
     assert_matches_sql(store.table.read(), layers_sql.RAW_TO_SILVER, awkward.location)
@@ -102,3 +125,26 @@ def test_feature_merges_take_corrections_and_repeats(awkward, target, rows_per_s
     for delivery in (second.withColumn(SST, F.lit(0.0)), first, second, second):
         store.merge(delivery)
     assert_matches_sql(store.table.read(), layers_sql.SILVER_TO_GOLD, awkward.location)
+
+
+def test_gold_catches_up_on_changes_that_a_stopped_merge_left_behind(awkward, target, monkeypatch):
+    store = LayerStore(PanelStore(target, clean_climate(awkward.read(CLIMATE.raw_table))))
+    hands = zip(*(deal(awkward.read(feed.raw_table), 3) for feed in CELL_FEEDS))
+    first, second, third = (dict(zip(CELL_FEEDS, hand)) for hand in hands)
+    store.merge(first)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_upsert_of(patch, store.features.table)
+        store.merge(second)
+    store.merge(third)
+    features, summary = store.features.table.read(), store.summary.read()
+    assert_matches_sql(features, layers_sql.RAW_TO_GOLD_FEATURES, awkward.location)
+    assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
+
+
+def test_a_corrected_zone_leaves_its_old_group_and_other_months_stay(spark, target):
+    store = LayerStore(PanelStore(target, clean_climate(frame(spark, CLIMATE.raw_schema, []))))
+    rows = [("A", day, 1, "20", "1", "3") for day in ("2021-01-31", "2021-02-01", "2021-03-01")]
+    store.merge({feed: raw_feed(spark, feed, rows) for feed in CELL_FEEDS})
+    store.merge({LOCATION: raw_feed(spark, LOCATION, [("A", "2021-02-01", 2, "20", "1", "4")])})
+    summary = store.summary.read().select(MONTH, ZONE, "n_celdas")
+    assert_same_rows(summary, [(1, 3, 1), (2, 4, 1), (3, 3, 1)])

@@ -7,28 +7,35 @@ from pathlib import Path
 
 import pytest
 
-from shoalcast.plans import feed_audits, gold, silver
+from shoalcast.plans import gold, quarantine, silver
 from shoalcast.plans.features import model_features
 from shoalcast.queries import layers_sql
 from shoalcast.schemas import (
+    BATCH_COLUMNS,
     BIOMASS,
+    CELL,
     CELL_FEEDS,
     CHLOROPHYLL,
     CLIMATE,
     CURRENTS,
+    DATE,
+    FEATURES_TABLE,
     FEEDS,
+    GOLD_FEATURES,
     KEY,
     LABEL,
     LOCATION,
     OCEAN,
     OXYGEN,
+    PANEL_TABLE,
     SST,
+    SUMMARY_TABLE,
 )
 from shoalcast.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.frames import INF, NAN, frame, panel, raw_feed, week
+from tests.frames import INF, NAN, frame, loaded, panel, raw_feed, week
 
-ALL_TABLES = [f.silver_table for f in FEEDS] + ["silver_panel", "gold_features", "gold_agg_zona_mes"]
+ALL_TABLES = [*(feed.silver_table for feed in FEEDS), PANEL_TABLE, FEATURES_TABLE, SUMMARY_TABLE]
 
 
 def test_ocean_cleaning(spark):
@@ -83,6 +90,24 @@ def test_the_panel_needs_all_cell_feeds_but_no_climate_index(spark):
     )
 
 
+def test_rows_without_a_label_are_scored_with_their_cells_labelled_past(spark):
+    rows = [("A", f"{week(number)}", 1, f"{10 + number}", f"{number}") for number in (1, 2, 3)]
+    raws = {feed: raw_feed(spark, feed, rows) for feed in CELL_FEEDS}
+    raws[BIOMASS] = raw_feed(spark, BIOMASS, [rows[0], ("A", f"{week(2)}", 1, "NaN")])
+    raws[CLIMATE] = frame(spark, CLIMATE.raw_schema, [])
+    batch = gold.unlabelled_rows({feed: silver.clean_feed(raw, feed) for feed, raw in raws.items()})
+    assert batch.columns == BATCH_COLUMNS
+    assert_same_rows(batch.select(DATE, *GOLD_FEATURES), [(week(2), 11.5, 1), (week(3), 12, 2)])
+
+
+def test_a_refresh_as_of_a_past_time_ignores_later_corrections(spark, target):
+    rows = [("A", "2021-01-04", order, f"{order}") for order in (1, 2, 3)]
+    rows += [("timeless", "2021-01-04", None, "7"), ("later", "2021-01-04", 3, "8")]
+    target.replace(BIOMASS.raw_table, raw_feed(spark, BIOMASS, rows))
+    cleaned = silver.refresh_feed(target, target, BIOMASS, as_of=loaded(2))
+    assert_same_rows(cleaned.select(CELL, LABEL), [("A", 2), ("timeless", 7)])
+
+
 @pytest.mark.parametrize(("scope", "last_label"), [("global", 7), ("entity", 0)])
 @pytest.mark.parametrize("slice_rows", [1, 1000])
 def test_model_features(spark, rows_per_slice, slice_rows, scope, last_label):
@@ -152,7 +177,7 @@ def test_empty_feeds_give_empty_tables(spark, target, tmp_path):
 
 def test_accepted_and_quarantined_rows_add_up_to_the_feed(awkward, target):
     raw = awkward.read(LOCATION.raw_table)
-    rejected = feed_audits.quarantine_feed(raw, LOCATION, target).drop("bad_columns")
+    rejected = quarantine.quarantine_feed(raw, LOCATION, target).drop("bad_columns")
     accepted = target.read("raw_ubicacion_accepted")
     assert Path(target.locate("raw_ubicacion_quarantine")).exists()
     assert 0 < rejected.count() < accepted.count()

@@ -1,4 +1,4 @@
-"""The queries that fit models: their counts and baselines are exact, and they beat the baselines."""
+"""The queries that fit models: counts and baselines are exact, and the models beat those."""
 
 from __future__ import annotations
 
@@ -54,7 +54,9 @@ def assert_sound_batch_predictions(result, archive: pd.DataFrame, data_dir: str)
     assert archive[LABEL].min() < predicted.mean() < archive[LABEL].max()
 
 
-@pytest.mark.parametrize("fit", [models.fit_binned, models.fit_leaf_limited, models.fit_gain_pruned])
+@pytest.mark.parametrize(
+    "fit", [models.fit_binned, models.fit_leaf_limited, models.fit_gain_pruned]
+)
 def test_each_family_beats_the_mean_on_the_test_dates(spark, small_dir, archive, fit):
     result = fit(spark, small_dir)
     test_rows = f"SELECT cell_id, fecha, {LABEL} FROM ({WITH_SPLIT}) WHERE split = 'test'"

@@ -6,12 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalcast.operators.splits import date_range
-from shoalcast.plans import features, gold, monitoring, predictions, silver
+from shoalcast.plans import features, gold, monitoring, silver
+from shoalcast.reports import predictions
 from shoalcast.schemas import DATE, FEEDS, LOCATION
+from shoalcast.sources.keyed import KeySet
 from shoalcast.sources.tables import Tables
-from tests.frames import week
+from tests.frames import frame, week
 
 
 @pytest.fixture
@@ -50,7 +53,8 @@ def test_all_features_and_the_global_backfill_share_one_scan_and_one_shuffle_of_
 
 
 def test_the_summary_reads_only_its_columns(source):
-    scanned = re.search(r"FileScan parquet \[(.*?)\]", final_plan(gold.zone_month_summary(source.read("panel_archive"))))
+    plan = final_plan(gold.zone_month_summary(source.read("panel_archive")))
+    scanned = re.search(r"FileScan parquet \[(.*?)\]", plan)
     assert len(scanned[1].split(",")) == 5
 
 
@@ -69,3 +73,13 @@ def test_drift_from_a_summary_shuffles_only_counts(source, target):
     summary = target.replace("summary", monitoring.training_summary(source.read("panel_archive")))
     plan = final_plan(monitoring.drift_from_summary(summary, source.read("scoring_batch")))
     assert all("HashAggregate" in below for below in re.findall(r"- Exchange .*\n(.*)", plan))
+
+
+def test_looking_up_a_cell_with_a_third_of_the_rows_spreads_it_over_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    cell = F.expr("if(id % 3 = 0, 'hot', string(id % 500)) AS cell_id")
+    rows = spark.range(60_000).select(cell, F.expr("date_from_unix_date(int(id)) AS fecha"))
+    found = KeySet.cells_of(frame(spark, "cell_id string", [("hot",)])).select_from(rows)
+    shares = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 20_000 and max(shares) < 20_000 / 3

@@ -7,7 +7,7 @@ import importlib.util
 
 import pytest
 
-from shoalcast.cli import named_queries
+from shoalcast.queries.catalog import named_queries
 from tests.compare import assert_matches_sql
 
 

@@ -121,13 +121,15 @@ def test_the_plan_stays_small_for_thousands_of_slices(spark, rows_per_slice):
 def test_rows_come_out_in_total_order(spark, rows_per_slice):
     rows_per_slice(3)
     start = datetime(2021, 1, 1, tzinfo=UTC)
-    rows = [(g, start + timedelta(microseconds=t)) for g in ["😀", "￮", "C9", "C10"] for t in range(9)]
+    times = [start + timedelta(microseconds=n) for n in range(9)]
+    rows = [(group, time) for group in ["😀", "￮", "C9", "C10"] for time in times]
     series = Series.of(frame(spark, "g string, t timestamp", rows), ["g"], ["t"])
     assert rows_of(series.sorted_rows()) == sorted(rows)
 
 
 @pytest.mark.parametrize(
-    ("scope", "filled"), [("global", [1, 2, 2, 2, 2, None]), ("entity", [1, None, None, 2, 2, None])]
+    ("scope", "filled"),
+    [("global", [1, 2, 2, 2, 2, None]), ("entity", [1, None, None, 2, 2, None])],
 )
 def test_backfill_crosses_groups_only_in_global_scope(spark, rows_per_slice, scope, filled):
     rows_per_slice(2)

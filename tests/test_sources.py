@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,15 +14,27 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import types as T
 
 from shoalcast.plans.inference import prediction_history
-from shoalcast.schemas import CELL, CLIMATE, DATE, OCEAN
-from shoalcast.session import run_concurrently
+from shoalcast.schemas import (
+    BATCH_COLUMNS,
+    BIOMASS,
+    CELL,
+    CLIMATE,
+    DATE,
+    GOLD_COLUMNS,
+    KEY,
+    OCEAN,
+    PANEL_TABLE,
+    SST,
+)
+from shoalcast.session import run_concurrently, step
 from shoalcast.sources import files, scratch
 from shoalcast.sources.csv_feeds import export_csv, load_csv
+from shoalcast.sources.inputs import MissingColumnsError, read_cell_rows, read_raw_feed
 from shoalcast.sources.keyed import KeyedTable, KeySet
 from shoalcast.sources.snapshots import read_snapshot, write_snapshot
 from shoalcast.sources.tables import append_table, read_table, replace_table
 from tests.compare import assert_same_rows
-from tests.frames import NAN, frame, raw_feed, week
+from tests.frames import NAN, frame, panel, raw_feed, week
 
 PAIRS = "k string, v bigint"
 
@@ -46,7 +59,8 @@ def test_a_frozen_frame_ignores_later_changes_to_its_source(spark, target):
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = scratch.freeze(spark.range(1)).inputFiles()[0]
     with scratch.scratch_scope(spark):
-        inside = run_concurrently(spark, [lambda: scratch.freeze(spark.range(1))])[0].inputFiles()[0]
+        (frozen,) = run_concurrently(spark, [lambda: scratch.freeze(spark.range(1))])
+        inside = frozen.inputFiles()[0]
     assert files.exists(spark, outside) and not files.exists(spark, inside)
 
 
@@ -99,6 +113,53 @@ def test_an_interrupted_upsert_is_never_read(spark, keyed):
     assert_same_rows(keyed.read(), [("a", 1), ("c", 3)])
 
 
+def test_a_replacement_drops_keys_and_may_read_the_table_itself(spark, keyed):
+    keyed.upsert(frame(spark, PAIRS, [("a", 1), ("b", 2)]))
+    keyed.replace(keyed.read().where("k = 'b'"))
+    assert_same_rows(keyed.read(), [("b", 2)])
+
+
+def test_nothing_is_merged_into_a_refreshed_table_or_the_catalog(spark, keyed):
+    rows = replace_table(frame(spark, PAIRS, [("a", 1)]), keyed.path)
+    with pytest.raises(ValueError, match="full refresh"):
+        keyed.upsert(frame(spark, PAIRS, [("b", 2)]))
+    assert_same_rows(read_table(spark, keyed.path), rows)
+    with pytest.raises(ValueError, match="write to folders"):
+        replace(keyed, path="catalog:default.pairs")
+
+
+def test_an_input_that_lacks_a_column_is_refused(spark, awkward, target):
+    target.replace("batch", awkward.read("scoring_batch").drop(SST, "sst_roll4"))
+    with pytest.raises(MissingColumnsError, match="lacks the columns sst_c$"):
+        read_cell_rows(spark, target.locate("batch"), BATCH_COLUMNS)
+    with pytest.raises(MissingColumnsError, match="sst_c, clorofila_mg_m3"):
+        read_raw_feed(spark, awkward.locate(BIOMASS.raw_table), OCEAN)
+
+
+def test_an_input_may_be_a_merged_table_without_gold_features(spark, target):
+    merged = KeyedTable.named(target, PANEL_TABLE, KEY)
+    for temperature in (18, 19):
+        merged.upsert(panel(spark, [SST], [("A", 1, temperature)]))
+    assert_same_rows(
+        read_cell_rows(spark, merged.path, GOLD_COLUMNS), panel(spark, [SST], [("A", 1, 19)])
+    )
+
+
+def test_a_step_logs_its_end_and_names_its_jobs(spark, caplog):
+    def description():
+        return spark.sparkContext.getLocalProperty("spark.job.description")
+
+    with caplog.at_level("INFO", "shoalcast"), step(spark, "outer"):
+        with pytest.raises(InterruptedError), step(spark, "inner"):
+            assert run_concurrently(spark, [description]) == ["inner"]
+            raise InterruptedError
+        assert description() == "outer"
+    assert [message.split()[:2] for message in caplog.messages] == [
+        ["inner:", "failed"],
+        ["outer:", "done"],
+    ]
+
+
 def test_a_save_is_completed_by_its_retry_and_never_doubled(spark, tmp_path):
     history = prediction_history(spark, str(tmp_path / "history"))
     times = [datetime(2021, 3, 7, 23, 59, 59, micros, UTC) for micros in (1, 2)]

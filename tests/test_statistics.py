@@ -44,6 +44,13 @@ def test_the_exact_profile(spark, rows_per_slice, slice_rows):
     )
 
 
+def test_sketches_skip_missing_values_and_keep_infinite_ones(spark):
+    rows = [(-INF, None), (1.0, NAN), (NAN, None), (None, None), (INF, None)]
+    table = frame(spark, "some double, none double", rows)
+    sketches = profiling.quantile_sketches(table, table.columns, [0.1, 0.5, 0.9], rank_error=0.01)
+    assert_same_rows(sketches, [("some", 3, [-INF, 1.0, INF]), ("none", 0, None)])
+
+
 def test_correlations_of_constant_tiny_and_infinite_columns(spark):
     rows = [(x, -1e-9 * x, 5.0, INF if x == 2 else 0.0) for x in (1, 2, 4)]
     table = frame(spark, "a bigint, tiny double, constant double, infinite double", rows)
@@ -106,11 +113,29 @@ def test_the_exact_distance(spark, rows_per_slice, tied_samples, slice_rows):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("slice_rows", [9, 1000])
+def test_each_part_of_a_batch_is_measured_against_its_whole_training_group(
+    spark, rows_per_slice, tied_samples, slice_rows
+):
+    rows_per_slice(slice_rows)
+    train, batch, _ = tied_samples
+    parts = {(part, name): values[part:] for name, values in batch.items() for part in (0, 1, 7)}
+    rows = [(*key, value) for key, values in parts.items() for value in [*values, None]]
+    sample = frame(spark, f"part int, {VALUES}", [*rows, (0, "new", 1.0)])
+    expected = [
+        (part, name, len(train[name]), len(v), ks_distance(train[name], v) if v else None)
+        for (part, name), v in parts.items()
+    ]
+    result = drift.ks_statistic_per_part(long_frame(spark, train), sample, ["feature"], "part")
+    assert_same_rows(result, [*expected, (0, "new", 0, 1, None)])
+
+
 def test_the_distance_to_a_baseline_is_exact_too(spark, tied_samples):
     train, batch, distances = tied_samples
     samples = [(name, sorted(values)) for name, values in train.items()] + [("null", [1.0])]
     baseline = frame(spark, "feature string, sample array<double>", samples)
-    values = {name: [*sample, None] for name, sample in batch.items()} | {"new": [1], "null": [None]}
+    values = {name: [*sample, None] for name, sample in batch.items()}
+    values |= {"new": [1], "null": [None]}
     expected = [(name, len(batch[name]), distance) for name, distance in distances.items()]
     result = drift.ks_against_baseline(long_frame(spark, values), baseline, max_size=16)
     assert_same_rows(result, [*expected, ("new", 1, None), ("null", 0, None)])

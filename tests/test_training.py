@@ -13,16 +13,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalcast.functions.curves import early_stopping
+from shoalcast.functions.metrics import TEST_METRICS
 from shoalcast.ml import diagnostics
 from shoalcast.ml.boosting import Model, Recipe, StoppedCurve, fit_with_early_stopping
 from shoalcast.ml.examples import Examples, Periods
 from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
-from shoalcast.ml.registry import Registry, UnknownModelError
+from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
-from shoalcast.plans import experiments, inference, training
+from shoalcast.plans import inference, training
 from shoalcast.plans.features import model_features
 from shoalcast.queries import features_sql
+from shoalcast.reports import experiments
 from shoalcast.schemas import FEATURES, KEY, LABEL, MODEL_NAME, PREDICTION
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import INF, frame, week
@@ -102,7 +104,10 @@ def test_fits_and_logged_curves_stop_by_the_same_rule(spark):
     stops = [StoppedCurve.of(curve, patience=3) for curve in curves]
     assert_same_rows(
         logged.select("n", early_stopping("curve", 3).alias("stop")).select("n", "stop.*"),
-        [(n, s.best_iteration, s.best_rmse, len(s.losses), s.stopped_early) for n, s in enumerate(stops)],
+        [
+            (n, stop.best_iteration, stop.best_rmse, len(stop.losses), stop.stopped_early)
+            for n, stop in enumerate(stops)
+        ],
     )
 
 
@@ -133,6 +138,10 @@ def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path,
     assert [replace(trial, attempt=1) for trial in resumed] == unbroken
     with pytest.raises(ValueError, match="another tree cap"):
         replace(TINY_SEARCH, tree_cap=3).run(periods, log)
+    with pytest.raises(ValueError, match="another seed"):
+        replace(TINY_SEARCH, seed=7).run(periods, log)
+    with pytest.raises(ValueError, match="another row count"):
+        TINY_SEARCH.run(replace(periods, train=periods.refit), log)
 
 
 def test_test_rows_enter_no_trial(spark, examples, periods, tmp_path):
@@ -157,7 +166,8 @@ def test_a_publication_that_stops_midway_is_never_loaded(spark, examples, regist
     model = Recipe(BINNED, BINNED.defaults, 1).fit(examples)
     stats = frame(spark, "feature string, mean double", [("signal", 3.0)])
     complete = registry.publish("model", model, stats, {})
-    stored = {path: path.read_bytes() for path in Path(registry.root).rglob("*.*") if path.is_file()}
+    paths = filter(Path.is_file, Path(registry.root).rglob("*.*"))
+    stored = {path: path.read_bytes() for path in paths}
 
     with pytest.raises(Exception, match="stopped on purpose"):
         failing = stats.withColumn("mean", F.raise_error("stopped on purpose").cast("double"))
@@ -183,7 +193,9 @@ def test_training_then_scoring_on_awkward_tables(spark, awkward, registry, targe
 
     assert [row.is_winner for row in report] == [True, False, False]
     assert bundle.version_id == run.version_id
-    assert bundle.metadata["candidates"] == [{"name": r.family, "test_rmse": r.rmse} for r in report]
+    assert bundle.metadata["candidates"] == [
+        {"name": row.family, "test_rmse": row.rmse} for row in report
+    ]
     assert bundle.metadata["best_params"] == json.loads(report[0].best_params_json)
     assert (bundle.metadata["features"], bundle.metadata["target"]) == (FEATURES, LABEL)
     assert_matches_sql(bundle.stats, features_sql.FEATURE_PROFILE, awkward.location)
@@ -195,6 +207,16 @@ def test_training_then_scoring_on_awkward_tables(spark, awkward, registry, targe
         (folder,) = Path(registry.root).glob(f"runs/*/candidates-*/{row.family}")
         assert Model.load(spark, str(folder))[1]["metrics"]["rmse"] == row.rmse
 
+    records = [registry.tables.read(name) for name in ("holdout_scores", "tuning_trials")]
+    compared = ["family", "n_test", *TEST_METRICS, "trials", "best_validation_rmse"]
+    assert_same_rows(
+        experiments.candidate_report(*records).select("run_id", *compared),
+        [(bundle.metadata["run_id"], *(row[name] for name in compared)) for row in report],
+    )
+    assert_same_rows(
+        newest_statistics(registry.tables, MODEL_NAME)[1].drop("version_id"), bundle.stats
+    )
+
     batch, tables = awkward.read("scoring_batch"), (target.locate("p"), target.locate("d"))
     expected = bundle.model.predict(model_features(batch), PREDICTION).select(*KEY, PREDICTION)
     first_time = datetime(2023, 1, 1, tzinfo=UTC)
@@ -204,6 +226,26 @@ def test_training_then_scoring_on_awkward_tables(spark, awkward, registry, targe
     assert_same_rows(appended.drop("inference_time"), expected)
 
 
+def test_a_refit_keeps_the_settings_and_scoring_fills_gaps_as_training_did(
+    awkward, registry, target
+):
+    archive, batch = awkward.read("panel_archive"), awkward.read("scoring_batch")
+    recipe = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(gamma=0.5), 2)
+    earlier = archive.where(F.col("anio") < 2019)
+    first = training.publish_recipe(earlier, recipe, registry, fill_scope="entity")
+    second = training.refit_newest(archive, registry, exact_statistics=False)
+
+    newest = registry.load(MODEL_NAME)
+    assert (newest.version_id, newest.model.recipe, newest.fill_scope) == (second, recipe, "entity")
+    assert newest.metadata["n_rows"] == archive.count()
+
+    tables = target.locate("p"), target.locate("d")
+    appended, used = inference.score_and_monitor(batch, registry, *tables, version_id=first)
+    expected = used.model.predict(model_features(batch, "entity"), PREDICTION)
+    assert used.version_id == first
+    assert_same_rows(appended.select(*KEY, PREDICTION), expected.select(*KEY, PREDICTION))
+
+
 def test_a_failed_stage_keeps_later_stages_from_running(awkward, registry, target):
     with pytest.raises(ValueError, match="trees"):
         batch = awkward.read("scoring_batch")
