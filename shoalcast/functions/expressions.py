@@ -28,7 +28,16 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return df.selectExpr(*columns.values())
 
 
-def constant(value) -> Column:
+def aggregate_to_rows(df: DataFrame, structs: Iterable[str]) -> DataFrame:
+    """One row for each SQL struct of aggregates, from a single pass over the frame.
+
+    For a report with a row per column, this spares multiplying the rows by the columns first, and
+    it is complete even if the frame is empty.
+    """
+    return df.selectExpr(f"array({', '.join(structs)}) AS rows").select(F.inline("rows"))
+
+
+def constant(value: object) -> Column:
     """A literal. Dates go as text, because `lit` fails on years before 1000."""
     return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
 

@@ -32,16 +32,21 @@ def object_members(text: Column | str) -> Column:
     )
     in_object = F.json_object_keys(F.concat(F.lit('{"":'), marked, F.lit("}")))
     is_whole = (F.size(in_array) == 1) & in_object.isNotNull()
-    documents = F.array(F.map_entries(F.when(is_whole, F.get(in_array, 0))))
+    entries = F.map_entries(F.when(is_whole, F.get(in_array, 0)))
 
-    def last_of_each_name(entries: Column) -> Column:
-        later_names = lambda index: F.slice(entries.key, index + 2, F.size(entries))
-        kept = F.filter(entries, lambda entry, i: ~F.array_contains(later_names(i), entry.key))
-        return F.transform(
-            kept, lambda entry: F.struct(_unmarked(entry.key).alias("name"), entry.value)
-        )
+    # As the only item of an array, the entries are parsed once, however often they are used.
+    return F.get(F.transform(F.array(entries), _last_of_each_name), 0)
 
-    return F.get(F.transform(documents, last_of_each_name), 0)
+
+def _last_of_each_name(entries: Column) -> Column:
+    def is_last(entry: Column, index: Column) -> Column:
+        later_names = F.slice(entries.key, index + 2, F.size(entries))
+        return ~F.array_contains(later_names, entry.key)
+
+    def as_member(entry: Column) -> Column:
+        return F.struct(_unmarked(entry.key).alias("name"), entry.value)
+
+    return F.transform(F.filter(entries, is_last), as_member)
 
 
 def member(members: Column, name: str) -> Column:

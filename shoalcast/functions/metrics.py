@@ -10,20 +10,24 @@ from shoalcast.functions.values import present
 # The metrics that are stored with every tested model.
 TEST_METRICS = ["rmse", "mae_log", "r2_log", "mae_real_ton_km2"]
 
-KOLMOGOROV_TERMS = 100
-
-# Below this scaled distance the p-value is 1 to twelve digits, while the cut-off series is not.
+# Below this scaled distance the p-value is 1 to twelve digits, while a cut-off series is not. From
+# there on, the terms beyond this many are too small to change a double.
 KOLMOGOROV_FLOOR = 0.2
+KOLMOGOROV_TERMS = 25
 
 
 def regression_metrics(label: Column | str, prediction: Column | str) -> dict[str, Column]:
-    """Aggregates, by name, over the rows in which label and prediction are both present.
+    """`error_metrics` over the rows in which label and prediction are neither null nor NaN."""
+    scored = present(label).isNotNull() & present(prediction).isNotNull()
+    return error_metrics(F.when(scored, present(label)), F.when(scored, present(prediction)))
+
+
+def error_metrics(actual: Column, predicted: Column) -> dict[str, Column]:
+    """Aggregates, by name, that measure how far predictions lie from their labels.
 
     Both are on the scale ln(1 + density); `mae_real_ton_km2` undoes that logarithm first. R² has
     no denominator when all labels are equal: it is then 1 for a perfect fit and 0 otherwise.
     """
-    scored = present(label).isNotNull() & present(prediction).isNotNull()
-    actual, predicted = F.when(scored, present(label)), F.when(scored, present(prediction))
     error = predicted - actual
     mean_square = F.avg(error * error)
     is_perfect = F.bool_and(error == 0).cast("double")

@@ -24,6 +24,12 @@ TREE_CAP = 4000
 _PREDICTION = "_prediction"
 
 
+def measure_errors(scored: DataFrame, label: str, prediction: str) -> dict[str, float]:
+    """RMSE, MAE and R² on the label's scale, and MAE with its logarithm undone."""
+    metrics = regression_metrics(label, prediction)
+    return scored.agg(*[metrics[name] for name in TEST_METRICS]).first().asDict()
+
+
 @dataclass(frozen=True)
 class Recipe:
     """Everything that is needed to grow a model again on other rows."""
@@ -55,7 +61,9 @@ class Recipe:
             seed=self.seed,
             **self.family.tree_parameters(self.settings, examples.labels.n),
         )
-        return Model(estimator.fit(examples.vectors), self, examples.features, examples.label)
+        with examples.fit_slots:
+            trees = estimator.fit(examples.vectors)
+        return Model(trees, self, examples.features, examples.label)
 
 
 @dataclass(frozen=True)
@@ -73,10 +81,8 @@ class Model:
         return scored.withColumnRenamed(_PREDICTION, column).drop(VECTOR)
 
     def test(self, examples: Examples) -> dict[str, float]:
-        """RMSE, MAE and R² on the label's scale, and MAE with its logarithm undone."""
-        metrics = regression_metrics(examples.label, _PREDICTION)
-        scored = self.predict(examples.rows, _PREDICTION)
-        return scored.agg(*[metrics[name] for name in TEST_METRICS]).first().asDict()
+        """The `TEST_METRICS` of the predictions for these examples."""
+        return measure_errors(self.predict(examples.rows, _PREDICTION), examples.label, _PREDICTION)
 
     def rmse_curve(self, examples: Examples) -> list[float]:
         """The error of the first 1, 2, ... trees, from one pass over the examples."""
@@ -117,6 +123,7 @@ class StoppedCurve:
 
     @classmethod
     def of(cls, losses: Sequence[float], patience: int = PATIENCE) -> StoppedCurve:
+        """End the curve after `patience` losses in a row that do not beat the best one."""
         best = 0
         for index, loss in enumerate(losses):
             if loss < losses[best]:

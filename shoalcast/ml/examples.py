@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from threading import Lock, Semaphore
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import quoted
 from shoalcast.operators.splits import TemporalSplit, date_range, labelled_rows
 from shoalcast.sources.scratch import freeze
 
@@ -22,9 +24,14 @@ VECTOR = "_vector"
 MIN_ROWS_PER_PARTITION = 40_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
+# Every running fit caches a copy of its rows, at about 300 bytes each.
+CACHED_ROWS_PER_CORE = 1_000_000
+
 # MLlib refuses infinities. Trees only compare, so a huge number splits the same way.
 _HUGE = 1e300
 
+_slots_lock = Lock()
+
 
 def feature_array(features: Sequence[str]) -> Column:
     """The features as an array of doubles, in order and unscaled."""
@@ -34,8 +41,8 @@ def feature_array(features: Sequence[str]) -> Column:
 def feature_vector(features: Sequence[str]) -> Column:
     """The features as an MLlib vector."""
     bounded = [
-        f"CASE WHEN abs(`{name}`) > {_HUGE} THEN sign(`{name}`) * {_HUGE} ELSE `{name}` END"
-        for name in features
+        f"if(abs({value}) > {_HUGE}, sign({value}) * {_HUGE}, {value})"
+        for value in map(quoted, features)
     ]
     return array_to_vector(F.expr(f"array({', '.join(bounded)})"))
 
@@ -55,6 +62,7 @@ class Examples:
         return cls(freeze(labelled_rows(rows, time, label)), features, label, time)
 
     def period(self, after: date | None = None, through: date | None = None) -> Examples:
+        """The examples with after < date <= through."""
         return replace(self, rows=date_range(self.rows, self.time, after, through))
 
     @cached_property
@@ -69,13 +77,29 @@ class Examples:
     @cached_property
     def vectors(self) -> DataFrame:
         """The feature vectors and the label, partitioned for fitting."""
-        n = self.labels.n
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        useful = min(cores, math.ceil(n / MIN_ROWS_PER_PARTITION))
-        partitions = max(1, useful, math.ceil(n / MAX_ROWS_PER_PARTITION))
+        useful = min(self._cores, math.ceil(self.labels.n / MIN_ROWS_PER_PARTITION))
+        partitions = max(1, useful, math.ceil(self.labels.n / MAX_ROWS_PER_PARTITION))
         vectors = self.rows.select(feature_vector(self.features).alias(VECTOR), self.label)
         return vectors.coalesce(partitions)
 
+    @property
+    def fit_slots(self) -> Semaphore:
+        """Admits as many fits on these rows at a time as the cluster can cache.
+
+        Small fits mostly wait for their jobs to be scheduled, so many can share the cores. A large
+        fit uses all cores by itself, and others beside it would only push its rows to disk.
+        """
+        with _slots_lock:
+            return self._fit_slots
+
+    @cached_property
+    def _fit_slots(self) -> Semaphore:
+        return Semaphore(max(1, self._cores * CACHED_ROWS_PER_CORE // max(1, self.labels.n)))
+
+    @property
+    def _cores(self) -> int:
+        return self.rows.sparkSession.sparkContext.defaultParallelism
+
     def baseline_rmse(self, history: Examples) -> float:
         """The error on these rows of always predicting the mean label of `history`."""
         return math.sqrt(self.labels.variance + (self.labels.mean - history.labels.mean) ** 2)

@@ -36,13 +36,21 @@ def newest_first(version: str, ties: Sequence[str]) -> list[Column]:
 
 
 def smallest_first_key(columns: Sequence[str]) -> Column:
-    """`smallest_first` as one value to minimise, for aggregates, which take no sort order."""
-    return F.struct(*[F.struct(F.isnull(name), name) for name in columns])
+    """`smallest_first` as one value to minimise, for aggregates, which take no sort order.
+
+    The value is a struct that holds the columns under their own names.
+    """
+    return F.struct(*_nulls_last_fields(columns))
 
 
 def newest_first_key(timestamp: str, ties: Sequence[str]) -> Column:
-    """`newest_first` as one value to minimise."""
-    return F.struct(F.isnull(timestamp), -F.unix_micros(timestamp), smallest_first_key(ties))
+    """`newest_first` as one value to minimise, which holds the columns under their own names."""
+    age = F.coalesce(-F.unix_micros(timestamp), F.lit(2**63 - 1))
+    return F.struct(age.alias("_age"), *_nulls_last_fields(ties), timestamp)
+
+
+def _nulls_last_fields(columns: Sequence[str]) -> list[Column | str]:
+    return [field for name in columns for field in (F.isnull(name).alias(f"_no_{name}"), name)]
 
 
 def dedup_latest(

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import quoted
 from shoalcast.functions.values import present
 from shoalcast.operators.distributions import (
     FEATURE,
@@ -25,32 +26,38 @@ def with_group_medians(series: Series, medians: Mapping[str, str]) -> DataFrame:
     `medians` maps each new column to the column that it describes. Groups that lie in one slice
     need no further shuffle. Those that are split are ranked across tasks instead.
     """
-    whole = Window.partitionBy(*series.part)
-    local = {
-        name: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)").over(whole)
-        for name, column in medians.items()
-    }
-    if not series.is_split:
-        return series.placed().transform(lambda rows: rows.withColumns(local)).rows()
-
-    group = list(series.group)
-    values = long_values(series.split_rows(), list(medians.values()), group, nan_is_missing=False)
-    of_split_groups = (
-        cumulative_counts({"n": values}, [*group, FEATURE])
-        .groupBy(group)
-        .pivot(FEATURE, list(medians.values()))
-        .agg(discrete_quantile("n", 50))
-        .toDF(*group, *medians)
-    )
+    part = Window.partitionBy(*series.part)
+
+    def within_part(value: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").over(part)
 
     def add_medians(rows: DataFrame) -> DataFrame:
+        if not series.is_split:
+            return rows.withColumns({name: within_part(quoted(c)) for name, c in medians.items()})
         # There are fewer split groups than slices, and slices are limited in number.
-        joined = join_null_safe(rows, F.broadcast(of_split_groups), group, "left")
-        return joined.withColumns({name: F.coalesce(name, local[name]) for name in medians})
+        known = F.broadcast(_medians_of_split_groups(series, medians))
+        return join_null_safe(rows, known, series.group, "left").withColumns(
+            {
+                name: F.coalesce(name, within_part(f"nvl2({quoted(name)}, NULL, {quoted(column)})"))
+                for name, column in medians.items()
+            }
+        )
 
     return series.placed().transform(add_medians).rows()
 
 
+def _medians_of_split_groups(series: Series, medians: Mapping[str, str]) -> DataFrame:
+    group, columns = list(series.group), list(medians.values())
+    values = long_values(series.split_rows(), columns, group, nan_is_missing=False)
+    return (
+        cumulative_counts({"n": values}, [*group, FEATURE])
+        .groupBy(group)
+        .pivot(FEATURE, columns)
+        .agg(discrete_quantile("n", 50))
+        .toDF(*group, *medians)
+    )
+
+
 def approx_median(column: str, rank_error: float = 0.001) -> Column:
     """An aggregate in bounded memory: one of the n values, within rank_error * n of the middle."""
     # The sketch cannot order NaN, so NaN enters as infinity and the two are told apart afterwards.

@@ -147,17 +147,27 @@ class Lag(_Trailing):
 
 
 class RollingMean(_Trailing):
-    """The mean of the non-null values of this row and up to `rows - 1` rows before it."""
+    """The mean of the non-null values of this row and up to `rows - 1` rows before it.
+
+    Item k of its carry is the total and count of the k values in front of the part. A row looks up
+    the item for as many values as its own part lacks, which keeps every row in generated code.
+    """
 
     local = "avg({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING)"
     partial = """struct(
-        coalesce(sum({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING), 0D) AS total,
+        sum({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING) AS total,
         count({value}) OVER ({ascending} ROWS {rows} - 1 PRECEDING) AS n,
-        greatest({rows} - row_number() OVER ({ascending}), 0) AS lacking
+        {rows} - row_number() OVER ({ascending}) AS lacking
     )"""
-    combine = """aggregate(
-        array_compact(slice(coalesce({carried}, array()), 1, {partial}.lacking)),
-        struct({partial}.total, {partial}.n),
-        (so_far, item) -> struct(so_far.total + item AS total, so_far.n + 1 AS n),
-        pooled -> try_divide(pooled.total, pooled.n)
+    carry = f"""transform(
+        array_repeat({_Trailing.carry}, {{rows}}),
+        (items, k) -> aggregate(
+            array_compact(slice(items, 1, k)),
+            struct(0D AS total, 0 AS n),
+            (so_far, item) -> struct(so_far.total + item AS total, so_far.n + 1 AS n)
+        )
+    )"""
+    combine = """try_divide(
+        coalesce({partial}.total, 0) + coalesce(get({carried}, {partial}.lacking).total, 0),
+        {partial}.n + coalesce(get({carried}, {partial}.lacking).n, 0)
     )"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.functions.metrics import regression_metrics
-from shoalcast.ml.boosting import Model, Recipe
+from shoalcast.ml.boosting import Model, Recipe, measure_errors
 from shoalcast.ml.examples import Examples, Periods, feature_array
 from shoalcast.ml.registry import Bundle, Registry
 from shoalcast.ml.search import Search, Trial, TrialLog, best_trials
@@ -22,8 +22,9 @@ from shoalcast.operators.splits import TEST, TemporalSplit
 from shoalcast.plans.features import feature_statistics, model_features
 from shoalcast.schemas import DATE, FEATURES, KEY, LABEL, MODEL_NAME, PREDICTION
 from shoalcast.session import run_concurrently, step
+from shoalcast.sources import files
 from shoalcast.sources.scratch import freeze, scratch_scope
-from shoalcast.sources.tables import small_table
+from shoalcast.sources.tables import Tables, small_table
 
 RELOAD_TOLERANCE = 1e-9
 
@@ -66,14 +67,25 @@ class Candidate:
 
 
 def refit_and_test(recipe: Recipe, periods: Periods, folder: str) -> Candidate:
-    """Fit a recipe on all but the test dates, test it, and store it with settings and metrics."""
+    """Fit a recipe on all but the test dates, and test it on those.
+
+    The folder gets the model with its settings, its `test_predictions` and their `metrics.json`.
+    """
     spark = periods.test.rows.sparkSession
+
+    def test(model: Model) -> Candidate:
+        scored = model.predict(periods.test.rows, PREDICTION).select(*KEY, LABEL, PREDICTION)
+        predictions = Tables(spark, folder).replace("test_predictions", scored)
+        metrics = measure_errors(predictions, LABEL, PREDICTION)
+        files.write_text(spark, f"{folder}/metrics.json", json.dumps(metrics, indent=2))
+        return Candidate(model, metrics, predictions)
+
     with step(spark, f"refit and test {recipe.family.name}"):
         model = recipe.fit(periods.refit)
-        metrics = model.test(periods.test)
-        model.save(spark, folder, {"metrics": metrics})
-    predictions = model.predict(periods.test.rows, PREDICTION).select(*KEY, LABEL, PREDICTION)
-    return Candidate(model, metrics, predictions)
+        notes = {"n_rows": periods.refit.labels.n}
+        jobs = [lambda: test(model), lambda: model.save(spark, folder, notes)]
+        candidate, _ = run_concurrently(spark, jobs)
+    return candidate
 
 
 def fit_with_statistics(

@@ -21,7 +21,11 @@ def _panel_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each feature against the newest model's statistics, and append the verdicts."""
+    """Test each feature against the newest model's statistics, and append the verdicts.
+
+    This is the scoring job's test: the Kolmogorov-Smirnov distance to 1,000 seeded normal draws
+    with the stored mean and deviation, flagged at p < 0.05. It fails if no model is published.
+    """
     _, stats = newest_statistics(Tables(spark, data_dir), MODEL_NAME)
     history = monitoring.drift_history(spark, Tables.fresh(spark, "drift").locate(DRIFT_TABLE))
     run_time = datetime.now(UTC)
@@ -30,7 +34,11 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch's values beyond the range and outer quantiles stored with the newest model."""
+    """The batch's values beyond the range and outer quantiles stored with the newest model.
+
+    Trees predict a constant beyond the values that they have seen, so these counts say for how many
+    rows the model is guessing.
+    """
     version_id, stats = newest_statistics(Tables(spark, data_dir), MODEL_NAME)
     counts = monitoring.range_check(scoring_features(spark, data_dir), stats)
     version = F.lit(version_id).cast("long").alias("version_id")
@@ -38,28 +46,48 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_against_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact two-sample test of each feature between the training rows and the batch."""
+    """The exact two-sample test of each feature between the training rows and the batch.
+
+    It needs the training rows at hand, but unlike `drift_report` it does not flag a feature just
+    for not being normal.
+    """
     train, batch = model_features(spark, data_dir), scoring_features(spark, data_dir)
     return monitoring.drift_against_training(train, batch)
 
 
 def drift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each reading against the training rows of the same zone."""
+    """Test each reading against the training rows of the same zone.
+
+    One row per zone of the batch and reading. A shift in one zone alone points at its sensors
+    rather than at the climate.
+    """
     return monitoring.drift_by_zone(*_panel_and_batch(spark, data_dir))
 
 
 def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each reading against the same calendar month of the training years."""
+    """Test each reading against the same calendar month of the training years.
+
+    One row per month of the batch and reading. Comparing like months keeps the season from passing
+    for drift.
+    """
     return monitoring.drift_by_month(*_panel_and_batch(spark, data_dir))
 
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population stability index of each reading."""
+    """The population stability index of each reading.
+
+    With enough rows every test is significant; this index measures how large the shift is. By
+    convention, below 0.1 is small and above 0.25 is large.
+    """
     return monitoring.population_stability(*_panel_and_batch(spark, data_dir))
 
 
 def approx_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a compact summary of the training readings, and measure the batch's drift from it."""
+    """Store a compact summary of the training readings, and measure the batch's drift from it.
+
+    The summary holds 1,000 quantiles per reading, so a scoring run needs no training rows. The
+    distance is within about 0.001 of the exact one.
+    """
     panel, batch = _panel_and_batch(spark, data_dir)
     target = Tables.fresh(spark, "drift")
     summary = target.replace("training_summary", monitoring.training_summary(panel))

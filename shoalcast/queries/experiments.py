@@ -16,44 +16,76 @@ from shoalcast.sources.tables import Tables
 
 
 def early_stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged trial's best tree count under early stopping."""
+    """Each logged trial's best tree count under early stopping.
+
+    A curve ends after 150 trees in a row without a lower loss. `best_iteration` is the tree count
+    to refit, and `trees_used` what the trial would have cost.
+    """
     trials = Tables(spark, data_dir).read(TRIALS_TABLE)
     return experiments.early_stopping_points(trials.drop("params_json"))
 
 
 def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's best trial per family, with the settings and tree count to refit."""
+    """Each run's best trial per family, with the settings and tree count to refit.
+
+    The best has the lowest validation error under early stopping, the earliest on a tie. A family
+    without a usable curve has no row.
+    """
     return experiments.best_trials(Tables(spark, data_dir).read(TRIALS_TABLE))
 
 
 def trial_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings of all logged trials, one row each."""
+    """The settings of all logged trials, one row each.
+
+    Numbers go to `number_value`, and texts and booleans to `text_value`, so that settings can be
+    compared across runs. A trial whose JSON is broken gives no rows.
+    """
     return experiments.trial_parameters(Tables(spark, data_dir).read(TRIALS_TABLE))
 
 
 def candidate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's candidates with their test metrics and the outcome of their search."""
+    """Each run's candidates with their test metrics and the outcome of their search.
+
+    One row per run and family: RMSE, MAE and R² on the log scale and MAE in tons per km², over the
+    test rows that have both a label and a prediction.
+    """
     tables = Tables(spark, data_dir)
     return experiments.candidate_report(tables.read(SCORES_TABLE), tables.read(TRIALS_TABLE))
 
 
 def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's families ranked by test error, and its winner."""
+    """Each run's families ranked by test error, and its winner.
+
+    This is the rule by which training picks the model to publish. Ties keep the order `binned`,
+    `leaf_limited`, `gain_pruned`.
+    """
     return experiments.candidate_ranking(Tables(spark, data_dir).read(SCORES_TABLE))
 
 
 def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of three simple forecasts, which a trained model has to beat."""
+    """The test errors of three simple forecasts, which a trained model has to beat.
+
+    They predict the mean label of the earlier periods, the cell's own mean there, or the cell's
+    previous label.
+    """
     return experiments.naive_baselines(Tables(spark, data_dir).read(ARCHIVE_TABLE))
 
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model name's newest version, and how complete its statistics are."""
+    """Every model name's newest version, and how complete its statistics are.
+
+    That version is the one that scoring loads. `n_features` counts the features whose statistics
+    allow a drift test.
+    """
     tables = Tables(spark, data_dir)
     versions, stats = tables.read(VERSIONS_TABLE), tables.read(VERSION_STATS_TABLE)
     return experiments.latest_versions(versions, stats)
 
 
 def model_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner and test error of every published version, and the change from the one before."""
+    """The winner and test error of every published version, and the change from the one before.
+
+    It shows whether retraining helps or harms over time. Broken metadata gives nulls, not a
+    failure.
+    """
     return experiments.metadata_history(Tables(spark, data_dir).read(VERSIONS_TABLE))

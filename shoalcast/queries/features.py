@@ -33,47 +33,78 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training frame: the archived panel with all features and every gap filled."""
+    """The training frame: the archived panel with all features and every gap filled.
+
+    Adds season, rolling means, lags and the temperature anomaly. A gap in any column then takes the
+    next value in cell-then-date order, even another cell's, or 0 at the end of the table.
+    """
     return features.model_features(_panel(spark, data_dir))
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's inputs for the scoring batch, built from the batch alone."""
+    """The model's inputs for the scoring batch, built from the batch alone.
+
+    The rules are those of `model_features`, except that `sst_roll4` and `chl_lag1` come with the
+    batch.
+    """
     return features.model_features(_batch(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature arrays and labels on which tuned models are refitted and tested."""
+    """The feature arrays and labels on which tuned models are refitted and tested.
+
+    `features` follows the order of `schemas.FEATURES`. `used_for` is `test` on the last dates and
+    `refit` on all earlier ones.
+    """
     return training.feature_matrix(_panel(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled panel rows with their period: train, valid or test."""
+    """The labelled panel rows with their period: train, valid or test.
+
+    The distinct dates are cut 70/15/15, so a model is always judged on dates after those that it
+    learned from. It fails on fewer than three dates.
+    """
     rows = labelled_rows(_panel(spark, data_dir).select(*KEY, LABEL), DATE, LABEL)
     return rows.withColumn(SPLIT, TemporalSplit.of(rows, DATE).label(DATE))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the twelve statistics of each feature's training distribution."""
+    """Store the twelve statistics of each feature's training distribution.
+
+    These are the moments, extremes and exact quantiles that are published with a model, and against
+    which later batches are checked. They describe the rows after gap filling.
+    """
     with scratch_scope(spark):
         stats = features.feature_statistics(model_features(spark, data_dir))
         return Tables.fresh(spark, "profile").replace("feature_stats", stats)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quantiles of each feature, estimated in one pass within a small rank error."""
+    """The stored quantiles of each feature, estimated in one pass within a small rank error.
+
+    Unlike `feature_profile`, it shuffles no values, which suits the largest training sets.
+    """
     return profiling.approx_quantiles(model_features(spark, data_dir), FEATURES, STORED_QUANTILES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of the features with each other and with the label."""
+    """The correlation of the features with each other and with the label.
+
+    One row per pair, to spot inputs that repeat each other or say nothing about the label.
+    Pearson's coefficient is null where a column is constant.
+    """
     with scratch_scope(spark):
         frame = freeze(model_features(spark, data_dir).select(*FEATURES, LABEL))
         return profiling.correlations(frame, frame.columns)
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each reading is missing per zone, in the archived panel and the scoring batch."""
+    """How much of each reading is missing per zone, in the archived panel and the scoring batch.
+
+    The statistics stored with a model are taken after gap filling and so never show a gap; this
+    counts the nulls and NaNs before it.
+    """
     tables = Tables(spark, data_dir)
     panel, batch = (
         tables.read(name).select(F.lit(name).alias("dataset"), ZONE, *READINGS)
@@ -83,25 +114,45 @@ def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each cell's series, across which lags and rolling means reach."""
+    """The holes in each cell's series, across which lags and rolling means reach.
+
+    A hole is a step between two dates that is longer than the table's most frequent step,
+    `usual_days`.
+    """
     return feature_audits.series_gaps(_panel(spark, data_dir))
 
 
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many training values are filled from later dates, from other cells or with zero."""
+    """How many training values are filled from later dates, from other cells or with zero.
+
+    One row per feature and one for the label. Values from other cells and made-up labels are the
+    price of the default gap filling; this says how high it is.
+    """
     return feature_audits.backfill_audit(_panel(spark, data_dir))
 
 
 def backfill_within_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with their gaps filled from the same cell only."""
+    """The readings with their gaps filled from the same cell only.
+
+    A gap takes the cell's next value, or 0 if there is none, and `n_filled` counts the row's gaps.
+    The label stays as it is.
+    """
     return features.fill_readings_within_cell(_panel(spark, data_dir))
 
 
 def causal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomaly, rolling and lag features that never look ahead."""
+    """Anomaly, rolling and lag features that never look ahead.
+
+    The usual anomaly and gap filling use later dates, which flatters a backtest. Here a row depends
+    only on its cell's past, and what cannot be known stays null.
+    """
     return features.causal_features(_panel(spark, data_dir))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the batch's features change when each cell's archived history is put in front."""
+    """How the batch's features change when each cell's archived history is put in front.
+
+    The model learned from features computed over years of rows, but scores features computed over
+    one batch. The `_batch` and `_history` columns show how far apart those are.
+    """
     return feature_audits.train_serve_skew(_batch(spark, data_dir), _panel(spark, data_dir))

@@ -13,54 +13,93 @@ from shoalcast.sources.tables import Tables
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw column, the values that are null, unreadable, NaN and valid."""
+    """Per raw column, the values that are null, unreadable, NaN and valid.
+
+    Cleaning turns unreadable text into null without complaint; this is where a sender's change of
+    format shows. All rows count, superseded ones too.
+    """
     return feed_audits.quality_report(read_feeds(Tables(spark, data_dir), FEEDS))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the raw rows with unusable keys or unreadable measurements, and list why."""
+    """Set aside the raw rows with unusable keys or unreadable measurements, and list why.
+
+    Stores an `_accepted` and a `_quarantine` table per cell feed, which together hold all its rows.
+    Each returned row names its `bad_columns` and their unaltered `bad_values`.
+    """
     raws = read_feeds(Tables(spark, data_dir), CELL_FEEDS)
     return quarantine.quarantine_feeds(raws, Tables.fresh(spark, "quarantine"))
 
 
 def ocean_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cell, the medians that ocean cleaning uses and the values that it replaces."""
+    """Per cell, the medians that ocean cleaning uses and the values that it replaces.
+
+    The clean table hides a failing sensor behind plausible numbers. Many sentinels, imputed or
+    bounded values give it away here.
+    """
     return feed_audits.ocean_repair_audit(Tables(spark, data_dir).read(OCEAN.raw_table))
 
 
 def ocean_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each ocean reading with the period in which it was current."""
+    """Store every version of each ocean reading with the period in which it was current.
+
+    It explains why a past refresh differs from today's. A version runs from `valid_from` to
+    `valid_to`, and a row that only repeats the values before it starts none.
+    """
     with scratch_scope(spark):
         versions = feed_audits.ocean_versions(Tables(spark, data_dir).read(OCEAN.raw_table))
         return Tables.fresh(spark, "history").replace("ocean_versions", versions)
 
 
 def approx_cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's median temperature and chlorophyll, estimated within a small rank error."""
+    """Each cell's median temperature and chlorophyll, estimated within a small rank error.
+
+    Each estimate is one of the cell's values and takes fixed memory, however long the series is.
+    `n_sst` and `n_chl` are exact.
+    """
     raw = Tables(spark, data_dir).read(OCEAN.raw_table)
     return silver.approx_cell_medians(silver.ocean_readings(raw))
 
 
 def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells and dates that the panel loses because a feed lacks them."""
+    """The cells and dates that the panel loses because a feed lacks them.
+
+    One flag per feed says whether it has the key, which tells whom to ask for the missing rows.
+    """
     return feed_audits.join_losses(read_feeds(Tables(spark, data_dir), CELL_FEEDS))
 
 
 def date_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that survive cleaning under several spellings of their date."""
+    """The readings that survive cleaning under several spellings of their date.
+
+    The panel takes the smallest of these, not the newest. Where `newest_lost` is true, a correction
+    was sent in another spelling and never took effect.
+    """
     return feed_audits.spelling_conflicts(read_feeds(Tables(spark, data_dir), SPELLED_FEEDS))
 
 
 def ingestion_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late each feed's rows arrive, per month."""
+    """How many days late each feed's rows arrive, per month.
+
+    The exact median, 95th and 99th percentile and maximum show when a month can be taken as
+    settled. `n_early` counts rows that were loaded before their own date.
+    """
     return feed_audits.ingestion_delays(read_feeds(Tables(spark, data_dir), CELL_FEEDS))
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distinct cells and cell-dates of each feed, per month and overall."""
+    """The estimated distinct cells and cell-dates of each feed, per month and overall.
+
+    A cheap way to notice a feed that covers less than it used to. The row with a null `month_start`
+    is the feed's total, and the estimates are typically within one percent.
+    """
     return feed_audits.approx_coverage(read_feeds(Tables(spark, data_dir), CELL_FEEDS))
 
 
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current labels that are not the logarithm of their density."""
+    """The current labels that are not the logarithm of their density.
+
+    Errors in tons assume that the label is ln(1 + density). `problem` is `missing_label`,
+    `missing_density`, `negative_density` or `mismatch`.
+    """
     return feed_audits.label_problems(Tables(spark, data_dir).read(BIOMASS.raw_table))

@@ -30,56 +30,93 @@ def _refresh_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def silver_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest position, zone, coast distance and depth per cell and date as spelled."""
+    """The latest position, zone, coast distance and depth per cell and date as spelled.
+
+    Stores and returns `s_ubicacion`. Senders correct a row by sending it again, so only the last
+    one loaded counts. Two spellings of a date stay two rows, and rows with unreadable text stay
+    too.
+    """
     return _refresh_feed(spark, data_dir, LOCATION)
 
 
 def silver_ocean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest ocean reading per cell and date: repaired, imputed and bounded."""
+    """The latest ocean reading per cell and date: repaired, imputed and bounded.
+
+    Stores and returns `s_oceanografia`. Sensor error codes and wrong signs are removed, missing
+    temperature and chlorophyll take the cell's median, and temperature is held within 10 to 30 °C.
+    """
     return _refresh_feed(spark, data_dir, OCEAN)
 
 
 def silver_currents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest current speed and components per cell and date as spelled."""
+    """The latest current speed and components per cell and date as spelled.
+
+    Stores and returns `s_corrientes`, by the same rules as `silver_location`.
+    """
     return _refresh_feed(spark, data_dir, CURRENTS)
 
 
 def silver_biomass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest fish density and its logarithm per cell and date as spelled."""
+    """The latest fish density and its logarithm per cell and date as spelled.
+
+    Stores and returns `s_biomasa`, by the same rules as `silver_location`. Both values are taken as
+    sent; `label_consistency` shows where they disagree.
+    """
     return _refresh_feed(spark, data_dir, BIOMASS)
 
 
 def silver_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean climate index of each date."""
+    """The mean climate index of each date.
+
+    Stores and returns `s_enso`. This feed has no load times, so every reading of a date counts.
+    """
     return _refresh_feed(spark, data_dir, CLIMATE)
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the silver layer from the raw feeds, and return the panel."""
+    """Rebuild the silver layer from the raw feeds, and return the panel.
+
+    Stores the five clean tables and `silver_panel`, which has a row for each cell and date that all
+    four cell feeds delivered. Everything downstream starts from that panel.
+    """
     return silver.refresh_silver(Tables(spark, data_dir), Tables.fresh(spark, "silver"))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the gold layer from the archived panel, and return the feature table."""
+    """Rebuild the gold layer from the archived panel, and return the feature table.
+
+    Stores `gold_features`, the panel with `sst_roll4` and `chl_lag1` that training reads, and
+    `gold_agg_zona_mes`, the monthly summary that reporting reads.
+    """
     panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     features, _ = gold.refresh_gold(panel, Tables.fresh(spark, "gold"))
     return features
 
 
 def zone_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature, chlorophyll and density of the archived panel per month and zone."""
+    """Mean temperature, chlorophyll and density of the archived panel per month and zone.
+
+    Stores and returns `gold_agg_zona_mes`. Rows without a zone form a group, and `n_celdas` counts
+    rows, so it adds up to the size of the panel.
+    """
     panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     return gold.refresh_summary(panel, Tables.fresh(spark, "gold"))
 
 
 def raw_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both layers from the raw feeds, and return the monthly summary."""
+    """Rebuild both layers from the raw feeds, and return the monthly summary.
+
+    This is the scheduled refresh: it replaces all eight derived tables, each from finished ones.
+    """
     _, summary = gold.refresh_all(Tables(spark, data_dir), Tables.fresh(spark, "layers"))
     return summary
 
 
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The panel as it stood at an earlier load time, by default that of the latest scoring run."""
+    """The panel as it stood at an earlier load time, by default that of the latest scoring run.
+
+    Later deliveries and corrections are left out, which reproduces what a past run could see.
+    """
     source = Tables(spark, data_dir)
     if as_of is None:
         (as_of,) = source.read(HISTORY_TABLE).agg(F.max(RUN_TIME)).toArrow()[0].to_pylist()
@@ -87,14 +124,22 @@ def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
 
 
 def rows_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a scoring batch from the raw feeds: the observed cells and dates without a label."""
+    """Build a scoring batch from the raw feeds: the observed cells and dates without a label.
+
+    Stores and returns `scoring_batch`. Fish counts arrive after the other feeds, if at all, so
+    these are the rows for which a prediction is the best estimate there is.
+    """
     target = Tables.fresh(spark, "silver")
     silver.refresh_feeds(Tables(spark, data_dir), target)
     return gold.refresh_batch(target, target)
 
 
 def sorted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archived panel in cell-then-date order, and read it back typed and numbered."""
+    """Export the archived panel in cell-then-date order, and read it back typed and numbered.
+
+    The export holds dates as text, for tools that want them so. `row_index` counts through the
+    whole table from 0, and reading fails on text that is not a date.
+    """
     location = Tables.fresh(spark, "export").locate("panel_snapshot")
     write_snapshot(Tables(spark, data_dir).read(ARCHIVE_TABLE), CELL, DATE, location)
     return read_snapshot(spark, location, DATE)

@@ -58,16 +58,19 @@ def _fit_family(
     spark: SparkSession, data_dir: str, family: Family, trees: int, settings: dict[str, float]
 ) -> DataFrame:
     recipe = Recipe(family, family.settings(**settings), trees)
-    target = Tables.fresh(spark, family.name)
+    folder = new_folder(spark, family.name)
     with _archive_examples(spark, data_dir) as examples:
-        candidate = training.refit_and_test(recipe, Periods.of(examples), target.location)
-        return target.replace("test_predictions", candidate.test_predictions)
+        return training.refit_and_test(recipe, Periods.of(examples), folder).test_predictions
 
 
 def fit_binned(
     spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, **settings: float
 ) -> DataFrame:
-    """Fit and store the family tuned on depth and split borders, and predict the test dates."""
+    """Fit and store the family tuned on depth and split borders, and predict the test dates.
+
+    The model is fitted on the training and validation dates and stored with its settings and test
+    metrics. `settings` may replace any of the family's defaults within its range.
+    """
     return _fit_family(spark, data_dir, BINNED, trees, settings)
 
 
@@ -86,21 +89,33 @@ def fit_gain_pruned(
 
 
 def tune_families(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """Search the settings of all three families for the lowest validation error."""
+    """Search the settings of all three families for the lowest validation error.
+
+    One row per family and trial, with its seeded settings and the tree count at which it did best.
+    `baseline_rmse` is the error of always predicting the mean training label.
+    """
     with _archive_examples(spark, data_dir) as examples:
         trials = search.run(Periods.of(examples), _new_log(spark))
     return trial_report(spark, trials).drop("attempt")
 
 
 def adaptive_search(spark: SparkSession, data_dir: str, tree_cap: int = 5) -> DataFrame:
-    """Search 30 trials per family, the later ones guided by the errors of the earlier ones."""
+    """Search 30 trials per family, the later ones guided by the errors of the earlier ones.
+
+    The first ten of a family are random. The rest run in waves of five, each drawn near the
+    settings that have done best so far. The columns are those of `tune_families`.
+    """
     return tune_families(spark, data_dir, Search(FULL_SEARCH_TRIALS, tree_cap))
 
 
 def resume_tuning(
     spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH, first_budget: int = 4
 ) -> DataFrame:
-    """Search in two attempts: one that ends on its budget, and one that resumes from the log."""
+    """Search in two attempts: one that ends on its budget, and one that resumes from the log.
+
+    Every finished trial is logged at once, so a stop costs only the running ones. `attempt` says
+    which of the two fitted a trial.
+    """
     log = _new_log(spark)
     for budget in (first_budget, None):
         with _archive_examples(spark, data_dir) as examples:
@@ -109,7 +124,11 @@ def resume_tuning(
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
-    """The training and validation error after each tree, until early stopping or the cap."""
+    """The training and validation error after each tree, until early stopping or the cap.
+
+    It shows whether a model is still learning or has begun to overfit. `is_best` marks the tree
+    count to keep.
+    """
     with _archive_examples(spark, data_dir) as examples:
         return diagnostics.boosting_curve(recipe, Periods.of(examples))
 
@@ -117,7 +136,11 @@ def boosting_curve(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RE
 def walk_forward_validation(
     spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
 ) -> DataFrame:
-    """The errors on four successive periods, each after training on all earlier dates."""
+    """The errors on four successive periods, each after training on all earlier dates.
+
+    One test period can be lucky; this shows whether the settings hold up from one period to the
+    next. It fails on fewer than five dates.
+    """
     with _archive_examples(spark, data_dir) as examples:
         return diagnostics.walk_forward(recipe, examples)
 
@@ -125,7 +148,11 @@ def walk_forward_validation(
 def feature_importance(
     spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
 ) -> DataFrame:
-    """The features ranked by how much the model's test error depends on them."""
+    """The features ranked by how much the model's test error depends on them.
+
+    Each feature in turn is shuffled among the test rows. Drift in a feature near the top matters,
+    while drift in one near the bottom hardly moves a prediction.
+    """
     with _archive_examples(spark, data_dir) as examples:
         periods = Periods.of(examples)
         return diagnostics.feature_importance(recipe.fit(periods.refit), periods.test)
@@ -134,7 +161,11 @@ def feature_importance(
 def train_and_publish(
     spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
 ) -> DataFrame:
-    """Run the training job on the archived panel, and report on each family."""
+    """Run the training job on the archived panel, and report on each family.
+
+    Each family is tuned, refitted and tested on the last dates. The one with the lowest test error,
+    `is_winner`, is fitted once more on all rows and published with its feature statistics.
+    """
     panel = Tables(spark, data_dir).read(ARCHIVE_TABLE)
     return training.train_and_publish(panel, _new_registry(spark), search=search).report
 
@@ -142,7 +173,11 @@ def train_and_publish(
 def publish_and_reload(
     spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
 ) -> DataFrame:
-    """Publish a tested model and then its refit on all rows, and verify both stored bundles."""
+    """Publish a tested model and then its refit on all rows, and verify both stored bundles.
+
+    A check of the registry: each bundle must predict as its model did before it was stored, and
+    loading by name must give the second.
+    """
     registry = _new_registry(spark)
     with _archive_examples(spark, data_dir) as examples:
         fitted_on = [Periods.of(examples).refit, examples]
@@ -178,7 +213,11 @@ def publish_and_reload(
 def score_and_monitor(
     spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
 ) -> DataFrame:
-    """Publish a model of the archive, and run the inference job on a copy of the history."""
+    """Publish a model of the archive, and run the inference job on a copy of the history.
+
+    The job scores the batch with the model that it loads from the registry, and appends the
+    predictions and a drift verdict per feature. Returns the appended predictions.
+    """
     source, target = Tables(spark, data_dir), Tables.fresh(spark, "inference")
     registry, predictions = _new_registry(spark), target.locate(PREDICTIONS_TABLE)
     history = inference.prediction_history(spark, predictions)
@@ -197,7 +236,11 @@ def score_and_monitor(
 def raw_to_predictions(
     spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
 ) -> DataFrame:
-    """The full cycle: refresh the layers, train and publish a model, and score the batch."""
+    """The full cycle: refresh the layers, train and publish a model, and score the batch.
+
+    Returns the predictions, each with the winning family and its test error beside that of always
+    predicting the mean. A stage that fails keeps the later ones from running.
+    """
     source, target = Tables(spark, data_dir), Tables.fresh(spark, "cycle")
     batch = source.read(BATCH_TABLE)
     return inference.full_cycle(source, target, batch, _new_registry(spark), search=search)

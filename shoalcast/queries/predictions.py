@@ -16,27 +16,45 @@ def _zoned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current prediction per cell and date, in tons, with its last revision."""
+    """The current prediction per cell and date, in tons, with its last revision.
+
+    Scoring runs overlap and only append, so the history holds several values per key. This is the
+    view of it that consumers need.
+    """
     return predictions.latest_predictions(Tables(spark, data_dir).read(HISTORY_TABLE))
 
 
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of every past scoring run against the labels that have arrived since."""
+    """The errors of every past scoring run against the labels that have arrived since.
+
+    One row per run. Unlike a test error, it measures the model on what it met in production. `bias`
+    is positive where it predicted too much.
+    """
     tables = Tables(spark, data_dir)
     return predictions.backtest(tables.read(HISTORY_TABLE), tables.read(BIOMASS.raw_table))
 
 
 def errors_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the current predictions per month and zone."""
+    """The errors of the current predictions per month and zone.
+
+    It shows where and when the predictions can be trusted, in the grain of the monthly summary.
+    """
     labels = Tables(spark, data_dir).read(BIOMASS.raw_table)
     return predictions.errors_by_zone(_zoned(spark, data_dir), labels)
 
 
 def predicted_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currently predicted density per month and zone."""
+    """The currently predicted density per month and zone.
+
+    It has the grain of `zone_month_summary`, so the two can be laid side by side. Predictions are
+    turned into tons before they are averaged.
+    """
     return predictions.predicted_zone_month(_zoned(spark, data_dir))
 
 
 def predicted_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cells with the highest predicted density in each zone on each date."""
+    """The ten cells with the highest predicted density in each zone on each date.
+
+    Each cell counts with its latest usable prediction and its current zone. Ties go by cell name.
+    """
     return predictions.hotspots(_zoned(spark, data_dir))

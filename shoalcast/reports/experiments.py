@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalcast.functions import json_objects
 from shoalcast.functions.curves import PATIENCE, early_stopping
-from shoalcast.functions.metrics import TEST_METRICS, regression_metrics
+from shoalcast.functions.metrics import TEST_METRICS, error_metrics, regression_metrics
 from shoalcast.functions.values import present, settled
 from shoalcast.ml.families import FAMILIES
 from shoalcast.ml.registry import newest_versions
@@ -48,8 +48,8 @@ def trial_parameters(trials: DataFrame) -> DataFrame:
     """One row per trial and setting. Trials whose settings are not a JSON object give none."""
     value = F.col("value")
     text = F.coalesce(json_objects.as_string(value), json_objects.as_boolean(value).cast("string"))
-    members = F.inline(json_objects.object_members("params_json"))
-    return trials.select("trial_id", *CANDIDATE, members).select(
+    parsed = trials.withColumn("members", json_objects.object_members("params_json"))
+    return parsed.select("trial_id", *CANDIDATE, F.inline("members")).select(
         "trial_id",
         *CANDIDATE,
         F.col("name").alias("param"),
@@ -111,7 +111,7 @@ def naive_baselines(panel: DataFrame) -> DataFrame:
         .withColumns({"global_mean": overall, "fallback": overall})
         .unpivot([LABEL, "fallback"], ["global_mean", *own], "baseline", "forecast")
     )
-    metrics = regression_metrics(LABEL, F.coalesce("forecast", "fallback"))
+    metrics = error_metrics(F.col(LABEL), F.coalesce("forecast", "fallback"))
     return forecasts.groupBy("baseline").agg(
         F.count("*").alias("n_test"),
         F.count_if(F.isnull("forecast")).alias("n_fallback"),
@@ -140,7 +140,7 @@ def latest_versions(versions: DataFrame, stats: DataFrame) -> DataFrame:
 def metadata_history(versions: DataFrame) -> DataFrame:
     """What each version's metadata says, and how its test error differs from the version before."""
 
-    def field(name: str):
+    def field(name: str) -> Column:
         return json_objects.member(F.col("members"), name)
 
     described = versions.withColumn("members", json_objects.object_members("metadata_json")).select(

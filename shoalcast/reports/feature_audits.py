@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalcast.functions.expressions import aggregate_to_rows, with_expressions
 from shoalcast.functions.values import present
 from shoalcast.operators.filling import backfill
 from shoalcast.operators.series import Series
@@ -34,31 +35,21 @@ def backfill_audit(panel: DataFrame) -> DataFrame:
     Each present value is swapped for its cell's name and the gaps are then filled as usual, which
     leaves in every gap the name of the cell that fills it.
     """
-    audited = [*FEATURES, LABEL]
-    donors = {f"_donor_{name}": F.when(~F.isnull(name), F.col(CELL)) for name in audited}
-    series = unfilled_features(panel).transform(lambda rows: rows.withColumns(donors))
-    outcomes = [
-        F.when(~F.isnull(name), "present")
-        .when(F.isnull(donor), "zero")
-        .when(F.col(donor) == F.col(CELL), "same_cell")
-        .otherwise("other_cell")
-        .alias(name)
-        for name, donor in zip(audited, donors)
+    donors = {name: f"_donor_{name}" for name in [*FEATURES, LABEL]}
+    own_cell = {donor: f"nvl2({name}, {CELL}, NULL)" for name, donor in donors.items()}
+    series = unfilled_features(panel).transform(lambda rows: with_expressions(rows, own_cell))
+    reports = [
+        f"""struct(
+            '{name}' AS column_name,
+            count(*) AS n_rows,
+            count(*) - count({name}) AS n_missing,
+            count_if({donor} = {CELL}) - count({name}) AS n_same_cell,
+            count({donor}) - count_if({donor} = {CELL}) AS n_other_cell,
+            count(*) - count({donor}) AS n_zero
+        )"""
+        for name, donor in donors.items()
     ]
-    outcome = F.col("outcome")
-    return (
-        backfill(series, list(donors))
-        .rows()
-        .unpivot([], outcomes, "column_name", "outcome")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(outcome != "present").alias("n_missing"),
-            F.count_if(outcome == "same_cell").alias("n_same_cell"),
-            F.count_if(outcome == "other_cell").alias("n_other_cell"),
-            F.count_if(outcome == "zero").alias("n_zero"),
-        )
-    )
+    return aggregate_to_rows(backfill(series, list(donors.values())).rows(), reports)
 
 
 def train_serve_skew(batch: DataFrame, history: DataFrame) -> DataFrame:

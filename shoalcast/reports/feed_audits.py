@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import month_start, utc_date
+from shoalcast.functions.expressions import aggregate_to_rows
 from shoalcast.functions.values import is_finite, is_outside
 from shoalcast.operators.dedup import dedup_any, newest_first_key, smallest_first_key
 from shoalcast.operators.series import Series
@@ -61,24 +62,21 @@ def _dated_rows(raws: RawFeeds) -> DataFrame:
 def quality_report(raws: RawFeeds) -> DataFrame:
     """Per raw date or measurement column, how many values are null, unreadable, NaN and valid."""
 
+    def report(name: str) -> str:
+        n_nan = "0L" if name == DATE else f"count_if(isnan(_read_{name}))"
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS n_rows,
+            count(*) - count({name}) AS n_null,
+            count({name}) - count(_read_{name}) AS n_unreadable,
+            {n_nan} AS n_nan,
+            count(_read_{name}) - {n_nan} AS n_valid
+        )"""
+
     def count_classes(raw: DataFrame, feed: Feed) -> DataFrame:
         names = [DATE, *feed.measurements]
         rows = raw.withColumns({f"_read_{name}": read_column(name) for name in names})
-        n_rows, reports = F.count("*"), []
-        for name in names:
-            n_texts, n_read = F.count(name), F.count(f"_read_{name}")
-            n_nan = F.count_if(F.lit(False) if name == DATE else F.isnan(f"_read_{name}"))
-            reports.append(
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    n_rows.alias("n_rows"),
-                    (n_rows - n_texts).alias("n_null"),
-                    (n_texts - n_read).alias("n_unreadable"),
-                    n_nan.alias("n_nan"),
-                    (n_read - n_nan).alias("n_valid"),
-                )
-            )
-        return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+        return aggregate_to_rows(rows, map(report, names))
 
     return stack_feeds(raws, count_classes)
 
@@ -175,19 +173,22 @@ def spelling_conflicts(raws: RawFeeds) -> DataFrame:
     def conflicts(raw: DataFrame, feed: Feed) -> DataFrame:
         values = smallest_first_key(feed.measurements)
         age = newest_first_key(INGESTED_AT, feed.measurements)
+        # A window holds one row per spelling of its date, however often each was sent.
         variants = (
             latest_per_spelling(raw, feed)
             .dropna(subset=KEY)
-            .groupBy(*KEY, values.alias("values"))
-            .agg(F.count("*").alias("spellings"), F.min(age).alias("age"))
+            .withColumn("spellings", F.count("*").over(Window.partitionBy(KEY)))
+            .where(F.col("spellings") > 1)
+            .groupBy(*KEY, *feed.measurements)
+            .agg(F.count("*").alias("spellings"), F.max(INGESTED_AT).alias(INGESTED_AT))
         )
         return variants.groupBy(KEY).agg(
             F.sum("spellings").alias("n_spellings"),
             F.count("*").alias("n_variants"),
-            (F.min("values") != F.min_by("values", "age")).alias("newest_lost"),
+            (F.min(values) != F.min_by(values, age)).alias("newest_lost"),
         )
 
-    return stack_feeds(raws, conflicts).where(F.col("n_spellings") > 1)
+    return stack_feeds(raws, conflicts)
 
 
 def ingestion_delays(raws: RawFeeds) -> DataFrame:

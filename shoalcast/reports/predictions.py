@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import calendar_parts
@@ -27,26 +27,22 @@ from shoalcast.schemas import (
 
 
 def latest_predictions(history: DataFrame) -> DataFrame:
-    """Per cell and date, the latest run's prediction, also in tons, and the one before it."""
-    runs = history.distinct()
-    latest = runs.groupBy(KEY).agg(
-        F.max(RUN_TIME).alias(RUN_TIME),
-        F.max_by(PREDICTION, RUN_TIME).alias(PREDICTION),
-        F.count("*").alias("n_runs"),
-    )
-    previous = (
-        top_rows(runs, KEY, [F.desc(RUN_TIME)], 2, "age")
-        .where(F.col("age") == 2)
-        .select(*KEY, F.col(PREDICTION).alias("previous_log_densidad"))
-    )
-    return latest.join(previous, KEY, "left").select(
+    """Per cell and date, the latest run's prediction, also in tons, and the one before it.
+
+    The copies that retried saves left are dropped first, so a window holds one row per run.
+    """
+    latest_first = Window.partitionBy(KEY).orderBy(F.desc(RUN_TIME))
+    all_runs = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = history.distinct().select(
         *KEY,
         RUN_TIME,
         PREDICTION,
         F.expm1(PREDICTION).alias("predicted_ton_km2"),
-        "previous_log_densidad",
-        "n_runs",
+        F.lead(PREDICTION).over(latest_first).alias("previous_log_densidad"),
+        F.count("*").over(all_runs).alias("n_runs"),
+        F.row_number().over(latest_first).alias("age"),
     )
+    return runs.where(F.col("age") == 1).drop("age")
 
 
 def backtest(history: DataFrame, raw_biomass: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from shoalcast.reports import predictions
 from shoalcast.schemas import DATE, FEEDS, LOCATION
 from shoalcast.sources.keyed import KeySet
 from shoalcast.sources.tables import Tables
+from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame, week
 
 
@@ -83,3 +84,14 @@ def test_looking_up_a_cell_with_a_third_of_the_rows_spreads_it_over_tasks(spark,
     found = KeySet.cells_of(frame(spark, "cell_id string", [("hot",)])).select_from(rows)
     shares = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 20_000 and max(shares) < 20_000 / 3
+
+
+def test_features_are_the_same_after_all_shuffle_output_is_lost(spark, awkward, rows_per_slice):
+    rows_per_slice(100)
+    rows = features.model_features(awkward.read("panel_archive"))
+    expected = rows_of(rows)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert_same_rows(rows, expected)

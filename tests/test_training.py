@@ -8,8 +8,10 @@ import random
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Lock
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shoalcast.functions.curves import early_stopping
@@ -144,6 +146,22 @@ def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path,
         TINY_SEARCH.run(replace(periods, train=periods.refit), log)
 
 
+def test_fits_that_fill_the_cache_run_one_at_a_time(spark, examples, tmp_path, monkeypatch):
+    fit, alone = GBTRegressor.fit, Lock()
+
+    def fit_alone(estimator, rows):
+        assert alone.acquire(blocking=False)
+        try:
+            return fit(estimator, rows)
+        finally:
+            alone.release()
+
+    monkeypatch.setattr("shoalcast.ml.examples.CACHED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(GBTRegressor, "fit", fit_alone)
+    search = Search(n_trials=1, tree_cap=1)
+    assert len(search.run(Periods.of(examples), TrialLog(spark, str(tmp_path)))) == 3
+
+
 def test_test_rows_enter_no_trial(spark, examples, periods, tmp_path):
     spoiled = examples.rows.withColumn("y", F.expr(f"if(day >= '{week(17)}', 1e6, y)"))
     search = Search(n_trials=1, tree_cap=2, families=[BINNED])
@@ -205,7 +223,9 @@ def test_training_then_scoring_on_awkward_tables(spark, awkward, registry, targe
     )
     for row in report:
         (folder,) = Path(registry.root).glob(f"runs/*/candidates-*/{row.family}")
-        assert Model.load(spark, str(folder))[1]["metrics"]["rmse"] == row.rmse
+        model, _ = Model.load(spark, str(folder))
+        assert model.recipe.parameters == json.loads(row.best_params_json)
+        assert json.loads((folder / "metrics.json").read_text())["rmse"] == row.rmse
 
     records = [registry.tables.read(name) for name in ("holdout_scores", "tuning_trials")]
     compared = ["family", "n_test", *TEST_METRICS, "trials", "best_validation_rmse"]
