@@ -62,7 +62,8 @@ STREAM_INPUTS = {
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append a feed's newly delivered CSV files to its raw table."""
     feed = FEEDS_BY_NAME[args.feed]
-    load_csv(spark, feed, args.inbox, Tables(spark, args.target).locate(feed.raw_table))
+    table = Tables(spark, args.target).locate(feed.raw_table)
+    load_csv(spark, feed, args.inbox, table, args.pattern)
 
 
 def quarantine_feeds(spark: SparkSession, args: Namespace) -> None:
@@ -253,6 +254,7 @@ ARGUMENTS = {
     "registry": {"help": "folder of the model registry"},
     "predictions": {"help": "table to append predictions to"},
     "drift": {"help": "table to append drift verdicts to"},
+    "--pattern": {"default": "*", "help": "load only the files whose names match this glob"},
     "--registry": {"help": "folder of the model registry (default: the source)"},
     "--name": {"default": MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--version": {"type": int, "help": "score with this version instead of the newest"},
@@ -284,7 +286,7 @@ ARGUMENTS = {
 _SEARCH = ["--name", "--trials", "--tree-cap", "--patience", "--run-id"]
 
 COMMANDS = {
-    load: ["feed", "inbox", "target"],
+    load: ["feed", "inbox", "target", "--pattern"],
     quarantine_feeds: ["source", "target"],
     refresh: ["source", "target", "--as-of", "--run-id"],
     refresh_silver: ["source", "target", "--as-of", "--run-id"],

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalcast.functions.expressions import quoted
 from shoalcast.functions.values import present
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import RunningSum, SeriesFunction, Total
@@ -21,7 +20,6 @@ from shoalcast.sources.tables import small_table
 
 FEATURE = "feature"
 VALUE = "value"
-WEIGHT = "weight"
 
 
 def long_values(
@@ -47,19 +45,16 @@ def cumulative_counts(
 ) -> DataFrame:
     """Line up samples of `value` on their distinct values, per group.
 
-    A sample's rows count once each, or as often as a `weight` column says. For a sample named s the
-    result has `s` (how often it holds the value), `s_through` (how many of its values are at most
-    that) and `s_total`. Null has a row like any value, but is left out of the last two. Further
-    functions of these rows are computed in the same pass.
+    For a sample named s the result has `s` (how often it holds the value), `s_through` (how many of
+    its values are at most that) and `s_total`. Null has a row like any value, but is left out of
+    the last two. Further functions of these rows are computed in the same pass.
     """
-    weighted = [
-        sample.selectExpr(*map(quoted, group), VALUE, f"{_weight_of(sample)} AS {name}")
-        for name, sample in samples.items()
+    marked = [
+        sample.select(*group, VALUE, F.lit(number).alias("_sample"))
+        for number, sample in enumerate(samples.values())
     ]
-    pooled = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), weighted)
-    counts = pooled.groupBy(*group, VALUE).agg(
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in samples]
-    )
+    occurrences = [F.count_if(F.col("_sample") == n).alias(name) for n, name in enumerate(samples)]
+    counts = reduce(DataFrame.unionByName, marked).groupBy(*group, VALUE).agg(*occurrences)
     totals = {}
     for name in samples:
         counted = F.expr(f"if({VALUE} IS NULL, 0, {name})")
@@ -67,10 +62,6 @@ def cumulative_counts(
     return Series.of(freeze(counts), group, [VALUE]).with_columns(totals | others).rows()
 
 
-def _weight_of(sample: DataFrame) -> str:
-    return WEIGHT if WEIGHT in sample.columns else "1"
-
-
 def holds_rank(sample: str, rank: str) -> str:
     """SQL for whether a row of `cumulative_counts` is the sample's value at a rank, from 1."""
     return f"({rank} BETWEEN {sample}_through - {sample} + 1 AND {sample}_through)"

@@ -47,9 +47,16 @@ def read_column(name: str) -> Column:
     return parse_date(name) if name == DATE else safe_cast(name, column_type(name))
 
 
+def with_parsed_date(raw: DataFrame) -> DataFrame:
+    """Every row with its date parsed."""
+    # As a plain column, the date would be parsed a second time by every filter or join on it.
+    return raw.withColumn(DATE, F.explode(F.array(parse_date(DATE))))
+
+
 def typed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every row of a feed with its date and measurements parsed."""
-    return raw.withColumns({name: read_column(name) for name in (DATE, *feed.measurements)})
+    numbers = {name: read_column(name) for name in feed.measurements}
+    return with_parsed_date(raw).withColumns(numbers)
 
 
 def latest_per_spelling(raw: DataFrame, feed: Feed) -> DataFrame:

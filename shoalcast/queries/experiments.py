@@ -62,6 +62,15 @@ def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.candidate_ranking(Tables(spark, data_dir).read(SCORES_TABLE))
 
 
+def winner_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly each run's winner beat each other family, compared date by date.
+
+    Where `mse_gap` is less than about twice its `standard_error`, the choice was a matter of luck,
+    and a change of winner from one run to the next means nothing.
+    """
+    return experiments.winner_margins(Tables(spark, data_dir).read(SCORES_TABLE))
+
+
 def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of three simple forecasts, which a trained model has to beat.
 

@@ -69,6 +69,15 @@ def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.join_losses(read_feeds(Tables(spark, data_dir), CELL_FEEDS))
 
 
+def misspelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell names that look like slips, each with the name that was probably meant.
+
+    Names are matched exactly, so a row under `c412-87` never joins those of `C412-87` and never
+    corrects them. `is_known` says whether any feed uses the likely name.
+    """
+    return feed_audits.misspelled_cells(read_feeds(Tables(spark, data_dir), CELL_FEEDS))
+
+
 def date_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that survive cleaning under several spellings of their date.
 

@@ -127,3 +127,19 @@ SELECT *, CASE
 END AS problem
 FROM labels WHERE problem IS NOT NULL
 """
+
+_CELL_NAMES = " UNION ALL ".join(
+    f"SELECT '{feed.raw_table}' AS feed, cell_id FROM {feed.raw_table}" for feed in CELL_FEEDS
+)
+
+MISSPELLED_CELLS = rf"""
+WITH names AS (
+    SELECT feed, cell_id, count(*) AS n_rows, translate(
+        regexp_replace(regexp_replace(cell_id, '[\t\n\r\pZ]', '', 'g'), '\p{{Pd}}', '-', 'g'),
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+    ) AS likely_cell_id
+    FROM ({_CELL_NAMES}) WHERE cell_id IS NOT NULL GROUP BY feed, cell_id
+)
+SELECT *, likely_cell_id IN (SELECT cell_id FROM names) AS is_known
+FROM names WHERE cell_id <> likely_cell_id
+"""

@@ -24,6 +24,15 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.latest_predictions(Tables(spark, data_dir).read(HISTORY_TABLE))
 
 
+def scoring_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scoring run's repeats, NaNs, variety of values and distance from the run before.
+
+    Labels take a week or more. A model that gives many cells the same value, or that suddenly
+    disagrees with its predecessor, shows here on the day of the run.
+    """
+    return predictions.run_health(Tables(spark, data_dir).read(HISTORY_TABLE))
+
+
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every past scoring run against the labels that have arrived since.
 

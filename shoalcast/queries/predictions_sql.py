@@ -55,3 +55,20 @@ SELECT zona_pesca, fecha, row_number() OVER (
 ) AS hotspot_rank, cell_id, predicted_log_densidad
 FROM {_ZONED} WHERE zona_pesca IS NOT NULL QUALIFY hotspot_rank <= 10
 """
+
+SCORING_RUN_HEALTH = """
+WITH once AS (
+    SELECT *, count(*) AS copies,
+        if(isnan(predicted_log_densidad), NULL, predicted_log_densidad) AS p
+    FROM prediction_history GROUP BY cell_id, fecha, predicted_log_densidad, inference_time
+), compared AS (
+    SELECT *, count(*) OVER (PARTITION BY inference_time, p) AS times,
+        abs(p - lag(p) OVER (PARTITION BY cell_id, fecha ORDER BY inference_time)) AS revision
+    FROM once
+)
+SELECT inference_time, count(*) AS n_predictions, sum(copies - 1)::BIGINT AS n_repeats,
+    count(*) - count(p) AS n_nan, count(DISTINCT p) AS n_values,
+    max(times) / count(*) AS top_value_share,
+    count(revision) AS n_revised, avg(revision) AS mean_revision
+FROM compared GROUP BY inference_time
+"""

@@ -93,6 +93,32 @@ def candidate_ranking(scores: DataFrame) -> DataFrame:
     )
 
 
+def winner_margins(scores: DataFrame) -> DataFrame:
+    """Per run and losing family, by how much its squared test error exceeds the winner's.
+
+    The errors of one date move together, so dates and not rows are the observations: `mse_gap` is
+    the mean over the `n_dates` that both were tested on, and `standard_error` is that mean's.
+    """
+    daily = (
+        scores.dropna(subset=[LABEL, PREDICTION])
+        .groupBy(*CANDIDATE, DATE)
+        .agg(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2)).alias("mse"))
+    )
+    winners = candidate_ranking(scores).where("is_winner").select(CANDIDATE)
+    of_winners = daily.join(winners, CANDIDATE).toDF("run_id", "winner", DATE, "winner_mse")
+    gap = F.col("mse") - F.col("winner_mse")
+    return (
+        daily.join(of_winners, ["run_id", DATE])
+        .where(F.col("family") != F.col("winner"))
+        .groupBy(*CANDIDATE, "winner")
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.avg(gap).alias("mse_gap"),
+            (F.stddev_samp(gap) / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )
+
+
 def naive_baselines(panel: DataFrame) -> DataFrame:
     """The test errors of three forecasts without a model: overall mean, cell mean and last value.
 

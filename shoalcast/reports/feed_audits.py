@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 from operator import and_
 
@@ -22,6 +23,7 @@ from shoalcast.plans.feeds import (
     read_column,
     stack_feeds,
     typed,
+    with_parsed_date,
 )
 from shoalcast.plans.silver import (
     MEDIANS,
@@ -56,7 +58,7 @@ SKETCH_PRECISION = 14
 def _dated_rows(raws: RawFeeds) -> DataFrame:
     """Feed, cell, parsed date and load time of every row with a readable date."""
     rows = stack_feeds(raws, lambda raw, _: raw.select(*KEY, INGESTED_AT))
-    return rows.withColumn(DATE, read_column(DATE)).where(F.col(DATE).isNotNull())
+    return with_parsed_date(rows).where(F.col(DATE).isNotNull())
 
 
 def quality_report(raws: RawFeeds) -> DataFrame:
@@ -163,6 +165,26 @@ def join_losses(raws: RawFeeds) -> DataFrame:
     )
 
 
+def misspelled_cells(raws: RawFeeds) -> DataFrame:
+    """Per feed, the cell names with lower case, blanks or an unusual dash, and their row counts.
+
+    `likely_cell_id` is the name without those, and `is_known` says whether any feed uses it.
+    """
+    without_blanks = F.regexp_replace(CELL, r"[\t\n\r\p{Z}]", "")
+    plain_dashes = F.regexp_replace(without_blanks, r"\p{Pd}", "-")
+    likely = F.translate(plain_dashes, string.ascii_lowercase, string.ascii_uppercase)
+    names = (
+        stack_feeds(raws, lambda raw, _: raw.select(CELL).dropna())
+        .groupBy(FEED, CELL)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("likely_cell_id", likely)
+    )
+    is_regular = F.col(CELL) == F.col("likely_cell_id")
+    # A window holds one row per feed and spelling of a name.
+    is_known = F.bool_or(is_regular).over(Window.partitionBy("likely_cell_id"))
+    return names.withColumn("is_known", is_known).where(~is_regular)
+
+
 def spelling_conflicts(raws: RawFeeds) -> DataFrame:
     """The readings that survive cleaning under several date spellings.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import calendar_parts
 from shoalcast.functions.metrics import regression_metrics
+from shoalcast.functions.values import present
 from shoalcast.operators.dedup import top_rows
 from shoalcast.plans.feeds import latest_per_date
 from shoalcast.plans.gold import zone_month_summary
@@ -19,6 +20,7 @@ from shoalcast.schemas import (
     LOCATION,
     MONTH,
     PREDICTION,
+    PREDICTION_COLUMNS,
     RUN_TIME,
     SUMMARY_KEY,
     YEAR,
@@ -45,6 +47,39 @@ def latest_predictions(history: DataFrame) -> DataFrame:
     return runs.where(F.col("age") == 1).drop("age")
 
 
+def run_health(history: DataFrame) -> DataFrame:
+    """Per scoring run, what can be said about its predictions before any label has arrived.
+
+    `n_repeats` counts rows that a retried save doubled, `top_value_share` is the share of the most
+    frequent prediction, and `mean_revision` is the mean distance from the run before, over the
+    `n_revised` keys for which both have a number.
+    """
+    value, times = present(PREDICTION), F.col("times")
+    # Copies are counted first, so a window holds one row per run.
+    revision = F.abs(value - F.lag(value).over(Window.partitionBy(KEY).orderBy(RUN_TIME)))
+    per_value = (
+        history.groupBy(PREDICTION_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("revision", revision)
+        .groupBy(RUN_TIME, PREDICTION)
+        .agg(
+            F.count("*").alias("times"),
+            F.sum("copies").alias("copies"),
+            F.count("revision").alias("n_revised"),
+            F.sum("revision").alias("revision"),
+        )
+    )
+    return per_value.groupBy(RUN_TIME).agg(
+        F.sum(times).alias("n_predictions"),
+        F.sum(F.col("copies") - times).alias("n_repeats"),
+        F.sum(F.when(value.isNull(), times).otherwise(0)).alias("n_nan"),
+        F.count(value).alias("n_values"),
+        (F.max(times) / F.sum(times)).alias("top_value_share"),
+        F.sum("n_revised").alias("n_revised"),
+        F.try_divide(F.sum("revision"), F.sum("n_revised")).alias("mean_revision"),
+    )
+
+
 def backtest(history: DataFrame, raw_biomass: DataFrame) -> DataFrame:
     """The errors of each past run against the labels that are current now."""
     return _errors(history.distinct(), raw_biomass, by=[RUN_TIME])

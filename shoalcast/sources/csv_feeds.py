@@ -21,14 +21,19 @@ CSV_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+# A text may hold line breaks, so a file cannot be split and is read by a single task.
+ROWS_PER_FILE = 2_000_000
 
-def export_csv(rows: DataFrame, folder: str) -> None:
+
+def export_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Add rows to a folder as files in the delivery format, for example to send them back."""
-    rows.write.mode("append").options(**CSV_FORMAT).csv(folder)
+    rows.write.mode("append").options(**CSV_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def load_csv(spark: SparkSession, feed: Feed, inbox: str, table: str) -> DataFrame:
-    """Append the files of `inbox` that are not loaded yet to a Parquet table, and return it.
+def load_csv(
+    spark: SparkSession, feed: Feed, inbox: str, table: str, pattern: str = "*"
+) -> DataFrame:
+    """Append the new files of `inbox` whose names match `pattern` to a table, and return it.
 
     The load is a stream that ends when it has caught up. Its checkpoint, kept beside the table,
     remembers the files, and the file sink commits their rows exactly once even if the load is
@@ -41,7 +46,7 @@ def load_csv(spark: SparkSession, feed: Feed, inbox: str, table: str) -> DataFra
         .options(multiLine=True, enforceSchema=False, mode="FAILFAST", ignoreMissingFiles=True)
         # The reader turns any text equal to this marker into null, so no delivery may contain it.
         .option("nullValue", uuid.uuid4().hex)
-        .csv(inbox)
+        .csv(inbox, pathGlobFilter=pattern)
     )
     writer = rows.writeStream.trigger(availableNow=True)
     writer.start(table, "parquet", checkpointLocation=f"{table}.checkpoint").awaitTermination()

@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Without this option, a stream skips files that are a week older than the newest one it has seen.
@@ -14,7 +15,7 @@ OF_ANY_AGE = {"maxFileAge": "36500d"}
 _GLOB_CHARACTERS = frozenset("\\*?[]{},")
 
 
-def resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as a Hadoop object."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoalcast.operators.splits import date_range
 from shoalcast.plans import features, gold, monitoring, silver
+from shoalcast.plans.feeds import latest_per_date
 from shoalcast.reports import predictions
 from shoalcast.schemas import DATE, FEEDS, LOCATION
 from shoalcast.sources.keyed import KeySet
@@ -40,6 +41,11 @@ def test_re_sent_rows_are_dropped_before_the_only_shuffle(source):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1, Partial", plan)
 
 
+def test_a_filter_on_the_date_does_not_parse_it_again(source):
+    plan = final_plan(latest_per_date(source.read(LOCATION.raw_table), LOCATION))
+    assert plan.count("concat_ws") == 1
+
+
 def test_the_panel_join_shuffles_each_feed_once(source, target, setting):
     cleaned = {feed: silver.refresh_feed(source, target, feed) for feed in FEEDS}
     setting("spark.sql.autoBroadcastJoinThreshold", "20k")
