@@ -1,4 +1,4 @@
-"""Column expressions, on hand-worked cases."""
+"""Column expressions, on hand-worked cases. All unreadable texts are made up for these tests."""
 
 from __future__ import annotations
 

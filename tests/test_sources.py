@@ -195,6 +195,7 @@ def test_a_wrong_header_stops_the_load_until_the_file_is_put_right(
 ):
     inbox, table = tmp_path / "in", str(tmp_path / "raw")
     inbox.mkdir()
+    # Both files are made up for this test, the second with a deliberately wrong header.
     (inbox / "good.csv").write_text("fecha,enso_index\na,1\n")
     (inbox / "bad.csv").write_text(wrong)
     with pytest.raises(StreamingQueryException, match="bad.csv"):

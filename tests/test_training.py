@@ -7,6 +7,7 @@ import math
 import random
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 
@@ -90,12 +91,12 @@ def test_settings_outside_the_familys_space_are_refused(settings):
 def test_no_tree_exceeds_the_leaf_limit(examples):
     settings = LEAF_LIMITED.settings(max_depth=12, num_leaves=24, min_child_samples=5)
     model = Recipe(LEAF_LIMITED, settings, 2).fit(examples)
-    assert all((tree.numNodes + 1) // 2 <= 24 for tree in model.trees.trees)
+    assert all((tree.numNodes + 1) // 2 <= 24 for tree in model.stages[0].trees)
 
 
 def test_a_higher_split_gain_gives_smaller_trees(examples):
     recipes = [Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(gamma=gamma), 2) for gamma in (1e-8, 5.0)]
-    lenient, strict = (recipe.fit(examples).trees.totalNumNodes for recipe in recipes)
+    lenient, strict = (recipe.fit(examples).stages[0].totalNumNodes for recipe in recipes)
     assert strict < lenient
 
 
@@ -114,24 +115,39 @@ def test_fits_and_logged_curves_stop_by_the_same_rule(spark):
 
 
 def test_early_stopping_grows_far_fewer_trees_than_the_cap(periods):
-    recipe = Recipe(BINNED, BINNED.settings(depth=4), 4000)
+    recipe = Recipe(BINNED, BINNED.settings(depth=4), 4000, stage_trees=2)
     model, curve = fit_with_early_stopping(recipe, periods.train, periods.valid, patience=2)
-    assert curve.stopped_early and model.trees.getNumTrees < 2 * len(curve.losses) + 4
+    grown = sum(stage.getNumTrees for stage in model.stages)
+    assert curve.stopped_early and grown < len(curve.losses) + recipe.stage_trees
     refitted = replace(recipe, trees=curve.best_iteration).fit(periods.train)
     assert refitted.test(periods.valid)["rmse"] == pytest.approx(curve.best_rmse)
 
 
+def test_each_stage_goes_on_where_the_last_ended_also_after_a_reload(spark, examples, tmp_path):
+    model = Recipe(BINNED, BINNED.settings(depth=4), 5, stage_trees=2).fit(examples)
+    curve = model.rmse_curve(examples)
+    assert [stage.getNumTrees for stage in model.stages] == [2, 2, 1]
+    assert all(later < earlier for earlier, later in pairwise(curve))
+    assert model.rmse_curve(examples, first_stage=1) == pytest.approx(curve[2:])
+
+    model.save(spark, str(tmp_path), {})
+    reloaded, _ = Model.load(spark, str(tmp_path))
+    assert reloaded.recipe == model.recipe
+    assert reloaded.test(examples)["rmse"] == pytest.approx(curve[-1])
+    assert reloaded.rmse_curve(examples) == pytest.approx(curve)
+
+
 def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path, monkeypatch):
     log = TrialLog(spark, str(tmp_path / "broken"))
-    fit = Recipe.fit
+    grow = Recipe.grow
 
     def fail_last_family(recipe, rows):
         if recipe.family is GAIN_PRUNED:
             raise InterruptedError
-        return fit(recipe, rows)
+        return grow(recipe, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Recipe, "fit", fail_last_family)
+        patch.setattr(Recipe, "grow", fail_last_family)
         TINY_SEARCH.run(periods, log)
     resumed = TINY_SEARCH.run(periods, log)
     unbroken = TINY_SEARCH.run(periods, TrialLog(spark, str(tmp_path / "unbroken")))
