@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder is absent."""
     file_system, glob = resolve(spark, f"{escape_glob(folder)}/{pattern}")

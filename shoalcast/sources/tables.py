@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -55,7 +56,10 @@ def replace_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()
 
 def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if need be."""
-    _save(df.write.mode("append"), location, partition_by)
+    # Hadoop commits whatever finished tasks it finds under the attempt's number. With the usual 0,
+    # that would include those of an earlier append whose process was killed.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    _save(df.write.mode("append").options(**attempt), location, partition_by)
 
 
 def _save(writer: DataFrameWriter, location: str, partition_by: Sequence[str]) -> None:

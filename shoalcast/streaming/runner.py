@@ -28,8 +28,12 @@ def read_stream(source: Tables, name: str, files_per_batch: int | None = None) -
     reader = source.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**files.OF_ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder, whereas a pattern may also match a single file.
-    folder, _, table = source.locate(name).rpartition("/")
+    # Only under its plain path is a table that a stream wrote limited to its committed files.
+    location = source.locate(name)
+    if files.is_folder(source.spark, location):
+        return reader.parquet(location)
+    # A pattern also matches a single file, or a folder that does not exist yet.
+    folder, _, table = location.rpartition("/")
     return reader.parquet(f"{files.escape_glob(folder)}/{{{files.escape_glob(table)}}}")
 
 

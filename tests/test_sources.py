@@ -24,6 +24,7 @@ from shoalcast.schemas import (
     KEY,
     OCEAN,
     PANEL_TABLE,
+    RUN_TIME,
     SST,
 )
 from shoalcast.session import run_concurrently, step
@@ -173,6 +174,24 @@ def test_a_save_is_completed_by_its_retry_and_never_doubled(spark, tmp_path):
     assert earlier_files < set(history.read().inputFiles())
 
 
+def test_files_that_a_killed_save_left_behind_are_not_committed_by_its_retry(spark, tmp_path):
+    history = prediction_history(spark, str(tmp_path))
+    rows = frame(spark, history.schema, [("A", week(1), 1.0, datetime(2021, 3, 7, tzinfo=UTC))])
+    finished_task = tmp_path / "_temporary/0/task_202103070000_0001_m_000000"
+    rows.write.parquet(str(finished_task / "run_date=2021-03-07"))
+    history.append_once(rows)
+    assert_same_rows(history.read(), rows)
+
+
+def test_a_history_may_live_in_the_catalog(spark):
+    history = prediction_history(spark, "catalog:default.history")
+    rows = frame(spark, history.schema, [("A", week(1), 1.0)]).drop(RUN_TIME)
+    times = [datetime(2021, 3, day, tzinfo=UTC) for day in (7, 7, 8)]
+    for run_time in times:
+        history.append_run(rows, run_time)
+    assert_same_rows(history.read(), [("A", week(1), 1.0, at) for at in times[1:]])
+
+
 def test_any_text_survives_a_delivery_and_each_file_loads_once(spark, tmp_path):
     # Deliberately awkward texts, made up for this test.
     texts = [None, "", " a ", "NULL", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"']
