@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every batch opens and commits every partition of the state. For a few thousand groups, the
+# partition count of a large cluster would cost far more than the aggregation itself.
+FEW_GROUPS_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+
+_start_lock = Lock()
+
 
 def read_stream(source: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files, those present and those still to come, read with its declared schema."""
@@ -48,14 +55,18 @@ class TableStream:
     rows: DataFrame
     table: KeyedTable
     merge: Callable[[DataFrame], object]
+    few_groups: bool = False
 
     @classmethod
     def of_aggregate(
-        cls, groups: DataFrame, target: Tables, name: str, key: Sequence[str]
+        cls, groups: DataFrame, target: Tables, name: str, key: Sequence[str], few_groups: bool
     ) -> TableStream:
-        """Keep a streaming aggregation in a table, upserting the groups that each batch changes."""
+        """Keep a streaming aggregation in a table, upserting the groups that each batch changes.
+
+        `few_groups` says that their number grows with the calendar only, not with the cells.
+        """
         table = KeyedTable.named(target, name, key, groups.schema)
-        return cls(groups, table, table.upsert)
+        return cls(groups, table, table.upsert, few_groups)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes"; without one, catch up and end."""
@@ -65,7 +76,8 @@ class TableStream:
             .foreachBatch(lambda batch, _: self.merge(batch))
             .trigger(**trigger)
         )
-        with _defaults(self.rows.sparkSession, STATE_DEFAULTS):
+        # A stream takes its settings from the session at the moment when it starts.
+        with _start_lock, _temporarily(self.rows.sparkSession, self._state_settings()):
             return writer.start(checkpointLocation=f"{self.table.path}.checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -73,15 +85,22 @@ class TableStream:
         self.start().awaitTermination()
         return self.table.read()
 
+    def _state_settings(self) -> dict[str, str]:
+        conf = self.rows.sparkSession.conf
+        left_open = {k: v for k, v in STATE_DEFAULTS.items() if conf.get(k, None) is None}
+        return left_open | (FEW_GROUPS_SETTINGS if self.few_groups else {})
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as the block runs."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
