@@ -62,7 +62,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled panel rows with their period: train, valid or test.
 
-    The distinct dates are cut 70/15/15, so a model is always judged on dates after those that it
+    The distinct dates are cut 70/15/15, so a model is always scored on dates after those that it
     learned from. It fails on fewer than three dates.
     """
     rows = labelled_rows(_panel(spark, data_dir).select(*KEY, LABEL), DATE, LABEL)

@@ -19,7 +19,7 @@ from shoalcast.ml.boosting import Recipe
 from shoalcast.ml.examples import Examples, Periods
 from shoalcast.ml.families import BINNED, GAIN_PRUNED, LEAF_LIMITED, Family
 from shoalcast.ml.registry import Registry, newest_version
-from shoalcast.ml.search import Search, TrialLog, trial_report
+from shoalcast.ml.search import RANDOM_TRIALS, Search, TrialLog, trial_report
 from shoalcast.plans import inference, training
 from shoalcast.schemas import (
     ARCHIVE_TABLE,
@@ -102,10 +102,11 @@ def tune_families(spark: SparkSession, data_dir: str, search: Search = QUICK_SEA
 def adaptive_search(spark: SparkSession, data_dir: str, tree_cap: int = 5) -> DataFrame:
     """Search 30 trials per family, the later ones guided by the errors of the earlier ones.
 
-    The first ten of a family are random. The rest run in waves of five, each drawn near the
-    settings that have done best so far. The columns are those of `tune_families`.
+    The first ten of a family are random. The rest, marked `is_guided`, run in waves of five, each
+    drawn near the settings that have done best so far. Other columns are as in `tune_families`.
     """
-    return tune_families(spark, data_dir, Search(FULL_SEARCH_TRIALS, tree_cap))
+    trials = tune_families(spark, data_dir, Search(FULL_SEARCH_TRIALS, tree_cap))
+    return trials.withColumn("is_guided", F.col("trial") >= RANDOM_TRIALS)
 
 
 def resume_tuning(

@@ -77,6 +77,7 @@ def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archi
 def test_the_adaptive_search_does_better_once_it_is_guided(spark, small_dir, archive):
     trials = models.adaptive_search(spark, small_dir, tree_cap=2).toPandas()
     assert_sound_trials(trials, archive, 30)
+    assert list(trials.is_guided) == list(trials.trial >= 10)
     assert trials[trials.trial >= 10].rmse.mean() < trials[trials.trial < 10].rmse.mean()
 
 

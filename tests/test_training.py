@@ -1,4 +1,4 @@
-"""Search, fitting and the registry, judged by held-out accuracy and exact reloads."""
+"""Search, fitting and the registry, checked by held-out accuracy and exact reloads."""
 
 from __future__ import annotations
 
