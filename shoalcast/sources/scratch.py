@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,12 +54,14 @@ def freeze(df: DataFrame) -> DataFrame:
 
     Unlike an RDD checkpoint, Parquet lets those steps prune columns and tells the planner the size.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "frozen")
-    if (made := _scope_folders.get()) is not None:
-        made.append(folder)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _store(df, _scratch_folder(df.sparkSession))
+
+
+def computed(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Freeze the frame that `build` returns, and remove the tables that it froze on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 @contextmanager
@@ -77,3 +79,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, path = files.resolve(spark, folder)
             file_system.delete(path, True)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "frozen")
+    if (made := _scope_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
