@@ -1,14 +1,16 @@
 """Byte-pair encoding and decoding with a vocabulary in the JSON format of `tokenizers`.
 
-The merging is done here, by a segment tree over the ranks of adjacent pairs. Only the file's
-normaliser and word splitter are run by `tokenizers`, because the ids depend on its Unicode tables.
+Texts are cut into chunks that no word spans, and each distinct chunk of a batch is encoded once, by
+the segment trees of `merge_tree`. `tokenizers` is asked only how a chunk is normalised and split
+into words, because that depends on its Unicode tables.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+import string
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from typing import Any
 
@@ -19,58 +21,24 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import limit_batches, text_slices
+from shoalcast.llm.frames import BATCH_BYTES, limit_batches, text_slices
+from shoalcast.llm.merge_tree import GONE, Merges, MergeTable
 from shoalcast.llm.words import offsets_of, utf8_bytes
 from shoalcast.sources import files
 
-CACHE_ENTRIES = 1 << 17
-
-NO_MERGE = 1 << 62
+CACHED_CHUNKS = 1 << 16
 
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
+# Marks that end a word. An apostrophe need not.
+_MARKS = string.punctuation.replace("'", "")
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply merges, given as pair -> (rank, result), always the leftmost one of lowest rank.
+# The Latin, Greek and Cyrillic blocks end here.
+_ALPHABETS_END = 0x530
 
-    Leaf i of the tree holds rank * width + i for the pair that starts at symbol i, and every other
-    node the smaller of its children. The root therefore names the next merge. A merge changes three
-    leaves, so a word of n symbols takes O(n log n) steps.
-    """
-    count = len(symbols)
-    if count < 2:
-        return symbols
-    width = 1 << (count - 1).bit_length()
-    tree = [NO_MERGE] * (2 * width)
-    for position, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))):
-        if merge:
-            tree[width + position] = merge[0] * width + position
-    for node in range((width + count - 2) // 2, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    # The slot past the end also serves as the one before the start, at index -1.
-    slots = [*symbols, None]
-    after, before = list(range(1, count + 2)), list(range(-1, count))
-    while tree[1] != NO_MERGE:
-        kept = tree[1] % width
-        gone = after[kept]
-        slots[kept], slots[gone] = merges[slots[kept], slots[gone]][1], None
-        after[kept] = after[gone]
-        before[after[gone]] = kept
-        for position in (gone, kept, before[kept]) if kept else (gone, kept):
-            merge = merges.get((slots[position], slots[after[position]]))
-            lowest = merge[0] * width + position if merge else NO_MERGE
-            node = width + position
-            while node and tree[node] != lowest:
-                tree[node] = lowest
-                if tree[node ^ 1] < lowest:
-                    lowest = tree[node ^ 1]
-                node >>= 1
-    return [symbol for symbol in slots if symbol is not None]
+# No text holds a surrogate, so these code points can stand for the added tokens.
+_STAND_INS = range(0xD800, 0xE000)
 
 
 class BpeCodec:
@@ -110,10 +78,9 @@ class BpeCodec:
         model, splitter, added, word_end = self._model, self._splitter, self._added, self._word_end
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_chunk = _chunk_encoder(*model.value, _word_splitter(splitter), added, word_end)
+            encode = _Encoder(*model.value, _word_splitter(splitter), added, word_end).encode
             for texts in batches:
-                parts = [_encode(part, encode_chunk, added) for part in text_slices(texts)]
-                yield pa.concat_arrays(parts)
+                yield pa.concat_arrays(list(map(encode, text_slices(texts, 2 * BATCH_BYTES))))
 
         return F.arrow_udf(encode_texts, "array<int>")(text)
 
@@ -139,53 +106,88 @@ class BpeCodec:
         return F.arrow_udf(decode_ids, "string")(ids)
 
 
-def _encode(
-    texts: pa.Array, encode_chunk: Callable[[str], tuple[int, ...]], added: Mapping[str, int]
-) -> pa.Array:
-    """Cut texts before every space that leads a word, and encode each distinct chunk once."""
-    data, offsets = utf8_bytes(texts)
-    starts_word = np.arange(256) > ord(" ")
-    starts_word[[*_SPACE_LEAD_BYTES, *(token.encode()[0] for token in added)]] = False
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[spaces[starts_word[data[spaces + 1]]]] = True
-    cuts = np.flatnonzero(is_cut)
-
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    distinct = chunks.dictionary_encode()
-    encoded = list(map(encode_chunk, distinct.dictionary.to_numpy(zero_copy_only=False)))
-    ids = pa.array(encoded, pa.list_(pa.int32())).take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
-
-
-def _chunk_encoder(
-    ids: Mapping[str, int],
-    merges: Merges,
-    split: Callable[[str], list[str]],
-    added: Mapping[str, int],
-    word_end: str,
-) -> Callable[[str], tuple[int, ...]]:
-    """A function from a piece of text to its ids that remembers recent pieces and words."""
-    longest_first = sorted(added, key=len, reverse=True)
-    around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-
-    @lru_cache(CACHE_ENTRIES)
-    def encode_word(word: str) -> tuple[int, ...]:
-        symbols = [ids[symbol] for symbol in (*word[:-1], word[-1] + word_end) if symbol in ids]
-        return tuple(merge_symbols(symbols, merges))
-
-    @lru_cache(CACHE_ENTRIES)
-    def encode_chunk(chunk: str) -> tuple[int, ...]:
-        found: list[int] = []
-        for piece in around_added(chunk):
-            if piece in added:
-                found.append(added[piece])
+class _Encoder:
+    """A task's tables for encoding."""
+
+    def __init__(
+        self,
+        ids: Mapping[str, int],
+        merges: Merges,
+        split: Callable[[str], list[str]],
+        added: Mapping[str, int],
+        word_end: str,
+    ):
+        self.table, self.split = MergeTable(merges), split
+        self.stand_ins = {token: chr(point) for token, point in zip(added, _STAND_INS)}
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self.around_added = re.compile(f"({longest_first or '(?!)'})").split
+        self.split_chunk = lru_cache(CACHED_CHUNKS)(self._split_chunk)
+
+        # Most chunks are one run of letters. Its word follows from what becomes of each letter.
+        (edge,), (spaced,) = split("a"), split(" a")
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        probes = {letter: split(f"a{letter}a") for letter in letters}
+        plain = {letter: found[0][1:-1] for letter, found in probes.items() if len(found) == 1}
+        self.is_plain = re.compile(f" ?[{''.join(plain)}]+").fullmatch
+        self.spelling = str.maketrans(plain | {" ": spaced.removesuffix(edge)})
+
+        # Each character's symbol within a word and at its end. The last column is for all others.
+        alphabet = {token.removesuffix(word_end) for token in ids}
+        known = {c: (ids.get(c, GONE), ids.get(c + word_end, GONE)) for c in alphabet if len(c) == 1}
+        known |= {self.stand_ins[token]: (number, number) for token, number in added.items()}
+        self.symbols = np.full((2, ord(max(known)) + 2), GONE, np.int32)
+        self.symbols[:, list(map(ord, known))] = np.transpose(list(known.values()))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = utf8_bytes(texts)
+        cuts = self._cuts(data, offsets)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        ids = self._encode_chunks(distinct).take(chunks.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut before the space or line feed that leads a word, and before a mark that ends one."""
+
+        def among(members: Iterable[int]) -> np.ndarray:
+            table = np.isin(np.arange(256), list(members)).tobytes()
+            return np.frombuffer(data.tobytes().translate(table), bool)
+
+        added = [token.encode() for token in self.stand_ins]
+        starts_no_word = among([*range(33), *_SPACE_LEAD_BYTES, *(token[0] for token in added)])
+        is_mark = among(set(_MARKS.encode()).difference(*added))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = among(b" \n")[:-1] & ~starts_no_word[1:]
+        # White space that ends one text does not lead the first word of the next.
+        is_cut[offsets - 1] = False
+        is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & is_mark[1:]
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_chunks(self, chunks: np.ndarray) -> pa.ListArray:
+        words, word_offsets = [], [0]
+        for chunk in chunks:
+            if self.is_plain(chunk):
+                words.append(chunk.translate(self.spelling))
             else:
-                for word in split(piece):
-                    found += encode_word(word)
-        return tuple(found)
+                words += self.split_chunk(chunk)
+            word_offsets.append(len(words))
+
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        ends = offsets_of(np.fromiter(map(len, words), np.int64))
+        symbols = self.symbols[0].take(points, mode="clip")
+        symbols[ends[1:] - 1] = self.symbols[1].take(points[ends[1:] - 1], mode="clip")
+        symbols, ends = symbols[symbols != GONE], offsets_of(symbols != GONE)[ends]
+
+        ids = self.table.merge_words(symbols, np.diff(ends)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets_of(ids != GONE)[ends[word_offsets]], ids[ids != GONE])
 
-    return encode_chunk
+    def _split_chunk(self, chunk: str) -> list[str]:
+        words = []
+        for piece in self.around_added(chunk):
+            words += [self.stand_ins[piece]] if piece in self.stand_ins else self.split(piece)
+        return words
 
 
 def _word_splitter(definition: str) -> Callable[[str], list[str]]:
@@ -221,7 +223,10 @@ def _check_supported(definition: Mapping[str, Any], split: Callable[[str], list[
         flags = (token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         if " " in token["content"] or any(flags):
             problems.append(f"the matching rules of {token['content']}")
-    if split("Two, words 12") != [*split("Two,"), *split(" words"), *split(" 12")]:
+    if len(definition["added_tokens"]) > len(_STAND_INS):
+        problems.append(f"over {len(_STAND_INS)} added tokens")
+    chunks = ["Two", *(f"{mark}a" for mark in _MARKS), ". ", " words", " 12.\n", "\nend"]
+    if split("".join(chunks)) != [word for chunk in chunks for word in split(chunk)]:
         problems.append("words that span a space")
     if problems:
         raise ValueError(f"not supported: {', '.join(problems)}")

@@ -25,10 +25,10 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about `SLICE_BYTES` each. Null becomes empty."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about `n_bytes` each. Null becomes empty."""
     texts = texts.fill_null("")
-    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]
