@@ -1,17 +1,16 @@
 """Fitting, applying and storing squared-loss boosted trees.
 
-MLlib can neither continue a fit nor wait out a plateau in the validation error. A long ensemble is
-therefore grown in stages, each an MLlib fit of what the stages before it left unexplained, and
-early stopping looks at the validation error between them. No tree is ever grown twice.
+MLlib can neither continue a fit nor wait out a plateau in the validation error. Early stopping
+therefore fits again with twice the trees until the patience has run out. A longer fit begins with
+the trees of a shorter one, so the result is that of a single fit with early stopping.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -20,21 +19,16 @@ from pyspark.sql import functions as F
 
 from shoalcast.functions.curves import PATIENCE
 from shoalcast.functions.metrics import TEST_METRICS, regression_metrics
-from shoalcast.ml.examples import VECTOR, Examples, feature_vector
-from shoalcast.ml.families import FAMILIES, Family, Settings
-from shoalcast.session import run_concurrently
+from shoalcast.ml.examples import VECTOR, Examples, Periods, feature_vector
+from shoalcast.ml.families import BINNED, FAMILIES, Family, Settings
 from shoalcast.sources import files
 from shoalcast.sources.scratch import enable_checkpoints
 
 SEED = 42
 TREE_CAP = 4000
 
-# MLlib does not shrink the first tree of a fit. Longer stages have fewer such trees, and shorter
-# ones grow fewer trees beyond the point at which early stopping fires.
-STAGE_TREES = 200
-
 _PREDICTION = "_prediction"
-_STAGE_OUTPUT = "_stage_output"
+_OUTPUT = "_output"
 
 
 def measure_errors(scored: DataFrame, label: str, prediction: str) -> dict[str, float]:
@@ -51,7 +45,6 @@ class Recipe:
     settings: Settings
     trees: int
     seed: int = SEED
-    stage_trees: int = STAGE_TREES
 
     def __post_init__(self):
         if not 1 <= self.trees <= TREE_CAP:
@@ -63,87 +56,62 @@ class Recipe:
         return {**self.settings, "n_trees": self.trees, "seed": self.seed}
 
     def fit(self, examples: Examples) -> Model:
-        """Grow all the trees on all the examples, each tree level in one distributed pass."""
-        *_, model = self.grow(examples)
-        return model
+        """Grow all the trees on all the examples, each tree level in one distributed pass.
 
-    def grow(self, examples: Examples) -> Iterator[Model]:
-        """Yield the model after each stage. The next stage is fitted only if it is asked for."""
+        The first tree has weight 1, and every other one the learning rate.
+        """
         enable_checkpoints(examples.rows.sparkSession)
-        stages: list[GBTRegressionModel] = []
-        residuals = examples.vectors
-        for start in range(0, self.trees, self.stage_trees):
-            end = min(start + self.stage_trees, self.trees)
-            if stages:
-                residuals = _residuals(residuals, stages[-1])
-            with examples.fit_slots:
-                stages.append(self._estimator(examples, start, end).fit(residuals))
-            yield Model(tuple(stages), replace(self, trees=end), examples.features, examples.label)
-
-    def _estimator(self, examples: Examples, start: int, end: int) -> GBTRegressor:
-        return GBTRegressor(
+        estimator = GBTRegressor(
             featuresCol=VECTOR,
             labelCol=examples.label,
-            predictionCol=_STAGE_OUTPUT,
+            predictionCol=_OUTPUT,
             lossType="squared",
-            maxIter=end - start,
+            maxIter=self.trees,
             stepSize=self.settings["learning_rate"],
-            # MLlib adds a tree's number to the seed, so no two trees draw the same rows.
-            seed=self.seed + start,
+            seed=self.seed,
             **self.family.tree_parameters(self.settings, examples.labels.n),
         )
+        with examples.fit_slots:
+            return Model(estimator.fit(examples.vectors), self, examples.features, examples.label)
 
 
 @dataclass(frozen=True)
 class Model:
-    """Fitted stages, whose outputs add up, with their recipe and the columns that they read."""
+    """Fitted trees, with their recipe and the columns that they read."""
 
-    stages: Sequence[GBTRegressionModel]
+    ensemble: GBTRegressionModel
     recipe: Recipe
     features: Sequence[str]
     target: str
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction for each row of gap-free features. This takes no shuffle."""
-        scored = rows.withColumns({VECTOR: feature_vector(self.features), column: F.lit(0.0)})
-        total = F.col(column) + F.col(_STAGE_OUTPUT)
-        for stage in self.stages:
-            scored = stage.transform(scored).withColumn(column, total).drop(_STAGE_OUTPUT)
-        return scored.drop(VECTOR)
+        scored = self.ensemble.transform(rows.withColumn(VECTOR, feature_vector(self.features)))
+        return scored.withColumn(column, F.col(_OUTPUT)).drop(VECTOR, _OUTPUT)
 
     def test(self, examples: Examples) -> dict[str, float]:
         """The `TEST_METRICS` of the predictions for these examples."""
         return measure_errors(self.predict(examples.rows, _PREDICTION), examples.label, _PREDICTION)
 
-    def rmse_curve(self, examples: Examples, first_stage: int = 0) -> list[float]:
-        """The error after each tree from a stage on, with one pass over the examples per stage."""
-        residuals = reduce(_residuals, self.stages[:first_stage], examples.vectors)
-        curve = []
-        for stage in self.stages[first_stage:]:
-            curve += map(math.sqrt, stage.evaluateEachIteration(residuals, "squared"))
-            if stage is not self.stages[-1]:
-                residuals = _residuals(residuals, stage)
-        return curve
+    def rmse_curve(self, examples: Examples) -> list[float]:
+        """The error after each tree, from one pass over the examples."""
+        squares = self.ensemble.evaluateEachIteration(examples.vectors, "squared")
+        return list(map(math.sqrt, squares))
 
     def gain_shares(self) -> dict[str, float]:
-        """Each feature's share of the split gain in the first stage, which has nearly all of it."""
-        return dict(zip(self.features, self.stages[0].featureImportances.toArray().tolist()))
+        """Each feature's share of the split gain of all trees."""
+        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, folder: str, notes: Mapping[str, Any]) -> dict[str, Any]:
-        """Store the stages and their metadata, which includes `notes`; return that metadata."""
+        """Store the trees and their metadata, which includes `notes`; return that metadata."""
         metadata = {
             **notes,
             "family": self.recipe.family.name,
             "best_params": self.recipe.parameters,
-            "stage_trees": self.recipe.stage_trees,
             "features": list(self.features),
             "target": self.target,
         }
-
-        def save_stage(number: int) -> None:
-            self.stages[number].write().session(spark).save(f"{folder}/model/stage-{number}")
-
-        run_concurrently(spark, [partial(save_stage, n) for n in range(len(self.stages))])
+        self.ensemble.write().session(spark).save(f"{folder}/model")
         files.write_text(spark, f"{folder}/metadata.json", json.dumps(metadata, indent=2))
         return metadata
 
@@ -153,22 +121,9 @@ class Model:
         metadata = json.loads(files.read_text(spark, f"{folder}/metadata.json"))
         settings = dict(metadata["best_params"])
         trees, seed = settings.pop("n_trees"), settings.pop("seed")
-        family, stage_trees = FAMILIES[metadata["family"]], metadata["stage_trees"]
-
-        def load_stage(number: int) -> GBTRegressionModel:
-            return GBTRegressionModel.read().session(spark).load(f"{folder}/model/stage-{number}")
-
-        numbers = range(math.ceil(trees / stage_trees))
-        stages = run_concurrently(spark, [partial(load_stage, number) for number in numbers])
-        recipe = Recipe(family, settings, trees, seed, stage_trees)
-        return cls(stages, recipe, metadata["features"], metadata["target"]), metadata
-
-
-def _residuals(vectors: DataFrame, stage: GBTRegressionModel) -> DataFrame:
-    """The vectors with a stage's output taken off their label."""
-    label = stage.getLabelCol()
-    unexplained = F.col(label) - F.col(_STAGE_OUTPUT)
-    return stage.transform(vectors).select(VECTOR, unexplained.alias(label))
+        recipe = Recipe(FAMILIES[metadata["family"]], settings, trees, seed)
+        ensemble = GBTRegressionModel.read().session(spark).load(f"{folder}/model")
+        return cls(ensemble, recipe, metadata["features"], metadata["target"]), metadata
 
 
 @dataclass(frozen=True)
@@ -200,12 +155,20 @@ def fit_with_early_stopping(
 ) -> tuple[Model, StoppedCurve]:
     """Grow up to `recipe.trees` trees, until `patience` of them bring no lower validation error.
 
-    The model also holds the rest of the stage in which the curve ends.
+    The model may hold some trees beyond the end of the curve.
     """
-    losses: list[float] = []
-    for stage, model in enumerate(recipe.grow(train)):
-        losses += model.rmse_curve(valid, first_stage=stage)
-        curve = StoppedCurve.of(losses, patience)
-        if curve.stopped_early:
-            break
-    return model, curve
+    # No curve ends within the patience, so the first try allows a third as many trees to peak in.
+    trees = patience + math.ceil(patience / 3)
+    while True:
+        model = replace(recipe, trees=min(trees, recipe.trees)).fit(train)
+        curve = StoppedCurve.of(model.rmse_curve(valid), patience)
+        if curve.stopped_early or trees >= recipe.trees:
+            return model, curve
+        trees *= 2
+
+
+def stopped_recipe(periods: Periods, family: Family = BINNED, **settings: float) -> Recipe:
+    """A family's settings with the tree count that early stopping finds on the validation dates."""
+    recipe = Recipe(family, family.settings(**settings), TREE_CAP)
+    _, curve = fit_with_early_stopping(recipe, periods.train, periods.valid)
+    return replace(recipe, trees=curve.best_iteration)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoalcast.functions.expressions import quoted
+from shoalcast.operators.dedup import fingerprint
 from shoalcast.operators.splits import TemporalSplit, date_range, labelled_rows
 from shoalcast.sources.scratch import freeze
 
@@ -58,8 +59,17 @@ class Examples:
 
     @classmethod
     def frozen(cls, rows: DataFrame, features: Sequence[str], label: str, time: str) -> Examples:
-        """Store the labelled rows once, so that every fit and every score reads the same ones."""
-        return cls(freeze(labelled_rows(rows, time, label)), features, label, time)
+        """Store the labelled rows once, so that every fit and every score reads the same ones.
+
+        Each file is in date order, so a scan of one period skips the pages of the others.
+        """
+        by_date = labelled_rows(rows, time, label).sortWithinPartitions(time, label)
+        return cls(freeze(by_date), features, label, time)
+
+    def fingerprint(self) -> str:
+        """A digest of the dates, features and labels that ignores their last, order-bound bits."""
+        values = [F.col(name).cast("float") for name in (*self.features, self.label)]
+        return fingerprint(self.rows.select(self.time, *values))
 
     def period(self, after: date | None = None, through: date | None = None) -> Examples:
         """The examples with after < date <= through."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 type Settings = Mapping[str, float]
 
@@ -45,29 +45,43 @@ class Range:
 class Family:
     """A search space, sound settings within it, and their translation into MLlib's tree parameters.
 
-    `tree_parameters` also takes the number of rows to be fitted.
+    `tree_parameters` also takes the number of rows to be fitted. `untuned` has the settings that
+    may be chosen but that a search leaves at their defaults.
     """
 
     name: str
     space: Mapping[str, Range]
     defaults: Settings
     tree_parameters: Callable[[Settings, int], dict]
+    untuned: Mapping[str, Range] = field(default_factory=dict)
 
     def settings(self, **overrides: float) -> Settings:
-        """The defaults with some values replaced, each of which must lie within its range."""
+        """The defaults with some values replaced, each of which must lie within its range.
+
+        The depth is given as it takes effect, which may be less than asked for under a leaf limit.
+        """
+        ranges = {**self.space, **self.untuned}
         for name, value in overrides.items():
-            if name not in self.space:
+            if name not in ranges:
                 raise ValueError(f"family {self.name} has no setting {name}")
-            allowed = self.space[name]
+            allowed = ranges[name]
             if not allowed.low <= value <= allowed.high:
                 raise ValueError(f"{name} must lie in {allowed.low}..{allowed.high}, got {value}")
-        return {**self.defaults, **overrides}
+        settings = {**self.defaults, **overrides}
+        if "num_leaves" in settings:
+            settings["max_depth"] = _depth_within_leaf_limit(settings)
+        return settings
+
+
+def _depth_within_leaf_limit(settings: Settings) -> int:
+    """MLlib grows trees level by level, so a leaf limit holds through the last level that fits."""
+    return min(settings["max_depth"], int(math.log2(settings["num_leaves"])))
 
 
 def _sampled_tree(settings: Settings, rows: int, depth: int, leaf_rows: int, gain: float) -> dict:
     return {
         "maxDepth": depth,
-        "maxBins": 64,
+        "maxBins": settings["max_bins"],
         "minInstancesPerNode": leaf_rows,
         # The setting is a drop in the sum of squared errors; MLlib measures gain per row.
         "minInfoGain": gain / rows,
@@ -81,9 +95,7 @@ def _binned(settings: Settings, rows: int) -> dict:
 
 
 def _leaf_limited(settings: Settings, rows: int) -> dict:
-    # MLlib grows trees level by level, so the leaf limit holds through the last level that fits.
-    depth = min(settings["max_depth"], int(math.log2(settings["num_leaves"])))
-    leaf_rows = settings["min_child_samples"]
+    depth, leaf_rows = _depth_within_leaf_limit(settings), settings["min_child_samples"]
     return _sampled_tree(settings, rows, depth, leaf_rows, settings["min_split_gain"])
 
 
@@ -93,6 +105,9 @@ def _gain_pruned(settings: Settings, rows: int) -> dict:
     return _sampled_tree(settings, rows, settings["max_depth"], leaf_rows, settings["gamma"])
 
 
+# The ranges into which each feature is cut. Every level of every tree shuffles a histogram of them.
+BINS = {"max_bins": Range(2, 1024)}
+
 # The search ranges of the three families, in the order that breaks ties between them.
 LEARNING_RATE = Range(0.01, 0.2, log=True)
 SHARE = Range(0.6, 1.0)
@@ -121,8 +136,10 @@ LEAF_LIMITED = Family(
         "subsample": 0.9,
         "colsample_bytree": 0.8,
         "min_split_gain": 0.0,
+        "max_bins": 64,
     },
     _leaf_limited,
+    BINS,
 )
 GAIN_PRUNED = Family(
     "gain_pruned",
@@ -141,7 +158,9 @@ GAIN_PRUNED = Family(
         "subsample": 0.9,
         "colsample_bytree": 0.8,
         "gamma": 0.1,
+        "max_bins": 64,
     },
     _gain_pruned,
+    BINS,
 )
 FAMILIES = {family.name: family for family in (BINNED, LEAF_LIMITED, GAIN_PRUNED)}

@@ -64,3 +64,11 @@ def dedup_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key. Unlike `dropDuplicates`, a retried task picks the same one again."""
     others = [name for name in df.columns if name not in keys]
     return keep_first(df, keys, smallest_first(others or keys))
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A digest by which to recognise the same rows, equally often repeated, in any order."""
+    # The hash skips nulls, so without their positions (1, null) would equal (null, 1).
+    row_hash = F.xxhash64("*", *map(F.isnull, df.columns)).cast("decimal(38, 0)")
+    n_rows, total = df.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.functions.metrics import regression_metrics
-from shoalcast.ml.boosting import Model, Recipe, measure_errors
+from shoalcast.ml.boosting import Model, Recipe, measure_errors, stopped_recipe
 from shoalcast.ml.examples import Examples, Periods, feature_array
 from shoalcast.ml.registry import Bundle, Registry
 from shoalcast.ml.search import Search, Trial, TrialLog, best_trials
@@ -106,15 +106,19 @@ def fit_with_statistics(
 
 def publish_recipe(
     rows: DataFrame,
-    recipe: Recipe,
+    recipe: Recipe | None,
     registry: Registry,
     name: str = MODEL_NAME,
     fill_scope: Scope = "global",
     exact_statistics: bool = True,
 ) -> int:
-    """Fit known settings on a whole panel or gold table and publish them; return the version id."""
+    """Fit known settings on a whole panel or gold table and publish them; return the version id.
+
+    Without a recipe, those are the default settings with the tree count that early stopping finds.
+    """
     with scratch_scope(registry.spark):
         examples = training_examples(rows, fill_scope)
+        recipe = recipe or stopped_recipe(Periods.of(examples))
         model, stats = fit_with_statistics(recipe, examples, exact_statistics)
         notes = {"n_rows": examples.labels.n, "fill_scope": fill_scope}
         return registry.publish(name, model, stats, notes)

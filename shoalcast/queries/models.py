@@ -1,7 +1,8 @@
 """Training, publishing and applying models.
 
-These queries are for a quick look, so by default they grow short ensembles. The jobs behind them
-default to the full cap of 4,000 trees with early stopping.
+A query that fits one recipe lets early stopping choose its tree count, as the training job does,
+unless it is given a count or a recipe. A search multiplies that work by its trials, so the search
+queries default to the lower caps below; pass `Search()` for the job's cap of 4,000 trees.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalcast.ml import diagnostics
-from shoalcast.ml.boosting import Recipe
+from shoalcast.ml.boosting import TREE_CAP, Recipe, stopped_recipe
 from shoalcast.ml.examples import Examples, Periods
-from shoalcast.ml.families import BINNED, GAIN_PRUNED, LEAF_LIMITED, Family
+from shoalcast.ml.families import BINNED, GAIN_PRUNED, LEAF_LIMITED, Family, Settings
 from shoalcast.ml.registry import Registry, newest_version
 from shoalcast.ml.search import RANDOM_TRIALS, Search, TrialLog, trial_report
 from shoalcast.plans import inference, training
@@ -34,10 +35,9 @@ from shoalcast.session import run_concurrently
 from shoalcast.sources.scratch import new_folder, scratch_scope
 from shoalcast.sources.tables import Tables, small_table
 
-QUICK_TREES = 10
-QUICK_RECIPE = Recipe(BINNED, BINNED.defaults, QUICK_TREES)
-QUICK_SEARCH = Search(n_trials=3, tree_cap=QUICK_TREES)
+SHORT_SEARCH = Search(n_trials=3, tree_cap=60)
 FULL_SEARCH_TRIALS = 30
+FULL_SEARCH_TREES = 8
 
 
 @contextmanager
@@ -55,16 +55,20 @@ def _new_log(spark: SparkSession) -> TrialLog:
 
 
 def _fit_family(
-    spark: SparkSession, data_dir: str, family: Family, trees: int, settings: dict[str, float]
+    spark: SparkSession, data_dir: str, family: Family, trees: int | None, settings: Settings
 ) -> DataFrame:
-    recipe = Recipe(family, family.settings(**settings), trees)
     folder = new_folder(spark, family.name)
     with _archive_examples(spark, data_dir) as examples:
-        return training.refit_and_test(recipe, Periods.of(examples), folder).test_predictions
+        periods = Periods.of(examples)
+        if trees is None:
+            recipe = stopped_recipe(periods, family, **settings)
+        else:
+            recipe = Recipe(family, family.settings(**settings), trees)
+        return training.refit_and_test(recipe, periods, folder).test_predictions
 
 
 def fit_binned(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, **settings: float
+    spark: SparkSession, data_dir: str, trees: int | None = None, **settings: float
 ) -> DataFrame:
     """Fit and store the family tuned on depth and split borders, and predict the test dates.
 
@@ -75,20 +79,20 @@ def fit_binned(
 
 
 def fit_leaf_limited(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, **settings: float
+    spark: SparkSession, data_dir: str, trees: int | None = None, **settings: float
 ) -> DataFrame:
     """Fit and store the family tuned on leaf count and leaf size, and predict the test dates."""
     return _fit_family(spark, data_dir, LEAF_LIMITED, trees, settings)
 
 
 def fit_gain_pruned(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, **settings: float
+    spark: SparkSession, data_dir: str, trees: int | None = None, **settings: float
 ) -> DataFrame:
     """Fit and store the family tuned on split gain and child weight, and predict the test dates."""
     return _fit_family(spark, data_dir, GAIN_PRUNED, trees, settings)
 
 
-def tune_families(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
+def tune_families(spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """Search the settings of all three families for the lowest validation error.
 
     One row per family and trial, with its seeded settings and the tree count at which it did best.
@@ -99,7 +103,9 @@ def tune_families(spark: SparkSession, data_dir: str, search: Search = QUICK_SEA
     return trial_report(spark, trials).drop("attempt")
 
 
-def adaptive_search(spark: SparkSession, data_dir: str, tree_cap: int = 5) -> DataFrame:
+def adaptive_search(
+    spark: SparkSession, data_dir: str, tree_cap: int = FULL_SEARCH_TREES
+) -> DataFrame:
     """Search 30 trials per family, the later ones guided by the errors of the earlier ones.
 
     The first ten of a family are random. The rest, marked `is_guided`, run in waves of five, each
@@ -110,7 +116,7 @@ def adaptive_search(spark: SparkSession, data_dir: str, tree_cap: int = 5) -> Da
 
 
 def resume_tuning(
-    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH, first_budget: int = 4
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH, first_budget: int = 4
 ) -> DataFrame:
     """Search in two attempts: one that ends on its budget, and one that resumes from the log.
 
@@ -124,18 +130,19 @@ def resume_tuning(
     return trial_report(spark, trials)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, recipe: Recipe | None = None) -> DataFrame:
     """The training and validation error after each tree, until early stopping or the cap.
 
     It shows whether a model is still learning or has begun to overfit. `is_best` marks the tree
     count to keep.
     """
+    recipe = recipe or Recipe(BINNED, BINNED.defaults, TREE_CAP)
     with _archive_examples(spark, data_dir) as examples:
         return diagnostics.boosting_curve(recipe, Periods.of(examples))
 
 
 def walk_forward_validation(
-    spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
+    spark: SparkSession, data_dir: str, recipe: Recipe | None = None
 ) -> DataFrame:
     """The errors on four successive periods, each after training on all earlier dates.
 
@@ -143,11 +150,11 @@ def walk_forward_validation(
     next. It fails on fewer than five dates.
     """
     with _archive_examples(spark, data_dir) as examples:
-        return diagnostics.walk_forward(recipe, examples)
+        return diagnostics.walk_forward(recipe or stopped_recipe(Periods.of(examples)), examples)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
+    spark: SparkSession, data_dir: str, recipe: Recipe | None = None
 ) -> DataFrame:
     """The features ranked by how much the model's test error depends on them.
 
@@ -156,11 +163,12 @@ def feature_importance(
     """
     with _archive_examples(spark, data_dir) as examples:
         periods = Periods.of(examples)
-        return diagnostics.feature_importance(recipe.fit(periods.refit), periods.test)
+        model = (recipe or stopped_recipe(periods)).fit(periods.refit)
+        return diagnostics.feature_importance(model, periods.test)
 
 
 def train_and_publish(
-    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:
     """Run the training job on the archived panel, and report on each family.
 
@@ -172,7 +180,7 @@ def train_and_publish(
 
 
 def publish_and_reload(
-    spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
+    spark: SparkSession, data_dir: str, recipe: Recipe | None = None
 ) -> DataFrame:
     """Publish a tested model and then its refit on all rows, and verify both stored bundles.
 
@@ -181,7 +189,8 @@ def publish_and_reload(
     """
     registry = _new_registry(spark)
     with _archive_examples(spark, data_dir) as examples:
-        fitted_on = [Periods.of(examples).refit, examples]
+        periods = Periods.of(examples)
+        recipe, fitted_on = recipe or stopped_recipe(periods), [periods.refit, examples]
         jobs = [partial(training.fit_with_statistics, recipe, rows) for rows in fitted_on]
         fits = run_concurrently(spark, jobs)
         version_ids = [
@@ -212,7 +221,7 @@ def publish_and_reload(
 
 
 def score_and_monitor(
-    spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE
+    spark: SparkSession, data_dir: str, recipe: Recipe | None = None
 ) -> DataFrame:
     """Publish a model of the archive, and run the inference job on a copy of the history.
 
@@ -235,7 +244,7 @@ def score_and_monitor(
 
 
 def raw_to_predictions(
-    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:
     """The full cycle: refresh the layers, train and publish a model, and score the batch.
 

@@ -8,11 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoalcast.ml.families import FAMILIES
+from shoalcast.ml.boosting import Recipe
+from shoalcast.ml.families import BINNED, FAMILIES
+from shoalcast.ml.search import Search
 from shoalcast.queries import features_sql, layers_sql, models, streams
 from shoalcast.schemas import FEATURES, KEY, LABEL, PREDICTION
 from tests.compare import assert_matches_sql, connect
 
+TEN_TREES = Recipe(BINNED, BINNED.defaults, 10)
+TEN_TREE_SEARCH = Search(tree_cap=10)
+
 WITH_SPLIT = f"""
     SELECT * FROM ({features_sql.MODEL_FEATURES})
     JOIN {features_sql.split_dates("panel_archive")} USING (fecha)
@@ -58,7 +63,7 @@ def assert_sound_batch_predictions(result, archive: pd.DataFrame, data_dir: str)
     "fit", [models.fit_binned, models.fit_leaf_limited, models.fit_gain_pruned]
 )
 def test_each_family_beats_the_mean_on_the_test_dates(spark, small_dir, archive, fit):
-    result = fit(spark, small_dir)
+    result = fit(spark, small_dir, trees=10)
     test_rows = f"SELECT cell_id, fecha, {LABEL} FROM ({WITH_SPLIT}) WHERE split = 'test'"
     assert_matches_sql(result.drop(PREDICTION), test_rows, small_dir)
     rows = result.toPandas()
@@ -67,8 +72,8 @@ def test_each_family_beats_the_mean_on_the_test_dates(spark, small_dir, archive,
 
 
 def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archive):
-    unbroken = models.tune_families(spark, small_dir).toPandas()
-    resumed = models.resume_tuning(spark, small_dir).toPandas()
+    unbroken = models.tune_families(spark, small_dir, TEN_TREE_SEARCH).toPandas()
+    resumed = models.resume_tuning(spark, small_dir, TEN_TREE_SEARCH).toPandas()
     assert_sound_trials(unbroken, archive, 3)
     assert list(resumed.pop("attempt")) == [1] * 4 + [2] * 5
     pd.testing.assert_frame_equal(resumed, unbroken)
@@ -81,9 +86,11 @@ def test_the_adaptive_search_does_better_once_it_is_guided(spark, small_dir, arc
     assert trials[trials.trial >= 10].rmse.mean() < trials[trials.trial < 10].rmse.mean()
 
 
-def test_the_boosting_curve(spark, small_dir):
+def test_the_boosting_curve_ends_by_patience(spark, small_dir):
     curve = models.boosting_curve(spark, small_dir).toPandas()
-    assert list(curve.n_trees) == list(range(1, curve.tree_cap[0] + 1))
+    (best,) = curve.n_trees[curve.is_best]
+    assert list(curve.n_trees) == list(range(1, best + 150 + 1))
+    assert set(curve.tree_cap) == {4000}
     assert (curve.train_rmse.diff().dropna() < 0).all()
     assert list(curve.index[curve.is_best]) == [curve.valid_rmse.idxmin()]
     assert curve.valid_rmse.min() < curve.baseline_rmse[0]
@@ -92,7 +99,7 @@ def test_the_boosting_curve(spark, small_dir):
 def test_walking_forward(spark, small_dir, archive):
     position = archive.fecha.rank(method="dense").astype(int) - 1
     block = 5 * position // archive.fecha.nunique()
-    folds = models.walk_forward_validation(spark, small_dir).collect()
+    folds = models.walk_forward_validation(spark, small_dir, TEN_TREES).collect()
     assert [fold.fold for fold in folds] == [1, 2, 3, 4]
     for fold in folds:
         train, test = archive[block < fold.fold], archive[block == fold.fold]
@@ -104,13 +111,13 @@ def test_walking_forward(spark, small_dir, archive):
 
 
 def test_feature_importance_ranks_every_feature(spark, small_dir):
-    ranking = models.feature_importance(spark, small_dir).toPandas()
+    ranking = models.feature_importance(spark, small_dir, TEN_TREES).toPandas()
     assert sorted(ranking.feature) == sorted(FEATURES)
     assert ranking.rmse_increase.is_monotonic_decreasing and ranking.rmse_increase[0] > 0.05
 
 
 def test_the_training_report(spark, small_dir, archive):
-    report = models.train_and_publish(spark, small_dir).toPandas()
+    report = models.train_and_publish(spark, small_dir, TEN_TREE_SEARCH).toPandas()
     sizes = [len(labels(archive, split)) for split in ("train", "valid", "test")]
     test = labels(archive, "test")
     assert report.iloc[:, :5].values.tolist() == [[family, *sizes, 3] for family in FAMILIES]
@@ -121,7 +128,7 @@ def test_the_training_report(spark, small_dir, archive):
 
 
 def test_published_models_reload_exactly(spark, small_dir, archive):
-    publications = models.publish_and_reload(spark, small_dir).collect()
+    publications = models.publish_and_reload(spark, small_dir, TEN_TREES).collect()
     assert [(row.publication, row.is_latest) for row in publications] == [(1, False), (2, True)]
     for row, fitted in zip(publications, (archive[archive.split != "test"], archive)):
         assert (row.n_rows, row.features, row.target) == (len(fitted), FEATURES, LABEL)
@@ -132,11 +139,11 @@ def test_published_models_reload_exactly(spark, small_dir, archive):
 
 @pytest.mark.parametrize("score", [models.score_and_monitor, streams.stream_scoring])
 def test_every_batch_row_gets_a_prediction(spark, small_dir, archive, score):
-    assert_sound_batch_predictions(score(spark, small_dir), archive, small_dir)
+    assert_sound_batch_predictions(score(spark, small_dir, TEN_TREES), archive, small_dir)
 
 
 def test_the_full_cycle(spark, small_dir, archive):
-    result = models.raw_to_predictions(spark, small_dir)
+    result = models.raw_to_predictions(spark, small_dir, TEN_TREE_SEARCH)
     assert_sound_batch_predictions(result, archive, small_dir)
     (run,) = result.drop(*KEY, PREDICTION).distinct().collect()
     assert run.n_training_rows == len(connect(small_dir).sql(layers_sql.RAW_TO_SILVER))
