@@ -45,3 +45,11 @@ def constant(value: object) -> Column:
 def constant_array(json_items: Iterable[str], item_type: T.DataType) -> Column:
     """An array literal, sent as one JSON text instead of item by item."""
     return F.from_json(F.lit(f"[{','.join(json_items)}]"), T.ArrayType(item_type), EXACT_JSON)
+
+
+def any_of(conditions: list[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, since a long chain overflows the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])

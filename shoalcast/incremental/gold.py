@@ -69,12 +69,13 @@ class FeatureStore:
 
         These lie between a cell's delivered dates, or are the nearest few on either side. Each date
         is measured from the nearest day of the delivered span, so one within it is its own anchor.
-        Only the key columns of the table are read for this.
+        Only the key columns of the delivered cells are read for this.
         """
         spans = delivery.groupBy(CELL).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
+        stored = self.table.read(KeySet.cells_of(delivery)).select(KEY)
         distance = F.datediff(DATE, "anchor")
         anchored = (
-            join_salted(self.table.read().select(KEY), spans, [CELL], spread_by=[DATE])
+            join_salted(stored, spans, [CELL], spread_by=[DATE])
             .withColumn("anchor", F.greatest("first", F.least("last", DATE)))
             .withColumn("side", F.sign(distance))
         )
@@ -98,7 +99,7 @@ class LayerStore:
         return KeyedTable.named(self.panel.tables, SUMMARY_TABLE, SUMMARY_KEY)
 
     def merge(self, delivery: RawFeeds) -> None:
-        """Merge raw rows of any of the cell feeds into the panel, and from there into gold."""
+        """Merge raw rows of any of the feeds into the panel, and from there into gold."""
         self.panel.merge(delivery)
         self.follow_panel()
 
@@ -125,10 +126,9 @@ class LayerStore:
 
     def _resummarise(self, changed: DataFrame) -> None:
         """Summarise the changed months anew; a corrected zone may leave its old group empty."""
-        first, last = changed.agg(month_start(F.min(DATE)), F.last_day(F.max(DATE))).first()
-        if first is None:
+        months = [constant(row[0]) for row in changed.select(month_start(DATE)).distinct().collect()]
+        if not months:
             return
-        period = constant(first), constant(last)
-        kept = self.summary.read().where(~F.make_date(YEAR, MONTH, F.lit(1)).between(*period))
-        anew = zone_month_summary(self.panel.table.read().where(F.col(DATE).between(*period)))
+        kept = self.summary.read().where(~F.make_date(YEAR, MONTH, F.lit(1)).isin(months))
+        anew = zone_month_summary(self.panel.table.read().where(month_start(DATE).isin(months)))
         self.summary.replace(kept.unionByName(anew))

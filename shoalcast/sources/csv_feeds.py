@@ -38,11 +38,11 @@ def load_csv(
     The load is a stream that ends when it has caught up. Its checkpoint, kept beside the table,
     remembers the files, and the file sink commits their rows exactly once even if the load is
     interrupted. A file with a wrong header or a malformed row fails the load, which names the file
-    and appends nothing; correct or withdraw that file and load again.
+    and appends nothing of its batch; correct or withdraw that file and load again.
     """
     rows = (
         spark.readStream.schema(feed.raw_schema)
-        .options(**CSV_FORMAT, **files.OF_ANY_AGE)
+        .options(**CSV_FORMAT, **files.OF_ANY_AGE, **files.BOUNDED_BATCHES)
         .options(multiLine=True, enforceSchema=False, mode="FAILFAST", ignoreMissingFiles=True)
         # The reader turns any text equal to this marker into null, so no delivery may contain it.
         .option("nullValue", uuid.uuid4().hex)

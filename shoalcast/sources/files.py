@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,6 +14,11 @@ from pyspark.sql import SparkSession
 # Without this option, a stream skips files that are a week older than the newest one it has seen.
 OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# A stream works off a backlog in batches of this size, so that a failure repeats only one of them.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 << 30)}
+
+RETIRED_FOLDER = "_retired"
+
 _GLOB_CHARACTERS = frozenset("\\*?[]{},")
 
 
@@ -38,6 +45,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern; none if the folder is absent."""
     file_system, glob = resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -57,6 +70,32 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the block a hidden folder to fill, which takes the place of `path` if the block succeeds.
+
+    What was there is kept under `_retired` beside it, so that a bad refresh can be undone.
+    """
+    file_system, target = resolve(spark, path)
+    parent, token = file_system.makeQualified(target).getParent().toString(), uuid.uuid4().hex
+    _, draft = resolve(spark, f"{parent}/_draft-{token}")
+    version = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{token[:8]}"
+    _, retired = resolve(spark, f"{parent}/{RETIRED_FOLDER}/{version}")
+    try:
+        yield draft.toString()
+        had_content = file_system.exists(target)
+        if had_content:
+            file_system.mkdirs(retired.getParent())
+            if not file_system.rename(target, retired):
+                raise OSError(f"could not retire {path}")
+        if not file_system.rename(draft, target):
+            if had_content:
+                file_system.rename(retired, target)
+            raise OSError(f"could not replace {path}")
+    finally:
+        file_system.delete(draft, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole text of a small file."""
     file_system, hadoop_path = resolve(spark, path)

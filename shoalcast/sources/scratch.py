@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,16 @@ def computed(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return _store(build(), folder)
 
 
+def leaves_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query, whose first argument is the session, through `computed`."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
+        return computed(spark, lambda: query(spark, *args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `freeze` makes inside the block when the block ends.

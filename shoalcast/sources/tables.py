@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shoalcast.schemas import TABLE_SCHEMAS
 from shoalcast.session import step
 from shoalcast.sources import files
-from shoalcast.sources.scratch import new_folder, shared_folder
+from shoalcast.sources.scratch import freeze, new_folder, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +47,24 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(location)
 
 
-def replace_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace a table and return it as stored."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    _save(writer, location, partition_by)
-    return read_table(df.sparkSession, location, df.schema.toNullable())
+def replace_table(
+    df: DataFrame, location: str, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Create or replace a table and return it as stored.
+
+    The new rows are written aside first. Until they are complete, and if they fail, the old table
+    stays readable; they may also be computed from it.
+    """
+    spark, options = df.sparkSession, options or {}
+    if in_catalog(location):
+        with scratch_scope(spark):
+            rows = freeze(df) if table_exists(spark, location) else df
+            _save(rows.write.mode("overwrite").options(**options), location)
+    else:
+        with files.replacing(spark, location) as draft:
+            df.write.options(**options).parquet(draft)
+        spark.catalog.refreshByPath(location)
+    return read_table(spark, location, df.schema.toNullable())
 
 
 def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -62,7 +75,7 @@ def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ())
     _save(df.write.mode("append").options(**attempt), location, partition_by)
 
 
-def _save(writer: DataFrameWriter, location: str, partition_by: Sequence[str]) -> None:
+def _save(writer: DataFrameWriter, location: str, partition_by: Sequence[str] = ()) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if in_catalog(location):

@@ -33,7 +33,9 @@ _start_lock = Lock()
 def read_stream(source: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files, those present and those still to come, read with its declared schema."""
     reader = source.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**files.OF_ANY_AGE)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.options(**files.BOUNDED_BATCHES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Only under its plain path is a table that a stream wrote limited to its committed files.
     location = source.locate(name)

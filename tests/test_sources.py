@@ -50,6 +50,28 @@ def test_replacing_repeats_and_appending_adds(spark, tmp_path, in_catalog):
     assert_same_rows(read_table(spark, location), [("a", 1)] * 2)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, in_catalog):
+    location = "catalog:default.kept" if in_catalog else str(tmp_path / "pairs")
+    old = replace_table(frame(spark, PAIRS, [("a", 1)]), location)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(old.selectExpr("k", "bigint(raise_error('stopped on purpose')) v"), location)
+    assert_same_rows(read_table(spark, location), [("a", 1)])
+    assert not list(tmp_path.glob("_*"))
+    assert_same_rows(replace_table(old.selectExpr("k", "v + 1 AS v"), location), [("a", 2)])
+    assert len(list(tmp_path.glob("_retired/pairs-*"))) == (0 if in_catalog else 1)
+
+
+def test_a_computed_result_is_all_that_its_steps_leave(spark):
+    def tables():
+        return set(files.find(spark, scratch.shared_folder(spark), "shoalcast/frozen-*"))
+
+    before = tables()
+    result = scratch.computed(spark, lambda: scratch.freeze(scratch.freeze(spark.range(1))))
+    assert len(tables() - before) == 1
+    assert_same_rows(result, [(0,)])
+
+
 def test_a_frozen_frame_ignores_later_changes_to_its_source(spark, target):
     frozen = scratch.freeze(target.replace("pairs", frame(spark, PAIRS, [("a", 1)])))
     target.replace("pairs", frame(spark, PAIRS, [("b", 2)]))
@@ -106,6 +128,15 @@ def test_the_latest_upsert_of_a_key_counts_also_after_compaction(spark, keyed):
     assert_same_rows(keyed.read(wanted), [("0", 8), ("2", 10)])
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, keyed):
+    keyed.upsert(spark.range(50_000).selectExpr("string(id) AS k", "0L AS v"))
+    for n in range(1, 7):
+        keyed.upsert(frame(spark, PAIRS, [("0", n), (str(n), n)]))
+    folders = {Path(file).parent.name for file in keyed.read().inputFiles()}
+    assert "revision=1" in folders and len(folders) <= 3
+    assert_same_rows(keyed.read().where("v > 0"), [("0", 6), *((str(n), n) for n in range(1, 7))])
+
+
 def test_an_interrupted_upsert_is_never_read(spark, keyed):
     keyed.upsert(frame(spark, PAIRS, [("a", 1)]))
     replace_table(frame(spark, PAIRS, [("a", 2), ("b", 2)]), f"{keyed.path}/revision=2")
