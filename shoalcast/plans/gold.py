@@ -15,7 +15,6 @@ from shoalcast.operators.series_functions import Lag, RollingMean, SeriesFunctio
 from shoalcast.plans.silver import build_panel, refresh_silver
 from shoalcast.schemas import (
     BATCH_COLUMNS,
-    BATCH_TABLE,
     CELL,
     CHLOROPHYLL,
     DATE,
@@ -26,6 +25,8 @@ from shoalcast.schemas import (
     SST,
     SUMMARY_MEANS,
     SUMMARY_TABLE,
+    TO_SCORE,
+    TO_SCORE_TABLE,
     YEAR,
     ZONE,
     Feed,
@@ -56,14 +57,14 @@ def gold_features(panel: DataFrame) -> DataFrame:
     return cell_series(panel).with_columns(gold_functions()).rows()
 
 
-def unlabelled_rows(cleaned: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The cells and dates that have been observed but not labelled, in the form that scoring takes.
+def scoring_rows(cleaned: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Every observed cell and date in the form that scoring takes; `to_score` if it has no label.
 
-    Labels arrive after the other feeds, so these are the rows worth predicting. Their rolling and
-    lagged values reach back into the cell's labelled rows, as those of the training rows do.
+    Labels arrive after the other feeds, so those are the rows worth predicting. The labelled rows
+    come along as their history, from which scoring derives anomalies, lags and rolling means.
     """
-    observed = freeze(build_panel(cleaned, require_biomass=False))
-    return gold_features(observed).where(present(LABEL).isNull()).select(BATCH_COLUMNS)
+    observed = gold_features(freeze(build_panel(cleaned, require_biomass=False)))
+    return observed.select(*BATCH_COLUMNS, present(LABEL).isNull().alias(TO_SCORE))
 
 
 def zone_month_summary(panel: DataFrame, means: Mapping[str, str] = SUMMARY_MEANS) -> DataFrame:
@@ -96,7 +97,7 @@ def refresh_batch(silver: Tables, target: Tables) -> DataFrame:
     """Replace the table of rows to score from the five silver tables, and return it."""
     cleaned = {feed: silver.read(feed.silver_table) for feed in FEEDS}
     with scratch_scope(target.spark):
-        return target.rebuild(BATCH_TABLE, lambda: unlabelled_rows(cleaned))
+        return target.rebuild(TO_SCORE_TABLE, lambda: scoring_rows(cleaned))
 
 
 def refresh_all(

@@ -145,9 +145,9 @@ RAW_TO_GOLD_FEATURES = _with_gold_features(f"({RAW_TO_SILVER})")
 _OBSERVED_ROWS = panel(join_biomass="LEFT JOIN")
 
 ROWS_TO_SCORE = f"""
-SELECT * EXCLUDE (anio, log_densidad, densidad_ton_km2)
+SELECT * EXCLUDE (anio, log_densidad, densidad_ton_km2),
+    log_densidad IS NULL OR isnan(log_densidad) AS to_score
 FROM ({_with_gold_features(f"({_OBSERVED_ROWS})")})
-WHERE log_densidad IS NULL OR isnan(log_densidad)
 """
 
 ZONE_MONTH_SUMMARY = _summary("panel_archive")

@@ -27,6 +27,7 @@ LABEL = "log_densidad"
 PREDICTION = "predicted_log_densidad"
 INGESTED_AT = "_ingested_at"
 RUN_TIME = "inference_time"
+TO_SCORE = "to_score"
 
 MODEL_NAME = "densidad_model"
 
@@ -40,6 +41,7 @@ _COLUMN_TYPES = {
     ZONE: T.LongType(),
     INGESTED_AT: T.TimestampType(),
     RUN_TIME: T.TimestampType(),
+    TO_SCORE: T.BooleanType(),
     "n_celdas": T.LongType(),
     "trial_id": T.LongType(),
     "run_id": T.LongType(),
@@ -171,6 +173,7 @@ PANEL_TABLE = "silver_panel"
 FEATURES_TABLE = "gold_features"
 SUMMARY_TABLE = "gold_agg_zona_mes"
 BATCH_TABLE = "scoring_batch"
+TO_SCORE_TABLE = "rows_to_score"
 PREDICTIONS_TABLE = "predictions"
 DRIFT_TABLE = "drift_metrics"
 VERSIONS_TABLE = "model_versions"
@@ -189,6 +192,7 @@ TABLE_SCHEMAS = {
     FEATURES_TABLE: typed_schema(GOLD_COLUMNS),
     SUMMARY_TABLE: typed_schema([*SUMMARY_KEY, *SUMMARY_MEANS, "n_celdas"]),
     BATCH_TABLE: typed_schema(BATCH_COLUMNS),
+    TO_SCORE_TABLE: typed_schema([*BATCH_COLUMNS, TO_SCORE]),
     VERSIONS_TABLE: typed_schema(["version_id", "name", "create_time", "uri", "metadata_json"]),
     ARCHIVE_TABLE: typed_schema(PANEL_COLUMNS),
     HISTORY_TABLE: typed_schema(PREDICTION_COLUMNS),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalcast.schemas import GOLD_FEATURES, KEY, Feed, typed_schema
+from shoalcast.schemas import GOLD_FEATURES, KEY, TO_SCORE, Feed, typed_schema
 from shoalcast.sources.keyed import KeyedTable, live_revisions
 from shoalcast.sources.tables import in_catalog, read_table
 
@@ -28,9 +28,10 @@ def read_raw_feed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
 def read_cell_rows(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """Columns of a table with one row per cell and date, whether a refresh or merges wrote it.
 
-    The two gold features are left out if the table lacks them, since they can be derived.
+    The two gold features, which can be derived, and `to_score` are left out if the table lacks them.
     """
-    stored = _stored_columns(spark, location, [c for c in columns if c not in GOLD_FEATURES])
+    optional = [*GOLD_FEATURES, TO_SCORE]
+    stored = _stored_columns(spark, location, [name for name in columns if name not in optional])
     schema = typed_schema(name for name in columns if name in stored)
     if not in_catalog(location) and live_revisions(spark, location):
         return KeyedTable(spark, location, schema, KEY).read()

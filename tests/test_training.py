@@ -25,12 +25,23 @@ from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
 from shoalcast.plans import inference, training
-from shoalcast.plans.features import model_features
+from shoalcast.plans.features import SERIES_FEATURES, model_features
+from shoalcast.plans.gold import scoring_rows
+from shoalcast.plans.silver import clean_feed
 from shoalcast.queries import features_sql
 from shoalcast.reports import experiments
-from shoalcast.schemas import FEATURES, KEY, LABEL, MODEL_NAME, PREDICTION
+from shoalcast.schemas import (
+    BIOMASS,
+    CELL_FEEDS,
+    CLIMATE,
+    FEATURES,
+    KEY,
+    LABEL,
+    MODEL_NAME,
+    PREDICTION,
+)
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.frames import INF, frame, week
+from tests.frames import INF, frame, raw_feed, week
 
 TINY_SEARCH = Search(n_trials=2, tree_cap=2)
 
@@ -63,7 +74,8 @@ def test_draws_stay_in_range_differ_between_trials_and_repeat(family):
     draws = [draw_settings(family, trial, 42) for trial in range(200)]
     history = list(zip(draws, range(20)))
     guided = [draw_settings(family, trial, 42, history) for trial in range(20)]
-    assert all(family.settings(**settings) == settings for settings in draws + guided)
+    for settings in draws + guided:
+        assert all(r.low <= settings[name] <= r.high for name, r in family.space.items())
     assert len({json.dumps(settings) for settings in draws}) == 200
     assert draws[7] == draw_settings(family, 7, 42) != draw_settings(family, 7, 43)
     below_geometric_middle = sum(s["learning_rate"] < math.sqrt(0.01 * 0.2) for s in draws)
@@ -91,12 +103,18 @@ def test_settings_outside_the_familys_space_are_refused(settings):
 def test_no_tree_exceeds_the_leaf_limit(examples):
     settings = LEAF_LIMITED.settings(max_depth=12, num_leaves=24, min_child_samples=5)
     model = Recipe(LEAF_LIMITED, settings, 2).fit(examples)
-    assert all((tree.numNodes + 1) // 2 <= 24 for tree in model.stages[0].trees)
+    assert all((tree.numNodes + 1) // 2 <= 24 for tree in model.ensemble.trees)
+    assert model.recipe.parameters["max_depth"] == model.ensemble.trees[0].depth == 4
+
+
+def test_the_number_of_bins_is_a_setting(examples):
+    model = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(max_bins=2), 1).fit(examples)
+    assert model.ensemble.trees[0].depth <= len(examples.features)
 
 
 def test_a_higher_split_gain_gives_smaller_trees(examples):
     recipes = [Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(gamma=gamma), 2) for gamma in (1e-8, 5.0)]
-    lenient, strict = (recipe.fit(examples).stages[0].totalNumNodes for recipe in recipes)
+    lenient, strict = (recipe.fit(examples).ensemble.totalNumNodes for recipe in recipes)
     assert strict < lenient
 
 
@@ -115,20 +133,18 @@ def test_fits_and_logged_curves_stop_by_the_same_rule(spark):
 
 
 def test_early_stopping_grows_far_fewer_trees_than_the_cap(periods):
-    recipe = Recipe(BINNED, BINNED.settings(depth=4), 4000, stage_trees=2)
+    recipe = Recipe(BINNED, BINNED.settings(depth=4), 4000)
     model, curve = fit_with_early_stopping(recipe, periods.train, periods.valid, patience=2)
-    grown = sum(stage.getNumTrees for stage in model.stages)
-    assert curve.stopped_early and grown < len(curve.losses) + recipe.stage_trees
+    assert curve.stopped_early and model.ensemble.getNumTrees < 2 * len(curve.losses)
     refitted = replace(recipe, trees=curve.best_iteration).fit(periods.train)
     assert refitted.test(periods.valid)["rmse"] == pytest.approx(curve.best_rmse)
 
 
-def test_each_stage_goes_on_where_the_last_ended_also_after_a_reload(spark, examples, tmp_path):
-    model = Recipe(BINNED, BINNED.settings(depth=4), 5, stage_trees=2).fit(examples)
+def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
+    model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
-    assert [stage.getNumTrees for stage in model.stages] == [2, 2, 1]
+    assert model.ensemble.treeWeights == [1] + [0.01] * 4
     assert all(later < earlier for earlier, later in pairwise(curve))
-    assert model.rmse_curve(examples, first_stage=1) == pytest.approx(curve[2:])
 
     model.save(spark, str(tmp_path), {})
     reloaded, _ = Model.load(spark, str(tmp_path))
@@ -139,15 +155,15 @@ def test_each_stage_goes_on_where_the_last_ended_also_after_a_reload(spark, exam
 
 def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path, monkeypatch):
     log = TrialLog(spark, str(tmp_path / "broken"))
-    grow = Recipe.grow
+    fit = Recipe.fit
 
     def fail_last_family(recipe, rows):
         if recipe.family is GAIN_PRUNED:
             raise InterruptedError
-        return grow(recipe, rows)
+        return fit(recipe, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Recipe, "grow", fail_last_family)
+        patch.setattr(Recipe, "fit", fail_last_family)
         TINY_SEARCH.run(periods, log)
     resumed = TINY_SEARCH.run(periods, log)
     unbroken = TINY_SEARCH.run(periods, TrialLog(spark, str(tmp_path / "unbroken")))
@@ -162,6 +178,18 @@ def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path,
         TINY_SEARCH.run(replace(periods, train=periods.refit), log)
 
 
+def test_a_search_is_not_resumed_after_one_label_changed(spark, examples, periods, tmp_path):
+    log, search = TrialLog(spark, str(tmp_path)), Search(1, 1, families=[BINNED])
+    trials = search.run(periods, log)
+    reordered = Periods.of(replace(examples, rows=examples.rows.repartition(3)))
+    assert search.run(reordered, log) == trials
+
+    one = F.col("signal") == periods.train.rows.first().signal
+    corrected = examples.rows.withColumn("y", F.when(one, 9.0).otherwise(F.col("y")))
+    with pytest.raises(ValueError, match="another fingerprint of the rows"):
+        search.run(Periods.of(replace(examples, rows=corrected)), log)
+
+
 def test_fits_that_fill_the_cache_run_one_at_a_time(spark, examples, tmp_path, monkeypatch):
     fit, alone = GBTRegressor.fit, Lock()
 
@@ -282,6 +310,21 @@ def test_a_refit_keeps_the_settings_and_scoring_fills_gaps_as_training_did(
     assert_same_rows(appended.select(*KEY, PREDICTION), expected.select(*KEY, PREDICTION))
 
 
+def test_new_rows_are_scored_with_their_cells_history(spark, awkward, registry, target):
+    series = [("A", str(week(n)), 1, str(10 + 2 * n), str(n), "35", str(n / 2)) for n in range(1, 6)]
+    raws = {feed: raw_feed(spark, feed, series[: 4 if feed == BIOMASS else 5]) for feed in CELL_FEEDS}
+    raws[CLIMATE] = frame(spark, CLIMATE.raw_schema, [])
+    batch = scoring_rows({feed: clean_feed(raw, feed) for feed, raw in raws.items()})
+    features = inference.features_to_score(batch)
+    assert_same_rows(features.select(*KEY, *SERIES_FEATURES), [("A", week(5), 4, 3.5, 2)])
+
+    recipe = Recipe(BINNED, BINNED.defaults, 1)
+    training.publish_recipe(awkward.read("panel_archive"), recipe, registry, exact_statistics=False)
+    appended, used = inference.score_and_monitor(batch, registry, *map(target.locate, "pd"))
+    expected = used.model.predict(features, PREDICTION)
+    assert_same_rows(appended.select(*KEY, PREDICTION), expected.select(*KEY, PREDICTION))
+
+
 def test_a_failed_stage_keeps_later_stages_from_running(awkward, registry, target):
     with pytest.raises(ValueError, match="trees"):
         batch = awkward.read("scoring_batch")
