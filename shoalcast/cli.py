@@ -25,13 +25,14 @@ from shoalcast.schemas import (
     BATCH_TABLE,
     CELL,
     CELL_FEEDS,
-    CLIMATE,
     DATE,
     FEEDS,
     GOLD_COLUMNS,
     MODEL_NAME,
     OCEAN,
     PANEL_COLUMNS,
+    TO_SCORE,
+    Feed,
 )
 from shoalcast.session import build_session
 from shoalcast.sources.csv_feeds import load_csv
@@ -46,7 +47,7 @@ log = logging.getLogger(__name__)
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
-# Each stream and the table of the source that it reads; None stands for the four cell feeds.
+# Each stream and the table of the source that it reads; None stands for the five feeds.
 STREAM_INPUTS = {
     "latest-ocean": OCEAN.raw_table,
     "feed-health": OCEAN.raw_table,
@@ -68,7 +69,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine_feeds(spark: SparkSession, args: Namespace) -> None:
     """Divide each cell feed into accepted rows and rows for its sender to correct."""
-    quarantine.quarantine_feeds(_cell_feeds(spark, args.source), Tables(spark, args.target))
+    quarantine.quarantine_feeds(_feeds(spark, args.source, CELL_FEEDS), Tables(spark, args.target))
 
 
 def refresh_silver(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +91,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_batch(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the scoring batch from the silver tables: the rows that have no label yet."""
+    """Rebuild `rows_to_score` from the silver tables: the unlabelled rows and their history."""
     gold.refresh_batch(Tables(spark, args.source), Tables(spark, args.target))
 
 
@@ -126,7 +127,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     run_time = args.run_time or datetime.now(UTC)
     print(f"scoring with run time {run_time.isoformat()}")
     inference.score_and_monitor(
-        read_cell_rows(spark, args.batch, BATCH_COLUMNS),
+        read_cell_rows(spark, args.batch, [*BATCH_COLUMNS, TO_SCORE]),
         Registry(spark, args.registry),
         args.predictions,
         args.drift,
@@ -144,7 +145,7 @@ def cycle(spark: SparkSession, args: Namespace) -> None:
     inference.full_cycle(
         Tables(spark, args.source),
         Tables(spark, args.target, args.run_id),
-        read_cell_rows(spark, args.batch, BATCH_COLUMNS),
+        read_cell_rows(spark, args.batch, [*BATCH_COLUMNS, TO_SCORE]),
         Registry(spark, args.registry),
         args.name,
         _search(args),
@@ -152,13 +153,13 @@ def cycle(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivery (the climate feed and any cell feeds) into the panel and the gold tables."""
-    LayerStore(_panel_store(spark, args)).merge(_cell_feeds(spark, args.source))
+    """Merge a delivery of any of the feeds into the panel and the gold tables."""
+    LayerStore(PanelStore(Tables(spark, args.target))).merge(_feeds(spark, args.source, FEEDS))
 
 
 def merge_panel(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivery (the climate feed and any cell feeds) into the panel alone."""
-    _panel_store(spark, args).merge(_cell_feeds(spark, args.source))
+    """Merge a delivery of any of the feeds into the panel alone."""
+    PanelStore(Tables(spark, args.target)).merge(_feeds(spark, args.source, FEEDS))
 
 
 def merge_ocean(spark: SparkSession, args: Namespace) -> None:
@@ -191,9 +192,9 @@ def _search(args: Namespace) -> Search:
     return Search(args.trials, args.tree_cap, args.patience)
 
 
-def _cell_feeds(spark: SparkSession, source: str) -> RawFeeds:
-    """The raw tables of those cell feeds that the source has."""
-    locations = {feed: Tables(spark, source).locate(feed.raw_table) for feed in CELL_FEEDS}
+def _feeds(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> RawFeeds:
+    """The raw tables of those feeds that the source has."""
+    locations = {feed: Tables(spark, source).locate(feed.raw_table) for feed in feeds}
     found = {
         feed: read_raw_feed(spark, location, feed)
         for feed, location in locations.items()
@@ -204,11 +205,6 @@ def _cell_feeds(spark: SparkSession, source: str) -> RawFeeds:
     return found
 
 
-def _panel_store(spark: SparkSession, args: Namespace) -> PanelStore:
-    source, target = Tables(spark, args.source), Tables(spark, args.target)
-    return PanelStore(target, silver.refresh_feed(source, target, CLIMATE))
-
-
 def _build_stream(spark: SparkSession, args: Namespace) -> TableStream:
     source, target = Tables(spark, args.source), Tables(spark, args.target)
     registry = Registry(spark, args.registry or args.source)
@@ -217,9 +213,9 @@ def _build_stream(spark: SparkSession, args: Namespace) -> TableStream:
         return read_stream(source, table, args.files_per_batch)
 
     if STREAM_INPUTS[args.stream] is None:
-        raws = {feed: arriving(feed.raw_table) for feed in CELL_FEEDS}
+        raws = {feed: arriving(feed.raw_table) for feed in FEEDS}
         build = streams.panel if args.stream == "panel" else streams.layers
-        return build(raws, silver.refresh_feed(source, target, CLIMATE), target)
+        return build(raws, None, target)
 
     rows = arriving(STREAM_INPUTS[args.stream])
     if args.stream == "scoring":

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoalcast.operators.dedup import newest_first
-from shoalcast.operators.joins import CHANGED_COLUMNS, STATUS, changed_rows
-from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling
+from shoalcast.operators.dedup import fingerprint, newest_first
+from shoalcast.operators.joins import CHANGED_COLUMNS, STATUS, changed_rows, join_date_dimension
+from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling, typed
 from shoalcast.plans.silver import (
     build_panel,
     clean_ocean,
@@ -26,9 +26,12 @@ from shoalcast.plans.silver import (
     with_cell_medians,
 )
 from shoalcast.schemas import (
-    CELL_FEEDS,
+    CELL,
     CHLOROPHYLL,
     CLIMATE,
+    DATE,
+    ENSO,
+    FEEDS,
     INGESTED_AT,
     KEY,
     OCEAN,
@@ -41,10 +44,12 @@ from shoalcast.schemas import (
 from shoalcast.session import run_concurrently, step
 from shoalcast.sources.keyed import REVISION, KeyedTable, KeySet
 from shoalcast.sources.scratch import freeze, scratch_scope
-from shoalcast.sources.tables import Tables, replace_table
+from shoalcast.sources.tables import Tables, replace_table, small_table
 
 CHANGES_TABLE = "panel_changes"
 
+_MEASUREMENTS = [name for feed in FEEDS for name in feed.measurements]
+
 
 def current_rows(tables: Tables, feed: Feed) -> KeyedTable:
     """A feed's newest typed rows. An older row that is delivered later does not displace them."""
@@ -91,45 +96,71 @@ class OceanStore:
         return marked.fillna({STATUS: "unchanged"})
 
 
+@dataclass(frozen=True)
+class ClimateStore:
+    """The climate readings of all deliveries, as a sum and a count per date and delivery.
+
+    Readings have no load time, and a re-sent one counts again. So a delivery is recognised by its
+    content, and merging it twice changes nothing.
+    """
+
+    tables: Tables
+
+    @property
+    def _sums(self) -> KeyedTable:
+        schema = typed_schema([DATE, "total"]).add("n", "long").add("delivery", "string")
+        name = f"{CLIMATE.raw_table}_sums"
+        return KeyedTable.named(self.tables, name, [DATE, "delivery"], schema)
+
+    def read(self) -> DataFrame:
+        """The clean climate table over all deliveries so far."""
+        mean = F.try_divide(F.sum("total"), F.sum("n"))
+        return self._sums.read().groupBy(DATE).agg(mean.alias(ENSO))
+
+    def merge(self, raw: DataFrame) -> DataFrame:
+        """Add a delivery, replace the clean climate table, and return the delivered dates."""
+        readings = typed(raw, CLIMATE).where(F.col(DATE).isNotNull())
+        sums = readings.groupBy(DATE).agg(F.sum(ENSO).alias("total"), F.count(ENSO).alias("n"))
+        stored = self._sums.upsert(sums.withColumn("delivery", F.lit(fingerprint(raw))))
+        self.tables.replace(CLIMATE.silver_table, self.read())
+        return stored.select(DATE)
+
+
 @dataclass(frozen=True)
 class PanelStore:
     """The panel in a folder, kept current by merges.
 
-    `climate` is the clean climate table. A row takes its index from there when it is written, so a
-    corrected index reaches older rows only through a full refresh.
+    The climate feed is delivered like any other, unless `climate` gives a fixed clean table of it.
     """
 
     tables: Tables
-    climate: DataFrame
+    climate: DataFrame | None = None
 
     @property
     def table(self) -> KeyedTable:
         return KeyedTable.named(self.tables, PANEL_TABLE, KEY)
 
     def merge(self, delivery: RawFeeds) -> DataFrame:
-        """Merge raw rows of any of the cell feeds and return the panel rows that this changes.
+        """Merge raw rows of any of the feeds and return the panel rows that this changes.
 
-        A cell and date enters the panel once all four feeds have delivered it. The changes are
-        listed in `panel_changes` before they take effect, so no change is ever missing there.
+        A cell and date enters the panel once all four cell feeds have delivered it. A climate
+        reading reaches every row of its date. The changes are listed in `panel_changes` before they
+        take effect, so no change is ever missing there.
         """
         if not delivery:
-            raise ValueError("a delivery holds at least one cell feed")
-        spark = self.tables.spark
+            raise ValueError("a delivery holds at least one feed")
+        if CLIMATE in delivery and self.climate is not None:
+            raise ValueError("this panel has a fixed climate table")
+        spark, store = self.tables.spark, ClimateStore(self.tables)
+        by_cell = {feed: raw for feed, raw in delivery.items() if feed.per_cell}
+        by_cell = by_cell or {OCEAN: small_table(spark, [], OCEAN.raw_schema)}
+        has_climate = CLIMATE in delivery and not delivery[CLIMATE].isEmpty()
         with step(spark, f"merge into {self.table.path}"), scratch_scope(spark):
-            jobs = [partial(_take_in, self.tables, feed, raw) for feed, raw in delivery.items()]
-            delivered = reduce(DataFrame.unionByName, run_concurrently(spark, jobs))
-            if self.table.exists():
-                ocean = freeze(self._affected_ocean_rows(delivered))
-                keys = KeySet(ocean.select(KEY))
-            else:
-                ocean, keys = clean_ocean(current_rows(self.tables, OCEAN).read()), None
-            cleaned = {
-                feed: current_rows(self.tables, feed).read(keys).select(feed.columns)
-                for feed in SPELLED_FEEDS
-            }
-            panel = build_panel({**cleaned, OCEAN: ocean, CLIMATE: self.climate})
-            compared = [name for feed in CELL_FEEDS for name in feed.measurements]
-            changes = changed_rows(panel, self.table.read(keys), KEY, compared)
+            dates = store.merge(delivery[CLIMATE]) if has_climate else None
+            climate = store.read() if self.climate is None else self.climate
+            changes = self._cell_changes(by_cell, climate)
+            if has_climate and self.table.exists():
+                changes = self._with_climate_changes(freeze(changes), dates, climate)
             return self.table.upsert(changes, before_commit=self._list_changes)
 
     def changes(self, after: int = 0) -> DataFrame:
@@ -137,6 +168,31 @@ class PanelStore:
         committed = F.col(REVISION).between(after + 1, self.table.last_revision())
         return self.tables.read(CHANGES_TABLE).where(committed)
 
+    def _cell_changes(self, delivery: RawFeeds, climate: DataFrame) -> DataFrame:
+        jobs = [partial(_take_in, self.tables, feed, raw) for feed, raw in delivery.items()]
+        delivered = reduce(DataFrame.unionByName, run_concurrently(self.tables.spark, jobs))
+        if self.table.exists():
+            ocean = freeze(self._affected_ocean_rows(delivered))
+            keys = KeySet(ocean.select(KEY))
+        else:
+            ocean, keys = clean_ocean(current_rows(self.tables, OCEAN).read()), None
+        cleaned = {
+            feed: current_rows(self.tables, feed).read(keys).select(feed.columns)
+            for feed in SPELLED_FEEDS
+        }
+        panel = build_panel({**cleaned, OCEAN: ocean, CLIMATE: climate})
+        return changed_rows(panel, self.table.read(keys), KEY, _MEASUREMENTS)
+
+    def _with_climate_changes(
+        self, changes: DataFrame, dates: DataFrame, climate: DataFrame
+    ) -> DataFrame:
+        """Add the other stored rows of these dates whose index is no longer the current one."""
+        stored = self.table.read(KeySet(dates, spread_by=[CELL])).join(changes, KEY, "left_anti")
+        restated = join_date_dimension(stored.withColumnRenamed(ENSO, "old_index"), climate, DATE)
+        outdated = restated.where(~F.col(ENSO).eqNullSafe(F.col("old_index"))).drop("old_index")
+        marks = {STATUS: F.lit("updated"), CHANGED_COLUMNS: F.lit([ENSO])}
+        return changes.unionByName(outdated.withColumns(marks))
+
     def _list_changes(self, changes: DataFrame) -> None:
         folder = f"{self.tables.locate(CHANGES_TABLE)}/{REVISION}={self.table.last_revision() + 1}"
         replace_table(changes.select(*KEY, STATUS, CHANGED_COLUMNS), folder)

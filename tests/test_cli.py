@@ -9,16 +9,18 @@ import pytest
 from shoalcast.cli import main
 from shoalcast.queries import layers_sql
 from shoalcast.schemas import (
-    BATCH_TABLE,
     FEATURES_TABLE,
+    FEEDS,
     KEY,
     OCEAN,
     PANEL_TABLE,
     SUMMARY_KEY,
     SUMMARY_TABLE,
+    TO_SCORE_TABLE,
 )
 from shoalcast.sources.keyed import KeyedTable
 from tests.compare import assert_matches_sql
+from tests.frames import deal
 
 
 @pytest.fixture
@@ -58,8 +60,15 @@ def test_merges(run, awkward, target, tmp_path):
     assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
 
 
-def test_a_delivery_is_merged_into_all_layers(run, awkward, target):
-    run("merge", awkward.location, target.location)
+def test_two_deliveries_of_all_feeds_and_a_repeat_equal_a_refresh(run, awkward, target, tmp_path):
+    first, second = (replace(target, location=str(tmp_path / name)) for name in ("first", "second"))
+    for feed in FEEDS:
+        for delivery, rows in zip((first, second), deal(awkward.read(feed.raw_table), 2)):
+            delivery.replace(feed.raw_table, rows)
+    for delivery in (first, second, second):
+        run("merge", delivery.location, target.location)
+    panel = KeyedTable.named(target, PANEL_TABLE, KEY).read()
+    assert_matches_sql(panel, layers_sql.RAW_TO_SILVER, awkward.location)
     summary = KeyedTable.named(target, SUMMARY_TABLE, SUMMARY_KEY).read()
     assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
 
@@ -68,7 +77,7 @@ def test_silver_tables_give_a_batch_and_an_export(run, awkward, target):
     run("refresh-silver", awkward.location, target.location, "--as-of", "2100-01-01T00:00")
     run("refresh-batch", target.location, target.location)
     run("export", target.locate(PANEL_TABLE), target.locate("export"))
-    assert_matches_sql(target.read(BATCH_TABLE), layers_sql.ROWS_TO_SCORE, awkward.location)
+    assert_matches_sql(target.read(TO_SCORE_TABLE), layers_sql.ROWS_TO_SCORE, awkward.location)
     assert target.read("export").count() == target.read(PANEL_TABLE).count()
 
 

@@ -24,6 +24,7 @@ from shoalcast.schemas import (
 from shoalcast.sources.keyed import KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import deal, frame, panel, raw_feed, week
+from tests.work import rows_moved
 
 
 def stop_at_upsert_of(patch: pytest.MonkeyPatch, table: KeyedTable) -> None:
@@ -119,6 +120,26 @@ def test_a_late_row_recomputes_the_three_rows_after_it_across_any_gap(spark, tar
     )
 
 
+def test_a_merge_of_two_distant_cells_moves_a_small_share_of_the_table(spark, target, tmp_path):
+    store, series = FeatureStore(target), panel(spark, [SST], [("", n, n) for n in range(1, 51)])
+    cells = F.explode(F.sequence(F.lit(1000), F.lit(4999)).cast("array<string>"))
+    store.merge(series.withColumn("cell_id", cells))
+    delivery = panel(spark, [SST], [("1234", 51, 0), ("4321", 51, 0)])
+    read, shuffled = rows_moved(spark, tmp_path, lambda: store.merge(delivery))
+    assert read < 0.05 * 200_000 and shuffled < 1_000
+    assert_same_rows(store.table.read().where("semana_anio = 51").select("sst_roll4"), [(36.75,)] * 2)
+
+
+def test_a_later_climate_reading_reaches_the_stored_rows_of_its_date(spark, target):
+    store = PanelStore(target)
+    rows = [("A", day, 1, "20", "1") for day in ("2021-01-04", "2021-01-11")]
+    index = frame(spark, CLIMATE.raw_schema, [("2021-01-04", "1"), ("2021-01-11", "5")])
+    store.merge({CLIMATE: index} | {feed: raw_feed(spark, feed, rows) for feed in CELL_FEEDS})
+    changes = store.merge({CLIMATE: frame(spark, CLIMATE.raw_schema, [("4/1/2021", "4")] * 2)})
+    changes = changes.select(DATE, "enso_index", "status", "changed_columns")
+    assert_same_rows(changes, [(week(1), 3, "updated", ["enso_index"])])
+
+
 def test_feature_merges_take_corrections_and_repeats(awkward, target, rows_per_slice):
     rows_per_slice(200)
     store, (first, second) = FeatureStore(target), deal(awkward.read("panel_archive"), 2)
