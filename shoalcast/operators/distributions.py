@@ -78,11 +78,15 @@ def discrete_quantile(sample: str, percent: int) -> Column:
 
 
 def interpolated_quantile(sample: str, level: float) -> Column:
-    """An aggregate over `cumulative_counts`: the value at zero-based position level * (n - 1)."""
+    """An aggregate over `cumulative_counts`: the `value` at zero-based position level * (n - 1).
+
+    The struct also has the sample's values on either side of that position, `low` and `high`.
+    """
     position = f"({sample}_total - 1) * {level!r}D"
     low, high = (_value_at(sample, f"{side}({position}) + 1") for side in ("floor", "ceil"))
     share = f"max({position} - floor({position}))"
-    return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})")
+    value = f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
+    return F.expr(f"struct({value} AS value, {low} AS low, {high} AS high)")
 
 
 def _value_at(sample: str, rank: str) -> str:

@@ -34,8 +34,8 @@ def with_group_medians(series: Series, medians: Mapping[str, str]) -> DataFrame:
     def add_medians(rows: DataFrame) -> DataFrame:
         if not series.is_split:
             return rows.withColumns({name: within_part(quoted(c)) for name, c in medians.items()})
-        # There are fewer split groups than slices, and slices are limited in number.
-        known = F.broadcast(_medians_of_split_groups(series, medians))
+        # There are fewer split groups than slices.
+        known = series.slices.for_join(_medians_of_split_groups(series, medians))
         return join_null_safe(rows, known, series.group, "left").withColumns(
             {
                 name: F.coalesce(name, within_part(f"nvl2({quoted(name)}, NULL, {quoted(column)})"))

@@ -75,7 +75,8 @@ class Series:
         }
         series = self.transform(lambda rows: rows.withColumns(inputs)) if inputs else self
         result = series._across_parts(outputs) if self.is_split else series._locally(outputs)
-        return replace(self, frame=result.drop(*inputs), is_placed=True)
+        is_placed = self.slices.are_few or not self.is_split
+        return replace(self, frame=result.drop(*inputs), is_placed=is_placed)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE)
@@ -117,8 +118,8 @@ class Series:
         rows = window_frames(self.part, self.order)
         partials = {o.name: o.sql(o.function.partial, rows) for o in outputs}
         results = {o.name: o.sql(o.function.combine, rows) for o in outputs}
-        # A slice holds parts of at most two split series, and slices are limited in number.
-        carry = F.broadcast(self._carry(outputs))
+        # A slice holds parts of at most two split series.
+        carry = self.slices.for_join(self._carry(outputs))
         within_parts = with_expressions(self.placed().frame, partials)
         joined = join_null_safe(within_parts, carry, self.part, "left")
         return with_expressions(joined, results).drop(*[o.helper("carried") for o in outputs])

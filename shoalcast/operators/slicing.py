@@ -27,7 +27,7 @@ SLICE = "_slice"
 MAX_ROWS_SETTING = "spark.shoalcast.maxRowsPerSlice"
 MAX_ROWS_PER_SLICE = 4_000_000
 MIN_ROWS_PER_SLICE = 1_000
-MAX_SLICES = 65_536
+MAX_BROADCAST_SLICES = 65_536
 SAMPLED_KEYS_PER_SLICE = 64
 
 
@@ -65,6 +65,10 @@ class Slices:
     def count(self) -> int:
         return len(self.cuts) + 1
 
+    @property
+    def are_few(self) -> bool:
+        return self.count <= MAX_BROADCAST_SLICES
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number, found by a binary search that stays in generated code.
 
@@ -80,6 +84,10 @@ class Slices:
             df = df.withColumn(SLICE, F.when(key >= F.get(level, position), right).otherwise(left))
         return df.drop("_key")
 
+    def for_join(self, summaries: DataFrame) -> DataFrame:
+        """A table of at most two rows per slice, marked for broadcast unless slices are too many."""
+        return F.broadcast(summaries) if self.are_few else summaries
+
     def in_split_group(self) -> Column:
         """True for the rows of split groups, and harmlessly for a group with the same hash."""
         hashes = ", ".join(f"{group_hash}L" for group_hash in self.split_groups)
@@ -97,7 +105,7 @@ def _key(group: Sequence[str], order: Sequence[str]) -> str:
 def _slice_count(spark: SparkSession, rows: int) -> int:
     needed = math.ceil(rows / int(spark.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS_PER_SLICE))))
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_SLICE))
-    return min(max(needed, useful), MAX_SLICES)
+    return max(needed, useful)
 
 
 def _estimate_cuts(
@@ -107,7 +115,7 @@ def _estimate_cuts(
     share = min(1.0, count * SAMPLED_KEYS_PER_SLICE / rows)
     is_sampled = f"abs(xxhash64({_listed([*group, *order])}) / pow(2, 63)) <= {share!r}D"
     is_long = f"count(*) OVER (PARTITION BY key.group) > {share * rows / count / 2!r}D"
-    # The sample has about SAMPLED_KEYS_PER_SLICE * MAX_SLICES keys at most, which fit one task.
+    # One task sorts the sample, which by default has one key for every 62,500 rows.
     sample = df.where(is_sampled).selectExpr(f"{_key(group, order)} AS key").repartition(1)
     tiles = sample.selectExpr(
         f"ntile({count}) OVER (ORDER BY key) AS tile",

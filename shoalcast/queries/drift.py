@@ -12,6 +12,7 @@ from shoalcast.operators.distributions import FEATURE
 from shoalcast.plans import monitoring
 from shoalcast.queries.features import model_features, scoring_features
 from shoalcast.schemas import ARCHIVE_TABLE, BATCH_TABLE, DRIFT_TABLE, MODEL_NAME
+from shoalcast.sources.scratch import leaves_only_its_result
 from shoalcast.sources.tables import Tables
 
 
@@ -45,6 +46,7 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(FEATURE, version, *counts.drop(FEATURE).columns)
 
 
+@leaves_only_its_result
 def drift_against_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact two-sample test of each feature between the training rows and the batch.
 
@@ -55,6 +57,7 @@ def drift_against_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_against_training(train, batch)
 
 
+@leaves_only_its_result
 def drift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each reading against the training rows of the same zone.
 
@@ -64,6 +67,7 @@ def drift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_by_zone(*_panel_and_batch(spark, data_dir))
 
 
+@leaves_only_its_result
 def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each reading against the same calendar month of the training years.
 
@@ -73,6 +77,7 @@ def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_by_month(*_panel_and_batch(spark, data_dir))
 
 
+@leaves_only_its_result
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of each reading.
 

@@ -20,7 +20,7 @@ from shoalcast.schemas import (
     STORED_QUANTILES,
     ZONE,
 )
-from shoalcast.sources.scratch import freeze, scratch_scope
+from shoalcast.sources.scratch import freeze, leaves_only_its_result, scratch_scope
 from shoalcast.sources.tables import Tables
 
 
@@ -76,7 +76,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     which later batches are checked. They describe the rows after gap filling.
     """
     with scratch_scope(spark):
-        stats = features.feature_statistics(model_features(spark, data_dir))
+        rows = freeze(model_features(spark, data_dir).select(FEATURES))
+        stats = features.feature_statistics(rows)
         return Tables.fresh(spark, "profile").replace("feature_stats", stats)
 
 
@@ -113,6 +114,7 @@ def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_counts(panel.unionByName(batch), READINGS, ["dataset", ZONE])
 
 
+@leaves_only_its_result
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each cell's series, across which lags and rolling means reach.
 

@@ -8,7 +8,7 @@ from shoalcast.plans import quarantine, silver
 from shoalcast.plans.feeds import read_feeds
 from shoalcast.reports import feed_audits
 from shoalcast.schemas import BIOMASS, CELL_FEEDS, FEEDS, OCEAN, SPELLED_FEEDS
-from shoalcast.sources.scratch import scratch_scope
+from shoalcast.sources.scratch import leaves_only_its_result, scratch_scope
 from shoalcast.sources.tables import Tables
 
 
@@ -31,6 +31,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.quarantine_feeds(raws, Tables.fresh(spark, "quarantine"))
 
 
+@leaves_only_its_result
 def ocean_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the medians that ocean cleaning uses and the values that it replaces.
 
@@ -40,6 +41,7 @@ def ocean_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.ocean_repair_audit(Tables(spark, data_dir).read(OCEAN.raw_table))
 
 
+@leaves_only_its_result
 def ocean_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each ocean reading with the period in which it was current.
 

@@ -40,7 +40,7 @@ from shoalcast.schemas import (
     YEAR,
     Feed,
 )
-from shoalcast.sources.scratch import freeze
+from shoalcast.sources.scratch import freeze, leaves_only_its_result
 from shoalcast.sources.tables import Tables, append_table
 
 
@@ -131,12 +131,14 @@ def dedup_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.one_per_date(silver.clean_feed(_raw(spark, data_dir, LOCATION), LOCATION))
 
 
+@leaves_only_its_result
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's exact median temperature and chlorophyll."""
     rows = silver.with_cell_medians(silver.ocean_readings(_raw(spark, data_dir, OCEAN)))
     return dedup.dedup_any(rows.select(CELL, *silver.MEDIANS), [CELL])
 
 
+@leaves_only_its_result
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current temperature and chlorophyll with gaps filled by medians, not yet bounded."""
     rows = silver.with_cell_medians(silver.ocean_readings(_raw(spark, data_dir, OCEAN)))

@@ -16,6 +16,7 @@ from shoalcast.operators.splits import TemporalSplit, date_blocks
 from shoalcast.schemas import STORED_QUANTILES
 from tests.compare import assert_same_rows, ks_distance
 from tests.frames import INF, NAN, frame, week
+from tests.work import rows_moved
 
 VALUES = "feature string, value double"
 
@@ -44,6 +45,22 @@ def test_the_exact_profile(spark, rows_per_slice, slice_rows):
     )
 
 
+@pytest.mark.parametrize("margin", [profiling.BRACKET_MARGIN, 0.00002])
+def test_bracketed_quantiles_are_exact_also_if_a_bracket_misses(spark, tmp_path, margin):
+    ties = "if(id % 3 = 0, 0.5D, if(id % 1000 = 1, double('inf'), sin(id))) AS tied"
+    table = spark.range(0, 100_000, 1, 4).selectExpr("cos(id) AS smooth", ties)
+    found = []
+
+    def compute():
+        found.append(profiling.exact_quantiles(table, table.columns, STORED_QUANTILES, margin))
+
+    _, shuffled = rows_moved(spark, tmp_path, compute)
+    levels = list(STORED_QUANTILES.values())
+    expected = [(name, *values.quantile(levels)) for name, values in table.toPandas().items()]
+    assert_same_rows(found[0], expected)
+    assert shuffled < 0.1 * 200_000
+
+
 def test_sketches_skip_missing_values_and_keep_infinite_ones(spark):
     rows = [(-INF, None), (1.0, NAN), (NAN, None), (None, None), (INF, None)]
     table = frame(spark, "some double, none double", rows)
