@@ -10,10 +10,9 @@ from shoalcast.functions.values import present
 # The metrics that are stored with every tested model.
 TEST_METRICS = ["rmse", "mae_log", "r2_log", "mae_real_ton_km2"]
 
-# Below this scaled distance the p-value is 1 to twelve digits, while a cut-off series is not. From
-# there on, the terms beyond this many are too small to change a double.
+# Below this scaled distance the p-value is 1 to twelve digits, while a cut-off series is not.
 KOLMOGOROV_FLOOR = 0.2
-KOLMOGOROV_TERMS = 25
+KOLMOGOROV_TERMS = 100
 
 
 def regression_metrics(label: Column | str, prediction: Column | str) -> dict[str, Column]:

@@ -85,13 +85,15 @@ SELECT *, family_rank = 1 AS is_winner FROM (
 
 WINNER_MARGINS = f"""
 WITH daily AS (
-    SELECT run_id, family, fecha, is_winner, avg((log_densidad - predicted_log_densidad) ^ 2) AS mse
+    SELECT run_id, family, fecha, is_winner, test_rmse,
+        avg((log_densidad - predicted_log_densidad) ^ 2) AS mse
     FROM holdout_scores JOIN ({CANDIDATE_RANKING}) USING (run_id, family)
     WHERE NOT isnan(log_densidad) AND NOT isnan(predicted_log_densidad) GROUP BY ALL
 )
 SELECT run_id, loser.family, best.family AS winner, count(*) AS n_dates,
-    avg(loser.mse - best.mse) AS mse_gap,
-    stddev_samp(loser.mse - best.mse) / sqrt(count(*)) AS standard_error
+    avg(loser.mse - best.mse) AS daily_gap,
+    stddev_samp(loser.mse - best.mse) / sqrt(count(*)) AS standard_error,
+    max(loser.test_rmse ^ 2 - best.test_rmse ^ 2) AS mse_gap
 FROM daily loser JOIN daily best USING (run_id, fecha)
 WHERE best.is_winner AND NOT loser.is_winner GROUP BY 1, 2, 3
 """

@@ -96,15 +96,19 @@ def candidate_ranking(scores: DataFrame) -> DataFrame:
 def winner_margins(scores: DataFrame) -> DataFrame:
     """Per run and losing family, by how much its squared test error exceeds the winner's.
 
-    The errors of one date move together, so dates and not rows are the observations: `mse_gap` is
-    the mean over the `n_dates` that both were tested on, and `standard_error` is that mean's.
+    `mse_gap` is that excess over all test rows, by which the winner was chosen. But the errors of
+    one date move together, so its certainty is a matter of dates: `daily_gap` is the mean excess
+    over the `n_dates` that both were tested on, and `standard_error` is that mean's.
     """
     daily = (
         scores.dropna(subset=[LABEL, PREDICTION])
         .groupBy(*CANDIDATE, DATE)
         .agg(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2)).alias("mse"))
     )
-    winners = candidate_ranking(scores).where("is_winner").select(CANDIDATE)
+    ranking = candidate_ranking(scores)
+    mse = F.pow("test_rmse", 2)
+    mse_gap = mse - F.min(mse).over(Window.partitionBy("run_id"))
+    winners = ranking.where("is_winner").select(CANDIDATE)
     of_winners = daily.join(winners, CANDIDATE).toDF("run_id", "winner", DATE, "winner_mse")
     gap = F.col("mse") - F.col("winner_mse")
     return (
@@ -113,9 +117,10 @@ def winner_margins(scores: DataFrame) -> DataFrame:
         .groupBy(*CANDIDATE, "winner")
         .agg(
             F.count("*").alias("n_dates"),
-            F.avg(gap).alias("mse_gap"),
+            F.avg(gap).alias("daily_gap"),
             (F.stddev_samp(gap) / F.sqrt(F.count("*"))).alias("standard_error"),
         )
+        .join(ranking.select(*CANDIDATE, mse_gap.alias("mse_gap")), CANDIDATE)
     )
 
 

@@ -13,11 +13,12 @@ from shoalcast.operators.series_functions import Lag
 from shoalcast.plans.features import SERIES_FEATURES, unfilled_features, with_series_features
 from shoalcast.plans.gold import cell_series
 from shoalcast.schemas import CELL, CHLOROPHYLL, DATE, FEATURES, KEY, LABEL, OXYGEN, SST
+from shoalcast.sources.scratch import freeze
 
 
 def series_gaps(panel: DataFrame) -> DataFrame:
     """The steps between a cell's dates that are longer than the table's most frequent step."""
-    steps = (
+    steps = freeze(
         cell_series(panel.select(KEY))
         .with_columns({"previous_fecha": Lag(DATE)})
         .rows()
@@ -32,21 +33,19 @@ def series_gaps(panel: DataFrame) -> DataFrame:
 def backfill_audit(panel: DataFrame) -> DataFrame:
     """Per feature and for the label, where the gap filling takes the missing values from.
 
-    Each present value is swapped for a 64-bit hash of its cell's name and the gaps are then filled
-    as usual, which leaves in every gap the hash of the cell that fills it.
+    Each present value is swapped for its cell's name and the gaps are then filled as usual, which
+    leaves in every gap the name of the cell that fills it.
     """
     donors = {name: f"_donor_{name}" for name in [*FEATURES, LABEL]}
-    own_cell = {donor: f"if({name} IS NULL, NULL, _cell)" for name, donor in donors.items()}
-    series = unfilled_features(panel).transform(
-        lambda rows: with_expressions(rows.withColumn("_cell", F.xxhash64(CELL)), own_cell)
-    )
+    own_cell = {donor: f"if({name} IS NULL, NULL, {CELL})" for name, donor in donors.items()}
+    series = unfilled_features(panel).transform(lambda rows: with_expressions(rows, own_cell))
     reports = [
         f"""struct(
             '{name}' AS column_name,
             count(*) AS n_rows,
             count(*) - count({name}) AS n_missing,
-            count_if({donor} = _cell) - count({name}) AS n_same_cell,
-            count({donor}) - count_if({donor} = _cell) AS n_other_cell,
+            count_if({donor} = {CELL}) - count({name}) AS n_same_cell,
+            count({donor}) - count_if({donor} = {CELL}) AS n_other_cell,
             count(*) - count({donor}) AS n_zero
         )"""
         for name, donor in donors.items()
