@@ -1,9 +1,10 @@
 """Finding groups of near-duplicate documents with SetSketch.
 
 1. Equal texts become one node, which gets a sketch of its word shingles.
-2. Nodes that agree in a whole band of registers share a bucket.
+2. Nodes that agree in a whole band of registers share a bucket. Those that a common passage crowds
+   into one bucket are regrouped by their rarest shingles, which loses no link.
 3. Within buckets, the joint likelihood estimate connects the nodes that may be similar enough into
-   neighbourhoods. Up to here, only sketches have moved.
+   neighbourhoods. Only sketches move for this.
 4. Each text in a neighbourhood is sent there once, and links are confirmed on the full sets.
 
 No bucket or group is capped. A link can be lost only by chance; see `Sketching.miss_probability`.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,19 +70,32 @@ class Sketching:
         """The chance that a pair right at the threshold shares no band: 1.3e-7 by default."""
         return (1 - self.threshold**self.band_registers) ** self.bands
 
+    def hash_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the texts' distinct shingles, text after text, and how many each has."""
+        words = Words.lower_cased(texts)
+        owner, columns = words.shingles(self.width)
+        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        # The appended hash is that of the filler in the shingles of short texts.
+        hashes = np.array([*map(xxhash.xxh3_64_intdigest, spellings), 0], np.uint64)
+        elements = np.zeros(len(owner), np.uint64)
+        for codes in columns:
+            elements = set_sketch.mix(elements + hashes[codes])
+        return elements, np.bincount(owner, minlength=len(texts))
+
+    def shingles(self, text: Column | str) -> Column:
+        """An array with the hash of each of a text's distinct shingles."""
+
+        def list_shingles(texts: pa.Array) -> pa.Array:
+            elements, sizes = self.hash_shingles(texts)
+            return pa.ListArray.from_arrays(offsets_of(sizes), elements.view(np.int64))
+
+        return over_texts(list_shingles, "array<long>")(text)
+
     def sketch(self, text: Column | str) -> Column:
         """A struct of a text's `n_shingles` and its `registers`, two bytes each."""
 
         def sketch_texts(texts: pa.Array) -> pa.Array:
-            words = Words.lower_cased(texts)
-            owner, columns = words.shingles(self.width)
-            spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            # The appended hash is that of the filler in the shingles of short texts.
-            hashes = np.array([*map(xxhash.xxh3_64_intdigest, spellings), 0], np.uint64)
-            elements = np.zeros(len(owner), np.uint64)
-            for codes in columns:
-                elements = set_sketch.mix(elements + hashes[codes])
-            sizes = np.bincount(owner, minlength=len(texts))
+            elements, sizes = self.hash_shingles(texts)
             cuts = np.arange(SETS_PER_PASS, len(texts), SETS_PER_PASS)
             passes = zip(np.split(elements, offsets_of(sizes)[cuts]), np.split(sizes, cuts))
             sketches = (set_sketch.sketch(*some, self.n_registers) for some in passes)
@@ -149,10 +164,10 @@ def find_near_duplicates(
 
     A to Z are lower-cased, and a whole text's set is its distinct word shingles. A text of fewer
     words has one shingle. A null text, or one without words, has none and is linked with nothing.
-    `component_id` is the smallest id that a chain of links reaches, and `kept` tells whether that is
-    the row's own. Repeated rows get the same result. Rows are linked by their texts, never by their
-    ids, and a null id leads only a component that has no other. An empty table stays empty. Input
-    columns named like a result are replaced.
+    `component_id` is the smallest id that a chain of links reaches, and `kept` tells whether that
+    is the row's own. Repeated rows get the same result. Rows are linked by their texts, never by
+    their ids, and a null id leads only a component that has no other. An empty table stays empty.
+    Input columns named like a result are replaced.
     """
     rows = pack(docs, id=F.col(doc_id), text=F.col(text), digest=_digest(text))
     texts = computed(docs.sparkSession, lambda: _group_texts(rows, sketching, block_bytes))
@@ -197,7 +212,12 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
     nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
     nodes = freeze(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _bucket_members(nodes.where("n_shingles > 0"), sketching)
+    bucket = F.explode(sketching.buckets("registers")).alias("group")
+    members = _bucket_members(nodes.where("n_shingles > 0").select(bucket, "node"))
+    crowd = block_bytes // (2 * sketching.n_registers)
+    if not members.where(F.col("size") > crowd).isEmpty():
+        members = _bucket_members(_thin_crowds(members, crowd, nodes, rows, sketching))
+    members = members.withColumn("n_bytes", F.lit(2 * sketching.n_registers))
     involved = freeze(members.select("node", "centrality").distinct())
     candidates = freeze(nodes.join(broadcast_if_small(involved), "node"))
     sketches = candidates.select("node", "n_shingles", "registers")
@@ -205,8 +225,7 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
 
     neighbours = _with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
     neighbours = freeze(neighbours.join(candidates.select("node", "digest", "centrality"), "node"))
-    texts = rows.join(broadcast_if_small(neighbours.select("digest", "node")), "digest")
-    texts = freeze(texts.select("node", "text").dropDuplicates(["node"]))
+    texts = _texts_of(neighbours, rows)
     sized = neighbours.join(texts.select("node", F.octet_length("text").alias("n_bytes")), "node")
     links = link_groups(freeze(sized), texts, sketching.compare_texts, block_bytes)
 
@@ -222,13 +241,42 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
     )
 
 
-def _bucket_members(nodes: DataFrame, sketching: Sketching) -> DataFrame:
-    """The members of the buckets that have several, as input for `link_groups`.
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    texts = rows.join(broadcast_if_small(nodes.select("digest", "node")), "digest")
+    return freeze(texts.select("node", "text").dropDuplicates(["node"]))
+
+
+def _thin_crowds(
+    members: DataFrame, crowd: int, nodes: DataFrame, rows: DataFrame, sketching: Sketching
+) -> DataFrame:
+    """Move the texts with content of their own out of the buckets of over `crowd` members.
+
+    A link needs `threshold` of a text's shingles in common. So with shingles ranked from the most
+    common down, two linked texts share one that is at least that far down in both (the prefix
+    filter of Chaudhuri et al., 2006). Such shingles become buckets where they are rare. Only a text
+    that is made almost wholly of common shingles has to stay in its crowded buckets.
+    """
+    is_crowded = F.col("size") > crowd
+    crowded = members.where(is_crowded)
+    texts = _texts_of(freeze(nodes.select("node", "digest").join(crowded, "node", "semi")), rows)
+    listed = texts.select("node", sketching.shingles("text").alias("shingles"))
+    listed = listed.withColumn("needed", F.floor(F.size("shingles") * sketching.threshold))
+    shingles = freeze(listed.select(F.explode("shingles").alias("group"), "node", "needed"))
+    shared = freeze(shingles.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
+
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
+    rarest = freeze(shingles.join(shared, "group").withColumn("rank", rank).where("rank >= needed"))
+    staying = crowded.join(rarest.where(is_crowded), "node", "semi")
+    parts = members.where(~is_crowded), rarest.where(~is_crowded), staying
+    return freeze(reduce(DataFrame.union, (part.select("group", "node") for part in parts)))
+
+
+def _bucket_members(banded: DataFrame) -> DataFrame:
+    """The rows of `group` and `node` in buckets of several, with their `size` and `centrality`.
 
-    Near copies share many bands, so of buckets with the same members only one is kept. A node's
+    Near copies share many buckets, so of those with the same members only one is kept. A node's
     centrality is the total size of its buckets, which is greatest for the text that others vary.
     """
-    banded = nodes.select("node", F.explode(sketching.buckets("registers")).alias("group"))
     buckets = banded.groupBy("group").agg(
         F.count("*").alias("size"),
         F.min("node").alias("first"),
@@ -237,9 +285,8 @@ def _bucket_members(nodes: DataFrame, sketching: Sketching) -> DataFrame:
     shared = buckets.where("size > 1").groupBy("size", "first", "roster")
     shared = freeze(shared.agg(F.min("group").alias("group")).select("group", "size"))
     centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
-    n_bytes = F.lit(2 * sketching.n_registers).alias("n_bytes")
     members = banded.join(broadcast_if_small(shared), "group")
-    return freeze(members.select("group", "node", n_bytes, centrality))
+    return freeze(members.select("group", "node", "size", centrality))
 
 
 def _with_roots(components: DataFrame) -> DataFrame:

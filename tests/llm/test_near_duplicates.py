@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoalcast.llm import frames, set_sketch
-from shoalcast.llm.linking import connected_components, flood
+from shoalcast.llm import frames, near_duplicates, set_sketch
+from shoalcast.llm.linking import connected_components, flood, link_groups
 from shoalcast.llm.near_duplicates import Sketching, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, frame, lower_words
 
@@ -96,6 +96,21 @@ def test_groups_equal_those_of_all_pairs_when_blocks_are_small(spark, monkeypatc
     assert sorted(found.collect()) == [(n, 0, len(sets[n]), r, n == r) for n, r in least.items()]
 
 
+def test_a_passage_that_all_texts_share_leaves_no_crowd_to_compare(spark, monkeypatch):
+    largest_groups = []
+
+    def recording(members, *rest):
+        largest_groups.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
+        return link_groups(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "link_groups", recording)
+    passage = " ".join(f"p{n}" for n in range(70))
+    texts = [passage + "".join(f" own{n}.{k}" for k in range(30)) for n in range(1000)]
+    found = find_near_duplicates(documents(spark, [*texts, texts[7] + " more"]), block_bytes=16_000)
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(1000, 7)]
+    assert max(largest_groups) <= 40
+
+
 def test_one_row_of_each_group_stays_even_with_repeated_and_null_ids(spark):
     text = " ".join(f"w{n}" for n in range(100))
     stay = [(1, text), (1, "same id"), (None, "no id"), (5, None), (5, None), (6, "")]
