@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import BATCH_BYTES, limit_batches, text_slices
+from shoalcast.llm.frames import BATCH_BYTES, limit_batches, struct_of, text_slices
 from shoalcast.llm.merge_tree import GONE, Merges, MergeTable
 from shoalcast.llm.words import offsets_of, utf8_bytes
 from shoalcast.sources import files
@@ -75,14 +75,7 @@ class BpeCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, as array<int>. Null counts as empty and has no ids."""
-        model, splitter, added, word_end = self._model, self._splitter, self._added, self._word_end
-
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = _Encoder(*model.value, _word_splitter(splitter), added, word_end).encode
-            for texts in batches:
-                yield pa.concat_arrays(list(map(encode, text_slices(texts, 2 * BATCH_BYTES))))
-
-        return F.arrow_udf(encode_texts, "array<int>")(text)
+        return self._encode(text, "array<int>", lambda ids: ids)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. A null array is empty; null and unknown ids are skipped.
@@ -90,6 +83,28 @@ class BpeCodec:
         A file without a decoder gives its tokens with a space between them. A byte-level decoder
         restores the bytes, with U+FFFD for those that are not UTF-8.
         """
+        return F.arrow_udf(self._decoder(), "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `token_ids` and their `decoded` text, from one Python worker."""
+        decode = self._decoder()
+        fields = "token_ids array<int>, decoded string"
+        return self._encode(text, fields, lambda ids: struct_of(token_ids=ids, decoded=decode(ids)))
+
+    def _encode(
+        self, text: Column | str, returns: str, finish: Callable[[pa.Array], pa.Array]
+    ) -> Column:
+        model, splitter, added, word_end = self._model, self._splitter, self._added, self._word_end
+
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = _Encoder(*model.value, _word_splitter(splitter), added, word_end).encode
+            for texts in batches:
+                parts = text_slices(texts, 2 * BATCH_BYTES)
+                yield pa.concat_arrays([finish(encode(part)) for part in parts])
+
+        return F.arrow_udf(encode_texts, returns)(text)
+
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         spellings, separator = self._spellings, b"" if self._byte_level else b" "
 
         def decode_ids(lists: pa.Array) -> pa.Array:
@@ -103,7 +118,7 @@ class BpeCodec:
             texts = [text.decode(errors="replace") for text in joined.to_pylist()]
             return pa.array(texts, pa.string())
 
-        return F.arrow_udf(decode_ids, "string")(ids)
+        return decode_ids
 
 
 class _Encoder:
@@ -132,8 +147,8 @@ class _Encoder:
         self.spelling = str.maketrans(plain | {" ": spaced.removesuffix(edge)})
 
         # Each character's symbol within a word and at its end. The last column is for all others.
-        alphabet = {token.removesuffix(word_end) for token in ids}
-        known = {c: (ids.get(c, GONE), ids.get(c + word_end, GONE)) for c in alphabet if len(c) == 1}
+        alphabet = {token[0] for token in ids}
+        known = {c: (ids.get(c, GONE), ids.get(c + word_end, GONE)) for c in alphabet}
         known |= {self.stand_ins[token]: (number, number) for token, number in added.items()}
         self.symbols = np.full((2, ord(max(known)) + 2), GONE, np.int32)
         self.symbols[:, list(map(ord, known))] = np.transpose(list(known.values()))
@@ -181,7 +196,8 @@ class _Encoder:
         symbols, ends = symbols[symbols != GONE], offsets_of(symbols != GONE)[ends]
 
         ids = self.table.merge_words(symbols, np.diff(ends)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets_of(ids != GONE)[ends[word_offsets]], ids[ids != GONE])
+        left = ids != GONE
+        return pa.ListArray.from_arrays(offsets_of(left)[ends[word_offsets]], ids[left])
 
     def _split_chunk(self, chunk: str) -> list[str]:
         words = []

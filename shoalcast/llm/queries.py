@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoalcast.llm import top_k
 from shoalcast.llm.bpe import BpeCodec
 from shoalcast.llm.chat import format_chats
+from shoalcast.llm.frames import with_fields
 from shoalcast.llm.language_model import fit_suffix_tree
 from shoalcast.llm.mixing import cyclic_weights, mix_sources
 from shoalcast.llm.near_duplicates import Sketching, find_near_duplicates
@@ -60,7 +61,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir), Sketching(width=4)).drop("text")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     tokenized = tokenize(_documents(spark, data_dir), tokenizer_dir)
     return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
@@ -109,18 +112,18 @@ def train_classifier(described: DataFrame, data_dir: str) -> QualityClassifier:
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, `ids_sha256` and `decoded_sha256`.
+    """Add `token_ids`, `decoded`, `n_tokens`, `ids_sha256` and `decoded_sha256`.
 
     The local folder of `TOKENIZER_FILE` defaults to the environment variable TOKENIZER_DIR.
     """
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     codec = BpeCodec.load(docs.sparkSession, f"file://{path.absolute()}")
     ids = F.col("token_ids")
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(
+    return with_fields(docs, codec.round_trip("text")).withColumns(
         {
             "n_tokens": F.size(ids).cast("long"),
             "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2(codec.decode(ids), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
 

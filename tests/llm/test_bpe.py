@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ def tokenizer_path(name: str) -> str:
 
 
 def merged_by_scanning(symbols, merges):
-    while found := [(merges[p], at) for at, p in enumerate(zip(symbols, symbols[1:])) if p in merges]:
+    while found := [(merges[p], at) for at, p in enumerate(pairwise(symbols)) if p in merges]:
         (_, result), at = min(found)
         symbols = [*symbols[:at], result, *symbols[at + 2 :]]
     return symbols
