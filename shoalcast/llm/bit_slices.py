@@ -1,7 +1,7 @@
 """Arithmetic on bit-sliced integers (O'Neil and Quass, 1997; Rinfret et al., 2001).
 
 An integer per row is stored as one bitmap per binary digit, lowest first, in two's complement. The
-first axis of an array is the digit and the last one holds 64 rows per word, so one bitwise operation
+first axis of an array is the digit and the last one holds 64 rows per word, so a bitwise operation
 acts on 64 rows. Axes in between hold several numbers for the same rows.
 """
 
@@ -30,7 +30,7 @@ def weighted_sums(attributes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each query's inner product with every row, as (digit, query, word).
 
     `attributes` is (digit, attribute, word) and `weights` is (query, attribute). For each binary
-    digit of the weights, the attributes that have it are summed and added in, shifted to that digit.
+    digit of the weights, the attributes that have it are summed, shifted to that digit and added.
     """
     largest_sum = max(np.abs(weights).astype(object).sum(axis=1)) << (len(attributes) - 1)
     digits = digits_needed(largest_sum)

@@ -203,7 +203,7 @@ def _render(
     template: Template,
     repair: Repair,
 ) -> tuple:
-    """One part. A turn stays open until the next begins, so the following part can merge into it."""
+    """One part. A turn stays open until the next begins, so a later part can merge into it."""
     moves = repair.moves(roles, entry, exit_)
     closing = () if exit_ else repair.closing(moves[-1].role)
     pieces, spoken, spans, length = [], [], [], 0

@@ -57,7 +57,7 @@ class SuffixTreeModel:
 
         Null counts as empty and has the end as its only token. Each row is scored by itself, so
         repeated rows agree. An empty table stays empty. Input columns named like a result are
-        replaced. Frequent words are scored in place, so only rare ones, never hot, are shuffled.
+        replaced. Frequent words are scored in place, so only the rare ones are shuffled.
         """
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         packed = pack(docs, partial=_score_frequent_words(self.tree, text))

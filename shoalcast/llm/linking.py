@@ -72,7 +72,7 @@ def link_groups(
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `root`, the smallest node that it reaches, for every node that is not its own root.
+    """Each `node` that reaches a smaller one, with the smallest as its `root`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need O(log² n)
     passes even on a chain. Each pass is stored, and no node's neighbours meet in one task.

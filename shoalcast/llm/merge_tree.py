@@ -1,8 +1,8 @@
 """Applying byte-pair merges with a segment tree over the ranks of adjacent pairs.
 
 Leaf i of a word's tree holds rank * width + i for the pair that starts at symbol i, and every other
-node the smaller of its children. The root therefore names the leftmost merge of lowest rank. A merge
-changes three leaves, so a word of n symbols takes O(n log n) steps.
+node the smaller of its children. The root therefore names the leftmost merge of lowest rank. A
+merge changes three leaves, so a word of n symbols takes O(n log n) steps.
 """
 
 from __future__ import annotations
@@ -62,14 +62,16 @@ class MergeTable:
         slots, tree = np.full(n_slots + 1, GONE), np.full(2 * n_slots, NO_MERGE)
         slots[filled] = symbols
         after, before = np.arange(1, n_slots + 1), np.arange(-1, n_slots - 1)
+        # A first symbol counts as its own predecessor, so that updates stay within its tree.
         before[::width] += 1
+        becomes = np.empty(n_slots, np.int64)
 
         def leaves(positions: np.ndarray) -> np.ndarray:
             merge = self.pairs.get_indexer(slots[positions] << 32 | slots[after[positions]])
             becomes[positions] = self.results[merge]
-            return np.where(merge < 0, NO_MERGE, self.ranks[merge] * width + (positions & width - 1))
+            within_word = positions & (width - 1)
+            return np.where(merge < 0, NO_MERGE, self.ranks[merge] * width + within_word)
 
-        becomes = np.empty(n_slots, np.int64)
         tree[n_slots + filled] = leaves(filled)
         left, right, levels = tree[0::2], tree[1::2], width.bit_length() - 1
         for first in (n_slots >> level for level in range(1, levels + 1)):
@@ -77,7 +79,7 @@ class MergeTable:
 
         words, roots = np.arange(n_words), tree[n_words : 2 * n_words]
         while len(words := words[roots[words] != NO_MERGE]):
-            kept = words * width + (roots[words] & width - 1)
+            kept = words * width + (roots[words] & (width - 1))
             gone = after[kept]
             slots[kept], slots[gone] = becomes[kept], GONE
             after[kept] = after[gone]

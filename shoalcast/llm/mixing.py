@@ -226,7 +226,7 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _where_quota_ends(counted: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Each group's row at which the running `n_rows` reaches `quota`, with the quota left for it."""
+    """Each group's row at which the running `n_rows` reaches `quota`, with what is left of that."""
     before = F.sum("n_rows").over(Window.partitionBy(*group).orderBy(order)) - F.col("n_rows")
     left = counted.withColumn("quota", F.col("quota") - before)
     return left.where(F.col("quota").between(1, F.col("n_rows")))

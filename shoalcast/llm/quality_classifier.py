@@ -88,7 +88,7 @@ class QualityClassifier:
         """The probability of label 1, given a result of `text_statistics`."""
 
         def predict(values: pa.Array) -> pa.Array:
-            # Unlike a matrix product, rounding makes a score independent of the rest of its batch.
+            # The last bits of a matrix product depend on the size of the batch.
             ridge = (self.features(values) @ self.weights).round(9)
             return pa.array(np.interp(ridge, self.knots, self.probabilities))
 

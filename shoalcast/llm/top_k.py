@@ -1,8 +1,8 @@
 """Exact top-k inner-product search over a bit-sliced index.
 
-The index is a table of blocks of rows. Blocks and queries are each dealt into lanes of bounded size,
-and a task searches one lane of blocks for one lane of queries. It passes on k rows per query, so
-neither side is broadcast and no score of a losing pair leaves its task.
+The index is a table of blocks of rows. Blocks and queries are each dealt into lanes of bounded
+size, and a task searches one lane of blocks for one lane of queries. It passes on k rows per query,
+so neither side is broadcast and no score of a losing pair leaves its task.
 """
 
 from __future__ import annotations
@@ -74,9 +74,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = T
 
     `queries` is a result of `quantise`. Ties go to the smaller `vec_id`, and a query with fewer
     than k candidates gets them all. With `skip_own`, rows with the query's id are no candidates.
-    Vectors of different lengths are filled up with zeros. Repeated rows are separate candidates, and
-    repeated queries are each answered. If either table is empty, so is the result. A component or
-    a winning score beyond 64 bits fails the job.
+    Vectors of different lengths are filled up with zeros. Repeated rows are separate candidates,
+    and repeated queries are each answered. Other columns are ignored. If either table is empty, so
+    is the result. A component or a winning score beyond 64 bits fails the job.
     """
     number = F.monotonically_increasing_id()
     index = freeze(index.withColumn("block", number))

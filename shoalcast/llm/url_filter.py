@@ -35,17 +35,17 @@ class Vocabulary:
             raise ValueError("terms must be lower-case and not empty")
 
 
-# Words that mark adult, gambling, pill-selling and piracy sites. The soft ones have harmless uses
-# too; those of weight 1 mostly do.
+# Words that mark adult, gambling, pill-selling, piracy, advertising and spam sites. The soft ones
+# have harmless uses too; those of weight 1 mostly do.
+_STRICT = "camgirls hentai keygen onlinecasino porn porno warez xxx"
+_SOFT = {
+    2: "ads adserver adult bets betting casino cialis crack erotic escort fetish gambling jackpot "
+    "nude payday pills poker roulette sex sexy slots spam torrent viagra",
+    1: "bet bonus cams cheap click dating farm free girls hot loans pharmacy replica track win",
+}
 DEFAULT_VOCABULARY = Vocabulary(
-    strict=("camgirls", "hentai", "keygen", "onlinecasino", "porn", "porno", "warez", "xxx"),
-    soft={
-        **dict.fromkeys(("adult", "erotic", "escort", "fetish", "nude", "sex", "sexy"), 2),
-        **dict.fromkeys(("betting", "casino", "jackpot", "poker", "roulette", "slots"), 2),
-        **dict.fromkeys(("cialis", "pills", "viagra", "crack", "payday", "torrent"), 2),
-        **dict.fromkeys(("bet", "bonus", "cams", "cheap", "dating", "free", "girls"), 1),
-        **dict.fromkeys(("hot", "loans", "pharmacy", "replica", "win"), 1),
-    },
+    strict=_STRICT.split(),
+    soft={term: weight for weight, terms in _SOFT.items() for term in terms.split()},
 )
 
 

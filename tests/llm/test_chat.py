@@ -82,4 +82,5 @@ def test_the_query_renders_every_turn_legally(spark, medium_dir):
     assert sum(chat.n_turns for chat in chats.values()) == len(turns)
     assert all(is_legal(chat.roles) for chat in chats.values())
     for turn in turns:
-        assert "<|im_start|>{role}\n{text}<|im_end|>\n".format(**turn) in chats[turn["conv_id"]].text
+        rendered = "<|im_start|>{role}\n{text}<|im_end|>\n".format(**turn)
+        assert rendered in chats[turn["conv_id"]].text

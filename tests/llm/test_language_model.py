@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ class PlainTree:
     """The same model with dictionaries and recursion."""
 
     def __init__(self, texts):
-        runs = (t[a : a + n] for t in map(tokens, texts) for n in (1, 2, 3, 4) for a in range(len(t) - n + 1))
-        self.counts = Counter(runs)
+        self.counts = Counter()
+        for text, length in product(map(tokens, texts), (1, 2, 3, 4)):
+            self.counts.update(text[at : at + length] for at in range(len(text) - length + 1))
         self.symbols = [run[0] for run in self.counts if len(run) == 1] + ["unknown"]
         self.total = sum(self.counts[symbol,] for symbol in self.symbols)
         self.listed, self.probability = cache(self.listed), cache(self.probability)

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long,
 
 @pytest.fixture
 def run_recorded(spark, medium_dir, tmp_path, monkeypatch):
-    """A function that runs the pipeline on rows and returns what each stage got, then the result."""
+    """A function that runs the pipeline on rows; it returns each stage's input and the result."""
     seen = []
 
     def recording(stage):
@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(run_recorded, medi
     good = {n for n, label in quality.items() if label and len(words(docs[n]["text"])) >= 50}
     pool = [word for n in sorted(good) for word in words(docs[n]["text"])]
     fresh = " ".join(random.Random(0).sample(pool, 400))
-    planted = [(-4, fresh), (-4, fresh), (-3, fresh), (-2, fresh + " more."), (-1, None), (None, "")]
+    planted = [(-4, fresh), (-4, fresh), (-3, fresh), (-2, fresh + " more.")]
+    planted += [(-1, None), (None, "")]
 
     raw, ruled, classified, distinct, mixed, encoded = run_recorded(
         [tuple(doc.values()) for doc in docs.values()] + planted

@@ -54,7 +54,8 @@ def test_measures_match_a_count_by_hand_before_and_after_narrowing(texts):
 
 
 def test_the_order_is_by_further_rejections_per_second():
-    slow, cheap, echo, idle = rules = [Rule(name, len) for name in ("slow", "cheap", "echo", "idle")]
+    rules = [Rule(name, len) for name in ("slow", "cheap", "echo", "idle")]
+    slow, cheap, echo, idle = rules
     outcomes = np.array([[1, 1, 1, 0], [1, 0, 0, 0], [0, 0, 0, 0]], bool)
     profile = RuleProfile(rules, outcomes, np.array([10, 30, 60]), np.array([20, 1, 2, 0.5]))
     assert profile.cascade() == [cheap, slow, idle, echo]

@@ -18,8 +18,9 @@ def split_one_by_one(rows, limit: int, prefix: str = "") -> dict[int, str]:
     """Each id's shard, for rows of id, hash bits and size."""
     if len(rows) < 2 or sum(size for *_, size in rows) <= limit:
         return {doc_id: f"s{prefix}" for doc_id, *_ in rows}
-    zeros, ones = ([row for row in rows if row[1][len(prefix)] == bit] for bit in "01")
-    return split_one_by_one(zeros, limit, prefix + "0") | split_one_by_one(ones, limit, prefix + "1")
+    halves = {bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
+    zeros, ones = (split_one_by_one(half, limit, prefix + bit) for bit, half in halves.items())
+    return zeros | ones
 
 
 def test_only_oversized_buckets_split(spark):
