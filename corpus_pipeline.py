@@ -43,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources share the words by their weights."""
+    """Take each document up to three times, so that the sources share the words by weight."""
     sized = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count("text"))
     return unpack(repeat_rows(mix_sources(sized, cyclic_weights(docs, queries.SOURCE_WEIGHTS))))
 
