@@ -126,7 +126,8 @@ class LayerStore:
 
     def _resummarise(self, changed: DataFrame) -> None:
         """Summarise the changed months anew; a corrected zone may leave its old group empty."""
-        months = [constant(row[0]) for row in changed.select(month_start(DATE)).distinct().collect()]
+        starts = changed.select(month_start(DATE)).distinct()
+        months = [constant(start) for (start,) in starts.collect()]
         if not months:
             return
         kept = self.summary.read().where(~F.make_date(YEAR, MONTH, F.lit(1)).isin(months))

@@ -85,7 +85,7 @@ class Slices:
         return df.drop("_key")
 
     def for_join(self, summaries: DataFrame) -> DataFrame:
-        """A table of at most two rows per slice, marked for broadcast unless slices are too many."""
+        """A table of at most two rows per slice, marked for broadcast if the slices are few."""
         return F.broadcast(summaries) if self.are_few else summaries
 
     def in_split_group(self) -> Column:

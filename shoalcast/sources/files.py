@@ -72,7 +72,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give the block a hidden folder to fill, which takes the place of `path` if the block succeeds.
+    """Give the block a hidden folder to fill, which takes the place of `path` on success.
 
     What was there is kept under `_retired` beside it, so that a bad refresh can be undone.
     """

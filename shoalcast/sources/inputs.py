@@ -28,7 +28,7 @@ def read_raw_feed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
 def read_cell_rows(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """Columns of a table with one row per cell and date, whether a refresh or merges wrote it.
 
-    The two gold features, which can be derived, and `to_score` are left out if the table lacks them.
+    The table may lack `to_score` and the two gold features, which can be derived.
     """
     optional = [*GOLD_FEATURES, TO_SCORE]
     stored = _stored_columns(spark, location, [name for name in columns if name not in optional])

@@ -127,7 +127,8 @@ def test_a_merge_of_two_distant_cells_moves_a_small_share_of_the_table(spark, ta
     delivery = panel(spark, [SST], [("1234", 51, 0), ("4321", 51, 0)])
     read, shuffled = rows_moved(spark, tmp_path, lambda: store.merge(delivery))
     assert read < 0.05 * 200_000 and shuffled < 1_000
-    assert_same_rows(store.table.read().where("semana_anio = 51").select("sst_roll4"), [(36.75,)] * 2)
+    merged = store.table.read().where("semana_anio = 51")
+    assert_same_rows(merged.select("sst_roll4"), [((48 + 49 + 50) / 4,)] * 2)
 
 
 def test_a_later_climate_reading_reaches_the_stored_rows_of_its_date(spark, target):

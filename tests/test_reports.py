@@ -101,7 +101,8 @@ def test_delays_count_repeats_and_early_rows(spark):
 
 def test_a_label_gets_the_first_problem_that_applies(spark):
     values = [("inf", "-1"), ("1", "NaN"), ("1", "-1"), ("0.011", "0"), ("0.009", "0")]
-    rows = [(str(n), FIRST, 2, *pair) for n, pair in enumerate(values)] + [("4", FIRST, 1, "9", "0")]
+    rows = [(str(n), FIRST, 2, *pair) for n, pair in enumerate(values)]
+    rows.append(("4", FIRST, 1, "9", "0"))
     assert_same_rows(
         feed_audits.label_problems(raw_feed(spark, BIOMASS, rows)).drop("fecha"),
         [
@@ -119,7 +120,8 @@ def test_of_equally_frequent_steps_the_shorter_is_the_usual_one(spark):
 
 
 def test_gaps_are_traced_to_the_cell_that_fills_them(spark):
-    rows = [("A", 1, None), ("A", 2, 20), ("A", 3, NAN), ("A", 4, None), ("B", 1, 21), ("B", 2, None)]
+    rows = [("A", 1, None), ("A", 2, 20), ("A", 3, NAN), ("A", 4, None)]
+    rows += [("B", 1, 21), ("B", 2, None)]
     audit = feature_audits.backfill_audit(panel(spark, [SST], rows))
     assert_same_rows(
         audit.where(audit.column_name.isin(SST, "mes_sin", LABEL)),

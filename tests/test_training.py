@@ -311,8 +311,10 @@ def test_a_refit_keeps_the_settings_and_scoring_fills_gaps_as_training_did(
 
 
 def test_new_rows_are_scored_with_their_cells_history(spark, awkward, registry, target):
-    series = [("A", str(week(n)), 1, str(10 + 2 * n), str(n), "35", str(n / 2)) for n in range(1, 6)]
-    raws = {feed: raw_feed(spark, feed, series[: 4 if feed == BIOMASS else 5]) for feed in CELL_FEEDS}
+    readings = [(n, 10 + 2 * n, n, 35, n / 2) for n in range(1, 6)]
+    series = [("A", str(week(n)), 1, *map(str, values)) for n, *values in readings]
+    raws = {feed: raw_feed(spark, feed, series) for feed in CELL_FEEDS}
+    raws[BIOMASS] = raw_feed(spark, BIOMASS, series[:-1])
     raws[CLIMATE] = frame(spark, CLIMATE.raw_schema, [])
     batch = scoring_rows({feed: clean_feed(raw, feed) for feed, raw in raws.items()})
     features = inference.features_to_score(batch)
