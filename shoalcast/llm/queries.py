@@ -20,7 +20,7 @@ from shoalcast.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, judge_quali
 from shoalcast.llm.sharding import write_shards
 from shoalcast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from shoalcast.llm.words import word_count
-from shoalcast.sources.scratch import freeze, new_folder
+from shoalcast.sources.scratch import freeze, leaves_only_its_result, new_folder
 from shoalcast.sources.tables import Tables
 
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -34,6 +34,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES).drop("url")
 
 
+@leaves_only_its_result
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` of each document when the sources share all words by `SOURCE_WEIGHTS`."""
     docs = _documents(spark, data_dir, "source")
@@ -43,6 +44,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+@leaves_only_its_result
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being labelled good. A quarter is held out of training."""
     described = describe_documents(spark, data_dir)
@@ -50,6 +52,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(folds=4).alias("held_out"), "score", "predicted")
 
 
+@leaves_only_its_result
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products among all embeddings, for every hundredth id as a query."""
     vectors = top_k.quantise(Tables(spark, data_dir).read("embeddings"))
@@ -81,6 +84,7 @@ def document_shards(spark: SparkSession, data_dir: str, target: str | None = Non
     return stored.select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
+@leaves_only_its_result
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree. A seventh is held out of training."""
     docs = _documents(spark, data_dir).withColumn("held_out", _held_out(folds=7))
