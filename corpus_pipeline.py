@@ -19,7 +19,7 @@ from shoalcast.llm.near_duplicates import drop_near_duplicates
 from shoalcast.llm.quality_rules import judge_quality
 from shoalcast.llm.words import word_count
 from shoalcast.session import step
-from shoalcast.sources.scratch import computed
+from shoalcast.sources.scratch import computed, scratch_scope
 from shoalcast.sources.tables import Tables
 
 
@@ -33,7 +33,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     It learns from the folder's labelled documents, since the rules leave too few bad examples.
     """
-    classifier = queries.train_classifier(queries.describe_documents(spark, sf_dir), sf_dir)
+    with scratch_scope(spark):
+        classifier = queries.train_classifier(queries.describe_documents(spark, sf_dir), sf_dir)
     return unpack(classifier.score(pack(docs, text=F.col("text"))).where("predicted = 1"))
 
 
