@@ -102,6 +102,17 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, rows_per_s
     assert tasks.agg(F.max("count")).first()[0] < 2 * 2_000
 
 
+def test_slices_too_many_to_broadcast_give_the_same_rows(spark, rows_per_slice, monkeypatch):
+    monkeypatch.setattr("shoalcast.operators.slicing.MAX_BROADCAST_SLICES", 2)
+    rows_per_slice(7)
+    rows = skewed_rows(90)
+    series = Series.of(frame(spark, SCHEMA, rows), ["g"], ["t"])
+    result = series.with_columns(FUNCTIONS).sorted_rows().collect()
+    assert series.slices.count > 2
+    assert [row[:2] for row in result] == [row[:2] for row in series.sorted_rows().collect()]
+    assert_same_rows(result, by_brute_force(rows, grouped=True))
+
+
 def test_short_groups_are_never_split(spark, rows_per_slice):
     rows_per_slice(2_000)
     series = Series.of(spark.range(60_000).withColumn("g", F.col("id") % 1000), ["g"], ["id"])
