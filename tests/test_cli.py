@@ -9,6 +9,8 @@ import pytest
 from shoalcast.cli import main
 from shoalcast.queries import layers_sql
 from shoalcast.schemas import (
+    CELL_FEEDS,
+    CLIMATE,
     FEATURES_TABLE,
     FEEDS,
     KEY,
@@ -20,7 +22,7 @@ from shoalcast.schemas import (
 )
 from shoalcast.sources.keyed import KeyedTable
 from tests.compare import assert_matches_sql
-from tests.frames import deal
+from tests.frames import deal, frame, raw_feed
 
 
 @pytest.fixture
@@ -73,6 +75,16 @@ def test_two_deliveries_of_all_feeds_and_a_repeat_equal_a_refresh(run, awkward,
     assert_matches_sql(summary, layers_sql.RAW_TO_GOLD_REFRESH, awkward.location)
 
 
+def test_a_stream_takes_in_climate_readings_that_arrive_later(spark, run, target, tmp_path):
+    inbox = replace(target, location=str(tmp_path / "inbox"))
+    for feed in CELL_FEEDS:
+        inbox.replace(feed.raw_table, raw_feed(spark, feed, [("A", "2021-01-04", 1, "20")]))
+    run("stream", "panel", inbox.location, target.location)
+    inbox.replace(CLIMATE.raw_table, frame(spark, CLIMATE.raw_schema, [("2021-01-04", "1.5")]))
+    run("stream", "panel", inbox.location, target.location)
+    assert KeyedTable.named(target, PANEL_TABLE, KEY).read().first().enso_index == 1.5
+
+
 def test_silver_tables_give_a_batch_and_an_export(run, awkward, target):
     run("refresh-silver", awkward.location, target.location, "--as-of", "2100-01-01T00:00")
     run("refresh-batch", target.location, target.location)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from shoalcast.ml.boosting import Recipe
+from shoalcast.ml.boosting import Model, Recipe
 from shoalcast.ml.families import BINNED, FAMILIES
 from shoalcast.ml.search import Search
 from shoalcast.queries import features_sql, layers_sql, models, streams
@@ -71,6 +72,20 @@ def test_each_family_beats_the_mean_on_the_test_dates(spark, small_dir, archive,
     assert rmse(rows[LABEL] - rows[PREDICTION]) < 0.8 * baseline
 
 
+@pytest.mark.parametrize("query", [models.fit_binned, streams.stream_scoring])
+def test_without_a_tree_count_early_stopping_picks_one(spark, small_dir, monkeypatch, query):
+    fit, sizes = Recipe.fit, []
+
+    def fit_one_tree(recipe, examples):
+        sizes.append(recipe.trees)
+        return fit(replace(recipe, trees=1), examples)
+
+    monkeypatch.setattr(Recipe, "fit", fit_one_tree)
+    monkeypatch.setattr(Model, "rmse_curve", lambda *_: [abs(n - 69) for n in range(sizes[-1])])
+    query(spark, small_dir)
+    assert sizes == [200, 400, 70]
+
+
 def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archive):
     unbroken = models.tune_families(spark, small_dir, TEN_TREE_SEARCH).toPandas()
     resumed = models.resume_tuning(spark, small_dir, TEN_TREE_SEARCH).toPandas()
