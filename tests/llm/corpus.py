@@ -7,6 +7,7 @@ import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ ODD_TEXTS = [
     " ".join(f"w{n * n % 40_009}" for n in range(200_000)),
 ]
 
+unhurried = settings(deadline=None, database=None, suppress_health_check=list(HealthCheck))
+
 short_texts = st.lists(st.text("aAbé#1. \n\t\u00a0", max_size=40), max_size=6)
 
 

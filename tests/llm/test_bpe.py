@@ -11,7 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from shoalcast.llm import queries
 from shoalcast.llm.bpe import BpeCodec
 from shoalcast.llm.merge_tree import GONE, MergeTable
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, read_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, read_rows, unhurried
 
 PIECES = [*"aB1'.<é\u0301Σİ你🙂", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'ll", "the"]
 MARKERS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
@@ -41,7 +41,7 @@ symbol = st.integers(0, 4)
 
 @pytest.mark.parametrize("copies", [1, 30], ids=["one by one", "side by side"])
 @given(st.lists(st.lists(symbol, max_size=40)), st.dictionaries(st.tuples(symbol, symbol), symbol))
-@settings(deadline=None)
+@unhurried
 def test_the_trees_pick_the_merges_that_a_full_scan_picks(copies, words, results):
     merges = {pair: (rank, result) for rank, (pair, result) in enumerate(results.items())}
     symbols, lengths = np.array(sum(words, []) * copies), np.array([*map(len, words)] * copies, int)

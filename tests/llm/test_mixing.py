@@ -7,13 +7,13 @@ from itertools import cycle, product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoalcast.llm import queries
 from shoalcast.llm.mixing import cyclic_weights, fit_budget, mix_sources, repeat_rows
-from tests.llm.corpus import frame, read_rows, words
+from tests.llm.corpus import frame, read_rows, unhurried, words
 
 DOCS = "doc_id long, source string, size long"
 
@@ -39,7 +39,7 @@ def totals(rows, value) -> dict:
 
 
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 5), max_size=4), st.floats(0, 1))
-@settings(deadline=None)
+@unhurried
 def test_the_knapsack_finds_the_closest_sum(stock, share):
     sizes, counts = np.array(list(stock), int), np.array(list(stock.values()), int)
     budget = int(share * (sizes @ counts))

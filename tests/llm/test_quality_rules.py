@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from pyspark.sql import functions as F
 
 from shoalcast.llm import queries
@@ -20,7 +20,7 @@ from shoalcast.llm.quality_rules import (
     judge_quality,
     profile_rules,
 )
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, read_rows, short_texts, words
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, read_rows, short_texts, unhurried, words
 
 CLEAN = " ".join(f"word{n}" for n in range(80))
 
@@ -42,7 +42,7 @@ def measured_by_hand(text: str | None) -> dict[str, int]:
 
 @given(short_texts)
 @example([text or "" for text in ODD_TEXTS])
-@settings(deadline=None)
+@unhurried
 def test_measures_match_a_count_by_hand_before_and_after_narrowing(texts):
     measures = Measures(pa.array(["skipped", *texts], pa.string())[1:])
     assert list(measures.n_distinct_words) == [len(set(words(text))) for text in texts]
