@@ -6,17 +6,17 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shoalcast.llm import bit_slices, top_k
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, unhurried
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
 
 @given(st.integers(1, 150), st.integers(0, 19), st.sampled_from([0, 1, 3, 700, 2**28]), st.data())
-@settings(deadline=None, max_examples=60)
+@unhurried
 def test_sliced_products_and_top_rows_equal_plain_ones(n_rows, n_attributes, largest, data):
     random = np.random.default_rng(data.draw(st.integers(0, 999)))
     rows, weights = (random.integers(-largest, largest + 1, (n, n_attributes)) for n in (n_rows, 3))
