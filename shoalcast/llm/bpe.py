@@ -21,12 +21,12 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import BATCH_BYTES, limit_batches, struct_of, text_slices
+from shoalcast.llm.frames import limit_batches, struct_of, text_slices
 from shoalcast.llm.merge_tree import GONE, Merges, MergeTable
 from shoalcast.llm.words import offsets_of, utf8_bytes
 from shoalcast.sources import files
 
-CACHED_CHUNKS = 1 << 16
+CACHED_CHUNKS = 1 << 14
 
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -99,8 +99,7 @@ class BpeCodec:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = _Encoder(*model.value, _word_splitter(splitter), added, word_end).encode
             for texts in batches:
-                parts = text_slices(texts, 2 * BATCH_BYTES)
-                yield pa.concat_arrays([finish(encode(part)) for part in parts])
+                yield pa.concat_arrays([finish(encode(part)) for part in text_slices(texts)])
 
         return F.arrow_udf(encode_texts, returns)(text)
 
@@ -132,11 +131,10 @@ class _Encoder:
         added: Mapping[str, int],
         word_end: str,
     ):
-        self.table, self.split = MergeTable(merges), split
+        self.table, self.split = MergeTable(merges), lru_cache(CACHED_CHUNKS)(split)
         self.stand_ins = {token: chr(point) for token, point in zip(added, _STAND_INS)}
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self.around_added = re.compile(f"({longest_first or '(?!)'})").split
-        self.split_chunk = lru_cache(CACHED_CHUNKS)(self._split_chunk)
 
         # Most chunks are one run of letters. Its word follows from what becomes of each letter.
         (edge,), (spaced,) = split("a"), split(" a")
@@ -186,7 +184,7 @@ class _Encoder:
             if self.is_plain(chunk):
                 words.append(chunk.translate(self.spelling))
             else:
-                words += self.split_chunk(chunk)
+                words += self._split_chunk(chunk)
             word_offsets.append(len(words))
 
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # The arrays derived from a text are some thirty times its size, so tasks work on slices of a batch.
 SLICE_BYTES = 1 << 20
@@ -25,13 +25,19 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about `n_bytes` each. Null becomes empty."""
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about `SLICE_BYTES` each. Null becomes empty."""
     texts = texts.fill_null("")
-    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker outlives its task and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import broadcast_if_small, with_group_minimum
+from shoalcast.llm.frames import broadcast_if_small, release_memory, with_group_minimum
 from shoalcast.sources.scratch import freeze
 
 # Given an item and some others, by position, tells which of the others are similar to it.
@@ -138,6 +138,7 @@ def _link_tiles(
             edges = np.stack([table["group"], table["block"], known_roots, roots], axis=1)
             edges = np.unique(edges[known_roots != roots], axis=0)
             yield pa.record_batch(list(edges.T), names=["group", "block", "node", "root"])
+            release_memory()
 
     seated = seats.select(*_TILE, "node", "known_root").join(items, "node")
     tiles = seated.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
