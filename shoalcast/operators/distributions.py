@@ -74,7 +74,7 @@ def percent_rank(sample: str, percent: int) -> str:
 
 def discrete_quantile(sample: str, percent: int) -> Column:
     """An aggregate over `cumulative_counts`: the value at `percent_rank`, never one in between."""
-    return F.expr(_value_at(sample, percent_rank(sample, percent)))
+    return F.expr(value_at(sample, percent_rank(sample, percent)))
 
 
 def interpolated_quantile(sample: str, level: float) -> Column:
@@ -83,11 +83,12 @@ def interpolated_quantile(sample: str, level: float) -> Column:
     The struct also has the sample's values on either side of that position, `low` and `high`.
     """
     position = f"({sample}_total - 1) * {level!r}D"
-    low, high = (_value_at(sample, f"{side}({position}) + 1") for side in ("floor", "ceil"))
+    low, high = (value_at(sample, f"{side}({position}) + 1") for side in ("floor", "ceil"))
     share = f"max({position} - floor({position}))"
     value = f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
     return F.expr(f"struct({value} AS value, {low} AS low, {high} AS high)")
 
 
-def _value_at(sample: str, rank: str) -> str:
+def value_at(sample: str, rank: str) -> str:
+    """SQL that aggregates `cumulative_counts` to the value at a rank; null beyond the last."""
     return f"max(if({holds_rank(sample, rank)}, {VALUE}, NULL))"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalcast.reports import predictions
 from shoalcast.schemas import BIOMASS, HISTORY_TABLE, LOCATION
+from shoalcast.sources.scratch import leaves_only_its_result
 from shoalcast.sources.tables import Tables
 
 
@@ -52,6 +53,17 @@ def errors_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.errors_by_zone(_zoned(spark, data_dir), labels)
 
 
+@leaves_only_its_result
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90 percent range in tons for every current prediction that has no label yet.
+
+    Its width comes from the errors of the labelled predictions in the same zone. A zone with fewer
+    than nine of them gets no range.
+    """
+    labels = Tables(spark, data_dir).read(BIOMASS.raw_table)
+    return predictions.prediction_intervals(_zoned(spark, data_dir), labels)
+
+
 def predicted_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currently predicted density per month and zone.
 

@@ -43,6 +43,22 @@ ERRORS_BY_ZONE = _errors(
     f"SELECT *, year(fecha) AS anio, month(fecha) AS mes FROM {_ZONED}", "anio, mes, zona_pesca"
 )
 
+PREDICTION_INTERVALS = f"""
+WITH pairs AS (
+    SELECT cell_id, fecha, zona_pesca, predicted_log_densidad,
+        if(isnan(log_densidad), NULL, abs(predicted_log_densidad - log_densidad)) AS miss
+    FROM {_ZONED} LEFT JOIN {newest(BIOMASS)} USING (cell_id, fecha)
+), margins AS (
+    SELECT zona_pesca AS zone, count(miss) AS n,
+        list(miss ORDER BY miss NULLS LAST)[(9 * (count(miss) + 1) + 9) // 10] AS margin
+    FROM pairs GROUP BY zona_pesca
+)
+SELECT cell_id, fecha, zona_pesca, predicted_log_densidad, n AS n_errors, margin,
+    exp(predicted_log_densidad - margin) - 1 AS lower_ton_km2,
+    exp(predicted_log_densidad + margin) - 1 AS upper_ton_km2
+FROM pairs JOIN margins ON zona_pesca IS NOT DISTINCT FROM zone WHERE miss IS NULL
+"""
+
 PREDICTED_ZONE_MONTH = f"""
 SELECT year(fecha) AS anio, month(fecha) AS mes, zona_pesca,
     avg(exp(predicted_log_densidad) - 1) AS predicted_densidad_prom, count(*) AS n_celdas

@@ -9,6 +9,8 @@ from shoalcast.functions.dates import calendar_parts
 from shoalcast.functions.metrics import regression_metrics
 from shoalcast.functions.values import present
 from shoalcast.operators.dedup import top_rows
+from shoalcast.operators.distributions import VALUE, cumulative_counts, value_at
+from shoalcast.operators.joins import join_salted
 from shoalcast.plans.feeds import latest_per_date
 from shoalcast.plans.gold import zone_month_summary
 from shoalcast.schemas import (
@@ -26,6 +28,7 @@ from shoalcast.schemas import (
     YEAR,
     ZONE,
 )
+from shoalcast.sources.scratch import freeze
 
 
 def latest_predictions(history: DataFrame) -> DataFrame:
@@ -91,10 +94,42 @@ def errors_by_zone(zoned: DataFrame, raw_biomass: DataFrame) -> DataFrame:
     return _errors(zoned.withColumns({YEAR: year, MONTH: month}), raw_biomass, by=SUMMARY_KEY)
 
 
+def prediction_intervals(zoned: DataFrame, raw_biomass: DataFrame, percent: int = 90) -> DataFrame:
+    """A range in tons around each of the `zoned_predictions` that has no label yet.
+
+    This is split conformal prediction: of the zone's n absolute errors, `margin` is the one at rank
+    ceil(percent * (n + 1) / 100). With too few errors to reach that rank, the range is null.
+    """
+    labelled = _with_labels(zoned, raw_biomass)
+    error = F.abs(F.col(PREDICTION) - present(LABEL))
+    rows = freeze(labelled.select(*KEY, ZONE, PREDICTION, error.alias(VALUE)))
+    # Inside a struct, the null zone joins like any other.
+    zone = F.struct(ZONE).alias("zone")
+    margin = F.expr(value_at("n", f"({percent} * (n_total + 1) + 99) div 100"))
+    margins = (
+        cumulative_counts({"n": rows.where(F.col(VALUE).isNotNull())}, [ZONE])
+        .groupBy(zone)
+        .agg(F.sum("n").alias("n_errors"), margin.alias("margin"))
+    )
+    unchecked = rows.where(F.col(VALUE).isNull()).select("*", zone)
+    return join_salted(unchecked, freeze(margins), ["zone"], KEY, "left").select(
+        *KEY,
+        ZONE,
+        PREDICTION,
+        F.coalesce("n_errors", F.lit(0)).alias("n_errors"),
+        "margin",
+        F.expm1(F.col(PREDICTION) - F.col("margin")).alias("lower_ton_km2"),
+        F.expm1(F.col(PREDICTION) + F.col("margin")).alias("upper_ton_km2"),
+    )
+
+
+def _with_labels(predictions: DataFrame, raw_biomass: DataFrame) -> DataFrame:
+    return predictions.join(latest_per_date(raw_biomass, BIOMASS).select(*KEY, LABEL), KEY, "left")
+
+
 def _errors(predictions: DataFrame, raw_biomass: DataFrame, by: list[str]) -> DataFrame:
-    labels = latest_per_date(raw_biomass, BIOMASS).select(*KEY, LABEL)
     return (
-        predictions.join(labels, KEY, "left")
+        _with_labels(predictions, raw_biomass)
         .groupBy(by)
         .agg(F.count("*").alias("n_predictions"), *regression_metrics(LABEL, PREDICTION).values())
     )

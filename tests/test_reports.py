@@ -14,12 +14,15 @@ from shoalcast.schemas import (
     CHLOROPHYLL,
     CURRENTS,
     FEATURES,
+    KEY,
     LABEL,
     LOCATION,
     OCEAN,
     OXYGEN,
+    PREDICTION,
     SST,
     TABLE_SCHEMAS,
+    ZONE,
     typed_schema,
 )
 from tests.compare import assert_same_rows
@@ -259,3 +262,22 @@ def test_predictions_meet_the_current_labels_and_zones(spark):
         predictions.predicted_zone_month(zoned),
         [(2021, 1, 3, math.expm1(2) / 2, 2), (2021, 1, None, 0, 1)],
     )
+
+
+def test_a_range_needs_nine_errors_of_its_own_zone(spark):
+    errors = {None: [1, 1, 2, 3, 4, 5, 6, 7, 8], 1: range(1, 20), 2: range(8), 3: []}
+    checked = [(f"{z}-{n}", z, e / 10) for z, es in errors.items() for n, e in enumerate(es)]
+    rows = [(cell, week(1), 1.0 + error, zone) for cell, zone, error in checked]
+    rows += [(cell, week(1), 0.5, zone) for cell, zone in zip("ABCD", errors)]
+    zoned = frame(spark, typed_schema([*KEY, PREDICTION, ZONE]), rows)
+    labels = [(cell, FIRST, 1, "1") for cell, _, _ in checked]
+    labels += [("A", FIRST, 1, "nan"), ("B", FIRST, 1, "2"), ("B", FIRST, 2, None)]
+    assert_same_rows(
+        predictions.prediction_intervals(zoned, raw_feed(spark, BIOMASS, labels)),
+        [
+            ("A", week(1), None, 0.5, 9, 0.8, math.expm1(-0.3), math.expm1(1.3)),
+            ("B", week(1), 1, 0.5, 19, 1.8, math.expm1(-1.3), math.expm1(2.3)),
+            ("C", week(1), 2, 0.5, 8, None, None, None),
+            ("D", week(1), 3, 0.5, 0, None, None, None),
+        ],
+    )
