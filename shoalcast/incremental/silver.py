@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoalcast.operators.dedup import fingerprint, newest_first
+from shoalcast.incremental.climate import ClimateStore
+from shoalcast.operators.dedup import newest_first
 from shoalcast.operators.joins import CHANGED_COLUMNS, STATUS, changed_rows, join_date_dimension
-from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling, typed
+from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling
 from shoalcast.plans.silver import (
     build_panel,
     clean_ocean,
@@ -96,36 +97,6 @@ class OceanStore:
         return marked.fillna({STATUS: "unchanged"})
 
 
-@dataclass(frozen=True)
-class ClimateStore:
-    """The climate readings of all deliveries, as a sum and a count per date and delivery.
-
-    Readings have no load time, and a re-sent one counts again. So a delivery is recognised by its
-    content, and merging it twice changes nothing.
-    """
-
-    tables: Tables
-
-    @property
-    def _sums(self) -> KeyedTable:
-        schema = typed_schema([DATE, "total"]).add("n", "long").add("delivery", "string")
-        name = f"{CLIMATE.raw_table}_sums"
-        return KeyedTable.named(self.tables, name, [DATE, "delivery"], schema)
-
-    def read(self) -> DataFrame:
-        """The clean climate table over all deliveries so far."""
-        mean = F.try_divide(F.sum("total"), F.sum("n"))
-        return self._sums.read().groupBy(DATE).agg(mean.alias(ENSO))
-
-    def merge(self, raw: DataFrame) -> DataFrame:
-        """Add a delivery, replace the clean climate table, and return the delivered dates."""
-        readings = typed(raw, CLIMATE).where(F.col(DATE).isNotNull())
-        sums = readings.groupBy(DATE).agg(F.sum(ENSO).alias("total"), F.count(ENSO).alias("n"))
-        stored = self._sums.upsert(sums.withColumn("delivery", F.lit(fingerprint(raw))))
-        self.tables.replace(CLIMATE.silver_table, self.read())
-        return stored.select(DATE)
-
-
 @dataclass(frozen=True)
 class PanelStore:
     """The panel in a folder, kept current by merges.

@@ -13,12 +13,20 @@ from shoalcast.queries.layers_sql import (
     newest_first,
     typed,
 )
-from shoalcast.schemas import OCEAN, READINGS, STORED_QUANTILES
+from shoalcast.schemas import CLIMATE, OCEAN, READINGS, STORED_QUANTILES
 
 STREAM_PANEL = RAW_TO_SILVER
 STREAM_LAYERS = RAW_TO_GOLD_REFRESH
 STREAM_ZONE_MONTH = ZONE_MONTH_SUMMARY
 
+STREAM_CLIMATE = f"""
+SELECT cell_id, fecha, mean AS enso_index, coalesce(n, 0) AS n_readings
+FROM panel_archive LEFT JOIN (
+    SELECT fecha, avg(enso_index) AS mean, count(enso_index) AS n
+    FROM {typed(CLIMATE)} GROUP BY fecha
+) USING (fecha)
+"""
+
 STREAM_GOLD_FEATURES = f"""
 SELECT cell_id, fecha, sst_c, clorofila_mg_m3, sst_roll4, chl_lag1 FROM ({SILVER_TO_GOLD})
 """

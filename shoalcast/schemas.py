@@ -28,6 +28,8 @@ PREDICTION = "predicted_log_densidad"
 INGESTED_AT = "_ingested_at"
 RUN_TIME = "inference_time"
 TO_SCORE = "to_score"
+DELIVERY = "delivery"
+N_READINGS = "n_readings"
 
 MODEL_NAME = "densidad_model"
 
@@ -42,6 +44,8 @@ _COLUMN_TYPES = {
     INGESTED_AT: T.TimestampType(),
     RUN_TIME: T.TimestampType(),
     TO_SCORE: T.BooleanType(),
+    DELIVERY: T.StringType(),
+    N_READINGS: T.LongType(),
     "n_celdas": T.LongType(),
     "trial_id": T.LongType(),
     "run_id": T.LongType(),
@@ -173,7 +177,8 @@ PANEL_TABLE = "silver_panel"
 FEATURES_TABLE = "gold_features"
 SUMMARY_TABLE = "gold_agg_zona_mes"
 BATCH_TABLE = "scoring_batch"
-TO_SCORE_TABLE = "rows_to_score"
+TO_SCORE_TABLE = "gold_features_infer"
+SCORED_FEATURES_TABLE = "scored_features"
 PREDICTIONS_TABLE = "predictions"
 DRIFT_TABLE = "drift_metrics"
 VERSIONS_TABLE = "model_versions"

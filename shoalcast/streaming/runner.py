@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoalcast.schemas import TABLE_SCHEMAS
+from shoalcast.schemas import DELIVERY, TABLE_SCHEMAS
 from shoalcast.sources import files
 from shoalcast.sources.keyed import KeyedTable
 from shoalcast.sources.tables import Tables
@@ -51,13 +52,16 @@ class TableStream:
     """A stream whose batches are merged into a table.
 
     Its checkpoint lies beside the table. After a stop, Spark hands over the unfinished batch once
-    more; since merging a batch twice changes nothing, no row is lost or counted twice.
+    more; since merging a batch twice changes nothing, no row is lost or counted twice. With
+    `names_batches`, a batch has the column `delivery`, which tells such a repeat from new rows that
+    happen to be equal.
     """
 
     rows: DataFrame
     table: KeyedTable
     merge: Callable[[DataFrame], object]
     few_groups: bool = False
+    names_batches: bool = False
 
     @classmethod
     def of_aggregate(
@@ -75,7 +79,7 @@ class TableStream:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.merge(batch))
+            .foreachBatch(self._merge_batch)
             .trigger(**trigger)
         )
         # A stream takes its settings from the session at the moment when it starts.
@@ -87,6 +91,11 @@ class TableStream:
         self.start().awaitTermination()
         return self.table.read()
 
+    def _merge_batch(self, batch: DataFrame, number: int) -> None:
+        if self.names_batches:
+            batch = batch.withColumn(DELIVERY, F.lit(f"batch-{number}"))
+        self.merge(batch)
+
     def _state_settings(self) -> dict[str, str]:
         conf = self.rows.sparkSession.conf
         left_open = {k: v for k, v in STATE_DEFAULTS.items() if conf.get(k, None) is None}
