@@ -16,7 +16,7 @@ from shoalcast.incremental.silver import OceanStore, PanelStore
 from shoalcast.ml.boosting import TREE_CAP
 from shoalcast.ml.registry import Registry, newest_statistics
 from shoalcast.ml.search import Search
-from shoalcast.plans import gold, inference, monitoring, quarantine, silver, training
+from shoalcast.plans import gold, inference, monitoring, promotion, quarantine, silver, training
 from shoalcast.plans.feeds import RawFeeds
 from shoalcast.queries.catalog import named_queries
 from shoalcast.schemas import (
@@ -25,7 +25,9 @@ from shoalcast.schemas import (
     BATCH_TABLE,
     CELL,
     CELL_FEEDS,
+    CLIMATE,
     DATE,
+    DRIFT_TABLE,
     FEEDS,
     GOLD_COLUMNS,
     MODEL_NAME,
@@ -53,6 +55,7 @@ STREAM_INPUTS = {
     "feed-health": OCEAN.raw_table,
     "panel": None,
     "layers": None,
+    "climate": ARCHIVE_TABLE,
     "gold-features": ARCHIVE_TABLE,
     "zone-month": ARCHIVE_TABLE,
     "scoring": BATCH_TABLE,
@@ -91,7 +94,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_batch(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild `rows_to_score` from the silver tables: the unlabelled rows and their history."""
+    """Rebuild `gold_features_infer` from the silver tables: unlabelled rows and their history."""
     gold.refresh_batch(Tables(spark, args.source), Tables(spark, args.target))
 
 
@@ -122,10 +125,16 @@ def refit(spark: SparkSession, args: Namespace) -> None:
     print(f"published version {version_id} of {args.name}")
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Refit the newest version on its archive plus a newer panel, and publish only if better."""
+    archive, panel = (read_cell_rows(spark, at, PANEL_COLUMNS) for at in (args.archive, args.table))
+    registry = Registry(spark, args.registry)
+    promotion.retrain_and_promote(archive, panel, registry, args.name).show(vertical=True)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a batch with the newest model, and append predictions and drift to their tables."""
-    run_time = args.run_time or datetime.now(UTC)
-    print(f"scoring with run time {run_time.isoformat()}")
+    run_time = _announced_run_time(args)
     inference.score_and_monitor(
         read_cell_rows(spark, args.batch, [*BATCH_COLUMNS, TO_SCORE]),
         Registry(spark, args.registry),
@@ -135,9 +144,15 @@ def score(spark: SparkSession, args: Namespace) -> None:
         run_time,
         args.version,
     )
-    verdicts = monitoring.drift_history(spark, args.drift).read_run(run_time)
-    if drifted := sorted(row.feature for row in verdicts.where("drift_detected").collect()):
-        log.warning("drift in %s", ", ".join(drifted))
+    _warn_of_drift(spark, args.drift, run_time)
+
+
+def score_unlabelled(spark: SparkSession, args: Namespace) -> None:
+    """Clean the raw feeds, and append predictions and drift for the rows that have no label."""
+    source, target = Tables(spark, args.source), Tables(spark, args.target)
+    registry, run_time = Registry(spark, args.registry), _announced_run_time(args)
+    inference.score_unlabelled(source, target, registry, args.name, run_time, args.version)
+    _warn_of_drift(spark, target.locate(DRIFT_TABLE), run_time)
 
 
 def cycle(spark: SparkSession, args: Namespace) -> None:
@@ -188,6 +203,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
             result.show()
 
 
+def _announced_run_time(args: Namespace) -> datetime:
+    run_time = args.run_time or datetime.now(UTC)
+    print(f"scoring with run time {run_time.isoformat()}")
+    return run_time
+
+
+def _warn_of_drift(spark: SparkSession, drift_table: str, run_time: datetime) -> None:
+    verdicts = monitoring.drift_history(spark, drift_table).read_run(run_time)
+    if drifted := sorted(row.feature for row in verdicts.where("drift_detected").collect()):
+        log.warning("drift in %s", ", ".join(drifted))
+
+
 def _search(args: Namespace) -> Search:
     return Search(args.trials, args.tree_cap, args.patience)
 
@@ -218,6 +245,8 @@ def _build_stream(spark: SparkSession, args: Namespace) -> TableStream:
         return build(raws, None, target)
 
     rows = arriving(STREAM_INPUTS[args.stream])
+    if args.stream == "climate":
+        return streams.panel_climate(rows, arriving(CLIMATE.raw_table), target)
     if args.stream == "scoring":
         return streams.scoring(rows, registry, target, args.name)
     if args.stream == "drift-alerts":
@@ -245,6 +274,7 @@ ARGUMENTS = {
     "source": {"help": "folder or catalog:database to read tables from"},
     "target": {"help": "folder or catalog:database to write tables to"},
     "table": {"help": "input table: a Parquet path or catalog:database.table"},
+    "archive": {"help": "table of the panel rows that the newest version was fitted on"},
     "batch": {"help": "table of the rows to score"},
     "snapshot": {"help": "folder to replace with the export"},
     "registry": {"help": "folder of the model registry"},
@@ -291,7 +321,9 @@ COMMANDS = {
     export: ["table", "snapshot"],
     train: ["table", "registry", *_SEARCH, "--fill-scope", "--exact-stats"],
     refit: ["table", "registry", "--name", "--exact-stats"],
+    retrain: ["archive", "table", "registry", "--name"],
     score: ["batch", "registry", "predictions", "drift", "--name", "--version", "--run-time"],
+    score_unlabelled: ["source", "target", "registry", "--name", "--version", "--run-time"],
     cycle: ["source", "target", "batch", "registry", *_SEARCH],
     merge: ["source", "target"],
     merge_panel: ["source", "target"],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoalcast.functions.dates import calendar_parts
 from shoalcast.functions.values import present
+from shoalcast.operators.joins import join_salted
 from shoalcast.operators.series import Series
 from shoalcast.operators.series_functions import Lag, RollingMean, SeriesFunction
 from shoalcast.plans.silver import build_panel, refresh_silver
@@ -58,13 +59,16 @@ def gold_features(panel: DataFrame) -> DataFrame:
 
 
 def scoring_rows(cleaned: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every observed cell and date in the form that scoring takes; `to_score` if it has no label.
+    """The observed series of every cell that lacks a label somewhere; `to_score` on those rows.
 
     Labels arrive after the other feeds, so those are the rows worth predicting. The labelled rows
     come along as their history, from which scoring derives anomalies, lags and rolling means.
     """
-    observed = gold_features(freeze(build_panel(cleaned, require_biomass=False)))
-    return observed.select(*BATCH_COLUMNS, present(LABEL).isNull().alias(TO_SCORE))
+    panel = build_panel(cleaned, require_biomass=False)
+    observed = freeze(panel.withColumn(TO_SCORE, present(LABEL).isNull()))
+    cells = observed.where(TO_SCORE).select(CELL).distinct()
+    series = freeze(join_salted(observed, cells, [CELL], [DATE], "left_semi"))
+    return gold_features(series).select(*BATCH_COLUMNS, TO_SCORE)
 
 
 def zone_month_summary(panel: DataFrame, means: Mapping[str, str] = SUMMARY_MEANS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalcast.functions.metrics import regression_metrics
-from shoalcast.ml.boosting import Model, Recipe, measure_errors, stopped_recipe
+from shoalcast.ml.boosting import Model, Recipe, StoppedCurve, measure_errors, stopped_recipe
 from shoalcast.ml.examples import Examples, Periods, feature_array
 from shoalcast.ml.registry import Bundle, Registry
 from shoalcast.ml.search import Search, Trial, TrialLog, best_trials
@@ -34,6 +34,13 @@ REPORT_SCHEMA = (
     "best_validation_rmse double, best_params_json string, is_winner boolean"
 )
 
+OUTCOME_SCHEMA = (
+    "family string, trial bigint, n_train bigint, n_valid bigint, baseline_rmse double, "
+    "params_json string, loss_curve array<double>, best_iteration bigint, best_rmse double, "
+    "stopped_early boolean, is_best boolean, test_rmse double, is_winner boolean, "
+    "published_trees bigint"
+)
+
 
 def training_examples(rows: DataFrame, fill_scope: Scope = "global") -> Examples:
     """The frozen features and labels of a panel or gold table."""
@@ -66,25 +73,27 @@ class Candidate:
         return self.model.recipe.family.name
 
 
+def evaluate(model: Model, test: Examples, folder: str) -> Candidate:
+    """Test a model, and store its `test_predictions` and their `metrics.json` in a folder."""
+    spark = test.rows.sparkSession
+    scored = model.predict(test.rows, PREDICTION).select(*KEY, LABEL, PREDICTION)
+    predictions = Tables(spark, folder).replace("test_predictions", scored)
+    metrics = measure_errors(predictions, LABEL, PREDICTION)
+    files.write_text(spark, f"{folder}/metrics.json", json.dumps(metrics, indent=2))
+    return Candidate(model, metrics, predictions)
+
+
 def refit_and_test(recipe: Recipe, periods: Periods, folder: str) -> Candidate:
     """Fit a recipe on all but the test dates, and test it on those.
 
     The folder gets the model with its settings, its `test_predictions` and their `metrics.json`.
     """
     spark = periods.test.rows.sparkSession
-
-    def test(model: Model) -> Candidate:
-        scored = model.predict(periods.test.rows, PREDICTION).select(*KEY, LABEL, PREDICTION)
-        predictions = Tables(spark, folder).replace("test_predictions", scored)
-        metrics = measure_errors(predictions, LABEL, PREDICTION)
-        files.write_text(spark, f"{folder}/metrics.json", json.dumps(metrics, indent=2))
-        return Candidate(model, metrics, predictions)
-
     with step(spark, f"refit and test {recipe.family.name}"):
         model = recipe.fit(periods.refit)
         notes = {"n_rows": periods.refit.labels.n}
-        jobs = [lambda: test(model), lambda: model.save(spark, folder, notes)]
-        candidate, _ = run_concurrently(spark, jobs)
+        test = partial(evaluate, model, periods.test, folder)
+        candidate, _ = run_concurrently(spark, [test, partial(model.save, spark, folder, notes)])
     return candidate
 
 
@@ -147,10 +156,11 @@ def verify_bundle(bundle: Bundle, original: Model, examples: Examples) -> dict[s
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The version that a training job published, and its report with one row per family."""
+    """The version that a training job published, its report per family, and its trials."""
 
     version_id: int
     report: DataFrame
+    trials: Sequence[Trial]
 
 
 def train_and_publish(
@@ -193,7 +203,26 @@ def train_and_publish(
             | {"trials": search.n_trials, "is_winner": candidate is winner}
             for candidate, best in zip(candidates, bests)
         ]
-    return TrainingRun(version_id, small_table(spark, report, REPORT_SCHEMA))
+    return TrainingRun(version_id, small_table(spark, report, REPORT_SCHEMA), trials)
+
+
+def trial_outcomes(run: TrainingRun, published: Model, patience: int) -> DataFrame:
+    """Each trial's loss curve and how far it got: best of its family, tested, published."""
+    tested, bests = {row.family: row for row in run.report.collect()}, best_trials(run.trials)
+
+    def outcome(trial: Trial) -> dict[str, Any]:
+        is_best = trial in bests
+        is_winner = is_best and tested[trial.family].is_winner
+        return asdict(trial) | {
+            "best_rmse": trial.rmse,
+            "stopped_early": StoppedCurve.of(trial.loss_curve, patience).stopped_early,
+            "is_best": is_best,
+            "test_rmse": tested[trial.family].rmse if is_best else None,
+            "is_winner": is_winner,
+            "published_trees": published.ensemble.getNumTrees if is_winner else None,
+        }
+
+    return small_table(run.report.sparkSession, map(outcome, run.trials), OUTCOME_SCHEMA)
 
 
 def _test_candidates(recipes: Sequence[Recipe], periods: Periods, folder: str) -> list[Candidate]:

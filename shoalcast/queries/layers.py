@@ -126,8 +126,8 @@ def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
 def rows_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a scoring batch from the raw feeds, with `to_score` on the rows that lack a label.
 
-    Stores and returns `rows_to_score`. Fish counts arrive after the other feeds, if at all, so for
-    these rows a prediction is the best estimate there is. The other rows are their cells' history.
+    Stores and returns `gold_features_infer`. Fish counts arrive after the other feeds, if at all,
+    so for these rows a prediction is the best estimate. The other rows are their cells' history.
     """
     target = Tables.fresh(spark, "silver")
     silver.refresh_feeds(Tables(spark, data_dir), target)

@@ -114,7 +114,7 @@ def _with_gold_features(panel_rows: str) -> str:
     """
 
 
-def _summary(panel_rows: str) -> str:
+def summary(panel_rows: str) -> str:
     return f"""
         SELECT year(fecha) AS anio, month(fecha) AS mes, zona_pesca, avg(sst_c) AS sst_prom,
             avg(clorofila_mg_m3) AS chl_prom, avg(densidad_ton_km2) AS densidad_prom,
@@ -148,10 +148,11 @@ ROWS_TO_SCORE = f"""
 SELECT * EXCLUDE (anio, log_densidad, densidad_ton_km2),
     log_densidad IS NULL OR isnan(log_densidad) AS to_score
 FROM ({_with_gold_features(f"({_OBSERVED_ROWS})")})
+QUALIFY bool_or(to_score) OVER (PARTITION BY cell_id)
 """
 
-ZONE_MONTH_SUMMARY = _summary("panel_archive")
-RAW_TO_GOLD_REFRESH = _summary(f"({RAW_TO_SILVER})")
+ZONE_MONTH_SUMMARY = summary("panel_archive")
+RAW_TO_GOLD_REFRESH = summary(f"({RAW_TO_SILVER})")
 
 SORTED_SNAPSHOT = """
 SELECT row_number() OVER (ORDER BY cell_id, fecha) - 1 AS row_index, * FROM panel_archive

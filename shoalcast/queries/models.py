@@ -21,7 +21,7 @@ from shoalcast.ml.examples import Examples, Periods
 from shoalcast.ml.families import BINNED, GAIN_PRUNED, LEAF_LIMITED, Family, Settings
 from shoalcast.ml.registry import Registry, newest_version
 from shoalcast.ml.search import RANDOM_TRIALS, Search, TrialLog, trial_report
-from shoalcast.plans import inference, training
+from shoalcast.plans import inference, promotion, silver, training
 from shoalcast.schemas import (
     ARCHIVE_TABLE,
     BATCH_TABLE,
@@ -179,6 +179,37 @@ def train_and_publish(
     return training.train_and_publish(panel, _new_registry(spark), search=search).report
 
 
+def train_until_stopped(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
+    """Run the training job at full length, and report on each trial with its loss curve.
+
+    Every trial grows until 150 trees in a row bring no improvement, or to 4,000 trees. The best of
+    each family has a `test_rmse`, and the winner the tree count of the model that was published.
+    """
+    panel, registry = Tables(spark, data_dir).read(ARCHIVE_TABLE), _new_registry(spark)
+    run = training.train_and_publish(panel, registry, search=search)
+    return training.trial_outcomes(run, registry.load(MODEL_NAME).model, search.patience)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, recipe: Recipe | None = None
+) -> DataFrame:
+    """Publish a model of the archive, and challenge it with one that has also seen the raw feeds.
+
+    One row each for incumbent and challenger, with their errors on the latest dates, which neither
+    has seen. The challenger is published only if it `is_winner`.
+    """
+    source, registry = Tables(spark, data_dir), _new_registry(spark)
+    archive = source.read(ARCHIVE_TABLE)
+    _, panel = run_concurrently(
+        spark,
+        [
+            lambda: training.publish_recipe(archive, recipe, registry),
+            lambda: silver.refresh_silver(source, Tables.fresh(spark, "silver")),
+        ],
+    )
+    return promotion.retrain_and_promote(archive, panel, registry)
+
+
 def publish_and_reload(
     spark: SparkSession, data_dir: str, recipe: Recipe | None = None
 ) -> DataFrame:
@@ -243,6 +274,16 @@ def score_and_monitor(
     return appended
 
 
+def score_unlabelled(spark: SparkSession, data_dir: str, recipe: Recipe | None = None) -> DataFrame:
+    """Publish a model of the archive, and predict the raw feeds' cells and dates without a label.
+
+    Each row's `features` come from its cell's whole observed series, labelled rows included.
+    """
+    source, registry = Tables(spark, data_dir), _new_registry(spark)
+    training.publish_recipe(source.read(ARCHIVE_TABLE), recipe, registry)
+    return inference.score_unlabelled(source, Tables.fresh(spark, "inference"), registry)
+
+
 def raw_to_predictions(
     spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:

@@ -163,3 +163,45 @@ def test_the_full_cycle(spark, small_dir, archive):
     (run,) = result.drop(*KEY, PREDICTION).distinct().collect()
     assert run.n_training_rows == len(connect(small_dir).sql(layers_sql.RAW_TO_SILVER))
     assert run.winner in FAMILIES and run.test_rmse < run.baseline_rmse
+
+
+def test_trials_end_by_patience_and_the_winner_is_published_at_its_best(spark, small_dir):
+    search = Search(n_trials=1, tree_cap=12, patience=2)
+    trials = models.train_until_stopped(spark, small_dir, search).collect()
+    for trial in trials:
+        assert len(trial.loss_curve) == min(12, trial.best_iteration + 2)
+        assert trial.stopped_early == (trial.best_iteration <= 10)
+        assert trial.loss_curve.index(trial.best_rmse) == np.argmin(trial.loss_curve)
+        assert trial.published_trees == (trial.best_iteration if trial.is_winner else None)
+    assert [t for t in trials if t.is_winner] == [min(trials, key=lambda t: t.test_rmse)]
+
+
+def test_unlabelled_rows_are_scored_from_the_raw_feeds(spark, small_dir):
+    result = models.score_unlabelled(spark, small_dir, TEN_TREES)
+    unlabelled = f"SELECT cell_id, fecha FROM ({layers_sql.ROWS_TO_SCORE}) WHERE to_score"
+    assert_matches_sql(result.select(KEY), unlabelled, small_dir)
+
+    series = connect(small_dir).sql(layers_sql.ROWS_TO_SCORE).df()
+    anomalies = series.sst_c - series.groupby("cell_id").sst_c.transform("mean")
+    expected = dict(zip(zip(series.cell_id, series.fecha.dt.date), anomalies))
+    rows = result.collect()
+    for row in rows:
+        if np.isfinite(anomaly := expected[row.cell_id, row.fecha]):
+            assert row.features[FEATURES.index("sst_anom")] == pytest.approx(anomaly)
+    assert np.isfinite([row[PREDICTION] for row in rows]).all()
+    assert len({row.inference_time for row in rows}) == 1
+
+
+def test_the_challenger_is_tested_on_the_new_rows_of_the_last_dates(spark, small_dir, archive):
+    incumbent, challenger = models.retrain_and_promote(spark, small_dir, TEN_TREES).collect()
+    extended = f"""(
+        SELECT cell_id, fecha FROM panel_archive
+        UNION SELECT cell_id, fecha FROM ({layers_sql.RAW_TO_SILVER})
+    )"""
+    splits = f"SELECT split FROM {extended} JOIN {features_sql.split_dates(extended)} USING (fecha)"
+    is_test = connect(small_dir).sql(splits).df().split == "test"
+    assert (incumbent.n_fitted, challenger.n_fitted) == (len(archive), sum(~is_test))
+    assert incumbent.is_winner != challenger.is_winner == (challenger.rmse < incumbent.rmse)
+    for model in (incumbent, challenger):
+        assert model.n_test == sum(is_test) and model.rmse < model.baseline_rmse
+        assert model.n_serving_rows == (len(is_test) if challenger.is_winner else len(archive))

@@ -24,7 +24,7 @@ from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
 from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
-from shoalcast.plans import inference, training
+from shoalcast.plans import inference, promotion, training
 from shoalcast.plans.features import SERIES_FEATURES, model_features
 from shoalcast.plans.gold import scoring_rows
 from shoalcast.plans.silver import clean_feed
@@ -41,7 +41,7 @@ from shoalcast.schemas import (
     PREDICTION,
 )
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.frames import INF, frame, raw_feed, week
+from tests.frames import INF, frame, panel, raw_feed, week
 
 TINY_SEARCH = Search(n_trials=2, tree_cap=2)
 
@@ -333,3 +333,24 @@ def test_a_failed_stage_keeps_later_stages_from_running(awkward, registry, targe
         inference.full_cycle(awkward, target, batch, registry, search=Search(tree_cap=0))
     assert Path(target.locate("gold_features")).exists()
     assert registry.versions().count() == 0 and not Path(target.locate("predictions")).exists()
+
+
+def test_only_a_strictly_better_challenger_is_published(spark, registry):
+    def weeks(last: int, label: float):
+        return panel(spark, [LABEL], [("A", number, label) for number in range(1, last + 1)])
+
+    def challenge(rows):
+        report = promotion.retrain_and_promote(archive, rows, registry)
+        return report.select("model", "n_fitted", "is_winner", "n_serving_rows")
+
+    archive, recipe = weeks(10, 1.0), Recipe(BINNED, BINNED.defaults, 1)
+    first = training.publish_recipe(archive, recipe, registry, exact_statistics=False)
+    with pytest.raises(ValueError, match="no rows to test on"):
+        challenge(weeks(10, 2.0))
+    tie = [("incumbent", 10, True, 10), ("challenger", 17, False, 10)]
+    assert_same_rows(challenge(weeks(20, 1.0)), tie)
+    assert registry.versions().count() == 1
+
+    win = [("incumbent", 10, False, 20), ("challenger", 17, True, 20)]
+    assert_same_rows(challenge(weeks(20, 2.0)), win)
+    assert registry.load(MODEL_NAME).metadata["replaces"] == {"version_id": first, "test_rmse": 1}
