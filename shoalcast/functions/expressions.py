@@ -47,9 +47,9 @@ def constant_array(json_items: Iterable[str], item_type: T.DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(json_items)}]"), T.ArrayType(item_type), EXACT_JSON)
 
 
-def any_of(conditions: list[Column]) -> Column:
-    """Whether any condition holds, as a balanced tree, since a long chain overflows the stack."""
+def any_of(conditions: list[str]) -> str:
+    """SQL for whether any condition holds. It is balanced, as a chain would overflow the stack."""
     if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
+        return conditions[0] if conditions else "false"
     half = len(conditions) // 2
-    return any_of(conditions[:half]) | any_of(conditions[half:])
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
