@@ -92,12 +92,16 @@ def test_the_panel_needs_all_cell_feeds_but_no_climate_index(spark):
 
 def test_rows_without_a_label_are_scored_with_their_cells_labelled_past(spark):
     rows = [("A", f"{week(number)}", 1, f"{10 + number}", f"{number}") for number in (1, 2, 3)]
-    raws = {feed: raw_feed(spark, feed, rows) for feed in CELL_FEEDS}
-    raws[BIOMASS] = raw_feed(spark, BIOMASS, [rows[0], ("A", f"{week(2)}", 1, "NaN")])
+    all_labelled = ("B", f"{week(1)}", 1, "20", "1")
+    raws = {feed: raw_feed(spark, feed, [*rows, all_labelled]) for feed in CELL_FEEDS}
+    raws[BIOMASS] = raw_feed(spark, BIOMASS, [rows[0], ("A", f"{week(2)}", 1, "NaN"), all_labelled])
     raws[CLIMATE] = frame(spark, CLIMATE.raw_schema, [])
-    batch = gold.unlabelled_rows({feed: silver.clean_feed(raw, feed) for feed, raw in raws.items()})
-    assert batch.columns == BATCH_COLUMNS
-    assert_same_rows(batch.select(DATE, *GOLD_FEATURES), [(week(2), 11.5, 1), (week(3), 12, 2)])
+    batch = gold.scoring_rows({feed: silver.clean_feed(raw, feed) for feed, raw in raws.items()})
+    assert batch.columns == [*BATCH_COLUMNS, "to_score"]
+    assert_same_rows(
+        batch.select(DATE, *GOLD_FEATURES, "to_score"),
+        [(week(1), 11, None, False), (week(2), 11.5, 1, True), (week(3), 12, 2, True)],
+    )
 
 
 def test_a_refresh_as_of_a_past_time_ignores_later_corrections(spark, target):
