@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -87,10 +88,38 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def look_up(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: list[str],
+    demand: Column,
+    spread: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a stored table of one short row per key, however many of them ask for one key.
+
+    A small table is broadcast. Otherwise `demand`, over its columns, tells how many rows have each
+    key, and a key with more than a partition's share is salted by the rows' `spread`. Only those
+    keys are then broadcast, and there are fewer of them than partitions.
+    """
+    n_keys, n_rows = stored.agg(F.count("*"), F.sum(demand)).first()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), keys, how)
+    n_salts = F.ceil(demand / math.ceil(n_rows / _partitions(rows)))
+    hot = stored.where(n_salts > 1).select(*keys, n_salts.alias("n_salts"))
+    salt = F.when(F.col("n_salts") > 1, F.pmod(F.xxhash64(spread), "n_salts")).otherwise(0)
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt)
+    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt", "n_salts")
+
+
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add each group's smallest value to its rows, without bringing a group into one task."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_partitions(rows))))
     minima = salted.groupBy(key, "salt").agg(F.min(value).alias(name))
     minima = minima.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return salted.join(minima, [key, "salt"]).drop("salt")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

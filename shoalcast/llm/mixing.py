@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import broadcast_if_small, pack, unpack
+from shoalcast.llm.frames import look_up, pack, unpack
 from shoalcast.sources.scratch import freeze
 
 MAX_EPOCHS = 3
@@ -193,7 +193,7 @@ def _choose(rows: DataFrame, draws: DataFrame, quotas: DataFrame) -> DataFrame:
     Rows of one id have one draw. Where a quota ends among such twins, they draw again.
     """
     plan = freeze(quotas.join(_cutoffs(draws, quotas), _CLASS, "left"))
-    planned = rows.join(broadcast_if_small(plan), _CLASS)
+    planned = look_up(rows, plan, _CLASS, demand=F.col("n_docs"), spread="draw")
     splits_twins = F.coalesce(F.col("places") < F.col("twins"), F.lit(False))
     undecided = splits_twins & (F.col("draw") == F.col("cutoff"))
     chosen = F.coalesce(F.col("draw") <= F.col("cutoff"), F.lit(False)).alias("chosen")
@@ -215,7 +215,7 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     """
     n_lots = F.ceil(F.col("n_docs") / ROWS_PER_LOT)
     wanted = quotas.where(F.col("quota") > 0).select(*_CLASS, "n_docs", "quota")
-    lots = draws.join(broadcast_if_small(wanted), _CLASS)
+    lots = look_up(draws, wanted, _CLASS, demand=F.col("n_docs"), spread="draw")
     lots = lots.withColumn("lot", F.floor((F.col("draw") / 2.0**64 + 0.5) * n_lots))
     sizes = lots.groupBy(*_CLASS, "lot", "quota").agg(F.sum("n_rows").alias("n_rows"))
     last_lots = _where_quota_ends(sizes, _CLASS, "lot").drop("n_rows")

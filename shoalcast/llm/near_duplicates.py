@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shoalcast.llm import set_sketch
 from shoalcast.llm.frames import (
     broadcast_if_small,
+    look_up,
     over_texts,
     pack,
     struct_of,
@@ -172,8 +173,9 @@ def find_near_duplicates(
     rows = pack(docs, id=F.col(doc_id), text=F.col(text), digest=_digest(text))
     texts = computed(docs.sparkSession, lambda: _group_texts(rows, sketching, block_bytes))
     component = F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(F.col("id"))
+    texts = texts.select("digest", "n_rows", "n_shingles", "leader")
     return unpack(
-        rows.join(broadcast_if_small(texts.select("digest", "n_shingles", "leader")), "digest"),
+        look_up(rows, texts, ["digest"], demand=F.col("n_rows"), spread="id"),
         n_shingles=F.col("n_shingles"),
         component_id=component,
         kept=component.eqNullSafe(F.col("id")),
@@ -193,8 +195,8 @@ def drop_near_duplicates(
     """
     rows = pack(docs, id=F.col(doc_id), text=F.col(text), digest=_digest(text))
     texts = computed(docs.sparkSession, lambda: _group_texts(rows, sketching, block_bytes))
-    copies = texts.where("has_copies AND n_shingles > 0").select("digest", "root", "leader")
-    matched = rows.join(broadcast_if_small(copies), "digest", "left")
+    copies = texts.where("has_copies AND n_shingles > 0").drop("has_copies", "n_shingles")
+    matched = look_up(rows, copies, ["digest"], demand=F.col("n_rows"), spread="id", how="left")
     leaders = matched.where(F.col("root").isNotNull() & F.col("id").eqNullSafe(F.col("leader")))
     first = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
     leaders = leaders.withColumn("place", first).where("place = 1")
@@ -206,7 +208,7 @@ def _digest(text: str) -> Column:
 
 
 def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> DataFrame:
-    """Each distinct text's `digest`, `n_shingles`, `root` node, `leader` id and `has_copies`."""
+    """Per text: `digest`, `n_rows`, `n_shingles`, `root` node, `leader` id and `has_copies`."""
     sketched = rows.select("id", "digest", sketching.sketch("text").alias("sketch"))
     nodes = sketched.groupBy("digest", "sketch.n_shingles", "sketch.registers")
     nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
@@ -224,7 +226,8 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
     plausible = link_groups(members, sketches, sketching.compare_sketches, block_bytes)
 
     neighbours = _with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
-    neighbours = freeze(neighbours.join(candidates.select("node", "digest", "centrality"), "node"))
+    described = candidates.select("node", "digest", "id", "centrality")
+    neighbours = freeze(neighbours.join(described, "node"))
     texts = _texts_of(neighbours, rows)
     sized = neighbours.join(texts.select("node", F.octet_length("text").alias("n_bytes")), "node")
     links = link_groups(freeze(sized), texts, sketching.compare_texts, block_bytes)
@@ -234,6 +237,7 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
     is_linked = F.col("root").isNotNull()
     return nodes.join(leaders, "node", "left").select(
         "digest",
+        "n_rows",
         "n_shingles",
         F.coalesce("root", "node").alias("root"),
         F.when(is_linked, F.col("leader")).otherwise(F.col("id")).alias("leader"),
@@ -242,7 +246,9 @@ def _group_texts(rows: DataFrame, sketching: Sketching, block_bytes: int) -> Dat
 
 
 def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    texts = rows.join(broadcast_if_small(nodes.select("digest", "node")), "digest")
+    """Each node's text, from the row with the node's id. Its other copies never meet in a task."""
+    key = F.struct("digest", "id").alias("key")
+    texts = rows.select(key, "text").join(broadcast_if_small(nodes.select(key, "node")), "key")
     return freeze(texts.select("node", "text").dropDuplicates(["node"]))
 
 
@@ -258,14 +264,16 @@ def _thin_crowds(
     """
     is_crowded = F.col("size") > crowd
     crowded = members.where(is_crowded)
-    texts = _texts_of(freeze(nodes.select("node", "digest").join(crowded, "node", "semi")), rows)
+    in_crowds = freeze(nodes.select("node", "digest", "id").join(crowded, "node", "semi"))
+    texts = _texts_of(in_crowds, rows)
     listed = texts.select("node", sketching.shingles("text").alias("shingles"))
     listed = listed.withColumn("needed", F.floor(F.size("shingles") * sketching.threshold))
     shingles = freeze(listed.select(F.explode("shingles").alias("group"), "node", "needed"))
     shared = freeze(shingles.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
 
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
-    rarest = freeze(shingles.join(shared, "group").withColumn("rank", rank).where("rank >= needed"))
+    sized = look_up(shingles, shared, ["group"], demand=F.col("size"), spread="node")
+    rarest = freeze(sized.withColumn("rank", rank).where("rank >= needed"))
     staying = crowded.join(rarest.where(is_crowded), "node", "semi")
     parts = members.where(~is_crowded), rarest.where(~is_crowded), staying
     return freeze(reduce(DataFrame.union, (part.select("group", "node") for part in parts)))
@@ -285,7 +293,7 @@ def _bucket_members(banded: DataFrame) -> DataFrame:
     shared = buckets.where("size > 1").groupBy("size", "first", "roster")
     shared = freeze(shared.agg(F.min("group").alias("group")).select("group", "size"))
     centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
-    members = banded.join(broadcast_if_small(shared), "group")
+    members = look_up(banded, shared, ["group"], demand=F.col("size"), spread="node")
     return freeze(members.select("group", "node", "size", centrality))
 
 

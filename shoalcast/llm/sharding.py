@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import broadcast_if_small, pack, unpack
+from shoalcast.llm.frames import look_up, pack, unpack
 from shoalcast.sources.scratch import freeze, scratch_scope
 
 MAX_BYTES = 64 << 20
@@ -107,8 +107,9 @@ def _place(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
     listed = buckets.select(slot, F.struct("depth", "prefix", "n_bytes", "n_rows").alias("bucket"))
     directory = freeze(listed.groupBy("slot").agg(F.collect_list("bucket").alias("buckets")))
 
-    found = rows.withColumn("slot", _prefix(address, depth))
-    found = found.join(broadcast_if_small(directory), "slot")
+    n_rows = F.aggregate("buckets.n_rows", F.lit(0).cast("long"), lambda total, n: total + n)
+    slotted = rows.withColumn("slot", _prefix(address, depth))
+    found = look_up(slotted, directory, ["slot"], demand=n_rows, spread=F.col("row").cast("string"))
     bucket = F.get(F.filter("buckets", lambda b: _prefix(address, b.depth) == b.prefix), 0)
     return found.select(*rows.columns, bucket.alias("bucket")), directory
 

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoalcast.llm import queries
+from shoalcast.llm import frames, queries
 from shoalcast.llm.mixing import cyclic_weights, fit_budget, mix_sources, repeat_rows
 from tests.llm.corpus import frame, read_rows, unhurried, words
 
@@ -58,7 +58,7 @@ def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     assert np.abs(taken / counts - 1 / 3).max() < 0.01
 
 
-def test_caps_nulls_repeats_and_a_hot_length_under_any_partitioning(spark):
+def test_caps_nulls_repeats_and_a_hot_length_under_any_partitioning(spark, monkeypatch):
     rows = [(n, "b", 7) for n in range(2000)] + [(2000 + n, None, 1 + n % 50) for n in range(500)]
     rows += [(9000, "c", 3)] * 900 + [(None, "c", 3)] * 50
     rows += [(9001, "Z", 10), (9002, "Z", None), (9003, "d", 0)]
@@ -76,6 +76,7 @@ def test_caps_nulls_repeats_and_a_hot_length_under_any_partitioning(spark):
         assert abs(taken[source] - round(targets[source])) <= step / 2
     assert {row.draw for row in mixed} == {"own"} and max(row.copies for row in mixed) == 3
     assert repeat_rows(result).count() == sum(row.copies for row in mixed)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     assert Counter(mix_sources(docs.repartition(5), weights).collect()) == Counter(mixed)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shoalcast.llm import queries
+from shoalcast.llm import frames, queries
 from shoalcast.llm.sharding import assign_shards, find_rows, write_shards
 from tests.llm.corpus import documents, frame, read_rows
 
@@ -33,7 +33,8 @@ def test_only_oversized_buckets_split(spark):
     assert {row.doc_id: row.shard for row in rows} == split_one_by_one(hashed, 5000)
 
 
-def test_written_shards_fit_despite_hot_keys_and_can_be_searched(spark, tmp_path):
+def test_written_shards_fit_despite_hot_keys_and_can_be_searched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     rows = [(n, "x" * 100, "old", 1) for n in range(300)]
     rows += [(7, "y" * 100, "old", 1)] * 150 + [(None, "z" * 100, None, None)] * 50
     docs = frame(spark, rows, "doc_id long, text string, shard string, bucket int")
