@@ -130,6 +130,36 @@ def test_the_exact_distance(spark, rows_per_slice, tied_samples, slice_rows):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("max_buckets", [0, drift.MAX_BROADCAST_BUCKETS])
+def test_the_largest_gap_may_lie_inside_a_bucket(spark, rows_per_slice, monkeypatch, max_buckets):
+    monkeypatch.setattr(drift, "MAX_BROADCAST_BUCKETS", max_buckets)
+    rows_per_slice(10)
+    generator = random.Random(5)
+    pool = [0.0, 5e-324, *(centre + step * 1e-7 for centre in (-3, 1, 2) for step in range(6))]
+    train = {str(n): generator.choices(pool, k=generator.randint(1, 40)) for n in range(20)}
+    train[None] = pool
+    batch = {name: generator.choices(pool, k=generator.randint(1, 40)) for name in train}
+    expected = [(n, len(train[n]), len(batch[n]), ks_distance(train[n], batch[n])) for n in train]
+    result = drift.ks_statistic(long_frame(spark, train), long_frame(spark, batch), ["feature"])
+    assert_same_rows(result, expected)
+
+
+def test_the_distance_of_a_shifted_batch_shuffles_few_of_its_values(spark, tmp_path):
+    ids = spark.range(0, 200_000, 1, 2)
+    train = ids.selectExpr("'sst' AS feature", "20 + sin(id) AS value")
+    batch = ids.selectExpr("'sst' AS feature", "20.1D + cos(id) AS value")
+    found = []
+
+    def compute():
+        found.extend(drift.ks_statistic(train, batch, ["feature"]).collect())
+
+    _, shuffled = rows_moved(spark, tmp_path, compute)
+    samples = [np.sort(sample.toArrow()["value"]) for sample in (train, batch)]
+    ours, theirs = (sample.searchsorted(np.concatenate(samples), "right") for sample in samples)
+    assert found[0].ks_stat == pytest.approx(np.abs(ours - theirs).max() / 200_000, abs=1e-12)
+    assert shuffled < 0.05 * 400_000
+
+
 @pytest.mark.parametrize("slice_rows", [9, 1000])
 def test_each_part_of_a_batch_is_measured_against_its_whole_training_group(
     spark, rows_per_slice, tied_samples, slice_rows
