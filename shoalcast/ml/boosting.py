@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoalcast.functions.curves import PATIENCE
 from shoalcast.functions.metrics import TEST_METRICS, regression_metrics
 from shoalcast.ml.examples import VECTOR, Examples, Periods, feature_vector
-from shoalcast.ml.families import BINNED, FAMILIES, Family, Settings
+from shoalcast.ml.families import BINNED, FAMILIES, LEARNING_RATE, Family, Settings
 from shoalcast.sources import files
 from shoalcast.sources.scratch import enable_checkpoints
 
@@ -157,8 +157,10 @@ def fit_with_early_stopping(
 
     The model may hold some trees beyond the end of the curve.
     """
-    # No curve ends within the patience, so the first try allows a third as many trees to peak in.
-    trees = patience + math.ceil(patience / 3)
+    # No curve ends within the patience. At the highest rate, the first try allows a third as many
+    # trees to peak in; a lower rate takes proportionally more trees to get as far.
+    slowness = LEARNING_RATE.high / recipe.settings["learning_rate"]
+    trees = patience + math.ceil(slowness * patience / 3)
     while True:
         model = replace(recipe, trees=min(trees, recipe.trees)).fit(train)
         curve = StoppedCurve.of(model.rmse_curve(valid), patience)
