@@ -1,9 +1,9 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's root is an add-one unigram model. It has every training word and stays a distributed
-table. Longer contexts are grown level by level from exact counts over all training texts. As usual
-for these trees, a run of words is a candidate if it has a minimum share of the tokens; that bounds
-each level by one over the share, whatever the size of the corpus, so the levels can be broadcast.
+The tree's root is an add-one unigram model of every training word. Longer contexts are grown level
+by level from exact counts over all training texts. A run of words is a candidate from a fixed
+number of occurrences on, whatever the size of the corpus. All levels stay distributed tables that
+are joined to the texts. The commonest runs are also broadcast, which only spares them that join.
 """
 
 from __future__ import annotations
@@ -13,39 +13,36 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalcast.llm import suffix_tree
-from shoalcast.llm.frames import limit_batches, pack, struct_of, text_slices, unpack
-from shoalcast.llm.suffix_tree import ABSENT
-from shoalcast.llm.words import Words, offsets_of
-from shoalcast.sources.scratch import freeze
+from shoalcast.llm.frames import limit_batches, pack, release_memory, struct_of, text_slices, unpack
+from shoalcast.llm.runs import SEPARATOR, RunFilter, Tokens, count_runs, count_tokens, run_hash
+from shoalcast.llm.suffix_tree import grow_tree
+from shoalcast.llm.words import offsets_of
+from shoalcast.sources.scratch import computed, freeze
 
-# The token that ends each text. No word can be spelled like it.
-END = " "
-
-# Runs are counted within a task in lots of this many before they are handed to Spark.
-RUNS_PER_LOT = 1 << 21
+# At most this many runs are broadcast. Scores are the same for any number.
+MAX_HOT_RUNS = 2_000_000
 
 _PARTIAL = (
-    "n_tokens long, n_frequent long, frequent_score double, gain double, total_depth long, "
-    "rare_words array<string>"
+    "n_tokens long, n_hot long, hot_score double, hot_gain double, hot_depth long, "
+    "cold_runs array<string>"
 )
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The `word` and `count` of every training token, and the broadcast levels of the tree."""
+    """The `word` and `count` of every training token, the tree's `runs`, and its broadcast part."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    tree: Broadcast
+    runs: DataFrame
+    hot: Broadcast
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text of every row by its scores.
@@ -57,31 +54,42 @@ class SuffixTreeModel:
 
         Null counts as empty and has the end as its only token. Each row is scored by itself, so
         repeated rows agree. An empty table stays empty. Input columns named like a result are
-        replaced. Frequent words are scored in place, so only the rare ones are shuffled.
+        replaced. The commonest runs are scored in place, so only the others are shuffled.
         """
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        packed = pack(docs, partial=_score_frequent_words(self.tree, text))
+        packed = pack(docs, partial=_score_hot_runs(self.hot, text))
         if len(docs.columns) > 1:
             packed = packed.withColumn("row", F.col("row").dropFields(text))
         number = F.monotonically_increasing_id().alias("number")
         rows = freeze(packed.select("row", "partial.*", number))
 
         # Sums of decimals do not depend on the order of their terms.
-        log_count = F.log10(F.col("count") + 1).cast("decimal(18, 14)")
-        rare = (
-            rows.select("number", F.explode("rare_words").alias("word"))
-            .join(self.vocabulary, "word")
+        log_count = F.when(~F.col("run").contains(SEPARATOR), F.log10(F.col("count") + 1))
+        terms = self.runs.select(
+            "run",
+            "depth",
+            log_count.cast("decimal(18, 14)").alias("log_count"),
+            F.col("gain").cast("decimal(18, 14)").alias("gain"),
+        )
+        cold = (
+            rows.select("number", F.explode("cold_runs").alias("run"))
+            .join(terms, "run")
             .groupBy("number")
-            .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("rare_score"))
+            .agg(
+                F.count("log_count").alias("n_cold"),
+                F.sum("log_count").cast("double").alias("cold_score"),
+                F.sum("gain").cast("double").alias("cold_gain"),
+                F.sum("depth").alias("cold_depth"),
+            )
         )
-        base = F.col("frequent_score") + F.zeroifnull("rare_score") - F.col("n_tokens") * log_total
+        base = F.col("hot_score") + F.zeroifnull("cold_score") - F.col("n_tokens") * log_total
         return unpack(
-            rows.join(rare, "number", "left"),
+            rows.join(cold, "number", "left"),
             n_tokens=F.col("n_tokens"),
-            n_known=F.col("n_frequent") + F.zeroifnull("n_rare"),
+            n_known=F.col("n_hot") + F.zeroifnull("n_cold"),
             base_score=base,
-            score=base + F.col("gain"),
-            mean_depth=F.col("total_depth") / F.col("n_tokens"),
+            score=base + F.col("hot_gain") + F.zeroifnull("cold_gain"),
+            mean_depth=(F.col("hot_depth") + F.zeroifnull("cold_depth")) / F.col("n_tokens"),
         ).drop(text)
 
 
@@ -89,128 +97,113 @@ def fit_suffix_tree(
     docs: DataFrame,
     text: str = "text",
     max_depth: int = 3,
-    min_share: float = 5e-7,
     min_count: int = 5,
     discount: float = 0.75,
     penalty: float | None = None,
 ) -> SuffixTreeModel:
     """Learn from all whole texts, with A to Z lower-cased and an end token after each.
 
-    A run of up to `max_depth` + 1 tokens is frequent if it occurs `min_count` times and has
-    `min_share` of all tokens. `grow_tree` explains `discount` and `penalty`; the latter defaults to
-    half the log of the token count, as in the Bayesian information criterion.
+    A run of up to `max_depth` + 1 tokens is frequent if it occurs `min_count` times. `grow_tree`
+    explains `discount` and `penalty`; the latter defaults to half the log of the token count, as in
+    the Bayesian information criterion.
 
     Null counts as empty and repeated rows count repeatedly. Without rows, every token is unknown
     and has probability 1.
     """
-    if not (0 < discount < 1 and min_share > 0 and min_count >= 1):
-        raise ValueError("the discount must be in (0, 1) and both minimums must be positive")
-    context = docs.sparkSession.sparkContext
-    limit_batches(docs.sparkSession)
+    if not (0 < discount < 1 and min_count >= 1):
+        raise ValueError("the discount must be in (0, 1) and the minimum count must be positive")
+    spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(F.col(text).alias("text"))
-    vocabulary = freeze(_sum_counts(texts.mapInArrow(_count_words, "word string, count long")))
+    vocabulary = freeze(count_tokens(texts))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, min_share * n_tokens)
-
-    frequent = vocabulary.where(is_frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    words, keys, counts = frequent["word"].combine_chunks(), [], [frequent["count"].to_numpy()]
-    while len(keys) < max_depth and len(counts[-1]):
-        so_far = context.broadcast((words, keys))
-        level = _sum_counts(_count_runs(texts, so_far)).where(is_frequent).toArrow().sort_by("run")
-        so_far.destroy()
-        keys.append(level["run"].to_numpy())
-        counts.append(level["count"].to_numpy())
-
-    root = (counts[0] + 1) / (n_tokens + n_distinct + 1)
+    words, is_frequent = vocabulary.withColumnRenamed("word", "run"), F.col("count") >= min_count
     penalty = math.log(max(n_tokens, 1)) / 2 if penalty is None else penalty
-    levels = suffix_tree.grow_tree(root, keys, counts, discount, penalty)
-    tree = context.broadcast((words, counts[0], keys, levels))
-    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, tree)
-
-
-def _sum_counts(partial: DataFrame) -> DataFrame:
-    return partial.groupBy(partial.columns[0]).agg(F.sum("count").alias("count"))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            words = Words.lower_cased(texts)
-            spellings = _spellings(words)
-            counts = np.bincount(words.codes, minlength=len(spellings))
-            counts[-1] = len(texts)
-            yield pa.record_batch({"word": spellings, "count": counts}).filter(counts > 0)
-
-
-def _count_runs(texts: DataFrame, so_far: Broadcast) -> DataFrame:
-    """Partial counts of the candidates for the next level."""
-
-    def tally(lot: list[np.ndarray]) -> pa.RecordBatch:
-        runs, counts = np.unique(np.concatenate(lot), return_counts=True)
-        return pa.record_batch({"run": runs, "count": counts})
 
-    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, keys = so_far.value
-        levels, lot = [pd.Index(level) for level in keys], []
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                symbols, _ = _symbols(Words.lower_cased(part), frequent)
-                *_, longest = suffix_tree.frequent_runs(symbols, levels)
-                lot.append(suffix_tree.longer_runs(symbols, longest)[1])
-                if sum(map(len, lot)) >= RUNS_PER_LOT:
-                    yield tally(lot)
-                    lot = []
-        if lot:
-            yield tally(lot)
+    def grow() -> DataFrame:
+        levels = [words.where(is_frequent)]
+        while len(levels) <= max_depth and not levels[-1].isEmpty():
+            shorter = spark.sparkContext.broadcast(RunFilter.of(levels[-1]))
+            levels.append(freeze(count_runs(texts, len(levels) + 1, shorter, min_count, n_tokens)))
+            shorter.destroy()
+        return grow_tree(levels, n_tokens + n_distinct + 1, discount, penalty)
 
-    return texts.mapInArrow(count_runs, "run long, count long")
+    tree = computed(spark, grow)
+    rare = words.where(~is_frequent).selectExpr("*", "0D AS gain", "0Y AS depth")
+    runs = tree.unionByName(rare)
+    hot = spark.sparkContext.broadcast(_HotRuns.of(runs, max_depth + 1))
+    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, runs, hot)
 
 
-def _spellings(words: Words) -> pa.Array:
-    return pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([END])])
-
-
-def _symbols(words: Words, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens, as positions among the frequent words and as positions in `_spellings`.
-
-    One more entry, absent from both, follows each end. It keeps runs from spanning two texts.
-    """
-    spellings = _spellings(words)
-    numbers = pc.index_in(spellings, frequent.cast(pa.string())).fill_null(ABSENT).to_numpy()
-    ending = np.tile([len(spellings) - 1, ABSENT], len(words.counts))
-    codes = np.insert(words.codes, words.offsets[1:].repeat(2), ending)
-    return np.append(numbers, ABSENT).astype(np.int64)[codes], codes
-
+@dataclass(frozen=True)
+class _HotRuns:
+    """The commonest runs in order of hash, and a filter of all the tree's runs but single words."""
+
+    table: pa.RecordBatch
+    listed: RunFilter
+    max_length: int
+
+    @classmethod
+    def of(cls, runs: DataFrame, max_length: int) -> _HotRuns:
+        listed = RunFilter.of(runs.where(F.col("run").contains(SEPARATOR)))
+        # One task holds the distinct counts, of which n occurrences can have at most sqrt(2n).
+        sizes = runs.groupBy("count").agg(F.count("*").alias("n_runs"))
+        ranked = sizes.withColumn("rank", F.sum("n_runs").over(Window.orderBy(F.desc("count"))))
+        (cold,) = ranked.where(F.col("rank") > MAX_HOT_RUNS).agg(F.max("count")).first()
+        hot = runs.where(F.col("count") > (cold or 0)).withColumn("hash", run_hash("run"))
+        table = hot.toArrow().sort_by("hash")
+        release_memory()
+        columns = [column.combine_chunks() for column in table.columns]
+        return cls(pa.record_batch(columns, names=table.column_names), listed, max_length)
+
+    def find(self, runs: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each run's row in the table, or -1."""
+        own, hashes = self.table["hash"].to_numpy(), hashes.view(np.int64)
+        asked = np.argsort(hashes)
+        at = np.searchsorted(own, hashes[asked])
+        asked, at = asked[at < len(own)], at[at < len(own)]
+        same = pc.equal(runs.take(asked), self.table["run"].take(at)).to_numpy(False)
+        rows = np.full(len(runs), -1)
+        rows[asked[same]] = at[same]
+        return rows
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """All that these runs tell of each text, and its other runs that may be in the tree."""
+        tokens, size = Tokens.of(texts), len(texts)
+        counts, gains, depths = (self.table[name].to_numpy() for name in ("count", "gain", "depth"))
+        gain, depth, cold_texts, cold_runs = np.zeros(size), np.zeros(size), [], []
+        for length in range(1, self.max_length + 1):
+            text, starts = tokens.words.windows(length)
+            if length > 1:
+                passed = self.listed.passes(tokens.hashes(starts, length))
+                text, starts = text[passed], starts[passed]
+            starts, numbers = tokens.distinct(starts, length)
+            runs = tokens.spell(starts, length)
+            rows = self.find(runs, tokens.hashes(starts, length))[numbers]
+            cold_texts.append(text[rows < 0])
+            cold_runs.append(runs.take(numbers[rows < 0]))
+            text, rows = text[rows >= 0], rows[rows >= 0]
+            gain += np.bincount(text, gains[rows], size)
+            depth += np.bincount(text, depths[rows], size)
+            if length == 1:
+                n_hot = np.bincount(text, minlength=size)
+                score = np.bincount(text, np.log10(counts[rows] + 1), size)
+
+        text = np.concatenate(cold_texts)
+        cold = pa.concat_arrays(cold_runs).take(np.argsort(text, kind="stable"))
+        return struct_of(
+            n_tokens=tokens.words.counts,
+            n_hot=n_hot,
+            hot_score=score.astype(np.float64),
+            hot_gain=gain,
+            hot_depth=depth.astype(np.int64),
+            cold_runs=pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=size)), cold),
+        )
 
-def _score_frequent_words(tree: Broadcast, text: str) -> Column:
-    """All that the broadcast levels can tell of a text, and the words left for the root's table."""
 
+def _score_hot_runs(hot: Broadcast, text: str) -> Column:
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent, counts, keys, levels = tree.value
-        keys, log_counts = [pd.Index(level) for level in keys], np.append(np.log10(counts + 1), 0)
-
-        def score_slice(texts: pa.Array) -> pa.Array:
-            words = Words.lower_cased(texts)
-            symbols, codes = _symbols(words, frequent)
-            gains, depths = suffix_tree.gains_over_root(symbols, keys, levels)
-            n_tokens, is_token = words.counts + 1, codes != ABSENT
-
-            def per_text(values: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(values[is_token], offsets_of(n_tokens)[:-1])
-
-            n_frequent = per_text((symbols != ABSENT).astype(np.int64))
-            rare = _spellings(words).take(codes[is_token & (symbols == ABSENT)])
-            return struct_of(
-                n_tokens=n_tokens,
-                n_frequent=n_frequent,
-                frequent_score=per_text(log_counts[symbols]),
-                gain=per_text(gains),
-                total_depth=per_text(depths),
-                rare_words=pa.ListArray.from_arrays(offsets_of(n_tokens - n_frequent), rare),
-            )
-
         for texts in batches:
-            yield pa.concat_arrays([score_slice(part) for part in text_slices(texts)])
+            yield pa.concat_arrays([hot.value.score(part) for part in text_slices(texts)])
 
     return F.arrow_udf(score_texts, _PARTIAL)(text)

@@ -1,100 +1,93 @@
-"""A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), grown on distributed tables.
 
-Level n of the tree has the frequent runs of n + 1 symbols. Such a run is stored as one integer: the
-position of its first n symbols in the level before, times `RADIX`, plus its last symbol.
+A token's state is the longest retained suffix of the tokens before it. Every suffix of a retained
+context is retained too, so each level only has to correct the one before. The log probability of a
+text, less that at the root, is thus a plain sum of one gain for each run of tokens in it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-RADIX = 1 << 31
-ABSENT = -1
-
-# For a context at some level: whether the tree retains it, and the log10 of the factor on its
-# suffix's probabilities. For a run at the next level: the log10 of its probability over the root's.
-Level = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def longer_runs(symbols: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which a frequent run may grow by the next symbol, and the keys it then has.
-
-    `runs` has the frequent run that ends at each position, if any. A longer run can be frequent
-    only if it is so both without its first symbol and without its last.
-    """
-    before = np.flatnonzero((runs[:-1] != ABSENT) & (runs[1:] != ABSENT))
-    return before, runs[before] * RADIX + symbols[before + 1]
-
-
-def frequent_runs(symbols: np.ndarray, levels: Sequence[pd.Index]) -> Iterator[np.ndarray]:
-    """For the lengths 1, 2, ...: the position in its level of the run that ends at each symbol."""
-    runs = symbols
-    yield runs
-    for level in levels:
-        before, keys = longer_runs(symbols, runs)
-        runs = np.full(len(symbols), ABSENT)
-        runs[before + 1] = level.get_indexer(keys)
-        yield runs
+from shoalcast.llm.runs import SEPARATOR
+from shoalcast.sources.scratch import freeze
 
 
 def grow_tree(
-    root: np.ndarray,
-    keys: Sequence[np.ndarray],
-    counts: Sequence[np.ndarray],
-    discount: float,
-    penalty: float,
-) -> list[Level]:
+    levels: Sequence[DataFrame], root_total: int, discount: float, penalty: float
+) -> DataFrame:
     """Smooth every candidate context's distribution, and test it against that of its suffix.
 
-    `root` has each symbol's probability without context. `counts` has those of the symbols and then
-    those of each level's sorted `keys`.
+    `levels` has the `run` and `count` of the frequent runs of 1, 2, ... tokens. Without context, a
+    token's probability is its count plus 1, over `root_total`.
 
-    A frequent next symbol gets its count less `discount`, over the context's count. The other
-    symbols share the rest in the proportions of the suffix, so each distribution sums to 1. A
+    A frequent next token gets its count less `discount`, over the context's count. The other
+    tokens share the rest in the proportions of the suffix, so each distribution sums to 1. A
     context is retained if its count times its Kullback-Leibler divergence from the suffix exceeds
     `penalty` for each probability that it adds, or if a longer retained context ends with it.
+
+    The result has the single tokens and all runs that bear on a score: their `run`, `count`, log10
+    `gain`, and a `depth` of 1 for a retained context and 0 otherwise. A context's gain is its
+    factor on the suffix's probabilities. That of a run which extends it puts the last token's own
+    probability in place of the scaled one. A run in both roles has the sum.
     """
-    levels, suffixes = [], [np.zeros(len(root), np.int64)]
-    shorter_keys, shorter = np.arange(len(root)), root
-    for level_keys, context_counts, run_counts in zip(keys, counts, counts[1:]):
-        context, symbol = np.divmod(level_keys, RADIX)
-        suffixes.append(np.searchsorted(shorter_keys, suffixes[-1][context] * RADIX + symbol))
-        own, inherited = (run_counts - discount) / context_counts[context], shorter[suffixes[-1]]
-
-        terms = (own, inherited, own * np.log(own / inherited), None)
-        mass, inherited_mass, divergence, n_symbols = (
-            np.bincount(context, term, len(context_counts)) for term in terms
-        )
-        log_backoff = np.log((1 - mass) / (1 - inherited_mass))
-        divergence = divergence + (1 - mass) * log_backoff
-        retained = context_counts * divergence > penalty * n_symbols
-        levels.append((retained, log_backoff / math.log(10), np.log10(own / root[symbol])))
-        shorter_keys, shorter = level_keys, own
+    smoothed = [levels[0].withColumn("own", (F.col("count") + 1) / root_total)]
+    for depth, level in enumerate(levels[1:], 1):
+        smoothed.append(freeze(_smooth(level, smoothed[-1], depth, discount)))
 
+    terms, retained = [_terms(levels[0], "run", "count", F.lit(0.0), 0)], None
     for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1][0][suffixes[depth][levels[depth][0]]] = True
-    return levels
-
-
-def gains_over_root(
-    symbols: np.ndarray, keys: Sequence[pd.Index], levels: Sequence[Level]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol's log10 probability in its state less that at the root, and the state's depth.
-
-    The state is the longest retained suffix of the symbols before it. Every suffix of a retained
-    context is retained too, so each level only has to correct the one before.
-    """
-    gains, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-    runs = list(frequent_runs(symbols, keys))
-    for contexts, longer, (retained, log_backoff, run_gains) in zip(runs, runs[1:], levels):
-        before = np.flatnonzero(contexts[:-1] != ABSENT)
-        at = before[retained[contexts[before]]] + 1
-        depths[at] += 1
-        gains[at] += log_backoff[contexts[at - 1]]
-        listed = at[longer[at] != ABSENT]
-        gains[listed] = run_gains[longer[listed]]
-    return gains, depths
+        runs = smoothed[depth].withColumn("context", F.substring_index("run", SEPARATOR, depth))
+        contexts, keep = _test_contexts(runs, discount, penalty), F.col("diverges")
+        if retained is not None:
+            suffix = F.substring_index("context", SEPARATOR, -depth).alias("context")
+            needed = retained.select(suffix, F.lit(True).alias("needed")).distinct()
+            contexts, keep = contexts.join(needed, "context", "left"), keep | F.col("needed")
+        retained = freeze(contexts.where(keep).select("context", "context_count", "log_backoff"))
+        correction = F.log10(F.col("own") / F.col("inherited")) - F.col("log_backoff")
+        terms.append(_terms(retained, "context", "context_count", F.col("log_backoff"), 1))
+        terms.append(_terms(runs.join(retained, "context"), "run", "count", correction, 0))
+
+    by_run = reduce(DataFrame.unionByName, terms).groupBy("run", "count")
+    return by_run.agg(F.sum("gain").alias("gain"), F.max("depth").alias("depth"))
+
+
+def _smooth(level: DataFrame, shorter: DataFrame, depth: int, discount: float) -> DataFrame:
+    """The probability of each run's last token: its `own`, and that `inherited` from the suffix."""
+    contexts = shorter.selectExpr("run AS context", "count AS context_count")
+    suffixes = shorter.selectExpr("run AS suffix", "own AS inherited")
+    own = (F.col("count") - discount) / F.col("context_count")
+    return (
+        level.withColumn("context", F.substring_index("run", SEPARATOR, depth))
+        .join(contexts, "context")
+        .withColumn("suffix", F.substring_index("run", SEPARATOR, -depth))
+        .join(suffixes, "suffix")
+        .select("run", "count", "context_count", own.alias("own"), "inherited")
+    )
+
+
+def _test_contexts(runs: DataFrame, discount: float, penalty: float) -> DataFrame:
+    """Each context's `log_backoff`, and whether it `diverges` enough from its suffix."""
+
+    def total(term: Column) -> Column:
+        # Sums of decimals do not depend on the order of their terms.
+        return F.sum(term.cast("decimal(28, 24)")).cast("double")
+
+    own, inherited, count = F.col("own"), F.col("inherited"), F.col("context_count")
+    rest = (count - F.sum("count") + discount * F.count("*")) / count
+    log_backoff = F.log(rest / (1 - total(inherited)))
+    divergence = total(own * F.log(own / inherited)) + rest * log_backoff
+    return runs.groupBy("context", "context_count").agg(
+        (log_backoff / math.log(10)).alias("log_backoff"),
+        (count * divergence > penalty * F.count("*")).alias("diverges"),
+    )
+
+
+def _terms(rows: DataFrame, run: str, count: str, gain: Column, depth: int) -> DataFrame:
+    terms = rows.select(run, count, gain, F.lit(depth).cast("byte"))
+    return terms.toDF("run", "count", "gain", "depth")

@@ -12,8 +12,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shoalcast.llm import queries
-from shoalcast.llm.language_model import END, fit_suffix_tree
+from shoalcast.llm import language_model, queries, runs
+from shoalcast.llm.language_model import fit_suffix_tree
+from shoalcast.llm.runs import END
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, read_rows
 
 
@@ -89,6 +90,32 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_root_on_unseen_texts(sp
     assert sum(row.score for row in rows) > 0.7 * sum(row.base_score for row in rows)
 
 
+def test_five_occurrences_make_a_context_also_among_millions_of_tokens(spark):
+    filler = spark.range(110).select(F.repeat(F.lit("a "), 100_000).alias("text"))
+    model = fit_suffix_tree(filler.union(documents(spark, ["x y"] * 5).select("text")))
+    (row,) = model.score(documents(spark, ["x y"])).collect()
+    first = 6 / (model.n_tokens + model.n_distinct + 1)
+    assert row.mean_depth == pytest.approx(2 / 3)
+    assert row.score == pytest.approx(math.log10(first * (4.25 / 5) ** 2), rel=1e-9)
+
+
+@pytest.mark.parametrize("n_hot", [0, 20])
+def test_runs_beyond_the_broadcast_and_a_full_filter_change_no_score(spark, monkeypatch, n_hot):
+    monkeypatch.setattr(language_model, "MAX_HOT_RUNS", n_hot)
+    monkeypatch.setattr(runs, "MAX_FILTER_SLOTS", 1)
+    monkeypatch.setattr(runs, "TOKENS_PER_BUCKET", 500)
+    draw = random.Random(1)
+    training = [phrases(draw) for _ in range(400)]
+    texts = [phrases(draw) for _ in range(50)] + ODD_TEXTS
+    plain, model = PlainTree(training), fit_suffix_tree(documents(spark, training).repartition(3))
+    assert n_hot / 2 <= len(model.hot.value.table) <= n_hot
+    scored = by_id(model.score(documents(spark, texts)))
+    for number, text in enumerate(texts):
+        row = scored[number]
+        assert (row.score, row.mean_depth) == pytest.approx(plain.score(text), rel=1e-9)
+        assert row.n_known == sum(plain.counts[token,] > 0 for token in tokens(text))
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0, 0.0)]
