@@ -21,7 +21,7 @@ from shoalcast.sources.scratch import freeze
 
 MAX_EPOCHS = 3
 
-# All lengths contribute in proportion until this many tokens are left for the knapsack to fit.
+# All lengths contribute in proportion until this many tokens are left for the knapsack's first try.
 KNAPSACK_TOKENS = 1 << 15
 
 # Documents of one source and length are ranked in lots of about this many, one task per lot.
@@ -51,7 +51,7 @@ def mix_sources(
 
     The budget is `share` of all sizes, divided by the `source` and `weight` rows of `weights`. No
     target exceeds `max_epochs` times its source's size; the excess goes to the others by weight.
-    Each source's taken tokens miss its target by at most half its longest document. The choice
+    Beyond its whole epochs, no subset of a source comes closer to its rounded target. The choice
     depends on ids, sizes and the seed, not on the order or partitioning of rows.
 
     Null is a source like any other, and a source without a positive weight gets nothing. A size
@@ -87,9 +87,37 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
 def fit_budget(
     sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
 ) -> np.ndarray:
-    """How many documents of each positive size to take so that their sum is closest to a budget."""
-    taken = np.zeros_like(counts)
-    bulk = max(budget - KNAPSACK_TOKENS, 0)
+    """How many documents of each positive size to take so that their sum is closest to a budget.
+
+    Proportional rounding fills all but a window, which a knapsack fits. While a closer sum may
+    exist, twice as many tokens are released and fitted again.
+    """
+
+    def complete(kept: np.ndarray) -> np.ndarray:
+        return kept + _knapsack(sizes, counts - kept, budget - int(sizes @ kept), random)
+
+    window = KNAPSACK_TOKENS
+    taken = complete(_in_proportion(sizes, counts, budget - window, random))
+    # All sums are multiples of `step`, so none is closer than one within half a step.
+    step = max(int(np.gcd.reduce(sizes)), 1)
+    # Documents can be swapped towards a best choice with the change in tokens never beyond the
+    # longest one. Swaps between two equal changes are needless, which bounds those to give back.
+    loose = np.minimum(taken, 2 * int(sizes.max(initial=0)) // step)
+    settled = taken - loose
+    left = budget - int(sizes @ settled)
+    is_best = budget <= window
+    while not is_best and 2 * abs(int(sizes @ taken) - budget) > step:
+        window *= 2
+        taken = complete(settled + _in_proportion(sizes, loose, left - window, random))
+        is_best = left <= window
+    return taken
+
+
+def _in_proportion(
+    sizes: np.ndarray, counts: np.ndarray, bulk: int, random: np.random.Generator
+) -> np.ndarray:
+    """About the same share of the documents of each size, with at most `bulk` tokens in all."""
+    taken, bulk = np.zeros_like(counts), max(bulk, 0)
     rate, owed = bulk / max(int(sizes @ counts), 1), 0.0
     # Rounding errors pass from long documents to short ones, which can make them up most finely.
     for index in np.argsort(-sizes):
@@ -97,7 +125,7 @@ def fit_budget(
         owed += rate * size * count
         take = min(max(math.floor(owed / size + random.random()), 0), count, bulk // size)
         taken[index], owed, bulk = take, owed - take * size, bulk - take * size
-    return taken + _knapsack(sizes, counts - taken, budget - int(sizes @ taken), random)
+    return taken
 
 
 def _knapsack(

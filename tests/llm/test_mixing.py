@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoalcast.llm import frames, queries
+from shoalcast.llm import frames, mixing, queries
 from shoalcast.llm.mixing import cyclic_weights, fit_budget, mix_sources, repeat_rows
 from tests.llm.corpus import frame, read_rows, unhurried, words
 
@@ -49,6 +49,31 @@ def test_the_knapsack_finds_the_closest_sum(stock, share):
     assert abs(sizes @ taken - budget) == min(abs(sizes @ choice - budget) for choice in choices)
 
 
+def test_rounding_does_not_lose_an_exact_fit_of_long_documents():
+    sizes, counts = np.array([50_000, 60_000]), np.array([2, 1])
+    for seed in range(50):
+        assert fit_budget(sizes, counts, 100_000, np.random.default_rng(seed)).tolist() == [2, 0]
+
+
+def test_the_closest_sum_is_found_however_small_the_first_window(monkeypatch):
+    monkeypatch.setattr(mixing, "KNAPSACK_TOKENS", 1)
+    random = np.random.default_rng(0)
+    for _ in range(1000):
+        sizes, counts = random.choice(30, 3, replace=False) + 1, random.choice([1, 2, 3, 150], 3)
+        budget, sums = int(random.integers(sizes @ counts)), 1
+        for size in sizes.repeat(counts).tolist():
+            sums |= sums << size
+        gaps = (abs(n - budget) for n, bit in enumerate(bin(sums)[:1:-1]) if bit == "1")
+        taken = fit_budget(sizes, counts, budget, random)
+        assert ((0 <= taken) & (taken <= counts)).all()
+        assert abs(sizes @ taken - budget) == min(gaps)
+
+
+def test_a_huge_budget_without_an_exact_fit_needs_no_huge_knapsack():
+    sizes, counts, budget = np.array([1, 512]), np.array([1, 10**10]), 512 * 10**9 + 100
+    assert sizes @ fit_budget(sizes, counts, budget, np.random.default_rng(0)) == budget - 99
+
+
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     sizes = np.arange(10, 20_000)
     counts = 10**11 // sizes**2
