@@ -1 +1,10 @@
-"""Boosted-tree regression on MLlib: model families, tuning, evaluation and the registry."""
+"""Boosted-tree regression: model families, tuning, evaluation and the registry.
+
+The task-side code of a fit travels with each task, so executors need no copy of this library.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -83,7 +83,7 @@ def test_without_a_tree_count_early_stopping_picks_one(spark, small_dir, monkeyp
     monkeypatch.setattr(Recipe, "fit", fit_one_tree)
     monkeypatch.setattr(Model, "rmse_curve", lambda *_: [abs(n - 69) for n in range(sizes[-1])])
     query(spark, small_dir)
-    assert sizes == [200, 400, 70]
+    assert sizes == [151, 220, 70]
 
 
 def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archive):

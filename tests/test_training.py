@@ -19,9 +19,10 @@ from shoalcast.functions.curves import early_stopping
 from shoalcast.functions.metrics import TEST_METRICS
 from shoalcast.ml import diagnostics
 from shoalcast.ml.boosting import Model, Recipe, StoppedCurve, fit_with_early_stopping
-from shoalcast.ml.examples import Examples, Periods
+from shoalcast.ml.examples import VECTOR, Examples, Periods
 from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
 from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
+from shoalcast.ml.residuals import Residuals
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
 from shoalcast.plans import inference, promotion, training
@@ -140,6 +141,59 @@ def test_early_stopping_grows_far_fewer_trees_than_the_cap(periods):
     assert refitted.test(periods.valid)["rmse"] == pytest.approx(curve.best_rmse)
 
 
+def test_early_stopping_grows_each_tree_once_and_none_too_many(periods, monkeypatch):
+    boost, grown = Residuals.boost, []
+
+    def count_trees(rows, n_trees):
+        grown.append(n_trees - len(rows.trees))
+        boost(rows, n_trees)
+
+    monkeypatch.setattr(Residuals, "boost", count_trees)
+    recipe = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(max_depth=3), 4000)
+    model, curve = fit_with_early_stopping(recipe, periods.train, periods.valid, patience=3)
+    assert len(grown) > 1 and sum(grown) == len(curve.losses) == curve.best_iteration + 3
+    assert model.recipe.fit(periods.train).rmse_curve(periods.valid) == pytest.approx(curve.losses)
+
+
+@pytest.fixture(scope="module")
+def coarse_examples(spark) -> Examples:
+    """Features with so few values that each gets a bin of its own."""
+    generator = random.Random(3)
+    points = [[float(generator.randrange(12)) for _ in range(3)] for _ in range(900)]
+    rows = [(week(1), a, b, c, math.sin(a) * b + c + generator.gauss(0, 1)) for a, b, c in points]
+    table = frame(spark, "day date, a double, b double, c double, y double", rows)
+    return Examples.frozen(table.repartition(3), ["a", "b", "c"], "y", "day")
+
+
+def test_on_the_same_bins_the_trees_are_those_of_mllib(coarse_examples):
+    settings = GAIN_PRUNED.settings(subsample=1.0, colsample_bytree=1.0, gamma=1e-8)
+    model = Recipe(GAIN_PRUNED, settings, 4).fit(coarse_examples)
+    plain = GBTRegressor(
+        featuresCol=VECTOR, labelCol="y", maxIter=4, maxDepth=5, minInstancesPerNode=5, stepSize=0.2
+    ).fit(coarse_examples.vectors)
+    squares = plain.evaluateEachIteration(coarse_examples.vectors, "squared")
+    assert model.rmse_curve(coarse_examples) == pytest.approx(list(map(math.sqrt, squares)))
+    assert model.ensemble.totalNumNodes == plain.totalNumNodes
+    shares = plain.featureImportances.toArray()
+    assert list(model.gain_shares().values()) == pytest.approx(shares, abs=1e-3)
+
+
+@pytest.mark.parametrize("histogram_cells", [0, 100_000])
+def test_a_fit_over_many_tasks_equals_that_in_one(
+    spark, coarse_examples, monkeypatch, histogram_cells
+):
+    recipe = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(colsample_bytree=0.6), 5)
+    alone = recipe.fit(coarse_examples).rmse_curve(coarse_examples)
+    monkeypatch.setattr("shoalcast.ml.examples.MAX_ROWS_PER_PARTITION", 300)
+    monkeypatch.setattr("shoalcast.ml.residuals.MAX_HISTOGRAM_CELLS", histogram_cells)
+    monkeypatch.setattr("shoalcast.ml.residuals.MAX_DIRECT_SUMS", histogram_cells)
+    monkeypatch.setattr("shoalcast.ml.residuals.MAX_SUBTREE_ROWS", 400)
+    monkeypatch.setattr("shoalcast.ml.residuals.UPDATES_PER_CHECKPOINT", 2)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert recipe.fit(replace(coarse_examples)).rmse_curve(coarse_examples) == pytest.approx(alone)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
     model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
@@ -191,17 +245,17 @@ def test_a_search_is_not_resumed_after_one_label_changed(spark, examples, period
 
 
 def test_fits_that_fill_the_cache_run_one_at_a_time(spark, examples, tmp_path, monkeypatch):
-    fit, alone = GBTRegressor.fit, Lock()
+    fit, alone = Residuals.boost, Lock()
 
-    def fit_alone(estimator, rows):
+    def fit_alone(rows, n_trees):
         assert alone.acquire(blocking=False)
         try:
-            return fit(estimator, rows)
+            return fit(rows, n_trees)
         finally:
             alone.release()
 
     monkeypatch.setattr("shoalcast.ml.examples.CACHED_ROWS_PER_CORE", 1)
-    monkeypatch.setattr(GBTRegressor, "fit", fit_alone)
+    monkeypatch.setattr(Residuals, "boost", fit_alone)
     search = Search(n_trials=1, tree_cap=1)
     assert len(search.run(Periods.of(examples), TrialLog(spark, str(tmp_path)))) == 3
 
