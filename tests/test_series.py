@@ -113,6 +113,13 @@ def test_slices_too_many_to_broadcast_give_the_same_rows(spark, rows_per_slice,
     assert_same_rows(result, by_brute_force(rows, grouped=True))
 
 
+def test_wide_rows_make_shorter_slices(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    narrow = spark.range(1_000_000).withColumn("g", F.col("id") % 10_000)
+    wide = narrow.withColumns({f"v{n}": F.lit(0.0) for n in range(78)})
+    assert [Series.of(rows, ["g"], ["id"]).slices.count for rows in (narrow, wide)] == [2, 6]
+
+
 def test_short_groups_are_never_split(spark, rows_per_slice):
     rows_per_slice(2_000)
     series = Series.of(spark.range(60_000).withColumn("g", F.col("id") % 1000), ["g"], ["id"])
