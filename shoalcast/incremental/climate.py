@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoalcast.operators.dedup import fingerprint
 from shoalcast.operators.joins import join_date_dimension
 from shoalcast.plans.feeds import typed
-from shoalcast.schemas import CELL, CLIMATE, DATE, DELIVERY, ENSO, KEY, N_READINGS, typed_schema
+from shoalcast.schemas import CLIMATE, DATE, DELIVERY, ENSO, KEY, N_READINGS, typed_schema
 from shoalcast.session import step
 from shoalcast.sources.keyed import KeyedTable, KeySet
 from shoalcast.sources.tables import Tables
@@ -82,7 +82,7 @@ class PanelClimateStore:
             return self.table.upsert(rows.select(*KEY, *_INDEX))
 
     def _revised_rows(self, dates: DataFrame) -> DataFrame:
-        stored = self.table.read(KeySet(dates, spread_by=[CELL]))
+        stored = self.table.read(KeySet.dates_of(dates))
         restated = self._with_index(stored.select(*KEY, F.struct(*_INDEX).alias("before")))
         return restated.where(~F.col("before").eqNullSafe(F.struct(*_INDEX))).drop("before")
 

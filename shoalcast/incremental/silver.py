@@ -3,11 +3,13 @@
 A clean row does not show whether it was measured or filled in, nor how new it is. So each store
 also keeps the current typed rows of its feeds, and recomputes from those. What it recomputes
 follows from the delivery alone, never from what an earlier try got done. A merge can therefore be
-repeated, or run again after a stop at any point.
+repeated, or run again after a stop at any point. The panel notes each delivery once it is wholly
+merged, so a repeat of that one costs only a scan.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoalcast.incremental.climate import ClimateStore
-from shoalcast.operators.dedup import newest_first
+from shoalcast.operators.dedup import fingerprint, newest_first
 from shoalcast.operators.joins import CHANGED_COLUMNS, STATUS, changed_rows, join_date_dimension
 from shoalcast.plans.feeds import DATE_TEXT, SPELLED_KEY, RawFeeds, latest_per_spelling
 from shoalcast.plans.silver import (
@@ -27,7 +29,6 @@ from shoalcast.plans.silver import (
     with_cell_medians,
 )
 from shoalcast.schemas import (
-    CELL,
     CHLOROPHYLL,
     CLIMATE,
     DATE,
@@ -43,6 +44,7 @@ from shoalcast.schemas import (
     typed_schema,
 )
 from shoalcast.session import run_concurrently, step
+from shoalcast.sources import files
 from shoalcast.sources.keyed import REVISION, KeyedTable, KeySet
 from shoalcast.sources.scratch import freeze, scratch_scope
 from shoalcast.sources.tables import Tables, replace_table, small_table
@@ -124,7 +126,10 @@ class PanelStore:
             raise ValueError("this panel has a fixed climate table")
         spark, store = self.tables.spark, ClimateStore(self.tables)
         by_cell = {feed: raw for feed, raw in delivery.items() if feed.per_cell}
-        by_cell = by_cell or {OCEAN: small_table(spark, [], OCEAN.raw_schema)}
+        receipt = self._receipt(by_cell)
+        is_new = bool(by_cell) and not files.exists(spark, receipt)
+        if not is_new:
+            by_cell = {OCEAN: small_table(spark, [], OCEAN.raw_schema)}
         has_climate = CLIMATE in delivery and not delivery[CLIMATE].isEmpty()
         with step(spark, f"merge into {self.table.path}"), scratch_scope(spark):
             dates = store.merge(delivery[CLIMATE]) if has_climate else None
@@ -132,13 +137,25 @@ class PanelStore:
             changes = self._cell_changes(by_cell, climate)
             if has_climate and self.table.exists():
                 changes = self._with_climate_changes(freeze(changes), dates, climate)
-            return self.table.upsert(changes, before_commit=self._list_changes)
+            stored = self.table.upsert(changes, before_commit=self._list_changes)
+            if is_new:
+                files.write_text(spark, receipt, "")
+            return stored
 
     def changes(self, after: int = 0) -> DataFrame:
         """The keys changed since a revision, with `status`, `changed_columns` and `revision`."""
         committed = F.col(REVISION).between(after + 1, self.table.last_revision())
         return self.tables.read(CHANGES_TABLE).where(committed)
 
+    def _receipt(self, delivery: RawFeeds) -> str:
+        """The file that exists once just these rows have reached the panel."""
+        parts = {f.raw_table: raw.select(f.raw_schema.names) for f, raw in delivery.items()}
+        if self.climate is not None:
+            parts[CLIMATE.silver_table] = self.climate
+        jobs = [partial(fingerprint, rows) for rows in parts.values()]
+        content = sorted(zip(parts, run_concurrently(self.tables.spark, jobs)))
+        return f"{self.table.path}/_merged/{hashlib.sha256(repr(content).encode()).hexdigest()}"
+
     def _cell_changes(self, delivery: RawFeeds, climate: DataFrame) -> DataFrame:
         jobs = [partial(_take_in, self.tables, feed, raw) for feed, raw in delivery.items()]
         delivered = reduce(DataFrame.unionByName, run_concurrently(self.tables.spark, jobs))
@@ -158,7 +175,7 @@ class PanelStore:
         self, changes: DataFrame, dates: DataFrame, climate: DataFrame
     ) -> DataFrame:
         """Add the other stored rows of these dates whose index is no longer the current one."""
-        stored = self.table.read(KeySet(dates, spread_by=[CELL])).join(changes, KEY, "left_anti")
+        stored = self.table.read(KeySet.dates_of(dates)).join(changes, KEY, "left_anti")
         restated = join_date_dimension(stored.withColumnRenamed(ENSO, "old_index"), climate, DATE)
         outdated = restated.where(~F.col(ENSO).eqNullSafe(F.col("old_index"))).drop("old_index")
         marks = {STATUS: F.lit("updated"), CHANGED_COLUMNS: F.lit([ENSO])}

@@ -21,7 +21,7 @@ from shoalcast.schemas import (
     SST,
     ZONE,
 )
-from shoalcast.sources.keyed import KeyedTable
+from shoalcast.sources.keyed import KeyedTable, KeySet
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import deal, frame, panel, raw_feed, week
 from tests.work import rows_moved
@@ -141,6 +141,24 @@ def test_a_later_climate_reading_reaches_the_stored_rows_of_its_date(spark, targ
     assert_same_rows(changes, [(week(1), 3, "updated", ["enso_index"])])
 
 
+def test_a_delivery_that_was_merged_is_not_shuffled_again(spark, target, tmp_path):
+    store = PanelStore(target)
+    rows = [(str(cell), "2021-01-04", 1, "20", "1") for cell in range(1_000)]
+    delivery = {feed: raw_feed(spark, feed, rows).coalesce(1) for feed in CELL_FEEDS}
+    assert store.merge(delivery).count() == 1_000
+    _, shuffled = rows_moved(spark, tmp_path, lambda: store.merge(delivery))
+    assert shuffled < 100
+    assert (store.table.read().count(), store.changes(after=1).count()) == (1_000, 0)
+
+
+def test_rows_are_found_by_date_without_a_shuffle(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = panel(spark, [SST], [(str(cell), n, 20) for cell in range(500) for n in (1, 2, 3)])
+    dates = KeySet.dates_of(frame(spark, "fecha date", [(week(1),), (week(3),)]))
+    _, shuffled = rows_moved(spark, tmp_path, lambda: dates.select_from(rows).collect())
+    assert shuffled < 100 and dates.select_from(rows).count() == 1_000
+
+
 def test_feature_merges_take_corrections_and_repeats(awkward, target, rows_per_slice):
     rows_per_slice(200)
     store, (first, second) = FeatureStore(target), deal(awkward.read("panel_archive"), 2)
