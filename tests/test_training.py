@@ -11,6 +11,7 @@ from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
 from shoalcast.ml.residuals import Residuals
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
+from shoalcast.ml.trees import Block, Rules, grow, new_tree
 from shoalcast.plans import inference, promotion, training
 from shoalcast.plans.features import SERIES_FEATURES, model_features
 from shoalcast.plans.gold import scoring_rows
@@ -194,6 +196,39 @@ def test_a_fit_over_many_tasks_equals_that_in_one(
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+@pytest.mark.parametrize("n_bins", [4, 16, 256, 300])
+@pytest.mark.parametrize("level", [0, 2, 8])
+def test_histograms_hold_each_drawn_row_of_their_nodes(n_bins, level):
+    generator, size = np.random.default_rng(4), 3000
+    bins = generator.integers(n_bins, size=(5, size)).astype(np.min_scalar_type(n_bins - 1))
+    lots = generator.integers(1 << 32, size=size, dtype=np.uint32)
+    block = Block(bins, generator.normal(size=size) + bins.sum(axis=0), lots)
+    rules = Rules(depth=9, bins=n_bins, learning_rate=0.1, seed=1, row_share=0.9)
+    tree = new_tree(rules)
+    grow(rules, 1, tree, block.histograms)
+    nodes = [node for node in range(1 << level, 2 << level, 2) if tree["count"][node]]
+
+    expected = np.zeros((2, len(bins), len(nodes), n_bins))
+    for row in np.flatnonzero(rules.drawn_rows(1, lots)):
+        node = 1
+        for _ in range(level):
+            node = 2 * node + int(bins[tree["feature"][node], row] > tree["cut"][node])
+        if node in nodes:
+            cells = range(len(bins)), nodes.index(node), bins[:, row]
+            expected[0][cells] += 1
+            expected[1][cells] += 2 * block.residuals[row]
+    np.testing.assert_allclose(block.histograms(rules, 1, tree, np.array(nodes)), expected)
+    assert list(expected[0, 0].sum(axis=1)) == list(tree["count"][nodes])
+
+
+def test_cached_rows_need_no_decompressing(spark, coarse_examples):
+    earlier = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with Recipe(BINNED, BINNED.defaults, 1).start(coarse_examples) as rows:
+        rows.boost(1)
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        assert {cached[n].getStorageLevel().deserialized() for n in set(cached) - earlier} == {True}
+
+
 def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
     model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
