@@ -45,6 +45,7 @@ from shoalcast.schemas import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import INF, frame, panel, raw_feed, week
+from tests.work import rows_moved
 
 TINY_SEARCH = Search(n_trials=2, tree_cap=2)
 
@@ -229,6 +230,19 @@ def test_cached_rows_need_no_decompressing(spark, coarse_examples):
         assert {cached[n].getStorageLevel().deserialized() for n in set(cached) - earlier} == {True}
 
 
+@pytest.mark.parametrize(("max_bins", "shuffles"), [(2, False), (64, True)])
+def test_rows_are_shuffled_only_if_their_histograms_outweigh_them(
+    spark, coarse_examples, tmp_path, monkeypatch, max_bins, shuffles
+):
+    monkeypatch.setattr("shoalcast.ml.examples.MAX_ROWS_PER_PARTITION", 300)
+    monkeypatch.setattr("shoalcast.ml.residuals.MAX_HISTOGRAM_CELLS", 5)
+    recipe = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(max_depth=3, max_bins=max_bins), 2)
+    with recipe.start(replace(coarse_examples)) as rows:
+        rows.boost(1)
+        _, shuffled = rows_moved(spark, tmp_path, lambda: rows.boost(2))
+    assert bool(shuffled) == shuffles
+
+
 def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
     model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
