@@ -243,6 +243,18 @@ def test_rows_are_shuffled_only_if_their_histograms_outweigh_them(
     assert bool(shuffled) == shuffles
 
 
+def test_fits_with_the_same_bins_read_their_rows_once(spark, coarse_examples, tmp_path):
+    first, second = (Recipe(family, family.defaults, 2) for family in (LEAF_LIMITED, GAIN_PRUNED))
+    coarser = replace(second, settings=GAIN_PRUNED.settings(max_bins=3))
+    alone, beside = [recipe.fit(coarse_examples) for recipe in (second, coarser)], []
+    with first.start(coarse_examples) as rows:
+        rows.boost(2)
+        read, _ = rows_moved(spark, tmp_path, lambda: beside.append(second.fit(coarse_examples)))
+        beside.append(coarser.fit(coarse_examples))
+    assert read == 0
+    assert all(np.array_equal(one.grown, other.grown) for one, other in zip(alone, beside))
+
+
 def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
     model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
