@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import re
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -255,6 +256,19 @@ def test_fits_with_the_same_bins_read_their_rows_once(spark, coarse_examples, tm
     assert all(np.array_equal(one.grown, other.grown) for one, other in zip(alone, beside))
 
 
+def test_the_scan_of_a_fit_is_short_enough_to_be_compiled(awkward, capsys):
+    training.training_examples(awkward.read("panel_archive")).numbers.explain("codegen")
+    (longest,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(longest) < 8000
+
+
+@pytest.mark.parametrize(("name", "gap"), [("a", None), ("b", math.nan), ("y", math.nan)])
+def test_a_fit_refuses_gaps(coarse_examples, name, gap):
+    rows = coarse_examples.rows.withColumn(name, F.when(F.col("c") > 0, F.col(name)).otherwise(gap))
+    with pytest.raises(ValueError, match="must not be null or NaN"):
+        Recipe(BINNED, BINNED.defaults, 1).fit(replace(coarse_examples, rows=rows))
+
+
 def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_path):
     model = Recipe(BINNED, BINNED.settings(depth=4, learning_rate=0.01), 5).fit(examples)
     curve = model.rmse_curve(examples)
