@@ -11,6 +11,7 @@ import pytest
 
 from shoalcast.ml.boosting import Model, Recipe
 from shoalcast.ml.families import BINNED, FAMILIES
+from shoalcast.ml.residuals import Residuals
 from shoalcast.ml.search import Search
 from shoalcast.queries import features_sql, layers_sql, models, streams
 from shoalcast.schemas import FEATURES, KEY, LABEL, PREDICTION
@@ -86,6 +87,27 @@ def test_without_a_tree_count_early_stopping_picks_one(spark, small_dir, monkeyp
     assert sizes == [151, 220, 70]
 
 
+@pytest.mark.parametrize(
+    ("query", "n_refits"),
+    [
+        (models.fit_gain_pruned, 1),
+    ],
+)
+def test_refits_do_not_wait_for_early_stopping(spark, small_dir, monkeypatch, query, n_refits):
+    sizes = {}
+
+    def best_at_70(model, _):
+        if model.recipe.trees == 220:
+            raise InterruptedError
+        return [abs(n - 69) for n in range(model.recipe.trees)]
+
+    monkeypatch.setattr(Residuals, "boost", lambda rows, n_trees: sizes.update({rows: n_trees}))
+    monkeypatch.setattr(Model, "rmse_curve", best_at_70)
+    with pytest.raises(InterruptedError):
+        query(spark, small_dir)
+    assert sorted(sizes.values()) == [70] * n_refits + [220]
+
+
 def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archive):
     unbroken = models.tune_families(spark, small_dir, TEN_TREE_SEARCH).toPandas()
     resumed = models.resume_tuning(spark, small_dir, TEN_TREE_SEARCH).toPandas()

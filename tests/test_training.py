@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from shoalcast.functions.curves import early_stopping
 from shoalcast.functions.metrics import TEST_METRICS
 from shoalcast.ml import diagnostics
-from shoalcast.ml.boosting import Model, Recipe, StoppedCurve, fit_with_early_stopping
+from shoalcast.ml.boosting import (
+    Model,
+    Recipe,
+    StoppedCurve,
+    fit_with_early_stopping,
+    stopped_recipe,
+)
 from shoalcast.ml.examples import VECTOR, Examples, Periods
 from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
 from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
@@ -159,6 +165,17 @@ def test_early_stopping_grows_each_tree_once_and_none_too_many(periods, monkeypa
     assert model.recipe.fit(periods.train).rmse_curve(periods.valid) == pytest.approx(curve.losses)
 
 
+def test_a_refit_beside_early_stopping_equals_one_after_it(examples, periods, monkeypatch):
+    beside = stopped_recipe(periods, GAIN_PRUNED, [periods.refit], max_depth=3)
+    monkeypatch.setattr("shoalcast.ml.examples.CACHED_ROWS_PER_CORE", 1)
+    after = stopped_recipe(periods, GAIN_PRUNED, [periods.refit], max_depth=3)
+    assert beside == after and beside.trees > 1
+    assert (len(beside.refits), len(after.refits)) == (1, 0)
+    for rows in (periods.refit, examples):
+        assert np.array_equal(beside.fit(rows).grown, after.fit(rows).grown)
+    assert len(replace(beside, trees=1).fit(periods.refit).grown) == 1
+
+
 @pytest.fixture(scope="module")
 def coarse_examples(spark) -> Examples:
     """Features with so few values that each gets a bin of its own."""
