@@ -97,6 +97,7 @@ def test_without_a_tree_count_early_stopping_picks_one(spark, small_dir, monkeyp
         (models.walk_forward_validation, 4),
         (models.score_and_monitor, 1),
         (streams.stream_scoring, 1),
+        (models.score_unlabelled, 1),
     ],
 )
 def test_refits_do_not_wait_for_early_stopping(spark, small_dir, monkeypatch, query, n_refits):
