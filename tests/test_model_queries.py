@@ -98,6 +98,7 @@ def test_without_a_tree_count_early_stopping_picks_one(spark, small_dir, monkeyp
         (models.score_and_monitor, 1),
         (streams.stream_scoring, 1),
         (models.score_unlabelled, 1),
+        (models.retrain_and_promote, 1),
     ],
 )
 def test_refits_do_not_wait_for_early_stopping(spark, small_dir, monkeypatch, query, n_refits):
