@@ -19,8 +19,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalcast.llm.frames import limit_batches, pack, release_memory, struct_of, text_slices, unpack
-from shoalcast.llm.runs import SEPARATOR, RunFilter, Tokens, count_runs, count_tokens, run_hash
+from shoalcast.llm.frames import (
+    limit_batches,
+    pack,
+    release_memory,
+    short_lived_shuffles,
+    struct_of,
+    text_slices,
+    unpack,
+)
+from shoalcast.llm.run_lookup import QUESTIONS, bucket_count, questions, sum_over_runs
+from shoalcast.llm.runs import (
+    SEPARATOR,
+    RunFilter,
+    Tokens,
+    count_runs,
+    count_tokens,
+    lots,
+    run_hash,
+)
 from shoalcast.llm.suffix_tree import grow_tree
 from shoalcast.llm.words import offsets_of
 from shoalcast.sources.scratch import computed, freeze
@@ -28,10 +45,7 @@ from shoalcast.sources.scratch import computed, freeze
 # At most this many runs are broadcast. Scores are the same for any number.
 MAX_HOT_RUNS = 2_000_000
 
-_PARTIAL = (
-    "n_tokens long, n_hot long, hot_score double, hot_gain double, hot_depth long, "
-    "cold_runs array<string>"
-)
+_HOT_SUMS = "struct<n_tokens long, n_hot long, hot_score double, hot_gain double, hot_depth long>"
 
 
 @dataclass(frozen=True)
@@ -57,39 +71,29 @@ class SuffixTreeModel:
         replaced. The commonest runs are scored in place, so only the others are shuffled.
         """
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        packed = pack(docs, partial=_score_hot_runs(self.hot, text))
+        n_buckets = bucket_count(self.runs)
+        packed = pack(docs, partial=_score_hot_runs(self.hot, text, n_buckets))
         if len(docs.columns) > 1:
             packed = packed.withColumn("row", F.col("row").dropFields(text))
         number = F.monotonically_increasing_id().alias("number")
-        rows = freeze(packed.select("row", "partial.*", number))
-
-        # Sums of decimals do not depend on the order of their terms.
-        log_count = F.when(~F.col("run").contains(SEPARATOR), F.log10(F.col("count") + 1))
-        terms = self.runs.select(
-            "run",
-            "depth",
-            log_count.cast("decimal(18, 14)").alias("log_count"),
-            F.col("gain").cast("decimal(18, 14)").alias("gain"),
-        )
-        cold = (
-            rows.select("number", F.explode("cold_runs").alias("run"))
-            .join(terms, "run")
-            .groupBy("number")
-            .agg(
-                F.count("log_count").alias("n_cold"),
-                F.sum("log_count").cast("double").alias("cold_score"),
-                F.sum("gain").cast("double").alias("cold_gain"),
-                F.sum("depth").alias("cold_depth"),
-            )
-        )
-        base = F.col("hot_score") + F.zeroifnull("cold_score") - F.col("n_tokens") * log_total
+        rows = freeze(packed.select("row", "partial.sums.*", "partial.questions", number))
+
+        is_word = (~F.col("run").contains(SEPARATOR)).cast("byte")
+        terms = {
+            "n_cold": is_word,
+            "cold_score": is_word * F.log10(F.col("count") + 1),
+            "cold_gain": F.col("gain"),
+            "cold_depth": F.col("depth"),
+        }
+        cold = sum_over_runs(rows, self.runs.withColumns(terms), list(terms), n_buckets)
+        base = F.col("hot_score") + F.col("cold_score") - F.col("n_tokens") * log_total
         return unpack(
-            rows.join(cold, "number", "left"),
+            rows.join(cold, "number"),
             n_tokens=F.col("n_tokens"),
-            n_known=F.col("n_hot") + F.zeroifnull("n_cold"),
+            n_known=F.col("n_hot") + F.col("n_cold").cast("long"),
             base_score=base,
-            score=base + F.col("hot_gain") + F.zeroifnull("cold_gain"),
-            mean_depth=(F.col("hot_depth") + F.zeroifnull("cold_depth")) / F.col("n_tokens"),
+            score=base + F.col("hot_gain") + F.col("cold_gain"),
+            mean_depth=(F.col("hot_depth") + F.col("cold_depth")) / F.col("n_tokens"),
         ).drop(text)
 
 
@@ -115,7 +119,8 @@ def fit_suffix_tree(
     spark = docs.sparkSession
     limit_batches(spark)
     texts = docs.select(F.col(text).alias("text"))
-    vocabulary = freeze(count_tokens(texts))
+    with short_lived_shuffles(spark):
+        vocabulary = freeze(count_tokens(texts))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     words, is_frequent = vocabulary.withColumnRenamed("word", "run"), F.col("count") >= min_count
     penalty = math.log(max(n_tokens, 1)) / 2 if penalty is None else penalty
@@ -128,10 +133,10 @@ def fit_suffix_tree(
             shorter.destroy()
         return grow_tree(levels, n_tokens + n_distinct + 1, discount, penalty)
 
-    tree = computed(spark, grow)
     rare = words.where(~is_frequent).selectExpr("*", "0D AS gain", "0Y AS depth")
-    runs = tree.unionByName(rare)
-    hot = spark.sparkContext.broadcast(_HotRuns.of(runs, max_depth + 1))
+    with short_lived_shuffles(spark):
+        runs = computed(spark, grow).unionByName(rare)
+        hot = spark.sparkContext.broadcast(_HotRuns.of(runs, max_depth + 1))
     return SuffixTreeModel(vocabulary, n_tokens, n_distinct, runs, hot)
 
 
@@ -167,21 +172,32 @@ class _HotRuns:
         rows[asked[same]] = at[same]
         return rows
 
-    def score(self, texts: pa.Array) -> pa.Array:
+    def score(self, lot: pa.Array, n_buckets: int) -> pa.Array:
         """All that these runs tell of each text, and its other runs that may be in the tree."""
+        sums, runs, hashes, uses, n_uses = zip(*map(self._score_slice, text_slices(lot)))
+        uses = [own + first for own, first in zip(uses, offsets_of(list(map(len, runs))))]
+        cold = pa.concat_arrays(runs), *map(np.concatenate, (hashes, uses, n_uses))
+        return struct_of(sums=pa.concat_arrays(sums), questions=questions(*cold, n_buckets))
+
+    def _score_slice(self, texts: pa.Array) -> tuple[pa.Array | np.ndarray, ...]:
         tokens, size = Tokens.of(texts), len(texts)
         counts, gains, depths = (self.table[name].to_numpy() for name in ("count", "gain", "depth"))
-        gain, depth, cold_texts, cold_runs = np.zeros(size), np.zeros(size), [], []
+        gain, depth = np.zeros(size), np.zeros(size)
+        cold_texts, cold_uses, cold_runs, cold_hashes = [], [], [], []
         for length in range(1, self.max_length + 1):
             text, starts = tokens.words.windows(length)
             if length > 1:
                 passed = self.listed.passes(tokens.hashes(starts, length))
                 text, starts = text[passed], starts[passed]
             starts, numbers = tokens.distinct(starts, length)
-            runs = tokens.spell(starts, length)
-            rows = self.find(runs, tokens.hashes(starts, length))[numbers]
+            runs, hashes = tokens.spell(starts, length), tokens.hashes(starts, length)
+            found = self.find(runs, hashes)
+            rows, is_cold = found[numbers], found < 0
+            places = offsets_of(is_cold) + sum(map(len, cold_runs))
             cold_texts.append(text[rows < 0])
-            cold_runs.append(runs.take(numbers[rows < 0]))
+            cold_uses.append(places[numbers[rows < 0]])
+            cold_runs.append(runs.filter(is_cold))
+            cold_hashes.append(hashes[is_cold])
             text, rows = text[rows >= 0], rows[rows >= 0]
             gain += np.bincount(text, gains[rows], size)
             depth += np.bincount(text, depths[rows], size)
@@ -189,21 +205,21 @@ class _HotRuns:
                 n_hot = np.bincount(text, minlength=size)
                 score = np.bincount(text, np.log10(counts[rows] + 1), size)
 
-        text = np.concatenate(cold_texts)
-        cold = pa.concat_arrays(cold_runs).take(np.argsort(text, kind="stable"))
-        return struct_of(
+        sums = struct_of(
             n_tokens=tokens.words.counts,
             n_hot=n_hot,
             hot_score=score.astype(np.float64),
             hot_gain=gain,
             hot_depth=depth.astype(np.int64),
-            cold_runs=pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=size)), cold),
         )
+        text, uses, hashes = map(np.concatenate, (cold_texts, cold_uses, cold_hashes))
+        uses, n_uses = uses[np.argsort(text, kind="stable")], np.bincount(text, minlength=size)
+        return sums, pa.concat_arrays(cold_runs), hashes, uses, n_uses
 
 
-def _score_hot_runs(hot: Broadcast, text: str) -> Column:
+def _score_hot_runs(hot: Broadcast, text: str, n_buckets: int) -> Column:
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([hot.value.score(part) for part in text_slices(texts)])
+        for lot in lots(batches):
+            yield hot.value.score(lot, n_buckets)
 
-    return F.arrow_udf(score_texts, _PARTIAL)(text)
+    return F.arrow_udf(score_texts, f"sums {_HOT_SUMS}, questions {QUESTIONS}")(text)

@@ -116,7 +116,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """The `word` and `count` of every token in the column `text`."""
 
     def count_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in _lots(batches):
+        for lot in lots(batch["text"] for batch in batches):
             words = Tokens.of(lot).words
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
@@ -156,7 +156,7 @@ def count_runs(
         )
 
     def count_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(count_lot, _lots(batches))
+        yield from map(count_lot, lots(batch["text"] for batch in batches))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         release_memory()
@@ -176,10 +176,11 @@ def _hash_tokens(tokens: pa.Array) -> np.ndarray:
     return pd.util.hash_array(tokens.cast(pa.binary()).to_numpy(False), categorize=False)
 
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+def lots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in the same order, about `LOT_BYTES` at a time. Null becomes empty."""
     lot, size = [], 0
     for batch in batches:
-        for texts in text_slices(batch["text"]):
+        for texts in text_slices(batch):
             lot.append(texts)
             size += texts.nbytes
             if size >= LOT_BYTES:

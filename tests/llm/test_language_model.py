@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 from functools import cache
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoalcast.llm import language_model, queries, runs
+from shoalcast.llm import language_model, queries, run_lookup, runs
+from shoalcast.llm.frames import SHUFFLE_CLEANUP_SETTING
 from shoalcast.llm.language_model import fit_suffix_tree
 from shoalcast.llm.runs import END
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, read_rows
+from tests.work import rows_moved
 
 
 def tokens(text: str | None) -> tuple[str, ...]:
@@ -116,6 +120,47 @@ def test_runs_beyond_the_broadcast_and_a_full_filter_change_no_score(spark, monk
         assert row.n_known == sum(plain.counts[token,] > 0 for token in tokens(text))
 
 
+def test_runs_beyond_the_broadcast_are_not_shuffled_one_by_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "MAX_HOT_RUNS", 0)
+    model = fit_suffix_tree(documents(spark, ["a x y one"] * 20))
+    docs = documents(spark, ["a x y one unseen " * 1000] * 4)
+    _, shuffled = rows_moved(spark, tmp_path, lambda: model.score(docs).collect())
+    assert shuffled < 200
+
+
+def test_lots_buckets_and_their_copies_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_HOT_RUNS", 20)
+    draw = random.Random(2)
+    model = fit_suffix_tree(documents(spark, [phrases(draw) for _ in range(400)]))
+    texts = [phrases(draw) for _ in range(60)] + ODD_TEXTS + [None] * 300
+    docs = documents(spark, texts).coalesce(2)
+    whole = by_id(model.score(docs))
+    monkeypatch.setattr("shoalcast.llm.frames.SLICE_BYTES", 100)
+    monkeypatch.setattr(runs, "LOT_BYTES", 300)
+    monkeypatch.setattr(run_lookup, "RUNS_PER_BUCKET", 50)
+    monkeypatch.setattr(run_lookup, "ASKED_PER_TASK", 10)
+    assert by_id(model.score(docs)) == whole and len(whole) == len(texts)
+
+
+def test_a_fit_leaves_no_shuffle_files_of_its_levels(spark):
+    def shuffle_bytes() -> dict[str, int]:
+        manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+        paths = [str(path) for folder in folders for path in folder.glob("*/shuffle_*.data")]
+        return {path: spark._jvm.java.io.File(path).length() for path in paths}
+
+    def left_behind() -> int:
+        return sum(size for path, size in shuffle_bytes().items() if path not in earlier)
+
+    draw, earlier = random.Random(3), shuffle_bytes()
+    fit_suffix_tree(documents(spark, [phrases(draw) for _ in range(400)]), max_depth=1)
+    deadline = time.monotonic() + 5
+    while left_behind() > 1000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_behind() <= 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0, 0.0)]
