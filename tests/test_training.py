@@ -6,6 +6,7 @@ import json
 import math
 import random
 import re
+import socket
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -14,6 +15,7 @@ from threading import Lock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from shoalcast.ml.boosting import (
 from shoalcast.ml.examples import VECTOR, Examples, Periods
 from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
 from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
-from shoalcast.ml.residuals import Residuals
+from shoalcast.ml.residuals import Residuals, _map_blocks
 from shoalcast.ml.sampling import draw_settings
 from shoalcast.ml.search import Search, TrialLog
 from shoalcast.ml.trees import Block, Rules, grow, new_tree
@@ -248,6 +250,23 @@ def test_cached_rows_need_no_decompressing(spark, coarse_examples):
         assert {cached[n].getStorageLevel().deserialized() for n in set(cached) - earlier} == {True}
 
 
+def test_cached_rows_carry_no_code(coarse_examples):
+    with Recipe(BINNED, BINNED.defaults, 1).start(coarse_examples) as rows:
+        rows.boost(1)
+        size = rows._blocks.map(cloudpickle.dumps).map(len).sum()
+    assert size < 16 * coarse_examples.labels.n
+
+
+def test_a_pass_does_not_hold_back_the_end_of_its_sums(coarse_examples):
+    def sends_at_once(blocks):
+        with socket.socket() as unconnected:
+            option = socket.IPPROTO_TCP, socket.TCP_NODELAY
+            yield from _map_blocks(lambda _: unconnected.getsockopt(*option), blocks)
+
+    with Recipe(BINNED, BINNED.defaults, 1).start(coarse_examples) as rows:
+        assert rows._blocks.mapPartitions(sends_at_once).collect() == [1]
+
+
 @pytest.mark.parametrize(("max_bins", "shuffles"), [(2, False), (64, True)])
 def test_rows_are_shuffled_only_if_their_histograms_outweigh_them(
     spark, coarse_examples, tmp_path, monkeypatch, max_bins, shuffles
