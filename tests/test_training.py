@@ -242,6 +242,22 @@ def test_histograms_hold_each_drawn_row_of_their_nodes(n_bins, level):
     assert list(expected[0, 0].sum(axis=1)) == list(tree["count"][nodes])
 
 
+def test_rows_pass_the_upper_levels_of_a_deep_tree_as_single_bytes(monkeypatch):
+    rules, goes_right, widths = Rules(10, 2, 0.1, 1), Block._goes_right, []
+    places = np.arange(1024)
+    bits = (places >> np.arange(9, -1, -1)[:, None] & 1).astype(np.uint8)
+    block, tree = Block(bits, places.astype(float), places.astype(np.uint32)), new_tree(rules)
+    grow(rules, 0, tree, block.histograms)
+
+    def note_width(rows, tree, level, nodes):
+        widths.append(nodes.itemsize)
+        return goes_right(rows, tree, level, nodes)
+
+    monkeypatch.setattr(Block, "_goes_right", note_width)
+    assert np.array_equal(block.nodes(tree, 10), 1024 + places)
+    assert widths == [1] * 8 + [2] * 2
+
+
 def test_cached_rows_need_no_decompressing(spark, coarse_examples):
     earlier = set(spark.sparkContext._jsc.getPersistentRDDs())
     with Recipe(BINNED, BINNED.defaults, 1).start(coarse_examples) as rows:
