@@ -16,7 +16,7 @@ from threading import Lock
 import numpy as np
 import pytest
 from pyspark import cloudpickle
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from shoalcast.functions.curves import early_stopping
@@ -29,7 +29,8 @@ from shoalcast.ml.boosting import (
     fit_with_early_stopping,
     stopped_recipe,
 )
-from shoalcast.ml.examples import VECTOR, Examples, Periods
+from shoalcast.ml.examples import VECTOR, Examples, Periods, feature_vector
+from shoalcast.ml.export import OUTPUT, StoredTrees
 from shoalcast.ml.families import BINNED, FAMILIES, GAIN_PRUNED, LEAF_LIMITED
 from shoalcast.ml.registry import Registry, UnknownModelError, newest_statistics
 from shoalcast.ml.residuals import Residuals, _map_blocks
@@ -334,6 +335,23 @@ def test_every_tree_after_the_first_has_the_learning_rate(spark, examples, tmp_p
     assert reloaded.rmse_curve(examples) == pytest.approx(curve)
 
 
+def test_a_model_predicts_as_mllib_does_without_loading_it(spark, examples, tmp_path, monkeypatch):
+    model = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(gamma=1.0), 30).fit(examples)
+    _, borders = examples.borders(64)
+    signals = [*borders.tolist(), -INF, INF, math.nan]
+    rows = frame(spark, "noise double, signal double", [(n, x) for n in (9, INF) for x in signals])
+    with monkeypatch.context() as patch:
+        patch.setattr(GBTRegressionModel, "read", None)
+        model.save(spark, str(tmp_path), {})
+        reloaded, _ = Model.load(spark, str(tmp_path))
+        rows = reloaded.predict(model.predict(rows, "grown"), "reloaded")
+    reloaded.ensemble.save(str(tmp_path / "mllib"))
+    saved = StoredTrees.read(spark, str(tmp_path / "mllib")).forest.prediction(model.features)
+    rows = rows.withColumns({"saved": saved, VECTOR: feature_vector(model.features)})
+    for row in reloaded.ensemble.transform(rows).collect():
+        assert row.grown == row.reloaded == row.saved == pytest.approx(row[OUTPUT], abs=1e-12)
+
+
 def test_a_resumed_search_fits_only_the_missing_trials(spark, periods, tmp_path, monkeypatch):
     log = TrialLog(spark, str(tmp_path / "broken"))
     fit = Recipe.fit
