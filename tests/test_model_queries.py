@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from shoalcast.ml.boosting import Model, Recipe
 from shoalcast.ml.families import BINNED, FAMILIES
 from shoalcast.ml.residuals import Residuals
 from shoalcast.ml.search import Search
+from shoalcast.plans import training
 from shoalcast.queries import features_sql, layers_sql, models, streams
 from shoalcast.schemas import FEATURES, KEY, LABEL, PREDICTION
 from tests.compare import assert_matches_sql, connect
@@ -116,6 +118,19 @@ def test_refits_do_not_wait_for_early_stopping(spark, small_dir, monkeypatch, qu
     assert sorted(sizes.values()) == [70] * n_refits + [220]
 
 
+def test_statistics_do_not_wait_for_early_stopping(spark, small_dir, monkeypatch):
+    begun = Event()
+
+    def stop_once_begun(*_, **__):
+        assert begun.wait(30)
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "feature_statistics", lambda rows, _: begun.set() or rows)
+    monkeypatch.setattr(training, "stopped_recipe", stop_once_begun)
+    with pytest.raises(InterruptedError):
+        streams.stream_scoring(spark, small_dir)
+
+
 def test_a_search_in_two_attempts_equals_an_unbroken_one(spark, small_dir, archive):
     unbroken = models.tune_families(spark, small_dir, TEN_TREE_SEARCH).toPandas()
     resumed = models.resume_tuning(spark, small_dir, TEN_TREE_SEARCH).toPandas()
