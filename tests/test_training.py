@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
 from pathlib import Path
-from threading import Lock
+from threading import Barrier, Lock
 
 import numpy as np
 import pytest
@@ -553,3 +553,19 @@ def test_only_a_strictly_better_challenger_is_published(spark, registry):
     win = [("incumbent", 10, False, 20), ("challenger", 17, True, 20)]
     assert_same_rows(challenge(weeks(20, 2.0)), win)
     assert registry.load(MODEL_NAME).metadata["replaces"] == {"version_id": first, "test_rmse": 1}
+
+
+def test_a_challenger_and_its_refit_grow_side_by_side(spark, registry, monkeypatch):
+    rows = panel(spark, [LABEL], [("A", number, number / 10) for number in range(1, 21)])
+    archive, recipe = rows.where(F.col(LABEL) <= 1), Recipe(BINNED, BINNED.defaults, 1)
+    training.publish_recipe(archive, recipe, registry, exact_statistics=False)
+    boost, both, sizes = Residuals.boost, Barrier(2, timeout=60), []
+
+    def boost_together(fitted, n_trees):
+        both.wait()
+        sizes.append(fitted.examples.labels.n)
+        boost(fitted, n_trees)
+
+    monkeypatch.setattr(Residuals, "boost", boost_together)
+    promotion.retrain_and_promote(archive, rows, registry)
+    assert sorted(sizes) == [17, 20] and registry.load(MODEL_NAME).metadata["n_rows"] == 20
