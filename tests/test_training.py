@@ -7,6 +7,8 @@ import math
 import random
 import re
 import socket
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -17,6 +19,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from shoalcast.functions.curves import early_stopping
@@ -274,6 +277,26 @@ def test_cached_rows_carry_no_code(coarse_examples):
     assert size < 16 * coarse_examples.labels.n
 
 
+def test_the_passes_of_a_fit_do_not_repeat_its_code(coarse_examples, monkeypatch):
+    dumps, sent = CloudPickleSerializer.dumps, []
+
+    def note_command(serializer, command):
+        sent.append(dumps(serializer, command))
+        return sent[-1]
+
+    monkeypatch.setattr("shoalcast.ml.examples.MAX_ROWS_PER_PARTITION", 300)
+    with Recipe(BINNED, BINNED.defaults, 2).start(replace(coarse_examples)) as rows:
+        monkeypatch.setattr(CloudPickleSerializer, "dumps", note_command)
+        rows.boost(2)
+    assert len(sent) == 12 and max(map(len, sent)) < 8000
+
+
+def test_predicting_needs_no_copy_of_the_library(coarse_examples):
+    forest = Recipe(BINNED, BINNED.defaults, 1).fit(coarse_examples).trees.forest
+    load = "import pickle, sys; sys.modules['shoalcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(forest), check=True)
+
+
 def test_a_pass_does_not_hold_back_the_end_of_its_sums(coarse_examples):
     def sends_at_once(blocks):
         with socket.socket() as unconnected:
