@@ -56,6 +56,7 @@ from shoalcast.schemas import (
     MODEL_NAME,
     PREDICTION,
 )
+from shoalcast.sources import files
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import INF, frame, panel, raw_feed, week
 from tests.work import rows_moved
@@ -277,6 +278,27 @@ def test_cached_rows_carry_no_code(coarse_examples):
     assert size < 16 * coarse_examples.labels.n
 
 
+def test_a_pass_is_sent_only_the_residuals(spark, coarse_examples):
+    with Recipe(BINNED, BINNED.defaults, 1).start(coarse_examples) as rows:
+        rows.boost(1)
+        size = rows._blocks.map(cloudpickle.dumps).map(len).sum()
+        assert size < 10 * coarse_examples.labels.n and files.exists(spark, rows._folder)
+    assert not files.exists(spark, rows._folder)
+
+
+def test_a_fit_is_the_same_without_its_cache_or_a_mounted_folder(coarse_examples, monkeypatch):
+    recipe = Recipe(GAIN_PRUNED, GAIN_PRUNED.settings(max_depth=3), 3)
+    monkeypatch.setattr("shoalcast.ml.examples.MAX_ROWS_PER_PARTITION", 300)
+    spread = replace(coarse_examples)
+    with recipe.start(spread) as rows:
+        rows.boost(2)
+        # The next state is not computed yet, so this leaves nothing in the cache.
+        rows._release_stale()
+        recomputed = recipe.fit(rows).rmse_curve(spread)
+    monkeypatch.setattr("shoalcast.sources.files.mounted_path", lambda *_: None)
+    assert recipe.fit(spread).rmse_curve(spread) == pytest.approx(recomputed)
+
+
 def test_the_passes_of_a_fit_do_not_repeat_its_code(coarse_examples, monkeypatch):
     dumps, sent = CloudPickleSerializer.dumps, []
 
