@@ -55,6 +55,12 @@ def test_every_short_text_is_read_as_the_grammar_says(spark):
     assert_maps(spark, "string", safe_cast(X, T.DoubleType()), cases)
 
 
+def test_hexadecimal_and_wide_endings_are_no_plain_decimals(spark):
+    cases = [(text, None) for text in ["0X1P3", "-0X1p3", "-0x1p3", "+0x1p3", "1x3", "1°", "1١"]]
+    cases += [("0e3", 0.0), ("-0.5", -0.5), ("10", 10.0)]
+    assert_maps(spark, "string", safe_cast(X, T.DoubleType()), cases)
+
+
 def test_whole_numbers_have_no_point_and_fit_64_bits(spark):
     cases = [("3", 3), (" +3 ", 3), ("-03", -3), (str(2**63 - 1), 2**63 - 1)]
     cases += [(text, None) for text in ["3.0", "1e2", "Z3", "3L", "3\n", str(2**63), ""]]
